@@ -11,6 +11,7 @@ from gaugeboard.functions.numbers import floor_to_multiple
 from gaugeboard.functions.text import words_of
 from gaugeboard.functions.times import local_date
 from gaugeboard.session import shuffle_partitions
+from gaugeboard.workspace import materialize
 
 INTERVAL_MS = 2000
 
@@ -56,19 +57,15 @@ def vocabulary_sizes(sketches: DataFrame) -> DataFrame:
 def frequent_words(messages: DataFrame, share: float = 0.002) -> DataFrame:
     """Find the words that make up at least ``share`` of all words, in one pass and bounded memory.
 
-    Each task keeps a frequent-items sketch, and the sketches are merged in two steps. An ``estimate``
-    is off by less than a quarter of ``share`` times ``total_words``. So cutting at three quarters of
-    the share reports every word that reaches it, and none below half of it.
+    The input is dealt into groups that each keep a frequent-items sketch, and the groups' leading
+    words are added up. The sketches and the cut to the leaders each put an ``estimate`` off by at most
+    an eighth of ``share`` times ``total_words``. So a threshold of three quarters of the share reports
+    every word that reaches it, and none below half of it.
     """
-    tracked, reported = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
-    merge_groups = shuffle_partitions(messages.sparkSession)
-    grouped = words(messages.select("payload", F.pmod(F.spark_partition_id(), F.lit(merge_groups)).alias("group")))
-    sketches = grouped.groupBy("group").agg(
-        F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"), F.count("*").alias("words")
-    )
-    merged = sketches.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("words").alias("total_words"),
-    )
-    leaders = merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)), "total_words")
-    return leaders.toDF("word", "estimate", "total_words").where(F.col("estimate") >= F.col("total_words") * share * 0.75)
+    tracked, reported = F.lit(math.ceil(24 / share)), F.lit(math.ceil(8 / share))
+    group = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(messages.sparkSession))).alias("group")
+    leaders = F.call_function("approx_top_k", F.col("word"), reported, tracked).alias("leaders")
+    groups = materialize(words(messages.select("payload", group)).groupBy("group").agg(leaders, F.count("*").alias("size")))
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    counts = groups.select(F.inline("leaders")).groupBy(F.col("item").alias("word")).agg(F.sum("count").alias("estimate"))
+    return counts.where(F.col("estimate") >= 0.75 * share * total).withColumn("total_words", F.lit(total).cast("long"))

@@ -13,9 +13,10 @@ from pyspark.sql import types as T
 from gaugeboard.functions.numbers import floor_to_multiple
 from gaugeboard.operators.ordering import top_k
 from gaugeboard.session import broadcast_limit, shuffle_partitions
-from gaugeboard.workspace import materialize
+from gaugeboard.workspace import materialize, without_estimates
 
 _WORD_BYTES = 8
+_PIECES_PER_TASK = 4
 _TOLERANCES_PER_BUCKET = 16
 
 
@@ -29,7 +30,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str], same_keys_as: Lookup | None = None):
         """Pass ``same_keys_as`` to reuse the size of a lookup that differs only in fixed-width values."""
         self.keys = list(keys)
-        self.rows = materialize(rows)
+        self.rows = without_estimates(materialize(rows))
         if same_keys_as is None:
             row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(_WORD_BYTES).cast("long"))
             self.row_count, self.size = self.rows.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
@@ -56,13 +57,14 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle-join ``lookup`` onto ``facts``, spreading each heavy key of ``facts`` over many tasks.
 
-    The r-th heaviest key holds at most 1/r of the rows. With p shuffle partitions, splitting it p/r
-    ways leaves no piece above the mean task size. The list of splits has at most p fixed-width rows.
+    The r-th heaviest key holds at most 1/r of the rows. Splitting it n/r ways leaves no piece
+    above 1/n, and n is a few times the number of tasks, so that the pieces even out when they are
+    hashed to these. The broadcast list of splits has at most n fixed-width rows.
     """
-    tasks = shuffle_partitions(facts.sparkSession)
+    pieces = shuffle_partitions(facts.sparkSession) * _PIECES_PER_TASK
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    heaviest = top_k(facts.groupBy(key_hash).count(), [F.desc("count"), "_key_hash"], tasks)
-    splits = F.broadcast(heaviest.select("_key_hash", F.ceil(tasks / F.col("place")).alias("_splits")))
+    heaviest = top_k(facts.groupBy(key_hash).count(), [F.desc("count"), "_key_hash"], pieces)
+    splits = F.broadcast(heaviest.select("_key_hash", F.ceil(pieces / F.col("place")).alias("_splits")))
     split_count = F.coalesce("_splits", F.lit(1))
 
     def with_splits(rows: DataFrame) -> DataFrame:

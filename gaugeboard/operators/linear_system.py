@@ -19,7 +19,7 @@ from gaugeboard.session import fixed_partitioning, partitions_for
 from gaugeboard.workspace import materialize
 
 TOLERANCE = 1e-9
-LINKS_PER_TASK = 25_000
+LINKS_PER_TASK = 5_000
 PRODUCTS_PER_PASS = 8
 MAX_PASSES = 500
 
@@ -41,7 +41,7 @@ def solve_fixed_point(
     loops = nodes.select("node", F.col("node").alias("target"), F.lit(None).cast("double").alias("weight"))
     links = materialize(links.select(F.col("source").alias("node"), "target", "weight").union(loops))
     link_count = links.count()
-    tasks = partitions_for(spark, link_count, links_per_task)
+    tasks = max(2, partitions_for(spark, link_count, links_per_task))
 
     with fixed_partitioning(spark, tasks):
         matrix = _Matrix(links, tasks, link_count / tasks)
@@ -70,17 +70,17 @@ class _Matrix:
         self.keys, self.hubs = ["node"], None
         shards = F.ceil(F.count("*") / max(task_share, 1)).alias("shards")
         hubs = links.groupBy("node").agg(shards).where(F.col("shards") > 1)
-        if tasks > 1 and not hubs.isEmpty():
+        if not hubs.isEmpty():
             self.keys, self.hubs = ["node", "shard"], Lookup(hubs, ["node"])
             links = self._sharded(links, F.pmod(F.xxhash64("target"), "shards"))
-        self.links = materialize(links.repartition(tasks, *self.keys).sortWithinPartitions(*self.keys))
+        self.links = materialize(links.repartition(tasks, *self.keys).sortWithinPartitions(*self.keys)).hint("merge")
 
     def multiply(self, state: DataFrame, vector: str, product: str) -> DataFrame:
         """Add the matrix times ``vector`` as ``product``. ``state`` is read once, so calls can be chained."""
         own_columns = [F.expr(f"max(if(weight IS NULL, {name}, NULL)) AS {name}") for name in state.columns[1:]]
         if self.hubs is not None:
             state = self._sharded(state, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        sent = self.links.join(state.hint("merge"), self.keys)
+        sent = self.links.join(state, self.keys)
         received = F.expr(f"sum(coalesce(weight, 0) * {vector}) AS {product}")
         return sent.groupBy(F.col("target").alias("node")).agg(*own_columns, received)
 

@@ -73,6 +73,7 @@ def nearest_neighbours(
     tasks = partitions_for(rows.sparkSession, row_count, cell_rows)
     cells = placed.repartition(tasks, "_cell").groupBy("_cell")
     visits = cells.applyInPandas(lambda cell: _with_reach(cell, dimensions, k, differing_in), placed.schema)
+    visits = visits.withColumn("_cell", F.lit(0).cast("long"))
     for tier in tiers:
         visits = _send_down(visits, tier, dimensions)
 

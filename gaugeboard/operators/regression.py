@@ -12,11 +12,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeboard.functions.numbers import clamp
 from gaugeboard.operators.ordering import Running, with_running
 from gaugeboard.operators.scaling import Scaling, fit_scaling, standardized, weighted_sum
 
 RIDGE = 0.01
 
+# A feature is cut off this far from its mean, so that a freak row is neither fitted nor extrapolated.
+TRUSTED_DEVIATIONS = 4.0
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -63,7 +67,8 @@ def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
 
 
 def _inputs(scaling: Scaling) -> list[Column]:
-    return [F.coalesce(column, F.lit(0.0)) for column in standardized(scaling).values()]
+    filled = (F.coalesce(column, F.lit(0.0)) for column in standardized(scaling).values())
+    return [clamp(column, -TRUSTED_DEVIATIONS, TRUSTED_DEVIATIONS) for column in filled]
 
 
 def _examples(rows: DataFrame, features: Sequence[str], label: Column) -> tuple[DataFrame, Scaling, float]:

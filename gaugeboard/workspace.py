@@ -39,6 +39,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def without_estimates(rows: DataFrame) -> DataFrame:
+    """Make the planner forget how large it guessed ``rows`` to be.
+
+    A checkpoint keeps that guess, and a join multiplies the guesses of its sides. In a loop that joins
+    its last result twice, the number doubles in length with every step until planning stalls.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
+
+
 class Workspace:
     """A fresh folder, and on demand a fresh catalog database, for the outputs of one run."""
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gaugeboard.sources.tables import SCHEMAS, table_path
 
@@ -35,6 +40,20 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
     return duckdb_over(folder).sql(sql).fetchall()
 
 
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Build a small DataFrame through Arrow, so that reading it needs no Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """Return the text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """Collect a DataFrame as plain tuples."""
     return [tuple(row) for row in frame.collect()]
