@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -135,7 +136,9 @@ def follow_topics(spark: SparkSession, options: Namespace) -> None:
     """Keep a live result of some topics current."""
     stream_options = _stream_options(options)
     messages = _broker(spark, options).stream(options.topics, stream_options.intake_limit(options.rate))
-    wait_for(TOPIC_RESULTS[options.result](spark, options.store).start(messages, stream_options))
+    kind = TOPIC_RESULTS[options.result]
+    result = kind(spark, options.store, **_if_given(kind, "max_lateness", options.max_lateness))
+    wait_for(result.start(messages, stream_options))
 
 
 def follow_folder(spark: SparkSession, options: Namespace) -> None:
@@ -160,8 +163,8 @@ def score(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    extra = {"model_path": options.save_model} if options.save_model else {}
-    _deliver(all_queries()[options.name](spark, options.data, **extra), options)
+    chosen = all_queries()[options.name]
+    _deliver(chosen(spark, options.data, **_if_given(chosen, "model_path", options.save_model)), options)
 
 
 def build_parser() -> ArgumentParser:
@@ -196,7 +199,9 @@ def build_parser() -> ArgumentParser:
     job.add_argument("--season-start", type=datetime.fromisoformat, default=DEFAULT_SEASON.start)
     job.add_argument("--season-end", type=datetime.fromisoformat, default=DEFAULT_SEASON.end)
 
-    command(follow_topics, _subscription_arguments, _store_arguments).add_argument("result", choices=TOPIC_RESULTS)
+    job = command(follow_topics, _subscription_arguments, _store_arguments)
+    job.add_argument("result", choices=TOPIC_RESULTS)
+    job.add_argument("--max-lateness", help="bound the state by dropping older messages, such as '3 days'")
 
     job = command(follow_folder, _stream_arguments, _store_arguments)
     job.add_argument("result", choices=FOLDER_RESULTS)
@@ -283,6 +288,15 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _if_given(function: Callable, parameter: str, value: str | None) -> dict[str, str]:
+    """Return an optional keyword argument, or end the program if the function has no use for it."""
+    if value is None:
+        return {}
+    if parameter not in inspect.signature(function).parameters:
+        raise SystemExit(f"{function.__name__} takes no {parameter.replace('_', ' ')}")
+    return {parameter: value}
+
+
 def _broker(spark: SparkSession, options: Namespace) -> Broker:
     if options.kafka:
         return KafkaBroker(spark, options.kafka, dict(options.kafka_option))

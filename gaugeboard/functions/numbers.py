@@ -29,6 +29,11 @@ def floor_to_multiple(number: Column, step: int) -> Column:
     return number - F.pmod(number, F.lit(step))
 
 
+def multiples_covering(first: Column, last: Column, step: int) -> Column:
+    """Return the starts of the buckets of width ``step`` that a closed range of whole numbers touches."""
+    return F.sequence(floor_to_multiple(first, step), floor_to_multiple(last, step), F.lit(step))
+
+
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """Move a non-null value into the closed range from ``low`` to ``high``."""
     return F.greatest(F.lit(low), F.least(F.lit(high), value))

@@ -6,6 +6,7 @@ depends on the session's time zone, not even for an hour that daylight saving sk
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -16,6 +17,7 @@ LOCAL_ZONE = "+08:00"
 DATE_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 DATE_PATTERN = "yyyy-MM-dd"
 
+UTC = "+00:00"
 MILLIS_PER_DAY = 86_400_000
 
 _DATE_TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
@@ -31,7 +33,8 @@ def local_literal(moment: datetime) -> Column:
 def epoch_millis_to_local(millis: Column, zone: str = LOCAL_ZONE) -> Column:
     """Return the wall-clock time in ``zone`` of an instant given in epoch milliseconds."""
     in_utc = local_literal(datetime(1970, 1, 1)) + millis * F.expr("INTERVAL '0.001' SECOND")
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+    offset = _fixed_offset(zone)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc) if offset is None else in_utc + offset
 
 
 def epoch_seconds_to_local(seconds: Column, zone: str = LOCAL_ZONE) -> Column:
@@ -62,7 +65,7 @@ def parse_local_time(text: Column, pattern: str = DATE_TIME_PATTERN) -> Column:
     if pattern == DATE_TIME_PATTERN:
         return F.when(text.rlike(_DATE_TIME_SHAPE), text.try_cast("timestamp_ntz"))
     in_utc = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(pattern + "'|'X"))
-    return epoch_millis_to_local(F.unix_millis(in_utc), "UTC")
+    return epoch_millis_to_local(F.unix_millis(in_utc), UTC)
 
 
 def format_epoch_millis(
@@ -94,6 +97,14 @@ def millis_of_day(stamp: Column) -> Column:
     return F.when(stamp.rlike(_CLOCK_STAMP_SHAPE), millis)
 
 
+def _fixed_offset(zone: str) -> Column | None:
+    """Return a zone such as ``+08:00`` as an interval, which spares looking the zone up for every row."""
+    if re.fullmatch(r"[+-][0-9]{2}:[0-9]{2}", zone):
+        return F.expr(f"INTERVAL '{zone}' HOUR TO MINUTE")
+    return None
+
+
 def _exact_epoch_seconds(local: Column, zone: str) -> Column:
-    in_utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
+    offset = _fixed_offset(zone)
+    in_utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), local) if offset is None else local - offset
     return (in_utc - local_literal(datetime(1970, 1, 1))).cast("decimal(19,6)")

@@ -24,11 +24,6 @@ def words(messages: DataFrame) -> DataFrame:
     return messages.withColumn("word", F.explode(words_of(F.col("payload")))).drop("payload")
 
 
-def daily_words(messages: DataFrame) -> DataFrame:
-    """Like ``words``, with the local ``work_date`` on which each message was sent."""
-    return words(messages.withColumn("work_date", local_date(F.col("sent_ms"))))
-
-
 def interval_word_counts(messages: DataFrame, interval_ms: int = INTERVAL_MS) -> DataFrame:
     """Count the ``occurrences`` of each word within each interval of sending time."""
     timed = messages.withColumn("interval_start_ms", floor_to_multiple(F.col("sent_ms"), interval_ms))
@@ -38,7 +33,7 @@ def interval_word_counts(messages: DataFrame, interval_ms: int = INTERVAL_MS) ->
 def vocabulary_sketches(messages: DataFrame) -> DataFrame:
     """Summarise each day as its exact ``word_count`` and a mergeable HyperLogLog ``sketch`` of its words."""
     return (
-        daily_words(messages)
+        words(messages.withColumn("work_date", local_date(F.col("sent_ms"))))
         .groupBy("work_date")
         .agg(F.count("*").alias("word_count"), F.hll_sketch_agg("word", _REGISTER_BITS).alias("sketch"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugeboard.functions.numbers import floor_to_multiple
+from gaugeboard.functions.numbers import floor_to_multiple, multiples_covering
 from gaugeboard.operators.ordering import top_k
 from gaugeboard.session import broadcast_limit, shuffle_partitions
 from gaugeboard.workspace import materialize, without_estimates
@@ -88,7 +88,7 @@ def as_of_join(events: DataFrame, states: DataFrame, keys: Sequence[str], time:
     width = max(tolerance, 1) * _TOLERANCES_PER_BUCKET
     moment = F.col(time)
     values = [name for name in states.columns if name not in (*keys, time)]
-    reached = F.sequence(floor_to_multiple(moment, width), floor_to_multiple(moment + tolerance, width), F.lit(width))
+    reached = multiples_covering(moment, moment + tolerance, width)
     marks = states.dropna(subset=[*keys, time]).select(
         *keys, time, F.explode(reached).alias("_bucket"), F.struct(time, *values).alias("_state")
     )

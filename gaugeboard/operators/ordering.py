@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeboard.workspace import materialize
@@ -35,17 +35,19 @@ def top_k(
 def with_position(rows: DataFrame, order: Sequence[Column | str], position: str) -> DataFrame:
     """Number all rows from 1, without gaps, in the given order.
 
-    The rows are sorted into ranges and numbered inside each; only the ranges' sizes, one row per
-    partition, are combined and broadcast. The checkpoint pins the sampled range bounds, so a
-    recomputed task cannot number its rows differently.
+    The rows are sorted into ranges and numbered inside each; only the ranges' sizes, one number per
+    partition, are collected. The checkpoint pins the sampled range bounds, so a recomputed task cannot
+    number its rows differently.
     """
-    ranged = materialize(
-        rows.orderBy(*order).withColumns({_BLOCK: F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
-    sizes = ranged.groupBy(_BLOCK).agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
-    shifts = sizes.select(_BLOCK, (F.sum("_size").over(Window.orderBy(_BLOCK)) - F.col("_last_id")).alias("_shift"))
-    numbered = ranged.join(F.broadcast(shifts), _BLOCK)
-    return numbered.select((F.col("_id") + F.col("_shift")).alias(position), *rows.columns)
+    places = {_BLOCK: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranged = materialize(rows.orderBy(*order).withColumns(places))
+    ranges = sorted(ranged.groupBy(_BLOCK).agg(F.count("*"), F.max("_id")).collect())
+    shifts, numbered = [0] * (ranges[-1][0] + 1 if ranges else 1), 0
+    for block, size, last_id in ranges:
+        numbered += size
+        shifts[block] = numbered - last_id
+    shift = F.get(F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})"), F.col(_BLOCK))
+    return ranged.select((F.col("_id") + shift).alias(position), *rows.columns)
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ def with_running(
     return scanned.where(~F.col(_IS_CARRY)).drop(_BLOCK, _IS_CARRY)
 
 
-def _framed(aggregates: dict[str, Running], window, last_row: int) -> dict[str, Column]:
+def _framed(aggregates: dict[str, Running], window: WindowSpec, last_row: int) -> dict[str, Column]:
     so_far = window.rowsBetween(Window.unboundedPreceding, last_row)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return {name: spec.merge(name).over(whole if spec.whole_group else so_far) for name, spec in aggregates.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeboard.functions.moments import feature_columns, merged_moments, moments
 from gaugeboard.functions.numbers import floor_to_multiple, to_number
 from gaugeboard.functions.text import has_fields, split_fields
-from gaugeboard.functions.times import MILLIS_PER_DAY, local_to_epoch_millis, millis_of_day, parse_local_time
+from gaugeboard.functions.times import MILLIS_PER_DAY, UTC, local_to_epoch_millis, millis_of_day, parse_local_time
 from gaugeboard.operators.joins import as_of_join
 from gaugeboard.operators.rows import OnBad, settle_bad_rows, with_columns_once
 from gaugeboard.signals.readings import numeric_values
@@ -66,7 +66,7 @@ def features_by_state(readings: DataFrame, lines: DataFrame, valid_seconds: int
     greatest state if several share that second, and ``UNKNOWN`` without one. Lines fall on whole
     seconds, so all readings strictly inside a second share a state and are summed before the join.
     """
-    logged = with_columns_once(_split(lines), time_ms=local_to_epoch_millis(parse_local_time(_field("time")), "UTC"))
+    logged = with_columns_once(_split(lines), time_ms=local_to_epoch_millis(parse_local_time(_field("time")), UTC))
     states = logged.groupBy(_field("machine").alias("machine"), "time_ms").agg(F.max(_field("state")).alias("state"))
 
     timed = with_columns_once(numeric_values(readings), ms=millis_of_day(F.col("stamp"))).where(F.col("ms").isNotNull())

@@ -92,7 +92,9 @@ class DailyFeatureTable:
     def apply(self, readings: DataFrame, load_no: int) -> bool:
         """Merge a load, in which late readings correct earlier days. Returns false for a known load."""
         load = _daily_slot_moments(readings).withColumn("last_load", F.lit(load_no))
-        return self.table.merge(load, load_no, [*merged_moments(), F.max("last_load").alias("last_load")])
+        combine = [*merged_moments(), F.max("last_load").alias("last_load")]
+        first_day = readings.agg(F.min("work_date")).first()[0]
+        return self.table.merge(load, load_no, combine, scope=F.col("work_date") >= first_day)
 
     def read(self) -> DataFrame:
         """Return the features of all loads so far, with the ``last_load`` that touched each row."""

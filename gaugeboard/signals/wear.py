@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeboard.functions.numbers import clamp
 from gaugeboard.functions.times import epoch_seconds_to_local
 from gaugeboard.operators.regression import LinearModel, area_under_roc, fit_linear, fit_logistic
 from gaugeboard.signals.features import MIN_RECORDING_VALUES
@@ -27,8 +26,8 @@ _LONGEST_FORECAST_DAYS = 36_500
 
 def wear_features(readings: DataFrame, min_values: int = MIN_RECORDING_VALUES) -> DataFrame:
     """Return the models' inputs for each recording that is long enough, from its own values alone."""
-    values = recorded_values(readings).withColumn("reading", clamp(F.col("reading"), -SPIKE_LEVEL, SPIKE_LEVEL))
     size = F.abs("reading")
+    values = recorded_values(readings).withColumn("reading", F.when(size <= SPIKE_LEVEL, F.col("reading")))
     summary = values.groupBy("recording_id").agg(
         F.count("*").alias("value_count"),
         F.avg("reading").alias("mean"),

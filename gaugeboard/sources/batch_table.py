@@ -35,7 +35,7 @@ class BatchTable:
 
     def history(self) -> DataFrame:
         """Return every row ever stored, with its ``batch_no``."""
-        return self._scan([] if self.last_batch() is None else [_ANY_BATCH])
+        return self._scan([] if self.last_batch() is None else [""])
 
     def last_batch(self) -> int | None:
         """Return the highest stored batch number, or ``None`` for a new table."""
@@ -61,7 +61,10 @@ class BatchTable:
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder.uri}/{name}" for name in names))
+        if not names:
+            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+        paths = (f"{self.folder.uri}/{name}" for name in names)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class KeyedTable(BatchTable):
@@ -91,9 +94,13 @@ class KeyedTable(BatchTable):
                 break
         return names
 
-    def merge(self, rows: DataFrame, batch_no: int, combine: Sequence[Column]) -> bool:
-        """Like ``write``, but fold ``rows`` into the stored rows of their keys with the ``combine`` aggregates."""
-        both = self.read().withColumn("_touched", F.lit(False)).unionByName(rows.withColumn("_touched", F.lit(True)))
+    def merge(self, rows: DataFrame, batch_no: int, combine: Sequence[Column], scope: Column | None = None) -> bool:
+        """Like ``write``, but fold ``rows`` into the stored rows of their keys with the ``combine`` aggregates.
+
+        ``scope`` is a condition on the keys that all ``rows`` meet. Stored rows outside it are not read.
+        """
+        stored = self.read() if scope is None else self.read().where(scope)
+        both = stored.withColumn("_touched", F.lit(False)).unionByName(rows.withColumn("_touched", F.lit(True)))
         merged = both.groupBy(*self.keys).agg(*combine, F.max("_touched").alias("_touched"))
         return self.write(merged.where("_touched"), batch_no)
 

@@ -106,7 +106,8 @@ class SeasonTallyTable:
         dated = games.where(F.col("played_at").isNotNull()).withColumn("season", season_year(F.col("played_at")))
         load = win_tally(dated, ["season"]).withColumn("last_load", F.lit(load_no))
         combine = [F.sum("wins").alias("wins"), F.sum("games").alias("games"), F.max("last_load").alias("last_load")]
-        return self.table.merge(load, load_no, combine)
+        first_season = dated.agg(F.min("season")).first()[0]
+        return self.table.merge(load, load_no, combine, scope=F.col("season") >= first_season)
 
     def read(self) -> DataFrame:
         """Return the tallies of all loads so far, with the ``last_load`` that changed each row."""

@@ -10,11 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeboard.functions.moments import MOMENTS_SCHEMA, feature_columns, merged_moments, moments, peak, root_mean_square
-from gaugeboard.functions.numbers import floor_to_multiple
-from gaugeboard.functions.times import MILLIS_PER_DAY, local_date
+from gaugeboard.functions.moments import (
+    MOMENTS_SCHEMA,
+    feature_columns,
+    merged_moments,
+    moments,
+    peak,
+    root_mean_square,
+)
+from gaugeboard.functions.numbers import floor_to_multiple, multiples_covering
+from gaugeboard.functions.times import MILLIS_PER_DAY
 from gaugeboard.signals.readings import cast_readings, message_values, parse_readings
 from gaugeboard.sources.batch_table import BatchTable, KeyedTable
+from gaugeboard.streaming.event_time import aggregate_by_day, aggregate_by_window, with_event_time
 from gaugeboard.streaming.runner import LiveResult, StreamOptions, store_batches
 
 WINDOW_KEY = ("topic", "window_start_ms")
@@ -22,7 +30,7 @@ _WINDOW_SCHEMA = f"topic STRING, window_start_ms BIGINT, {MOMENTS_SCHEMA}"
 
 
 class LiveSlotFeatures(LiveResult):
-    """The features of each time slot since the stream began."""
+    """The features of each time slot since the stream began. The state is one row per slot."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, f"time_slot FLOAT, {MOMENTS_SCHEMA}", ["time_slot"])
@@ -43,7 +51,9 @@ class LiveWindowFeatures(LiveResult):
         self.window_ms, self.max_lateness = window_ms, max_lateness
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
-        return store_batches(_windowed(messages, self.window_ms, self.window_ms, self.max_lateness), self.table, options)
+        values = message_values(messages)
+        windows = aggregate_by_window(values, self.window_ms, self.window_ms, self.max_lateness, *moments("reading"))
+        return store_batches(windows, self.table, options)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*WINDOW_KEY, *feature_columns())
@@ -70,7 +80,8 @@ class LiveAlarms(LiveResult):
         self.window_ms, self.slide_ms, self.max_lateness = window_ms, slide_ms, max_lateness
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
-        windows = _windowed(messages, self.window_ms, self.slide_ms, self.max_lateness)
+        values = message_values(messages)
+        windows = aggregate_by_window(values, self.window_ms, self.slide_ms, self.max_lateness, *moments("reading"))
         return store_batches(windows.where(F.col("value_count") >= self.min_values), self.table, options)
 
     def read(self) -> DataFrame:
@@ -93,15 +104,16 @@ class LiveSessions(LiveResult):
         self.max_step_ms, self.max_lateness = max_step_ms, max_lateness
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
-        span = (F.min("sent_ms").alias("first_ms"), F.max("sent_ms").alias("last_ms"))
-        cells = _windowed(messages, self.max_step_ms, self.max_step_ms, self.max_lateness, *span)
+        step = self.max_step_ms
+        summary = [*moments("reading"), F.min("sent_ms").alias("first_ms"), F.max("sent_ms").alias("last_ms")]
+        cells = aggregate_by_window(message_values(messages), step, step, self.max_lateness, *summary)
         return store_batches(cells, self.table, options)
 
     def read(self) -> DataFrame:
-        first, last = F.col("first_ms"), F.col("last_ms")
+        first, last, step = F.col("first_ms"), F.col("last_ms"), self.max_step_ms
         day = floor_to_multiple(first, MILLIS_PER_DAY)
         # Cells are chained day by day. Only sessions near a midnight then meet those of other days.
-        is_complete = (first - self.max_step_ms >= day + self.max_step_ms) & (last + self.max_step_ms < day + MILLIS_PER_DAY)
+        is_complete = (first >= day + 2 * step) & (last + step < day + MILLIS_PER_DAY)
         sessions = self._chained(self._chained(self.table.read(), day), F.when(is_complete, day))
         return sessions.select("topic", first, last, "value_count", root_mean_square().alias("root_mean_square"))
 
@@ -127,68 +139,66 @@ class FirstCopies(LiveResult):
         self.max_lateness = max_lateness
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
-        day_number = F.unix_date(local_date(F.col("sent_ms"))).cast("long")
-        dated = _with_event_time(messages.dropna(subset="payload"), day_number * MILLIS_PER_DAY, self.max_lateness)
         # Within a stream, the current time is that of the batch, also when the batch is repeated.
-        seen = dated.withColumn("seen_at", F.current_timestamp())
-        lines = seen.groupBy("topic", F.window("event_time", "1 day"), "payload").agg(
+        seen = messages.where(F.col("payload").isNotNull()).withColumn("seen_at", F.current_timestamp())
+        lines = aggregate_by_day(
+            seen,
+            "payload",
+            self.max_lateness,
             F.first("topic_partition").alias("topic_partition"),
             F.first("topic_offset").alias("topic_offset"),
             (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
         )
-        new_lines = lines.where("is_new").withColumn("work_date", local_date(F.unix_millis("window.start"), "UTC"))
-        return store_batches(new_lines, self.table, options)
+        return store_batches(lines.where("is_new"), self.table, options)
 
 
 class AxisPairs(LiveResult):
     """The x and y messages of a machine with equal stamps, sent at most ``max_apart_ms`` apart.
 
-    A stamp recurs every day, so the join key also holds a stretch of sending time. A y message near
-    the end of a stretch is offered to both, and an x message to its own, so a pair is found once.
+    The join key is the machine, the stamp and, since a stamp recurs every day, a stretch of sending
+    time; a y message near the end of a stretch is offered to both. So a busy machine is spread over
+    all tasks. Only a flood of one and the same stamp shares a key. ``salts`` divides such a flood
+    among that many tasks, and multiplies the state by as much.
     """
 
     _STRETCH_FACTOR = 60
 
-    def __init__(self, spark: SparkSession, path: str, max_apart_ms: int = 60_000, max_lateness: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        max_apart_ms: int = 60_000,
+        salts: int = 1,
+        max_lateness: str | None = None,
+    ):
         schema = "machine STRING, stamp STRING, x_sent_ms BIGINT, y_sent_ms BIGINT, x_reading DOUBLE, y_reading DOUBLE"
         self.table = BatchTable(spark, path, schema)
-        self.max_apart_ms, self.max_lateness = max_apart_ms, max_lateness
+        self.max_apart_ms, self.salts, self.max_lateness = max_apart_ms, salts, max_lateness
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
-        x, y = self._axis(messages, "x", reach_ms=0), self._axis(messages, "y", self.max_apart_ms)
+        x, y = self._axis(messages, "x", "y", reach_ms=0), self._axis(messages, "y", "x", self.max_apart_ms)
         apart = F.expr(f"INTERVAL {self.max_apart_ms} MILLISECONDS")
         is_close = F.col("x_time").between(F.col("y_time") - apart, F.col("y_time") + apart)
-        is_same = [F.col(f"x_{name}") == F.col(f"y_{name}") for name in ("machine", "stamp", "stretch")]
+        is_same = [F.col(f"x_{key}") == F.col(f"y_{key}") for key in ("machine", "stamp", "stretch", "x_salt", "y_salt")]
         pairs = x.join(y, [*is_same, is_close]).withColumnsRenamed({"x_machine": "machine", "x_stamp": "stamp"})
         return store_batches(pairs, self.table, options, output_mode="append")
 
     def read(self) -> DataFrame:
         return self.table.read().withColumn("magnitude", F.hypot("x_reading", "y_reading"))
 
-    def _axis(self, messages: DataFrame, axis: str, reach_ms: int) -> DataFrame:
+    def _axis(self, messages: DataFrame, axis: str, other: str, reach_ms: int) -> DataFrame:
         ending, sent = f".{axis}", F.col("sent_ms")
         width = max(self.max_apart_ms, 1) * self._STRETCH_FACTOR
-        reached = F.sequence(floor_to_multiple(sent - reach_ms, width), floor_to_multiple(sent + reach_ms, width), F.lit(width))
-        values = message_values(messages.where(F.col("topic").endswith(ending)))
         columns = {
             "machine": F.left("topic", F.length("topic") - len(ending)),
             "stamp": F.col("stamp"),
-            "stretch": F.explode(reached),
+            "stretch": F.explode(multiples_covering(sent - reach_ms, sent + reach_ms, width)),
+            f"{axis}_salt": F.pmod(F.hash("topic_partition", "topic_offset"), F.lit(self.salts)),
+            f"{other}_salt": F.explode(F.lit(list(range(self.salts)))),
             "sent_ms": sent,
             "reading": F.col("reading"),
             "time": F.col("event_time"),
         }
-        timed = _with_event_time(values, sent, self.max_lateness)
+        values = message_values(messages.where(F.col("topic").endswith(ending)))
+        timed = with_event_time(values, sent, self.max_lateness)
         return timed.select(*(column.alias(f"{axis}_{name}") for name, column in columns.items()))
-
-
-def _with_event_time(messages: DataFrame, millis: Column, max_lateness: str | None) -> DataFrame:
-    timed = messages.withColumn("event_time", F.timestamp_millis(millis))
-    return timed if max_lateness is None else timed.withWatermark("event_time", max_lateness)
-
-
-def _windowed(messages: DataFrame, length_ms: int, slide_ms: int, max_lateness: str | None, *extra: Column) -> DataFrame:
-    values = _with_event_time(message_values(messages), F.col("sent_ms"), max_lateness)
-    window = F.window("event_time", f"{length_ms} milliseconds", f"{slide_ms} milliseconds")
-    summed = values.groupBy("topic", window).agg(*moments("reading"), *extra)
-    return summed.withColumn("window_start_ms", F.unix_millis("window.start"))

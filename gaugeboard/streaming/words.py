@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeboard.notes.words import INTERVAL_MS, daily_words, interval_word_counts
+from gaugeboard.notes.words import INTERVAL_MS, interval_word_counts, words
 from gaugeboard.operators.ordering import top_k
 from gaugeboard.sources.batch_table import BatchTable, KeyedTable
+from gaugeboard.streaming.event_time import aggregate_by_day
 from gaugeboard.streaming.runner import LiveResult, StreamOptions, for_each_batch, store_batches
 
 
@@ -50,19 +51,20 @@ class IntervalWordCounts(LiveResult):
 class DailyTopWords(LiveResult):
     """The ``k`` most frequent words of each topic and day, with exact counts.
 
-    The stream keeps a count for every word. Counts only grow, so a day's new leaders are among its
-    old leaders and the words that the batch changed, and no other word needs to be looked at.
+    The stream keeps a count for every word, until its day is older than ``max_lateness`` if that is set.
+    Counts only grow, so a day's new leaders are among its old leaders and the words that the batch
+    changed, and no other word needs to be looked at.
     """
 
     _DAY = ("topic", "work_date")
 
-    def __init__(self, spark: SparkSession, path: str, k: int = 10):
+    def __init__(self, spark: SparkSession, path: str, k: int = 10, max_lateness: str | None = None):
         schema = "topic STRING, work_date DATE, place INT, word STRING, occurrences BIGINT"
         self.table = KeyedTable(spark, path, schema, [*self._DAY, "place"])
-        self.k = k
+        self.k, self.max_lateness = k, max_lateness
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
-        counts = daily_words(messages).groupBy(*self._DAY, "word").agg(F.count("*").alias("occurrences"))
+        counts = aggregate_by_day(words(messages), "word", self.max_lateness, F.count("*").alias("occurrences"))
         return store_batches(counts, self.table, options, self._changed_lists)
 
     def _changed_lists(self, changed: DataFrame) -> DataFrame:

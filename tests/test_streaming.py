@@ -129,8 +129,9 @@ def test_a_first_copy_is_passed_on_once_across_a_repeated_batch(spark, feed):
     assert_same_rows(feed.drain(copies).select("payload", "topic_offset"), [("a", 0), ("b", 3), ("a", 4)])
 
 
-def test_axes_are_paired_across_batches(spark, feed):
-    pairs = signals.AxisPairs(spark, feed.store)
+@pytest.mark.parametrize("salts", [1, 3])
+def test_axes_are_paired_across_batches(spark, feed, salts):
+    pairs = signals.AxisPairs(spark, feed.store, salts=salts)
     feed.send((0, "s\t3"), (0, "s\t3"), (9 * DAY_MS, "s\t1"))
     assert feed.drain(pairs).count() == 0
     feed.send((-60_000, "s\t4"), (60_001, "s\t4"), topic="m1.y")
@@ -139,7 +140,9 @@ def test_axes_are_paired_across_batches(spark, feed):
     assert rows_of(feed.drain(pairs)) == [("m1", "s", 0, -60_000, 3.0, 4.0, 5.0)] * 2
 
 
-@pytest.mark.parametrize("kind", [signals.LiveWindowFeatures, signals.LiveSessions, signals.FirstCopies, signals.AxisPairs])
+@pytest.mark.parametrize(
+    "kind", [signals.LiveWindowFeatures, signals.LiveSessions, signals.FirstCopies, signals.AxisPairs, DailyTopWords]
+)
 def test_a_lateness_bound_drops_only_what_is_older(spark, feed, kind):
     result = kind(spark, feed.store, max_lateness="3 days")
     counts = []
