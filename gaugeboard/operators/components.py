@@ -12,33 +12,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeboard.operators.joins import Lookup
+from gaugeboard.session import fixed_partitioning, partitions_for
 from gaugeboard.workspace import materialize
 
+_EDGES_PER_TASK = 5_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Group the nodes of the undirected links ``a`` to ``b``, which may repeat or be loops.
 
     Returns each ``node`` with its ``component``, named after its least node, and the component's ``size``.
     """
-    edges = materialize(_undirected(links))
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-
-    contractions = []
-    for step in itertools.count():
-        edges = edges.where(F.col("a") != F.col("b"))
-        if edges.isEmpty():
-            break
-        leaders = Lookup(_choose_leaders(edges, seed=step), ["node"])
-        contractions.append(leaders)
-        edges = materialize(_undirected(_relabel(_relabel(edges, leaders, "a"), leaders, "b")))
-
-    # Composing from the last step backwards keeps every join as small as that step's graph.
-    labelled = nodes.withColumn("label", F.col("node"))
-    if contractions:
-        final = contractions.pop()
-        for earlier in reversed(contractions):
-            final = Lookup(_relabel(earlier.rows, final, "leader"), ["node"])
-        labelled = _relabel(labelled, final, "label")
+    spark, edges = links.sparkSession, materialize(_undirected(links))
+    labelled = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
+
+    with fixed_partitioning(spark, partitions_for(spark, edges.count(), _EDGES_PER_TASK)):
+        for step in itertools.count():
+            edges = edges.where(F.col("a") != F.col("b"))
+            leaders = Lookup(_choose_leaders(edges, seed=f"step {step}"), ["node"])
+            if not leaders.row_count:
+                break
+            edges = materialize(_undirected(_relabel(_relabel(edges, leaders, "a"), leaders, "b")))
+            labelled = _relabel(labelled, leaders, "label")
+            # Once the graph is small, its remaining steps are broadcast joins that share one pass.
+            if not leaders.fits_broadcast:
+                labelled = materialize(labelled)
+
     labelled = materialize(labelled)
     summary = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return Lookup(summary, ["label"]).attach(labelled).select("node", "component", "size")
@@ -48,7 +47,7 @@ def _undirected(links: DataFrame) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: str) -> DataFrame:
     """Let every node follow whichever of itself and its neighbours has the least hash."""
     hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
     offers = edges.select(

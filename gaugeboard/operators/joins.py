@@ -37,6 +37,11 @@ class Lookup:
         else:
             self.row_count, self.size = same_keys_as.row_count, same_keys_as.size
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the measured size is within the session's threshold."""
+        return self.size <= broadcast_limit(self.rows.sparkSession)
+
     def select(self, *values: str) -> Lookup:
         """Return this lookup with only its keys and the named columns, without computing it again."""
         narrowed = copy.copy(self)
@@ -47,7 +52,7 @@ class Lookup:
         """Join onto ``facts``, after renaming this table's columns, keys included, as in ``renames``."""
         rows = self.rows.toDF(*(renames.get(name, name) for name in self.rows.columns))
         keys = [renames.get(key, key) for key in self.keys]
-        if self.size <= broadcast_limit(facts.sparkSession):
+        if self.fits_broadcast:
             return facts.join(F.broadcast(rows), keys, how)
         return salted_join(facts, rows, keys, how)
 

@@ -24,7 +24,6 @@ PRODUCTS_PER_PASS = 8
 MAX_PASSES = 500
 
 _PRODUCTS = [f"product_{power}" for power in range(PRODUCTS_PER_PASS + 1)]
-_RESIDUAL = _PRODUCTS[0]
 
 
 def solve_fixed_point(
@@ -45,20 +44,21 @@ def solve_fixed_point(
 
     with fixed_partitioning(spark, tasks):
         matrix = _Matrix(links, tasks, link_count / tasks)
-        state = nodes.select("node", "slack", F.lit(0.0).alias("value"), F.col("base").cast("double").alias(_RESIDUAL))
+        state = nodes.select("node", "slack", F.lit(0.0).alias("value"), F.col("base").cast("double").alias("residual"))
         least_norm = math.inf
         for _ in range(MAX_PASSES):
-            for vector, product in zip(_PRODUCTS, _PRODUCTS[1:]):
-                state = matrix.multiply(state, vector, product)
+            state = state.select("node", "slack", "value", *(F.col("residual").alias(name) for name in _PRODUCTS))
+            for _ in range(PRODUCTS_PER_PASS):
+                state = matrix.multiply(state)
             state = materialize(state)
             weights, least_norm = _best_weights(_gram_matrix(state), least_norm)
             state = state.select(
                 "node",
                 "slack",
                 (F.col("value") + _combination(weights)).alias("value"),
-                _combination(_residual_weights(weights)).alias(_RESIDUAL),
+                _combination(_residual_weights(weights)).alias("residual"),
             )
-            if state.where(F.abs(_RESIDUAL) > F.col("slack") * tolerance).isEmpty():
+            if state.where(F.abs("residual") > F.col("slack") * tolerance).isEmpty():
                 return state.select("node", "value")
     raise ArithmeticError(f"no solution within {tolerance} after {MAX_PASSES} passes")
 
@@ -75,14 +75,17 @@ class _Matrix:
             links = self._sharded(links, F.pmod(F.xxhash64("target"), "shards"))
         self.links = materialize(links.repartition(tasks, *self.keys).sortWithinPartitions(*self.keys)).hint("merge")
 
-    def multiply(self, state: DataFrame, vector: str, product: str) -> DataFrame:
-        """Add the matrix times ``vector`` as ``product``. ``state`` is read once, so calls can be chained."""
-        own_columns = [F.expr(f"max(if(weight IS NULL, {name}, NULL)) AS {name}") for name in state.columns[1:]]
+    def multiply(self, state: DataFrame) -> DataFrame:
+        """Move the products one column to the left, and fill the last with the matrix times its old value.
+
+        ``state`` is read once and keeps its shape, so calls can be chained and compile to the same code.
+        """
         if self.hubs is not None:
             state = self._sharded(state, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        sent = self.links.join(state, self.keys)
-        received = F.expr(f"sum(coalesce(weight, 0) * {vector}) AS {product}")
-        return sent.groupBy(F.col("target").alias("node")).agg(*own_columns, received)
+        moves = zip(["slack", "value", *_PRODUCTS[1:]], ["slack", "value", *_PRODUCTS])
+        kept = [F.expr(f"max(if(weight IS NULL, {old}, NULL)) AS {new}") for old, new in moves]
+        received = F.expr(f"sum(coalesce(weight, 0) * {_PRODUCTS[-1]}) AS {_PRODUCTS[-1]}")
+        return self.links.join(state, self.keys).groupBy(F.col("target").alias("node")).agg(*kept, received)
 
     def _sharded(self, rows: DataFrame, shard: Column) -> DataFrame:
         return self.hubs.attach(rows, "left").fillna({"shards": 1}).withColumn("shard", shard).drop("shards")

@@ -73,9 +73,11 @@ def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextM
     """Plan the steps of an iterative job with a fixed partition count.
 
     Without adaptive execution a checkpoint remembers how it is partitioned, so the unchanging side
-    of a repeated join is shuffled once, and a chain of steps runs as one job.
+    of a repeated join is shuffled once, and a chain of steps runs as one job. Equal steps also share
+    their generated code.
     """
-    return scoped_settings(spark, {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: partitions})
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+    return scoped_settings(spark, {**settings, SHUFFLE_PARTITIONS: partitions})
 
 
 def runs_in_tasks(function: Callable) -> Callable:

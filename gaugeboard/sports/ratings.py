@@ -14,7 +14,7 @@ from gaugeboard.session import fixed_partitioning, partitions_for
 from gaugeboard.sources.catalog import write_partition_folders
 from gaugeboard.sports.fixtures import fixtures, opponent_tallies
 from gaugeboard.sports.scorelines import parse_scorelines
-from gaugeboard.workspace import Workspace
+from gaugeboard.workspace import Workspace, materialize
 
 DAMPING = 0.85
 
@@ -79,38 +79,39 @@ def elo_ratings(games: DataFrame, monthly_gain: float = ELO_MONTHLY_GAIN) -> Dat
     A month's expectations come from the ratings at its start, and a team then gains ``monthly_gain``
     times its mean surprise. So months follow one another, while all games of a month run in parallel.
     """
-    spark = games.sparkSession
-    schedule = _monthly_schedule(games)
+    spark, schedule = games.sparkSession, _monthly_schedule(games)
     months = schedule.agg(F.sort_array(F.collect_set("month_start"))).first()[0]
-    unplayed = F.lit(0).cast("long").alias("fixture_count")
-    teams = schedule.select(F.explode(F.array("team_a", "team_b")).alias("team")).distinct()
-    no_month = F.lit(None).cast("date").alias("month_start")
-    history = [Lookup(teams.select("team", no_month, unplayed, F.lit(ELO_START).alias("rating")), ["team"])]
+    newcomers = schedule.select(
+        F.explode(F.array("team_a", "team_b")).alias("team"),
+        F.lit(None).cast("date").alias("month_start"),
+        F.lit(None).cast("long").alias("fixture_count"),
+        F.lit(ELO_START).alias("rating"),
+    )
+    history = [Lookup(newcomers.distinct(), ["team"])]
+    with fixed_partitioning(spark, partitions_for(spark, history[0].row_count, _TEAMS_PER_TASK)):
+        for month in months:
+            history.append(_after_month(history[-1], schedule.where(F.col("month_start") == month), monthly_gain))
+        every_month = reduce(DataFrame.union, (ratings.rows for ratings in history))
+        return materialize(every_month.where(F.col("fixture_count") > 0))
+
 
+def _after_month(ratings: Lookup, meetings: DataFrame, gain: float) -> Lookup:
+    """Return every team's rating after a month's meetings. Teams that did not play have a null count."""
+    for side in "ab":
+        meetings = ratings.select("rating").attach(meetings, team=f"team_{side}", rating=f"rating_{side}")
     expected_a = F.col("fixture_count") / (1 + F.pow(10.0, (F.col("rating_b") - F.col("rating_a")) / ELO_SCALE))
     surprise_a = F.col("earned_a") - expected_a
-    both_sides = F.inline(
-        F.array(
-            F.struct(F.col("team_a").alias("team"), "fixture_count", surprise_a.alias("surprise")),
-            F.struct(F.col("team_b").alias("team"), "fixture_count", (-surprise_a).alias("surprise")),
-        )
+    sides = F.stack(F.lit(2), "team_a", surprise_a, "team_b", -surprise_a).alias("team", "surprise")
+    entries = meetings.select("month_start", "fixture_count", sides).unionByName(
+        ratings.rows.select("team", "rating"), allowMissingColumns=True
     )
-    played = F.sum("fixture_count")
-    rating = F.max("rating") + monthly_gain * F.coalesce(F.try_divide(F.sum("surprise"), played), F.lit(0.0))
-
-    with fixed_partitioning(spark, partitions_for(spark, history[0].row_count, _TEAMS_PER_TASK)):
-        for month in months:
-            before, meetings = history[-1], schedule.where(F.col("month_start") == month)
-            for side in "ab":
-                meetings = before.select("rating").attach(meetings, team=f"team_{side}", rating=f"rating_{side}")
-            entries = before.rows.select("team", "rating", unplayed).unionByName(
-                meetings.select(both_sides), allowMissingColumns=True
-            )
-            after = entries.groupBy("team").agg(
-                F.lit(month).alias("month_start"), played.alias("fixture_count"), rating.alias("rating")
-            )
-            history.append(Lookup(after, ["team"], same_keys_as=before))
-    return reduce(DataFrame.union, (month.rows for month in history)).where(F.col("fixture_count") > 0)
+    change = F.coalesce(gain * F.sum("surprise") / F.sum("fixture_count"), F.lit(0.0))
+    updated = entries.groupBy("team").agg(
+        F.max("month_start").alias("month_start"),
+        F.sum("fixture_count").alias("fixture_count"),
+        (F.max("rating") + change).alias("rating"),
+    )
+    return Lookup(updated, ["team"], same_keys_as=ratings)
 
 
 def _monthly_schedule(games: DataFrame) -> DataFrame:
