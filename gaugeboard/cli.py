@@ -14,7 +14,7 @@ from gaugeboard.jobs import notes, scoring, signals, sports
 from gaugeboard.notes.words import INTERVAL_MS
 from gaugeboard.plans.index import all_queries
 from gaugeboard.session import build_session
-from gaugeboard.sources.inbox import Inbox
+from gaugeboard.sources.inbox import FILE_ROWS, Inbox
 from gaugeboard.sources.jdbc import DEFAULT_SLICES, Database
 from gaugeboard.sources.tables import SCHEMAS, load_table
 from gaugeboard.sources.topics import Broker, FolderBroker, KafkaBroker
@@ -180,10 +180,10 @@ def build_parser() -> ArgumentParser:
             add_group(added)
         return added
 
-    command(publish_files, _files_arguments, _broker_arguments)
+    command(publish_files, _files_arguments)
     command(preview_features, _readings_arguments)
     command(export_features, _readings_arguments, _export_arguments)
-    command(signal_chain, _files_arguments, _broker_arguments, _stream_arguments, _readings_arguments, _export_arguments)
+    command(signal_chain, _files_arguments, _stream_arguments, _readings_arguments, _export_arguments)
     command(star_teams, _source_arguments, _output_arguments)
 
     job = command(land_topics, _subscription_arguments)
@@ -224,12 +224,14 @@ def _files_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--folder", required=True, help="root of the logger files")
     parser.add_argument("--topic", required=True)
     parser.add_argument("--stop-at-empty-line", action="store_true", help="end each file at its first empty line")
+    _broker_arguments(parser)
 
 
 def _broker_arguments(parser: ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", help="folder that holds the topics instead of Kafka")
+    parser.add_argument("--file-rows", type=int, default=FILE_ROWS, help="most messages in a file of that folder")
     parser.add_argument("--kafka-option", type=_setting, action="append", default=[], metavar="NAME=VALUE")
 
 
@@ -300,7 +302,7 @@ def _if_given(function: Callable, parameter: str, value: str | None) -> dict[str
 def _broker(spark: SparkSession, options: Namespace) -> Broker:
     if options.kafka:
         return KafkaBroker(spark, options.kafka, dict(options.kafka_option))
-    return FolderBroker(spark, options.topic_folder)
+    return FolderBroker(spark, options.topic_folder, options.file_rows)
 
 
 def _stream_options(options: Namespace) -> StreamOptions:

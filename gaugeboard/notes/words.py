@@ -59,8 +59,15 @@ def frequent_words(messages: DataFrame, share: float = 0.002) -> DataFrame:
     """
     tracked, reported = F.lit(math.ceil(24 / share)), F.lit(math.ceil(8 / share))
     group = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(messages.sparkSession))).alias("group")
-    leaders = F.call_function("approx_top_k", F.col("word"), reported, tracked).alias("leaders")
-    groups = materialize(words(messages.select("payload", group)).groupBy("group").agg(leaders, F.count("*").alias("size")))
+    groups = materialize(
+        words(messages.select("payload", group))
+        .groupBy("group")
+        .agg(F.call_function("approx_top_k", "word", reported, tracked).alias("leaders"), F.count("*").alias("size"))
+    )
     total = groups.agg(F.sum("size")).first()[0] or 0
-    counts = groups.select(F.inline("leaders")).groupBy(F.col("item").alias("word")).agg(F.sum("count").alias("estimate"))
-    return counts.where(F.col("estimate") >= 0.75 * share * total).withColumn("total_words", F.lit(total).cast("long"))
+    return (
+        groups.select(F.inline("leaders"))
+        .groupBy(F.col("item").alias("word"))
+        .agg(F.sum("count").alias("estimate"), F.lit(total).cast("long").alias("total_words"))
+        .where(F.col("estimate") >= 0.75 * share * total)
+    )

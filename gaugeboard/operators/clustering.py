@@ -18,13 +18,17 @@ from gaugeboard.operators.scaling import Scaling, fit_scaling, standardized
 SETTLED_SHARE = 0.005
 MAX_STEPS = 100
 
+Centres = list[list[float]]
+
+_SAME_PLACE = 1e-20
+
 
 @dataclass(frozen=True)
 class Clusters:
     """Cluster centres, in the standardized units of ``scaling``."""
 
     scaling: Scaling
-    centres: list[list[float]]
+    centres: Centres
 
     def assign(self, rows: DataFrame, cluster: str) -> DataFrame:
         """Add the number of each row's nearest centre, counted from 0."""
@@ -40,25 +44,27 @@ def fit_clusters(rows: DataFrame, features: Sequence[str], k: int, band_by: str)
     """
     scaling = fit_scaling(rows, features)
     names = list(scaling)
-    if not names:
-        return Clusters(scaling, [[]])
+    if not names or k == 1:
+        return Clusters(scaling, [[0.0] * len(names)])
     points = rows.withColumns(standardized(scaling))
-    cuts = points.agg(F.percentile_approx(band_by, [band / k for band in range(1, k)])).first()[0] if k > 1 else []
+    cuts = points.agg(F.percentile_approx(band_by, [band / k for band in range(1, k)])).first()[0]
     bands = sum(((F.col(band_by) > cut).cast("int") for cut in cuts), F.lit(0))
+    centres = _fill_up(points, names, _member_means(points, names, bands, bands)[0], k)
 
-    earlier, labels, centres, earlier_centres = bands, bands, None, None
+    # ``candidate`` holds the previous centres whenever ``centres`` are just the means of their members.
+    candidate = None
     for _ in range(MAX_STEPS):
-        means, moved_share = _member_means(points, names, labels, earlier)
-        if earlier_centres is not None and moved_share <= SETTLED_SHARE:
-            return Clusters(scaling, earlier_centres)
-        filled = _fill_up(points, names, means, k)
-        is_complete = centres is not None and len(centres) == len(means) == len(filled)
-        earlier, earlier_centres = labels, centres if is_complete else None
-        labels, centres = _nearest(names, filled), filled
+        labels, earlier_labels = _nearest(names, centres), _nearest(names, candidate or centres)
+        means, moved_share = _member_means(points, names, labels, earlier_labels)
+        if candidate and moved_share <= SETTLED_SHARE:
+            return Clusters(scaling, candidate)
+        refilled = _fill_up(points, names, means, k)
+        candidate = centres if len(centres) == len(means) == len(refilled) else None
+        centres = refilled
     return Clusters(scaling, centres)
 
 
-def _member_means(points: DataFrame, names: list[str], labels: Column, earlier: Column) -> tuple[list, float]:
+def _member_means(points: DataFrame, names: list[str], labels: Column, earlier: Column) -> tuple[Centres, float]:
     """Return the mean of each non-empty cluster, and the share of rows whose label differs from ``earlier``."""
     labelled = points.withColumns({"_label": labels, "_earlier": earlier})
     summary = labelled.groupBy("_label").agg(
@@ -70,25 +76,24 @@ def _member_means(points: DataFrame, names: list[str], labels: Column, earlier:
     return [row.mean for row in clusters], sum(row.moved for row in clusters) / sum(row.members for row in clusters)
 
 
-def _fill_up(points: DataFrame, names: list[str], centres: list, k: int) -> list:
+def _fill_up(points: DataFrame, names: list[str], centres: Centres, k: int) -> Centres:
     """Restart each missing cluster at the row that is farthest from all centres."""
     while len(centres) < k:
         gap = F.array_min(_squared_distances(names, centres))
         distance, *farthest = points.agg(F.max(F.array(gap, *names))).first()[0]
-        if distance < 1e-20:
+        if distance < _SAME_PLACE:
             break
         centres = [*centres, farthest]
     return centres
 
 
-def _nearest(names: list[str], centres: list) -> Column:
+def _nearest(names: list[str], centres: Centres) -> Column:
     distances = _squared_distances(names, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _squared_distances(names: list[str], centres: list) -> Column:
+def _squared_distances(names: list[str], centres: Centres) -> Column:
     def distance(centre: list[float]) -> str:
-        gaps = [f"(`{name}` - {value!r}D)" for name, value in zip(names, centre)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps) or "0D"
+        return " + ".join(f"pow(`{name}` - {value!r}D, 2)" for name, value in zip(names, centre)) or "0D"
 
     return F.expr(f"array({', '.join(map(distance, centres))})")

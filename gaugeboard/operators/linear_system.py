@@ -23,6 +23,8 @@ LINKS_PER_TASK = 5_000
 PRODUCTS_PER_PASS = 8
 MAX_PASSES = 500
 
+_PRECISION = 1e-13
+_STALL_RATIO = 0.99
 _PRODUCTS = [f"product_{power}" for power in range(PRODUCTS_PER_PASS + 1)]
 
 
@@ -93,9 +95,9 @@ class _Matrix:
 
 def _gram_matrix(state: DataFrame) -> np.ndarray:
     rows, columns = np.triu_indices(len(_PRODUCTS))
-    sums = state.selectExpr(*(f"coalesce(sum({_PRODUCTS[i]} * {_PRODUCTS[j]} / slack), 0)" for i, j in zip(rows, columns)))
+    sums = [f"coalesce(sum({_PRODUCTS[i]} * {_PRODUCTS[j]} / slack), 0)" for i, j in zip(rows, columns)]
     gram = np.zeros((len(_PRODUCTS), len(_PRODUCTS)))
-    gram[rows, columns] = gram[columns, rows] = sums.first()
+    gram[rows, columns] = gram[columns, rows] = state.selectExpr(*sums).first()
     return gram
 
 
@@ -106,18 +108,19 @@ def _best_weights(gram: np.ndarray, least_norm: float) -> tuple[np.ndarray, floa
     the least-squares weights would stall.
     """
     plain = np.ones(PRODUCTS_PER_PASS)
-    effect = np.diff(np.eye(len(_PRODUCTS)))
-    normal = effect.T @ gram @ effect
+    # The plain weights leave the last product as the residual. More of one product takes that product
+    # off the residual and puts the next one on. The normal equations are scaled to a unit diagonal.
+    effect = -np.diff(np.eye(len(_PRODUCTS)))
+    normal, target = effect.T @ gram @ effect, effect.T @ gram[-1]
     scale = np.sqrt(np.maximum(np.diag(normal), np.finfo(float).tiny))
-    change = np.linalg.lstsq(normal / scale / scale[:, None], -effect.T @ gram[-1] / scale, rcond=1e-13)[0] / scale
-    residual = _residual_weights(plain + change)
-    norm = abs(residual @ gram @ residual)
-    if norm < 0.99 * least_norm:
-        return plain + change, max(norm, 1e-12 * gram[0, 0])
-    return plain, least_norm
+    weights = plain + np.linalg.lstsq(normal / scale / scale[:, None], target / scale, rcond=_PRECISION)[0] / scale
+    left = _residual_weights(weights)
+    norm = max(abs(left @ gram @ left), _PRECISION * gram[0, 0])
+    return (weights, norm) if norm < _STALL_RATIO * least_norm else (plain, least_norm)
 
 
 def _residual_weights(weights: np.ndarray) -> np.ndarray:
+    """Return how much of each product the residual holds after ``weights`` of them were added to the value."""
     return -np.diff([1.0, *weights, 0.0])
 
 

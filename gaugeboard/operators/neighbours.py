@@ -1,9 +1,12 @@
 """Exact nearest neighbours in a few dimensions, without comparing all pairs.
 
-Median cuts divide the space into cells of about equal size. Each row first finds neighbours in its
-own cell, which bounds how far its true neighbours can be, and then visits only the cells within that
-reach. The cuts are made in tiers and stay in tables, one row per cell of the tier above, so neither
-they nor any task grow with the input.
+Median cuts divide the space into cells of about a thousand rows. Each row first finds neighbours in
+its own cell, which bounds how far its true neighbours can be, and then visits only the cells within
+that reach. The cuts are made in tiers and stay in tables, one row per cell of the tier above, so they
+are never collected or broadcast.
+
+Inside this module a row has its position in ``_at_*``, its ``_cell``, its squared ``_reach``, and in
+``_gap_*`` its squared distance along each axis from the cell that it is visiting.
 """
 
 from __future__ import annotations
@@ -25,18 +28,10 @@ CELL_ROWS = 1024
 CUTS_PER_TIER = 9
 
 _SAMPLES_PER_CELL = 64
-_ROUTED_TOGETHER = 16_384
+_ROUTED_TOGETHER = 4096
 _COMPARED_TOGETHER = 512
 _TIE_BREAK = 1e-10
-
-
-@dataclass(frozen=True)
-class _Tier:
-    """The ``axes`` and ``cuts`` that halve each cell ``depth`` times, copied once per ``_shard`` of it."""
-
-    cuts: DataFrame
-    depth: int
-    shards: int
+_LEEWAY = 1 + 1e-9
 
 
 def nearest_neighbours(
@@ -48,155 +43,168 @@ def nearest_neighbours(
     cell_rows: int = CELL_ROWS,
     cuts_per_tier: int = CUTS_PER_TIER,
 ) -> DataFrame:
-    """Return each row's ``k`` nearest rows by Euclidean distance among those that differ in one key.
+    """Return each row's ``k`` nearest rows by Euclidean distance, among those ``differing_in`` one key.
 
     ``keys`` identify a row, and neither they nor the features are null. The result has the keys, a
     ``place`` from 1, the neighbour's keys prefixed with ``other_``, and the ``distance``.
     """
-    keys, axes = list(keys), [F.col(name).cast("double") for name in features] or [F.lit(0.0)]
-    dimensions = len(axes)
+    position = [F.col(name).cast("double") for name in features] or [F.lit(0.0)]
+    search = _CellSearch(list(keys), len(position), k, differing_in)
+    whole_space = F.lit(0).cast("long")
     placed = materialize(
-        rows.select(*keys, *(axis.alias(name) for axis, name in zip(axes, _names("at", dimensions)))).withColumns(
-            {"_noise": _unit_hash(keys, -1), "_reach": F.lit(0.0), "_cell": F.lit(0).cast("long")}
-            | dict.fromkeys(_names("gap", dimensions), F.lit(0.0))
+        rows.select(
+            *keys,
+            *(value.alias(name) for value, name in zip(position, search.axes)),
+            *(F.lit(0.0).alias(name) for name in [*search.gaps, "_reach"]),
+            _unit_hash(keys, "noise").alias("_noise"),
+            whole_space.alias("_cell"),
         )
     )
     row_count = placed.count()
+    tasks = partitions_for(rows.sparkSession, row_count, cell_rows)
     total_depth = math.ceil(math.log2(max(row_count / cell_rows, 1)))
 
     tiers = []
     for done in range(0, total_depth, cuts_per_tier):
-        depth = min(cuts_per_tier, total_depth - done)
-        tiers.append(_cut_cells(placed, _unit_hash(keys, done), dimensions, depth, row_count / 2**done))
-        placed = materialize(_send_down(placed, tiers[-1], dimensions))
+        tiers.append(_Tier(placed, search, min(cuts_per_tier, total_depth - done), row_count / 2**done, tasks))
+        placed = materialize(tiers[-1].send_down(placed))
 
-    tasks = partitions_for(rows.sparkSession, row_count, cell_rows)
     cells = placed.repartition(tasks, "_cell").groupBy("_cell")
-    visits = cells.applyInPandas(lambda cell: _with_reach(cell, dimensions, k, differing_in), placed.schema)
-    visits = visits.withColumn("_cell", F.lit(0).cast("long"))
+    visits = cells.applyInPandas(lambda cell: search.with_reach(cell), placed.schema).withColumn("_cell", whole_space)
     for tier in tiers:
-        visits = _send_down(visits, tier, dimensions)
-
-    others = [f"other_{key}" for key in keys]
-    pair = placed.select(*keys, *map(Column.alias, map(F.col, keys), others), F.lit(0.0).alias("distance"))
-    visitors = visits.drop("_noise", *_names("gap", dimensions)).repartition(tasks, "_cell").groupBy("_cell")
-    candidates = visitors.cogroup(cells).applyInPandas(
-        lambda guests, cell: _candidates(guests, cell, keys, dimensions, k, differing_in), pair.schema.toNullable()
-    )
-    return top_k(candidates, ["distance", *others], k, keys).select(*keys, "place", *others, "distance")
-
-
-def _names(kind: str, dimensions: int) -> list[str]:
-    return [f"_{kind}_{axis}" for axis in range(dimensions)]
-
-
-def _unit_hash(keys: list[str], seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), *keys) / 2.0**64 + 0.5
-
-
-def _cut_cells(placed: DataFrame, draw: Column, dimensions: int, depth: int, rows_per_cell: float) -> _Tier:
-    """Place the cuts from a sample of each cell. The sample affects only balance, never the result."""
-    sample = placed.where(draw < _SAMPLES_PER_CELL * 2**depth / rows_per_cell)
-    cuts = sample.groupBy("_cell").applyInPandas(
-        lambda cell: _median_cuts(cell, dimensions, depth), "_cell BIGINT, axes ARRAY<BIGINT>, cuts ARRAY<DOUBLE>"
-    )
-    shards = math.ceil(rows_per_cell / _ROUTED_TOGETHER)
-    return _Tier(materialize(cuts).withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))), depth, shards)
-
-
-def _send_down(rows: DataFrame, tier: _Tier, dimensions: int) -> DataFrame:
-    depth = tier.depth
-    sharded = rows.withColumn("_shard", F.pmod(F.hash("_noise"), F.lit(tier.shards))).groupBy("_cell", "_shard")
-    return sharded.cogroup(tier.cuts.groupBy("_cell", "_shard")).applyInPandas(
-        lambda group, cuts: _route(group.drop(columns="_shard"), cuts, dimensions, depth), rows.schema.toNullable()
-    )
-
+        visits = tier.send_down(visits)
 
-def _tie_free_positions(rows: pd.DataFrame, dimensions: int) -> np.ndarray:
-    """Shift each row by a hair, so that a cut can also divide a mass of equal rows."""
-    positions = rows[_names("at", dimensions)].to_numpy()
-    return positions + _TIE_BREAK * (1 + np.abs(positions)) * rows[["_noise"]].to_numpy()
+    guests = visits.drop("_noise", *search.gaps).repartition(tasks, "_cell").groupBy("_cell")
+    others = {f"other_{key}": F.col(key) for key in keys}
+    pair_schema = placed.select(*keys).withColumns({**others, "distance": F.lit(0.0)}).schema
+    pairs = guests.cogroup(cells).applyInPandas(lambda visitors, cell: search.pairs(visitors, cell), pair_schema)
+    return top_k(pairs, ["distance", *others], k, keys).select(*keys, "place", *others, "distance")
 
 
-@runs_in_tasks
-def _median_cuts(sample: pd.DataFrame, dimensions: int, depth: int) -> pd.DataFrame:
-    """Halve a cell ``depth`` times along its widest axis. Cut ``i`` is followed by cuts ``2i`` and ``2i + 1``."""
-    axes, cuts = np.zeros(2**depth, dtype=np.int64), np.full(2**depth, np.inf)
-    parts = {1: _tie_free_positions(sample, dimensions)}
-    for node in range(1, 2**depth):
-        part = parts.pop(node)
-        if len(part):
-            axes[node] = part.std(axis=0).argmax()
-            cuts[node] = np.median(part[:, axes[node]])
-        is_above = part[:, axes[node]] >= cuts[node]
-        parts[2 * node], parts[2 * node + 1] = part[~is_above], part[is_above]
-    return pd.DataFrame({"_cell": [sample["_cell"].iloc[0]], "axes": [axes], "cuts": [cuts]})
-
-
-@runs_in_tasks
-def _route(rows: pd.DataFrame, tier: pd.DataFrame, dimensions: int, depth: int) -> pd.DataFrame:
-    """Send each row to its own side of every cut, and a copy across if the far side is within its reach."""
-    if tier.empty or rows.empty:
-        return rows.assign(_cell=rows["_cell"] * 2**depth)
-    axes, cuts = np.asarray(tier["axes"].iloc[0]), np.asarray(tier["cuts"].iloc[0])
-    positions, reach = _tie_free_positions(rows, dimensions), rows["_reach"].to_numpy()
-    row, node = np.arange(len(rows)), np.ones(len(rows), dtype=np.int64)
-    gaps = rows[_names("gap", dimensions)].to_numpy()
-    for _ in range(depth):
-        offset = positions[row, axes[node]] - cuts[node]
-        far_gaps = gaps.copy()
-        far_gaps[np.arange(len(row)), axes[node]] = offset**2
-        crosses = far_gaps.sum(axis=1) < reach[row]
-        near = 2 * node + (offset >= 0)
-        row, node, gaps = np.r_[row, row[crosses]], np.r_[near, near[crosses] ^ 1], np.r_[gaps, far_gaps[crosses]]
-    routed = rows.iloc[row].reset_index(drop=True)
-    return routed.assign(_cell=(routed["_cell"] - 1) * 2**depth + node, **dict(zip(_names("gap", dimensions), gaps.T)))
+class _Tier:
+    """The cuts that halve every present cell ``depth`` more times.
 
+    They are placed from a small sample of each cell. The sample affects the balance, never the result.
+    """
 
-@runs_in_tasks
-def _with_reach(cell: pd.DataFrame, dimensions: int, k: int, differing_in: str) -> pd.DataFrame:
-    """Set ``_reach`` to the squared distance of the k-th neighbour in the cell, infinite if there is none."""
-    reach = np.full(len(cell), np.inf)
-    if len(cell) > k:
-        for guests, _, squares in _closest(cell.assign(_reach=np.inf), cell, dimensions, k, differing_in):
-            reach[guests] = squares.max(axis=1)
-    return cell.assign(_reach=reach)
+    def __init__(self, placed: DataFrame, search: _CellSearch, depth: int, rows_per_cell: float, tasks: int):
+        self.search, self.depth, self.tasks = search, depth, tasks
+        self.shards = math.ceil(rows_per_cell / _ROUTED_TOGETHER)
+        is_drawn = _unit_hash(search.keys, str(rows_per_cell)) < _SAMPLES_PER_CELL * 2**depth / rows_per_cell
+        samples = placed.where(is_drawn).groupBy("_cell")
+        schema = "_cell BIGINT, axes ARRAY<BIGINT>, cuts ARRAY<DOUBLE>"
+        self.cuts = materialize(samples.applyInPandas(lambda sample: search.median_cuts(sample, depth), schema))
+
+    def send_down(self, rows: DataFrame) -> DataFrame:
+        """Move rows to the smaller cells. A cell's rows go in shards, each with its own copy of the cuts."""
+        search, depth, group = self.search, self.depth, ["_cell", "_shard"]
+        sharded = rows.withColumn("_shard", F.pmod(F.hash("_noise"), F.lit(self.shards)))
+        left, right = (side.repartition(self.tasks, *group).groupBy(*group) for side in (sharded, self._copies()))
+        return left.cogroup(right).applyInPandas(lambda shard, cuts: search.route(shard, cuts, depth), rows.schema)
+
+    def _copies(self) -> DataFrame:
+        """Copy the cuts once per shard, in two steps so that no one task makes all copies of the first cell's."""
+        stride = F.lit(math.isqrt(self.shards))
+        first_shards = self.cuts.withColumn("_shard", F.explode(F.sequence(F.lit(0), stride - 1)))
+        all_shards = F.explode(F.sequence(F.col("_shard"), F.lit(self.shards - 1), stride))
+        return first_shards.repartition(self.tasks, "_cell", "_shard").withColumn("_shard", all_shards)
 
 
 @runs_in_tasks
-def _candidates(
-    guests: pd.DataFrame, cell: pd.DataFrame, keys: list[str], dimensions: int, k: int, differing_in: str
-) -> pd.DataFrame:
-    if guests.empty or cell.empty:
-        return pd.DataFrame()
-    guest, member, squares = map(np.concatenate, zip(*_closest(guests, cell, dimensions, k, differing_in)))
-    row, rank = np.nonzero(np.isfinite(squares) & (squares <= guests["_reach"].to_numpy()[guest, None] * (1 + 1e-9)))
-    return pd.DataFrame(
-        {key: guests[key].to_numpy()[guest[row]] for key in keys}
-        | {f"other_{key}": cell[key].to_numpy()[member[row, rank]] for key in keys}
-        | {"distance": np.sqrt(squares[row, rank])}
-    )
-
+@dataclass(frozen=True)
+class _CellSearch:
+    """What a task does with the rows of one cell or shard."""
+
+    keys: list[str]
+    dimensions: int
+    k: int
+    differing_in: str
+
+    @property
+    def axes(self) -> list[str]:
+        return [f"_at_{axis}" for axis in range(self.dimensions)]
+
+    @property
+    def gaps(self) -> list[str]:
+        return [f"_gap_{axis}" for axis in range(self.dimensions)]
+
+    def median_cuts(self, sample: pd.DataFrame, depth: int) -> pd.DataFrame:
+        """Halve a cell again and again along its widest axis. After cut ``i`` come ``2i`` and ``2i + 1``."""
+        axes, cuts = np.zeros(2**depth, dtype=np.int64), np.full(2**depth, np.inf)
+        parts = {1: self._tie_free_positions(sample)}
+        for node in range(1, 2**depth):
+            part = parts.pop(node)
+            if len(part):
+                axes[node] = part.std(axis=0).argmax()
+                cuts[node] = np.median(part[:, axes[node]])
+            is_above = part[:, axes[node]] >= cuts[node]
+            parts[2 * node], parts[2 * node + 1] = part[~is_above], part[is_above]
+        return pd.DataFrame({"_cell": [sample["_cell"].iloc[0]], "axes": [axes], "cuts": [cuts]})
+
+    def route(self, rows: pd.DataFrame, tier: pd.DataFrame, depth: int) -> pd.DataFrame:
+        """Send each row to its own side of every cut, and a copy across if the far side is within its reach."""
+        rows = rows.drop(columns="_shard").assign(_cell=rows["_cell"] * 2**depth)
+        if tier.empty or rows.empty:
+            return rows
+        axes, cuts = np.asarray(tier["axes"].iloc[0]), np.asarray(tier["cuts"].iloc[0])
+        positions, reach, gaps = self._tie_free_positions(rows), rows["_reach"].to_numpy(), rows[self.gaps].to_numpy()
+        row, node = np.arange(len(rows)), np.ones(len(rows), dtype=np.int64)
+        for _ in range(depth):
+            offset = positions[row, axes[node]] - cuts[node]
+            far_gaps = gaps.copy()
+            far_gaps[np.arange(len(row)), axes[node]] = offset**2
+            crosses = far_gaps.sum(axis=1) < reach[row]
+            near, far = 2 * node + (offset >= 0), 2 * node + (offset < 0)
+            row = np.concatenate([row, row[crosses]])
+            node = np.concatenate([near, far[crosses]])
+            gaps = np.concatenate([gaps, far_gaps[crosses]])
+        routed = rows.iloc[row]
+        return routed.assign(_cell=routed["_cell"].to_numpy() + node - 2**depth, **dict(zip(self.gaps, gaps.T)))
+
+    def with_reach(self, cell: pd.DataFrame) -> pd.DataFrame:
+        """Set each row's reach by its k-th neighbour in the cell. Without one, the row must visit all cells."""
+        reach = np.full(len(cell), np.inf)
+        if len(cell) > self.k:
+            for guest, _, squares in self._closest(cell.assign(_reach=np.inf), cell):
+                reach[guest] = squares.max(axis=1)
+        return cell.assign(_reach=reach)
+
+    def pairs(self, guests: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        """Return for each guest the cell's ``k`` closest members, as far as they are within its reach."""
+        if guests.empty or cell.empty:
+            return pd.DataFrame()
+        guest, member, squares = map(np.concatenate, zip(*self._closest(guests, cell)))
+        row, rank = np.nonzero(np.isfinite(squares) & (squares <= guests["_reach"].to_numpy()[guest, None] * _LEEWAY))
+        return pd.DataFrame(
+            {key: guests[key].to_numpy()[guest[row]] for key in self.keys}
+            | {f"other_{key}": cell[key].to_numpy()[member[row, rank]] for key in self.keys}
+            | {"distance": np.sqrt(squares[row, rank])}
+        )
 
-def _closest(
-    guests: pd.DataFrame, cell: pd.DataFrame, dimensions: int, k: int, differing_in: str
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield guests with a member in reach, their ``k`` closest members and the squared distances."""
-    names = _names("at", dimensions)
-    members, visitors = cell[names].to_numpy(), guests[names].to_numpy()
-    member_kind, kinds = pd.factorize(cell[differing_in])
-    guest_kind, reach = kinds.get_indexer(guests[differing_in]), guests["_reach"].to_numpy()
-    centre = members.mean(axis=0)
-    around = members - centre
-    for start in range(0, len(guests), _COMPARED_TOGETHER):
-        guest = np.arange(start, min(start + _COMPARED_TOGETHER, len(guests)))
-        away = visitors[guest] - centre
-        # A matrix product ranks the members; the distances that are returned are computed directly.
-        ranking = away @ (-2 * around.T) + (around**2).sum(axis=1)
-        ranking[guest_kind[guest, None] == member_kind] = np.inf
-        own_square = (away**2).sum(axis=1)
-        in_reach = ranking.min(axis=1) + own_square * (1 - 1e-9) <= reach[guest] * (1 + 1e-9)
-        guest, ranking = guest[in_reach], ranking[in_reach]
-        member = np.argpartition(ranking, min(k, len(cell)) - 1, axis=1)[:, :k]
-        squares = ((visitors[guest, None] - members[member]) ** 2).sum(axis=2)
-        yield guest, member, np.where(guest_kind[guest, None] == member_kind[member], np.inf, squares)
+    def _closest(self, guests: pd.DataFrame, cell: pd.DataFrame) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield the guests that have a member in reach, their ``k`` closest members and the squared distances."""
+        members, visitors = cell[self.axes].to_numpy(), guests[self.axes].to_numpy()
+        member_kind, kinds = pd.factorize(cell[self.differing_in])
+        guest_kind, reach = kinds.get_indexer(guests[self.differing_in]), guests["_reach"].to_numpy()
+        centre = members.mean(axis=0)
+        inside = members - centre
+        for start in range(0, len(guests), _COMPARED_TOGETHER):
+            guest = np.arange(start, min(start + _COMPARED_TOGETHER, len(guests)))
+            outside = visitors[guest] - centre
+            # A matrix product ranks the members; the distances that are returned are computed directly.
+            ranking = outside @ (-2 * inside.T) + (inside**2).sum(axis=1)
+            ranking[guest_kind[guest, None] == member_kind] = np.inf
+            in_reach = ranking.min(axis=1) + (outside**2).sum(axis=1) / _LEEWAY <= reach[guest] * _LEEWAY
+            guest, ranking = guest[in_reach], ranking[in_reach]
+            member = np.argpartition(ranking, min(self.k, len(cell)) - 1, axis=1)[:, : self.k]
+            squares = ((visitors[guest, None] - members[member]) ** 2).sum(axis=2)
+            yield guest, member, np.where(guest_kind[guest, None] == member_kind[member], np.inf, squares)
+
+    def _tie_free_positions(self, rows: pd.DataFrame) -> np.ndarray:
+        """Shift each row by a hair, so that a cut can also divide a mass of equal rows."""
+        positions = rows[self.axes].to_numpy()
+        return positions + _TIE_BREAK * (1 + np.abs(positions)) * rows[["_noise"]].to_numpy()
+
+
+def _unit_hash(keys: Sequence[str], seed: str) -> Column:
+    return F.xxhash64(F.lit(seed), *keys) / 2.0**64 + 0.5

@@ -46,9 +46,7 @@ def fit_linear(rows: DataFrame, features: Sequence[str], label: Column, ridge: f
     return LinearModel(scaling, fitted.coefficients.toArray().tolist(), fitted.intercept, logistic=False)
 
 
-def fit_logistic(
-    rows: DataFrame, features: Sequence[str], label: Column, ridge: float = RIDGE
-) -> LinearModel:
+def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column, ridge: float = RIDGE) -> LinearModel:
     """Fit the chance of a boolean label. With nothing to learn from, it is the smoothed share of true."""
     examples, scaling, label_spread = _examples(rows, features, label)
     if not (scaling and label_spread):

@@ -93,4 +93,5 @@ faced AS (
     SELECT results.team, avg(win_rate) AS opponent_rate FROM results JOIN own ON own.team = opponent GROUP BY 1),
 faced_next AS (
     SELECT results.team, avg(opponent_rate) AS second_rate FROM results JOIN faced ON faced.team = opponent GROUP BY 1)
-SELECT team, games, win_rate, opponent_rate, second_rate FROM own JOIN faced USING (team) JOIN faced_next USING (team)"""
+SELECT team, games, win_rate, opponent_rate, second_rate
+FROM own JOIN faced USING (team) JOIN faced_next USING (team)"""

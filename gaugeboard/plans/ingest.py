@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +73,8 @@ def source_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the message stream and hand each batch of readings to a writer of its own."""
     workspace = Workspace(spark)
-    table = BatchTable(spark, workspace.path("readings"), "topic STRING, slot_id STRING, stamp STRING, raw_value STRING")
+    schema = "topic STRING, slot_id STRING, stamp STRING, raw_value STRING"
+    table = BatchTable(spark, workspace.path("readings"), schema)
     backfill = Backfill(load_table(spark, data_dir, "topic_messages"), workspace.path("stream"))
     backfill.run(lambda messages, options: store_batches(parse_readings(messages, "drop"), table, options))
     return table.read()
@@ -135,15 +138,16 @@ def _logger_folder(spark: SparkSession, data_dir: str, workspace: Workspace) ->
     return folder
 
 
-def _land_messages(spark: SparkSession, data_dir: str, by_day: bool = False, restart_idle: bool = False) -> ReadingsLanding:
+def _land_messages(
+    spark: SparkSession, data_dir: str, by_day: bool = False, restart_idle: bool = False
+) -> ReadingsLanding:
     workspace = Workspace(spark)
     backfill = Backfill(load_table(spark, data_dir, "topic_messages"), workspace.path("stream"))
     broker = FolderBroker(spark, backfill.inbox.folder.uri, backfill.inbox.file_rows)
     rate = backfill.batch_rows / backfill.options.interval_seconds
-
-    def land() -> ReadingsLanding:
-        return land_topics(spark, broker, [], workspace.database, "readings", backfill.options, rate=rate, by_day=by_day)
-
+    land = partial(
+        land_topics, spark, broker, [], workspace.database, "readings", backfill.options, rate=rate, by_day=by_day
+    )
     for _ in backfill.instalments():
         landing = land()
     return land() if restart_idle else landing

@@ -58,7 +58,8 @@ def signal_regimes(spark: SparkSession, data_dir: str, model_path: str | None =
 def recording_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the recordings whose features do not fit together, such as stuck sensors or shocks."""
     features = materialize(recording_features(load_table(spark, data_dir, "readings")))
-    return regimes.with_anomaly_scores(features).select("recording_id", "root_mean_square", "anomaly_score", "is_anomaly")
+    scored = regimes.with_anomaly_scores(features)
+    return scored.select("recording_id", "root_mean_square", "anomaly_score", "is_anomaly")
 
 
 def game_outcome_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

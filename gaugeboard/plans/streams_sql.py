@@ -10,7 +10,8 @@ SLOT_FEATURES_OF_MESSAGES = f"""
 SELECT {number("substr(stamp, 4, 1)", "FLOAT")} AS time_slot, {FEATURES}
 FROM {_VALUES} WHERE time_slot IS NOT NULL AND {number("stamp")} IS NOT NULL GROUP BY 1"""
 
-WINDOW_FEATURES = f"SELECT topic, {floored('sent_ms', 5000)} AS window_start_ms, {FEATURES} FROM {_VALUES} GROUP BY 1, 2"
+WINDOW_FEATURES = f"""
+SELECT topic, {floored("sent_ms", 5000)} AS window_start_ms, {FEATURES} FROM {_VALUES} GROUP BY 1, 2"""
 
 ALARMS = f"""
 SELECT topic, window_start_ms, count(*) AS value_count, {RMS} AS root_mean_square, max(abs(reading)) AS peak

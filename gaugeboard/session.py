@@ -7,17 +7,23 @@ import re
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from typing import TypeVar
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+Code = TypeVar("Code", bound=Callable)
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # These three shorten the planning and compiling of each step, which iterative jobs and streams repeat.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -80,7 +86,7 @@ def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextM
     return scoped_settings(spark, {**settings, SHUFFLE_PARTITIONS: partitions})
 
 
-def runs_in_tasks(function: Callable) -> Callable:
-    """Send a function's code along with each task, so that executors need not have this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function
+def runs_in_tasks(code: Code) -> Code:
+    """Send a function or class along with each task, so that executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[code.__module__])
+    return code

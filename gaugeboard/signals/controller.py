@@ -16,7 +16,15 @@ from gaugeboard.signals.readings import numeric_values
 # The layout of a line: 27 comma-separated fields without quoting, of which these are used.
 DELIMITER = ","
 FIELD_COUNT = 27
-FIELD_INDEX = {"time": 0, "state": 1, "program": 2, "spindle_speed": 3, "feed_rate": 4, "spindle_load": 5, "machine": 26}
+FIELD_INDEX = {
+    "time": 0,
+    "state": 1,
+    "program": 2,
+    "spindle_speed": 3,
+    "feed_rate": 4,
+    "spindle_load": 5,
+    "machine": 26,
+}
 DAY_LENGTH = 10
 MACHINE_PREFIX = "m"
 
@@ -76,7 +84,8 @@ def features_by_state(readings: DataFrame, lines: DataFrame, valid_seconds: int
     named = ticks.withColumn("machine", F.concat(F.lit(MACHINE_PREFIX), F.col("machine_id").cast("string")))
 
     stated = as_of_join(named, states, ["machine"], "time_ms", valid_seconds * 1000).fillna({"state": UNKNOWN_STATE})
-    return stated.groupBy("machine_id", "state").agg(*merged_moments()).select("machine_id", "state", *feature_columns())
+    totals = stated.groupBy("machine_id", "state").agg(*merged_moments())
+    return totals.select("machine_id", "state", *feature_columns())
 
 
 def _split(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeboard.functions.moments import MOMENTS_SCHEMA, feature_columns, merged_moments, moments, peak, root_mean_square
+from gaugeboard.functions.moments import (
+    MOMENTS_SCHEMA,
+    feature_columns,
+    merged_moments,
+    moments,
+    peak,
+    root_mean_square,
+)
 from gaugeboard.functions.times import clock_minute
 from gaugeboard.operators.rows import with_columns_once
 from gaugeboard.signals.readings import cast_readings, numeric_values, recorded_values
@@ -91,6 +98,8 @@ class DailyFeatureTable:
 
     def apply(self, readings: DataFrame, load_no: int) -> bool:
         """Merge a load, in which late readings correct earlier days. Returns false for a known load."""
+        if self.table.has(load_no):
+            return False
         load = _daily_slot_moments(readings).withColumn("last_load", F.lit(load_no))
         combine = [*merged_moments(), F.max("last_load").alias("last_load")]
         first_day = readings.agg(F.min("work_date")).first()[0]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeboard.functions.numbers import to_number
 from gaugeboard.functions.text import has_fields, split_fields
-from gaugeboard.operators.rows import OnBad, settle_bad_rows, with_columns_once
+from gaugeboard.operators.rows import OnBad, is_bad, settle_bad_rows, with_columns_once
 
 TEXT_COLUMNS = ("slot_id", "stamp", "raw_value")
 MESSAGE_KEY = ("topic", "topic_partition", "topic_offset")
@@ -45,7 +45,7 @@ def parse_readings(
         .when(~has_fields(fields, FIELD_DELIMITER, 2), "no_value")
         .when(slot.isNull(), "short_stamp")
     )
-    texts = (F.when(F.col("error").isNull(), text).alias(name) for name, text in zip(TEXT_COLUMNS, (slot, stamp, value)))
+    texts = (F.when(~is_bad(), text).alias(name) for name, text in zip(TEXT_COLUMNS, (slot, stamp, value)))
     parsed = split.withColumn("error", error).select(*messages.columns, *texts, "error")
     return settle_bad_rows(parsed, on_bad, ["payload"])
 
@@ -93,7 +93,7 @@ def deduplicate(readings: DataFrame) -> DataFrame:
 
 def quality_report(readings: DataFrame) -> DataFrame:
     """Count per machine and day the readings that are unusable, under the wrong slot, or landed late."""
-    is_good = F.col("error").isNull()
+    is_good = ~is_bad()
     digit = slot_of(F.col("stamp"))
     is_misfiled = F.when(digit.between("0", "9"), digit.try_cast("float") != F.col("time_slot"))
     return (

@@ -88,7 +88,7 @@ def sampling_gaps(readings: DataFrame, longest_step_ms: int = 1000) -> DataFrame
 def resample_seconds(readings: DataFrame) -> DataFrame:
     """Return a level for every second of each recording, interpolating linearly over those without points."""
     in_time = Window.partitionBy("recording_id").orderBy("second")
-    levels = _second_moments(readings).select("recording_id", "second", "value_count", root_mean_square().alias("level"))
+    levels = _second_moments(readings).withColumn("level", root_mean_square())
     spans = levels.withColumns(
         {
             "length": F.coalesce(F.lead("second").over(in_time) - F.col("second"), F.lit(1)),
@@ -137,8 +137,8 @@ def spectrum_bands(readings: DataFrame, block_points: int = 64, bands: int = 4)
     numbered = with_running(points(readings), ["recording_id"], ["ms"], minute, point_no=Running(F.sum, one_point))
     blocks = (
         numbered.groupBy("recording_id", floor_to_multiple(F.col("point_no") - 1, block_points))
-        .agg(F.sort_array(F.collect_list(F.struct("ms", "reading")))["reading"].alias("block"), F.count("*").alias("size"))
-        .where(F.col("size") == block_points)
+        .agg(F.sort_array(F.collect_list(F.struct("ms", "reading")))["reading"].alias("block"))
+        .where(F.size("block") == block_points)
     )
 
     @F.arrow_udf("array<double>")

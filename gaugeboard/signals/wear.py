@@ -66,8 +66,8 @@ def estimate_wear(features: DataFrame, model: LinearModel) -> DataFrame:
 
 def wear_error(estimates: DataFrame) -> dict[str, float | None]:
     """Return the number of test rows and their mean absolute error."""
-    error = F.avg(F.abs(F.col("predicted_um") - F.col("wear_um")))
-    return _of_split(estimates, "test").agg(F.count("*").alias("rows"), error.alias("mean_absolute_error")).first().asDict()
+    error = F.avg(F.abs(F.col("predicted_um") - F.col("wear_um"))).alias("mean_absolute_error")
+    return _of_split(estimates, "test").agg(F.count("*").alias("rows"), error).first().asDict()
 
 
 def fit_worn_model(examples: DataFrame) -> LinearModel:

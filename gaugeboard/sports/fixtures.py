@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeboard.operators.joins import Lookup
@@ -151,7 +151,7 @@ def strength_of_schedule(games: DataFrame) -> DataFrame:
     def with_opponents(rates: DataFrame) -> DataFrame:
         return Lookup(rates, ["team"]).attach(tallies, team="opponent")
 
-    def mean_of(rate: str):
+    def mean_of(rate: str) -> Column:
         return F.sum(F.col("games") * F.col(rate)) / played
 
     own_rate, opponent_rate = (F.sum("wins") / played).alias("win_rate"), mean_of("win_rate").alias("opponent_rate")

@@ -56,7 +56,8 @@ class OutcomeModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> OutcomeModel:
         """Load a saved model."""
-        return cls(Lookup(spark.read.parquet(f"{path}/teams"), ["team"]), load_model(spark, LinearModel, f"{path}/curve"))
+        teams = Lookup(spark.read.parquet(f"{path}/teams"), ["team"])
+        return cls(teams, load_model(spark, LinearModel, f"{path}/curve"))
 
 
 def outcome_error(predicted: DataFrame) -> dict[str, float | None]:

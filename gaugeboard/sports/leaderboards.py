@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +26,9 @@ class Board:
     lowest: bool = False
 
     def badness(self) -> Column:
-        """Return the metric with the sign that makes a smaller value better."""
-        return F.col(self.metric) if self.lowest else -F.col(self.metric)
+        """Return the metric with the sign that makes a smaller value better. Null is the lowest metric."""
+        value = F.coalesce(F.col(self.metric).cast("double"), F.lit(-math.inf))
+        return value if self.lowest else -value
 
 
 # The seven boards, in the order in which they earn a player's credit.
@@ -45,6 +49,8 @@ TOP_TEAMS = 10
 METRICS = tuple(board.metric for board in BOARDS)
 PLAYER_COLUMNS = ("team", "player", *ELIGIBILITY, *METRICS)
 
+_TRIAL_ROWS = 5000
+
 
 def is_named() -> Column:
     """True for the rows that have both a team and a player."""
@@ -81,7 +87,7 @@ def cut_boards(entries: DataFrame, groups: Sequence[str] = (), boards: Sequence[
     def of_board(values: list) -> Column:
         return F.element_at(F.lit(values), F.col("board_no"))
 
-    value = F.coalesce("metric_value", F.lit(float("-inf")))
+    value = F.coalesce("metric_value", F.lit(-math.inf))
     badness = F.when(of_board([board.lowest for board in boards]), value).otherwise(-value)
     longest = max(board.size for board in boards)
     placed = top_k(entries, [badness, "player", "team"], longest, [*groups, "board_no"])
@@ -92,7 +98,8 @@ def cut_boards(entries: DataFrame, groups: Sequence[str] = (), boards: Sequence[
 
 def leaderboards(eligible: DataFrame, groups: Sequence[str] = (), boards: Sequence[Board] = BOARDS) -> DataFrame:
     """Return all boards of each group in one table, from a single scan of the players."""
-    return cut_boards(board_entries(eligible, groups, boards), groups, boards)
+    contenders = eligible if groups else _without_hopeless_rows(eligible, boards)
+    return cut_boards(board_entries(contenders, groups, boards), groups, boards)
 
 
 def credited_players(placed: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -133,3 +140,16 @@ def win_rates_by_stars(tally: DataFrame, eligible: DataFrame, boards: Sequence[B
         F.sum("games").alias("games"),
         F.avg(win_rate()).alias("mean_win_rate"),
     )
+
+
+def _without_hopeless_rows(eligible: DataFrame, boards: Sequence[Board]) -> DataFrame:
+    """Spare the sort the rows that provably miss every board, which are nearly all.
+
+    A board filled from a few trial rows sets a bar, and more rows can only raise it. So whichever rows
+    the trial takes, the boards come out the same.
+    """
+    trial = eligible.select(*(board.badness() for board in boards)).take(_TRIAL_ROWS)
+    if len(trial) < max(board.size for board in boards):
+        return eligible
+    bars = (sorted(values)[board.size - 1] for board, values in zip(boards, zip(*trial)))
+    return eligible.where(reduce(operator.or_, (board.badness() <= bar for board, bar in zip(boards, bars))))

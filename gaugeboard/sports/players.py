@@ -102,7 +102,9 @@ def fit_archetypes(rates: DataFrame, archetypes: int = 4) -> Clusters:
 def _metric_values(eligible: DataFrame, boards: Sequence[Board]) -> DataFrame:
     values = [
         F.struct(
-            F.lit(board.metric).alias("metric"), F.col(board.metric).alias("metric_value"), board.badness().alias("badness")
+            F.lit(board.metric).alias("metric"),
+            F.col(board.metric).alias("metric_value"),
+            board.badness().alias("badness"),
         )
         for board in boards
     ]

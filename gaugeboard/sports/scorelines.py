@@ -15,7 +15,7 @@ TEAM_ALIASES = {"76人": "七六人"}
 
 # A score text has two sides around a dash, each with a name in CJK ideographs and an ASCII score.
 SIDE_SEPARATOR = "-"
-TEAM_PATTERN = r"[一-鿿]+"
+TEAM_PATTERN = r"[\u4E00-\u9FFF]+"
 SCORE_PATTERN = "[0-9]+"
 
 # The words of the ``outcome`` and ``venue`` columns.
@@ -31,7 +31,10 @@ def without_aliases(text: Column, aliases: Mapping[str, str] = TEAM_ALIASES) ->
 
 
 def parse_scorelines(
-    games: DataFrame, on_bad: OnBad = "fail", aliases: Mapping[str, str] = TEAM_ALIASES, team_pattern: str = TEAM_PATTERN
+    games: DataFrame,
+    on_bad: OnBad = "fail",
+    aliases: Mapping[str, str] = TEAM_ALIASES,
+    team_pattern: str = TEAM_PATTERN,
 ) -> DataFrame:
     """Add the ``SCORELINE_COLUMNS`` of each ``game`` text.
 
@@ -60,7 +63,10 @@ def parse_scorelines(
 def team_sides(scorelines: DataFrame, columns: tuple[str, str, str, str] = SCORELINE_COLUMNS) -> DataFrame:
     """Turn each game into two rows of ``team``, ``scored``, ``opponent`` and ``conceded``."""
     names = ("team", "scored", "opponent", "conceded")
-    views = [F.struct(*map(Column.alias, map(F.col, side), names)) for side in (columns, columns[2:] + columns[:2])]
+    views = [
+        F.struct(*(F.col(column).alias(name) for column, name in zip(view, names)))
+        for view in (columns, columns[2:] + columns[:2])
+    ]
     kept = [name for name in scorelines.columns if name not in (*columns, *names)]
     return scorelines.select(*kept, F.inline(F.array(*views)))
 

@@ -91,7 +91,8 @@ def home_away_splits(games: DataFrame) -> DataFrame:
             F.try_divide(wins, played).alias(f"{prefix}_rate"),
         ]
 
-    return decided.groupBy(without_aliases(F.col("team")).alias("team")).agg(*record("home", HOME), *record("away", AWAY))
+    team = without_aliases(F.col("team")).alias("team")
+    return decided.groupBy(team).agg(*record("home", HOME), *record("away", AWAY))
 
 
 class SeasonTallyTable:
@@ -103,6 +104,8 @@ class SeasonTallyTable:
 
     def apply(self, games: DataFrame, load_no: int) -> bool:
         """Add a load's games to the tallies without recounting earlier ones. Returns false for a known load."""
+        if self.table.has(load_no):
+            return False
         dated = games.where(F.col("played_at").isNotNull()).withColumn("season", season_year(F.col("played_at")))
         load = win_tally(dated, ["season"]).withColumn("last_load", F.lit(load_no))
         combine = [F.sum("wins").alias("wins"), F.sum("games").alias("games"), F.max("last_load").alias("last_load")]

@@ -20,10 +20,11 @@ _BATCH_SHARE = 0.4
 
 
 class Backfill:
-    """Feeds all rows of a table to a stream, unchanged, in two instalments and about three batches.
+    """Feeds all rows of a table to a stream, unchanged, in two instalments and at least three batches.
 
     The query ends after the first instalment and resumes from its checkpoint for the second, just as
     a scheduled job does. Rows are dealt out by their hash, so they arrive far out of order.
+    A batch takes no more files than the session has shuffle partitions, however large the table is.
     """
 
     def __init__(self, table: DataFrame, path: str):
@@ -32,10 +33,9 @@ class Backfill:
         tasks, largest, rows = sizes.agg(F.count("*"), F.max("count"), F.sum("count")).first()
         self.table = table
         self.inbox = Inbox(spark, f"{path}/inbox", table.schema, file_rows=math.ceil((largest or 1) * _BATCH_SHARE))
-        self.batch_rows = max(tasks, 1) * self.inbox.file_rows
-        self.options = StreamOptions(
-            f"{path}/checkpoint", drain=True, state_partitions=partitions_for(spark, rows or 0, ROWS_PER_STATE_PARTITION)
-        )
+        self.batch_rows = partitions_for(spark, tasks, rows_per_task=1) * self.inbox.file_rows
+        state_partitions = partitions_for(spark, rows or 0, ROWS_PER_STATE_PARTITION)
+        self.options = StreamOptions(f"{path}/checkpoint", drain=True, state_partitions=state_partitions)
 
     def instalments(self) -> Iterator[int]:
         """Deliver one instalment to ``inbox`` at each step of a loop, whose body drains it."""

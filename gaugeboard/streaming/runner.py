@@ -15,12 +15,13 @@ from gaugeboard.sources.batch_table import BatchTable
 DEFAULT_INTERVAL_SECONDS = 5.0
 
 # Used unless the session says otherwise: state goes to RocksDB, where it may outgrow the executors'
-# memory, and each batch checkpoints only its changes.
+# memory, each batch checkpoints only its changes, and no write looks its key up just for a metric.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

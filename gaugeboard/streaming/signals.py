@@ -161,6 +161,7 @@ class AxisPairs(LiveResult):
     among that many tasks, and multiplies the state by as much.
     """
 
+    _JOIN_KEY = ("machine", "stamp", "stretch", "x_salt", "y_salt")
     _STRETCH_FACTOR = 60
 
     def __init__(
@@ -179,7 +180,7 @@ class AxisPairs(LiveResult):
         x, y = self._axis(messages, "x", "y", reach_ms=0), self._axis(messages, "y", "x", self.max_apart_ms)
         apart = F.expr(f"INTERVAL {self.max_apart_ms} MILLISECONDS")
         is_close = F.col("x_time").between(F.col("y_time") - apart, F.col("y_time") + apart)
-        is_same = [F.col(f"x_{key}") == F.col(f"y_{key}") for key in ("machine", "stamp", "stretch", "x_salt", "y_salt")]
+        is_same = [F.col(f"x_{key}") == F.col(f"y_{key}") for key in self._JOIN_KEY]
         pairs = x.join(y, [*is_same, is_close]).withColumnsRenamed({"x_machine": "machine", "x_stamp": "stamp"})
         return store_batches(pairs, self.table, options, output_mode="append")
 

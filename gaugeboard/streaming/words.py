@@ -75,4 +75,5 @@ class DailyTopWords(LiveResult):
             .agg(F.max("occurrences").alias("occurrences"), F.max("is_changed").alias("is_changed"))
         )
         leaders = top_k(contenders, [F.desc("occurrences"), "word"], self.k, self._DAY)
-        return leaders.withColumn("is_changed", F.max("is_changed").over(Window.partitionBy(*self._DAY))).where("is_changed")
+        list_changed = F.max("is_changed").over(Window.partitionBy(*self._DAY))
+        return leaders.withColumn("list_changed", list_changed).where("list_changed")

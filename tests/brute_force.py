@@ -68,8 +68,8 @@ def standardized(rows: Sequence[Sequence[float]]) -> np.ndarray:
 def nearest_distances(positions: dict[tuple, Sequence[float]], k: int) -> list[tuple]:
     """Return each key's places and distances of its ``k`` nearest rows whose key ends differently."""
     points, names = np.array(list(positions.values())), np.array([key[-1] for key in positions], dtype=object)
-    return [
-        (*key, place, distance)
-        for key, point in zip(positions, points)
-        for place, distance in enumerate(np.sort(np.linalg.norm(points[names != key[-1]] - point, axis=1))[:k].tolist(), 1)
-    ]
+    rows = []
+    for key, point in zip(positions, points):
+        distances = np.sort(np.linalg.norm(points[names != key[-1]] - point, axis=1))
+        rows += [(*key, place, distance) for place, distance in enumerate(distances[:k].tolist(), start=1)]
+    return rows

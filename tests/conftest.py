@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -43,8 +43,8 @@ ODD_LINES = [
     "1448 \t 4 ",
     "144800.000\tNaN",
     "1" * 10_000,
-    "1 x\x0by\x85z\t1",
-    "﻿144800.000\t1",
+    "1\u2028x\x0by\x85z\t1",
+    "\ufeff144800.000\t1",
 ]
 ODD_TIMES = [
     None,
@@ -97,7 +97,7 @@ def stamp(ms: int) -> str:
 
 
 def sample_lines(chance: random.Random) -> list[tuple]:
-    lengths = {"a/2.txt": 300, "b/2.txt": 40, "10.txt": 40, "old disk/x/y/Run 7.TXT": 40, "3": 1, "机床/𝒳.txt": 9, "～": 9}
+    lengths = {"a/2.txt": 300, "b/2.txt": 40, "10.txt": 40, "old disk/x/y/Run 7.TXT": 40, "3": 1, "机床/𝒳.txt": 9, "\uff5e": 9}
     awkward = ["_hidden/a.txt", ".dot", "_SUCCESS", "14:48.txt", "k=v/[1]*.txt", "100%20.gz", "3.roll-1", "x._COPYING_"]
     rows = [("starts empty", 1, ""), ("starts empty", 2, "144800.000\t1"), ("only empty", 1, "")]
     rows += [("all odd", number, line) for number, line in enumerate(reversed(ODD_LINES), start=1)]
@@ -123,8 +123,8 @@ def topic_messages(chance: random.Random) -> list[tuple]:
 
 
 def note_messages(chance: random.Random) -> list[tuple]:
-    vocabulary = ["tool"] * 12 + ["Tool", "tool,", "é", "é", "刀具", "😀", "～", "a\tb", *map(str, range(15))]
-    payloads = [None, "", " ", "\t\n", "\x00", " ", "　", "a  b ", " ".join(["long"] * 4000)]
+    vocabulary = ["tool"] * 12 + ["Tool", "tool,", "\u00e9", "e\u0301", "刀具", "😀", "\uff5e", "a\tb", *map(str, range(15))]
+    payloads = [None, "", " ", "\t\n", "\x00", "\u00a0", "\u3000", "a  b ", " ".join(["long"] * 4000)]
     payloads += [" ".join(chance.choices(vocabulary, k=5)) for _ in range(150)]
     moments = [LOCAL_MIDNIGHT_MS + shift for shift in (-2001, -2000, -1, 0, 1999, 2000)] + [-1]
     return _as_log([(chance.choice(["shift", "repair"]), chance.choice(moments), text) for text in payloads], chance)
@@ -175,8 +175,8 @@ def controller_lines(chance: random.Random) -> list[tuple]:
     now = SKIPPED_IN_NEW_YORK
     lines = [None, "", ",", "," * 40, "2020-03-02 10:00:00,CUT", line("time stamp", machine="machine"), line("short")]
     lines += [line(time) for time in ODD_TIMES] + [line(now, speed=text or "") for text in ODD_NUMBERS + NOT_NUMBERS]
-    for machine in ("", ",x", ",,", "m", "M1", "m02", "m1 ", "m1,extra", "m1" + "," * 3000, "m" + "9" * 18, "m" + "1" * 19):
-        lines.append(line(now, "ZZZ", machine))
+    lines += [line(now, "ZZZ", machine) for machine in ("", ",x", ",,", "m", "M1", "m02", "m1 ", "m1,extra")]
+    lines += [line(now, "ZZZ", machine) for machine in ("m1" + "," * 3000, "m" + "9" * 18, "m" + "1" * 19)]
     lines += [line("2020-03-01 23:59:00", "NIGHT", "m-1"), line(now, '"A,B"')]
     for _ in range(60):
         moment = now + timedelta(seconds=chance.choice([chance.randrange(-80, 30), chance.randrange(900)]))
@@ -207,7 +207,7 @@ def players(chance: random.Random) -> list[tuple]:
     rows = []
     for _ in range(420):
         team = chance.choice([TEAMS[0], chance.choice(TEAMS), chance.choice([*TEAMS, None, "七六人", "无赛队 "])])
-        name = chance.choice(["同名", "😀", "～", " 同名", None, "长" * 300, *(f"球员{number}" for number in range(60))])
+        name = chance.choice(["同名", "😀", "\uff5e", " 同名", None, "长" * 300, *(f"球员{number}" for number in range(60))])
         limits = chance.choice([0, 4, None, *[5, 30] * 8]), chance.choice([4, None, *[5] * 16])
         minutes = chance.choice([10.0, None, *[10.1, 30.5] * 8])
         metrics = [None if chance.random() < 0.01 else chance.randrange(12) / 10 for _ in range(7)]

@@ -59,7 +59,9 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
     """Compare two bags of rows in any order, with a relative tolerance for floating-point values."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else map(tuple, actual), key=_order)
     expected = sorted(map(tuple, expected), key=_order)

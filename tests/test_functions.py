@@ -44,7 +44,8 @@ def test_a_number_must_be_finite_in_its_own_type(spark):
 
 def test_flooring_is_exact_for_negative_and_huge_numbers(spark):
     numbers = [-2001, -1, 0, 1999, 2**63 - 1]
-    assert evaluate(spark, "BIGINT", numbers, lambda x: floor_to_multiple(x, 2000)) == [n // 2000 * 2000 for n in numbers]
+    floored = evaluate(spark, "BIGINT", numbers, lambda number: floor_to_multiple(number, 2000))
+    assert floored == [n // 2000 * 2000 for n in numbers]
 
 
 @few_examples
@@ -68,8 +69,10 @@ def test_times_do_not_depend_on_the_session_zone(spark, zone):
     skipped_hour, its_millis = datetime(2020, 3, 8, 2, 30), 1_583_605_800_000
     with scoped_settings(spark, {"spark.sql.session.timeZone": zone}):
         moments = [datetime(2019, 10, 1), skipped_hour, datetime(1970, 1, 1, 7, 59, 59, 1), None]
-        assert evaluate(spark, "TIMESTAMP_NTZ", moments, times.local_to_epoch_seconds) == [1569859200, 1583605800, -1, None]
-        assert evaluate(spark, "BIGINT", [its_millis + 999, None], times.format_epoch_millis) == [str(skipped_hour), None]
+        seconds = evaluate(spark, "TIMESTAMP_NTZ", moments, times.local_to_epoch_seconds)
+        assert seconds == [1569859200, 1583605800, -1, None]
+        written = evaluate(spark, "BIGINT", [its_millis + 999, None], times.format_epoch_millis)
+        assert written == [str(skipped_hour), None]
         worded = evaluate(spark, "BIGINT", [its_millis], lambda ms: times.format_epoch_millis(ms, "EEE, d MMM h:mm a"))
         assert worded == ["Sun, 8 Mar 2:30 AM"]
         texts = ["08/03/2020 02:30", "30/02/2020 02:30", "08/03/2020 02:30 x"]
@@ -89,8 +92,8 @@ def test_formatting_defaults_to_the_present(spark):
 
 
 def test_blank_means_nothing_above_the_space(spark):
-    texts = table(spark, "text STRING", zip([None, "", " ", "\t\x01", "　", " a"]))
-    assert rows_of(drop_blank(texts, "text")) == [("　",), (" a",)]
+    texts = table(spark, "text STRING", zip([None, "", " ", "\t\x01", "\u3000", " a"]))
+    assert rows_of(drop_blank(texts, "text")) == [("\u3000",), (" a",)]
 
 
 def test_a_cut_opens_the_later_period(spark):
@@ -109,7 +112,7 @@ PARSERS = {
     "readings": (
         cast_readings,
         "slot_id STRING, stamp STRING, raw_value STRING",
-        {("8", "1", "1"): None, ("x", "x", "x"): "slot_id", ("8", "14:48", "1"): "stamp", ("8", "1", "abc"): "raw_value"},
+        {("8", "1", "1"): None, ("x", "x", "x"): "slot_id", ("8", "14:48", "1"): "stamp", ("8", "1", ""): "raw_value"},
     ),
     "scorelines": (
         parse_scorelines,

@@ -15,7 +15,7 @@ from gaugeboard.signals.features import DailyFeatureTable
 from gaugeboard.sources import catalog
 from gaugeboard.sources.scratch_database import session_database
 from gaugeboard.sources.tables import SCHEMAS, load_table, table_path
-from gaugeboard.sports.leaderboards import Board, eligible_players, leaderboards, team_stars
+from gaugeboard.sports.leaderboards import Board, eligible_players, leaderboards, single_board, team_stars
 from gaugeboard.sports.standings import SeasonTallyTable
 from tests.support import assert_same_rows, rows_of, sql_rows, table
 
@@ -63,10 +63,10 @@ def target():
     return f"t_{uuid.uuid4().hex}"
 
 
-def test_the_chain_can_be_started_again_without_repeating_anything(spark, loggers, database, target, workspace, tmp_path):
-    readings = workspace.table("readings")
+def test_starting_the_chain_again_repeats_nothing(spark, loggers, database, target, workspace, tmp_path):
+    readings, export = workspace.table("readings"), {"jdbc_url": database.url, "target": target}
     for _ in range(2):
-        run("signal-chain", **loggers, table=readings, checkpoint=tmp_path / "run", jdbc_url=database.url, target=target)
+        run("signal-chain", **loggers, table=readings, checkpoint=tmp_path / "run", **export)
     assert_same_rows(database.read_table(spark, target), [(0.0, 6.0, 5.0, 7.0, 37**0.5), SLOT_EIGHT, SLOT_NINE])
     assert rows_of(spark.table(f"{readings}_bad_messages").select("payload", "error")) == [("1st", "no_value")]
     assert rows_of(spark.table(f"{readings}_bad_readings").select("raw_value", "error")) == [("OVER", "raw_value")]
@@ -120,7 +120,8 @@ def test_star_teams_report_all_teams_and_quarantine_nameless_rows(spark, odd_dir
     assert found.stars == dict(sql_rows(odd_dir, players_sql.STARS_PER_TEAM))
     nameless = sql_rows(odd_dir, f"{players_sql.EXTRACTED_PLAYERS} AND (team IS NULL OR player IS NULL)")
     assert_same_rows(spark.table(workspace.table("bad")).drop("error"), nameless)
-    run("star-teams", jdbc_url=database.url, table=target, chinese_columns=True, quarantine_table=workspace.table("bad"))
+    source = {"jdbc_url": database.url, "table": target, "chinese_columns": True}
+    run("star-teams", **source, quarantine_table=workspace.table("bad"))
     assert "巡游队" in capsys.readouterr().out
 
 
@@ -146,6 +147,15 @@ def test_a_player_is_credited_once_and_nobody_moves_up(spark):
     assert_same_rows(team_stars(eligible, boards=boards), [("A", 2), ("B", 2)])
 
 
+@pytest.mark.parametrize("direction", [1, -1])
+def test_boards_of_a_long_table_are_exact_whether_the_best_come_first_or_last(spark, direction):
+    name = F.format_string("%05d", "id")
+    players = spark.range(20_000).select(name.alias("team"), name.alias("player"), (F.col("id") * direction).alias("x"))
+    for board in (Board("x", 50), Board("x", 5, lowest=True)):
+        placed = leaderboards(players, boards=[board]).select("place", "team", "player", "metric_value")
+        assert_same_rows(placed, rows_of(single_board(players, board)))
+
+
 @pytest.mark.parametrize("kind, name", [(DailyFeatureTable, "readings"), (SeasonTallyTable, "games")])
 def test_applying_a_load_again_changes_nothing(spark, odd_dir, workspace, kind, name):
     stored, load = kind(spark, workspace.path("table")), load_table(spark, odd_dir, name)

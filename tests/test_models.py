@@ -19,7 +19,8 @@ from tests.odd_tables import BROKEN_RECORDINGS, write_table
 from tests.support import assert_same_rows, rows_of, sql_rows, table
 
 RECORDING_FEATURES = f"""
-SELECT recording_id, {FEATURES} FROM {NUMERIC_READINGS} WHERE recording_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 30"""
+SELECT recording_id, {FEATURES} FROM {NUMERIC_READINGS}
+WHERE recording_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 30"""
 MODELLED_RECORDINGS = f"""(
 SELECT *, CASE WHEN wear_um IS NULL OR tool_id IS NULL THEN 'score' WHEN tool_id % 4 = 0 THEN 'test' ELSE 'train' END
           AS split
@@ -187,7 +188,8 @@ def test_later_scores_never_affect_a_game_forecast(spark, tmp_path):
 def test_unseen_teams_count_as_average(spark):
     schema = "team_a STRING, team_b STRING, score_a BIGINT, score_b BIGINT"
     model = OutcomeModel.fit(table(spark, schema, [("a", "b", 9, 1), ("b", "c", 1, 9)] * 10))
-    chances = model.predict(table(spark, "team_a STRING, team_b STRING", [("a", "new"), ("b", "new"), ("new", "newer")]))
+    meetings = table(spark, "team_a STRING, team_b STRING", [("a", "new"), ("b", "new"), ("new", "newer")])
+    chances = model.predict(meetings)
     strong, weak, unknown = (row.chance_a for row in sorted(chances.collect()))
     assert weak < unknown == pytest.approx(0.5, abs=0.01) and unknown < strong
 

@@ -29,7 +29,8 @@ def chance():
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = rows.select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -67,7 +68,8 @@ def test_quantiles_equal_numpy(spark, at_scale, chance):
         "single": [(-3.0, 1)],
     }
     shares = {"low": 0.0, "p01": 0.01, "p50": 0.5, "p99": 0.99, "high": 1.0}
-    counts = table(spark, "key STRING, v DOUBLE, n BIGINT", [(key, *row) for key, rows in groups.items() for row in rows])
+    weighted = [(key, *row) for key, rows in groups.items() for row in rows]
+    counts = table(spark, "key STRING, v DOUBLE, n BIGINT", weighted)
     spread_out = {key: np.repeat(*zip(*rows)) for key, rows in groups.items()}
     expected = [(key, len(v), *np.quantile(v, list(shares.values())).tolist()) for key, v in spread_out.items()]
     assert_same_rows(exact_quantiles(counts, ["key"], "v", "n", shares), expected, tolerance=1e-13)
@@ -126,7 +128,8 @@ def test_fixed_point_with_a_hub_and_a_cycle_equals_a_direct_solution(spark, chan
     base = [chance.uniform(-1, 1) for _ in range(size)]
     nodes = table(spark, "node INT, base DOUBLE, slack DOUBLE", [(node, base[node], 1.0) for node in range(size)])
     weights = [(int(source), int(target), matrix[target, source]) for target, source in zip(*matrix.nonzero())]
-    solution = solve_fixed_point(nodes, table(spark, "source INT, target INT, weight DOUBLE", weights), links_per_task=40)
+    links = table(spark, "source INT, target INT, weight DOUBLE", weights)
+    solution = solve_fixed_point(nodes, links, links_per_task=40)
     exact = np.linalg.solve(np.eye(size) - matrix, base)
     assert [value for _, value in sorted(rows_of(solution))] == pytest.approx(exact, abs=1e-8)
 
@@ -137,7 +140,8 @@ def test_neighbours_are_exact_despite_a_mass_of_equal_rows(spark, chance, cuts_p
         return [1.0, 1.0, 1.0] if n % 3 == 0 else [chance.gauss(0, 1), chance.randrange(3), 50.0 * (n == 1)]
 
     rows = {(n, "common" if n % 2 else f"name{n}"): position(n) for n in range(600)}
-    points = table(spark, "id INT, name STRING, x DOUBLE, y DOUBLE, z DOUBLE", [(*key, *at) for key, at in rows.items()])
+    schema = "id INT, name STRING, x DOUBLE, y DOUBLE, z DOUBLE"
+    points = table(spark, schema, [(*key, *at) for key, at in rows.items()])
     found = nearest_neighbours(points, ["id", "name"], ["x", "y", "z"], 4, "name", 20, cuts_per_tier).collect()
     for row in found:
         assert row.name != row.other_name
@@ -171,7 +175,8 @@ def test_area_under_roc_counts_ties_as_half(spark, at_scale, chance):
     scored = [(float(chance.randrange(8) + 2 * label), label) for label in chance.choices([True, False], k=90)]
     pairs = itertools.product([s for s, label in scored if label], [s for s, label in scored if not label])
     expected = np.mean([(yes > no) + (yes == no) / 2 for yes, no in pairs])
-    assert area_under_roc(table(spark, "score DOUBLE, label BOOLEAN", scored), "score", "label") == pytest.approx(expected)
+    rows = table(spark, "score DOUBLE, label BOOLEAN", scored)
+    assert area_under_roc(rows, "score", "label") == pytest.approx(expected)
 
 
 def test_models_with_nothing_to_learn_predict_a_constant(spark):

@@ -56,7 +56,9 @@ def test_similar_players_are_the_true_nearest(spark, folder):
 
 
 def test_each_set_of_copies_is_passed_on_once_as_one_of_its_messages(spark, folder):
-    sql = f"SELECT topic, {WORK_DATE}, payload, topic_partition, topic_offset FROM topic_messages WHERE payload IS NOT NULL"
+    sql = f"""
+        SELECT topic, {WORK_DATE}, payload, topic_partition, topic_offset
+        FROM topic_messages WHERE payload IS NOT NULL"""
     messages, passed = set(sql_rows(folder, sql)), rows_of(streams.stream_dedup_messages(spark, folder))
     assert sorted(row[:3] for row in passed) == sorted({row[:3] for row in messages})
     assert set(passed) <= messages

@@ -91,7 +91,7 @@ def test_kafka_records_become_messages_under_the_right_options(spark):
     records = spark.sql("SELECT 't' topic, 3 partition, 9L offset, timestamp_millis(5) timestamp, X'31FF' value")
     session = mock.Mock(**{"readStream.load.return_value": records, "read.load.return_value": records})
     broker = KafkaBroker(session, "broker.invalid:9092")
-    assert rows_of(broker.stream(["t", "u"], 50, "counter")) == rows_of(broker.read()) == [("t", 3, 9, 5, "1�")]
+    assert rows_of(broker.stream(["t", "u"], 50, "counter")) == rows_of(broker.read()) == [("t", 3, 9, 5, "1\ufffd")]
     common = {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092"}
     session.read.load.assert_called_once_with(**common, startingOffsets="earliest", subscribePattern=".*")
     session.readStream.load.assert_called_once_with(
@@ -117,7 +117,8 @@ def test_appending_to_a_partition_matches_columns_by_name(spark, workspace):
     swapped = table(spark, "B STRING, a STRING", [("b1", "a1")])
     for _ in range(2):
         catalog.append_partition(swapped, name, {"dt": "new"})
-    for rows, partition in ((swapped.withColumn("DT", F.lit("x")), {"dt": "new"}), (swapped.drop("a"), {"dt": "new"}), (swapped, {})):
+    clashing, incomplete = swapped.withColumn("DT", F.lit("x")), swapped.drop("a")
+    for rows, partition in ((clashing, {"dt": "new"}), (incomplete, {"dt": "new"}), (swapped, {})):
         with pytest.raises(ValueError):
             catalog.append_partition(rows, name, partition)
     assert_same_rows(catalog.read_table(spark, name), [("a0", "b0", "old"), ("a1", "b1", "new"), ("a1", "b1", "new")])

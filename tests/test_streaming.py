@@ -117,7 +117,8 @@ def test_a_late_value_joins_two_sessions_across_midnight(spark, feed):
     feed.send((DAY_MS - 10_000, "x\t1"), (DAY_MS + 10_000, "x\t1"), (DAY_MS + 20_001, "x\t1"))
     assert feed.drain(sessions).count() == 3
     feed.send((DAY_MS, "x\t1"))
-    assert_same_rows(feed.drain(sessions).select("first_ms", "value_count"), [(DAY_MS - 10_000, 3), (DAY_MS + 20_001, 1)])
+    joined = feed.drain(sessions).select("first_ms", "value_count")
+    assert_same_rows(joined, [(DAY_MS - 10_000, 3), (DAY_MS + 20_001, 1)])
 
 
 def test_a_first_copy_is_passed_on_once_across_a_repeated_batch(spark, feed):
