@@ -86,7 +86,8 @@ def preview_features(spark: SparkSession, options: Namespace) -> None:
 
 def export_features(spark: SparkSession, options: Namespace) -> None:
     """Append the slot features of a readings table to a relational database."""
-    signals.export_slot_features(spark, options.table, _database(options), options.target).show(truncate=False)
+    features = signals.export_slot_features(spark, options.table, _database(options), options.target, mode=options.mode)
+    features.show(truncate=False)
 
 
 def signal_chain(spark: SparkSession, options: Namespace) -> None:
@@ -181,24 +182,28 @@ def build_parser() -> ArgumentParser:
         return added
 
     command(publish_files, _files_arguments)
-    command(preview_features, _readings_arguments)
-    command(export_features, _readings_arguments, _export_arguments)
-    command(signal_chain, _files_arguments, _stream_arguments, _readings_arguments, _export_arguments)
-    command(star_teams, _source_arguments, _output_arguments)
 
     job = command(land_topics, _subscription_arguments)
     job.add_argument("--database", required=True, help="catalog database, created if needed")
     job.add_argument("--table", required=True, help="readings table in that database")
     job.add_argument("--by-day", action="store_true", help="partition the table by day of sending")
 
-    job = command(count_words, _subscription_arguments, _output_arguments)
-    job.add_argument("--consumer", required=True, help="name under which progress is kept")
-    job.set_defaults(interval=INTERVAL_MS / 1000)
+    job = command(export_features, _readings_arguments, _export_arguments)
+    job.add_argument("--mode", choices=["append", "overwrite", "errorifexists"], default="append")
+
+    command(preview_features, _readings_arguments)
+    command(signal_chain, _files_arguments, _stream_arguments, _readings_arguments, _export_arguments)
 
     job = command(rank_teams, _source_arguments, _output_arguments)
     job.add_argument("--season-start", type=datetime.fromisoformat, default=DEFAULT_SEASON.start)
     job.add_argument("--season-end", type=datetime.fromisoformat, default=DEFAULT_SEASON.end)
 
+    command(star_teams, _source_arguments, _output_arguments)
+
+    job = command(count_words, _subscription_arguments, _output_arguments)
+    job.add_argument("--consumer", required=True, help="name under which progress is kept")
+    job.set_defaults(interval=INTERVAL_MS / 1000)
+
     job = command(follow_topics, _subscription_arguments, _store_arguments)
     job.add_argument("result", choices=TOPIC_RESULTS)
     job.add_argument("--max-lateness", help="bound the state by dropping older messages, such as '3 days'")

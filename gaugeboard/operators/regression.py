@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeboard.functions.numbers import clamp
-from gaugeboard.operators.ordering import Running, with_running
 from gaugeboard.operators.scaling import Scaling, fit_scaling, standardized, weighted_sum
 
 RIDGE = 0.01
@@ -57,11 +57,11 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column, ridge:
 
 
 def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
-    """Return the exact share of true/false pairs in which the true row scores higher, ties counting half."""
-    counts = rows.groupBy(score).agg(F.count_if(F.col(label)).alias("yes"), F.count_if(~F.col(label)).alias("no"))
-    ranked = with_running(counts, [], [score], no_so_far=Running(F.sum, F.col("no")))
-    pairs_won = F.sum(F.col("yes") * (F.col("no_so_far") - F.col("no") / 2))
-    return ranked.agg(F.try_divide(pairs_won, F.sum("yes").cast("double") * F.sum("no"))).first()[0]
+    """Return the share of true/false pairs in which the true row scores higher, if there are such pairs."""
+    if rows.agg(F.count_distinct(label)).first()[0] < 2:
+        return None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, numBins=0)
+    return evaluator.evaluate(rows.select(score, F.col(label).cast("double")).dropna())
 
 
 def _inputs(scaling: Scaling) -> list[Column]:

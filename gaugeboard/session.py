@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 Code = TypeVar("Code", bound=Callable)
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+MIN_PARTITIONS = 4
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -49,7 +50,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """Return a partition count for work of a known size, at most that of the session's shuffles."""
-    return max(1, min(shuffle_partitions(spark), math.ceil(rows / rows_per_task)))
+    return min(shuffle_partitions(spark), max(MIN_PARTITIONS, math.ceil(rows / rows_per_task)))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

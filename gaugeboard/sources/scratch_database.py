@@ -44,7 +44,7 @@ def scratch_table(spark: SparkSession, rows: DataFrame | None = None) -> Iterato
     database, table = session_database(spark), f"scratch_{uuid.uuid4().hex[:16]}"
     try:
         if rows is not None:
-            database.append(rows, table)
+            database.write(rows, table)
         yield database, table
     finally:
         _drop_if_created(spark, database, table)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeboard.session import partitions_for
+from gaugeboard.session import partitions_for, shuffle_partitions
 from gaugeboard.sources.inbox import Inbox
 from gaugeboard.streaming.runner import StreamOptions, wait_for
 
@@ -33,7 +33,7 @@ class Backfill:
         tasks, largest, rows = sizes.agg(F.count("*"), F.max("count"), F.sum("count")).first()
         self.table = table
         self.inbox = Inbox(spark, f"{path}/inbox", table.schema, file_rows=math.ceil((largest or 1) * _BATCH_SHARE))
-        self.batch_rows = partitions_for(spark, tasks, rows_per_task=1) * self.inbox.file_rows
+        self.batch_rows = min(tasks or 1, shuffle_partitions(spark)) * self.inbox.file_rows
         state_partitions = partitions_for(spark, rows or 0, ROWS_PER_STATE_PARTITION)
         self.options = StreamOptions(f"{path}/checkpoint", drain=True, state_partitions=state_partitions)
 

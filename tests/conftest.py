@@ -3,8 +3,9 @@
 import pytest
 
 from gaugeboard.session import build_session, scoped_settings
+from gaugeboard.sources.tables import SCHEMAS
 from gaugeboard.workspace import Workspace
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_odd_tables, write_table
 from tests.support import data_dir
 
 # Makes small inputs take the paths that large ones do: no broadcasts, and no merging of partitions.
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -45,6 +47,14 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return data_dir("sf0.01")

@@ -97,7 +97,8 @@ def stamp(ms: int) -> str:
 
 
 def sample_lines(chance: random.Random) -> list[tuple]:
-    lengths = {"a/2.txt": 300, "b/2.txt": 40, "10.txt": 40, "old disk/x/y/Run 7.TXT": 40, "3": 1, "机床/𝒳.txt": 9, "\uff5e": 9}
+    lengths = {"a/2.txt": 300, "b/2.txt": 40, "10.txt": 40, "old disk/x/y/Run 7.TXT": 40, "3": 1}
+    lengths |= {"机床/𝒳.txt": 9, "\uff5e": 9}
     awkward = ["_hidden/a.txt", ".dot", "_SUCCESS", "14:48.txt", "k=v/[1]*.txt", "100%20.gz", "3.roll-1", "x._COPYING_"]
     rows = [("starts empty", 1, ""), ("starts empty", 2, "144800.000\t1"), ("only empty", 1, "")]
     rows += [("all odd", number, line) for number, line in enumerate(reversed(ODD_LINES), start=1)]
@@ -123,7 +124,8 @@ def topic_messages(chance: random.Random) -> list[tuple]:
 
 
 def note_messages(chance: random.Random) -> list[tuple]:
-    vocabulary = ["tool"] * 12 + ["Tool", "tool,", "\u00e9", "e\u0301", "刀具", "😀", "\uff5e", "a\tb", *map(str, range(15))]
+    vocabulary = ["tool"] * 12 + ["Tool", "tool,", "\u00e9", "e\u0301", "刀具", "😀", "\uff5e", "a\tb"]
+    vocabulary += map(str, range(15))
     payloads = [None, "", " ", "\t\n", "\x00", "\u00a0", "\u3000", "a  b ", " ".join(["long"] * 4000)]
     payloads += [" ".join(chance.choices(vocabulary, k=5)) for _ in range(150)]
     moments = [LOCAL_MIDNIGHT_MS + shift for shift in (-2001, -2000, -1, 0, 1999, 2000)] + [-1]

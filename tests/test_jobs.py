@@ -105,7 +105,7 @@ def test_word_counts_and_live_results_from_the_command_line(spark, loggers, odd_
 
 def test_standings_from_a_table_with_chinese_headings(spark, database, target, workspace, caplog):
     games = table(spark, SCHEMAS["games"], [(None, time, None, None, text, None) for time, text in GAMES])
-    database.append(select_renamed(games, CHINESE_GAME_COLUMNS), target)
+    database.write(select_renamed(games, CHINESE_GAME_COLUMNS), target)
     source = {"jdbc_url": database.url, "table": target, "chinese_columns": True}
     run("rank-teams", **source, quarantine_table=workspace.table("bad"), output=workspace.path("ranked"))
     expected = [(1, "快船", 3, 4, 0.75), (2, "七六人", 1, 2, 0.5), (3, "湖人", 1, 4, 0.25)]
@@ -115,7 +115,7 @@ def test_standings_from_a_table_with_chinese_headings(spark, database, target, w
 
 
 def test_star_teams_report_all_teams_and_quarantine_nameless_rows(spark, odd_dir, database, target, workspace, capsys):
-    database.append(select_renamed(load_table(spark, odd_dir, "players"), CHINESE_PLAYER_COLUMNS), target)
+    database.write(select_renamed(load_table(spark, odd_dir, "players"), CHINESE_PLAYER_COLUMNS), target)
     found = find_star_teams(spark, SourceTable(database, target, 3, CHINESE_PLAYER_COLUMNS), workspace.table("bad"))
     assert found.stars == dict(sql_rows(odd_dir, players_sql.STARS_PER_TEAM))
     nameless = sql_rows(odd_dir, f"{players_sql.EXTRACTED_PLAYERS} AND (team IS NULL OR player IS NULL)")
