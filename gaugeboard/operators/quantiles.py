@@ -1,4 +1,9 @@
-"""Exact quantiles of groups of any size."""
+"""Exact quantiles of groups of any size.
+
+The built-in ``percentile`` holds all of a group's distinct values in one task's memory. Here a sketch
+first brackets each quantile. The values outside the brackets only need to be counted, so just a few
+percent of the rows are shuffled, and those are ranked across tasks.
+"""
 
 from __future__ import annotations
 
@@ -7,28 +12,29 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeboard.operators.joins import Lookup
 from gaugeboard.operators.ordering import Running, with_running
 
+# A bracket reaches this share of the rows to either side. That is five times the sketch's guaranteed
+# rank error, and from this group size on it also holds both neighbours of an interpolated quantile.
+_BRACKET_SHARE = 0.005
+_SKETCH_ACCURACY = 1000
+_BRACKETED_FROM = 1000
+
 
-def exact_quantiles(
-    counts: DataFrame, groups: Sequence[str], value: str, weight: str, quantiles: Mapping[str, float]
-) -> DataFrame:
-    """Return per group ``value_count`` and the named quantiles, interpolated linearly.
+def exact_quantiles(rows: DataFrame, groups: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Return per group ``value_count`` and the named quantiles of a non-null column, interpolated linearly.
 
-    Each input row stands for ``weight`` copies of ``value``. The built-in ``percentile`` holds all
-    of a group's distinct values in one task's memory; here they are ranked across tasks instead,
-    and only those next to a wanted position reach the final aggregate.
+    ``rows`` is read twice.
     """
+    counts = _coarsened(rows, groups, value, sorted(quantiles.values())).groupBy(*groups, value).count()
+    copies = F.col("count")
     ranked = with_running(
-        counts,
-        groups,
-        [value],
-        _end=Running(F.sum, F.col(weight)),
-        _total=Running(F.sum, F.col(weight), whole_group=True),
+        counts, groups, [value], _end=Running(F.sum, copies), _total=Running(F.sum, copies, whole_group=True)
     )
 
     def value_at(position: Column) -> Column:
-        covers = (F.col("_end") - F.col(weight) <= position) & (position < F.col("_end"))
+        covers = (F.col("_end") - copies <= position) & (position < F.col("_end"))
         return F.max(F.when(covers, F.col(value)))
 
     def quantile(share: float) -> Column:
@@ -39,3 +45,16 @@ def exact_quantiles(
     return ranked.groupBy(*groups).agg(
         F.max("_total").alias("value_count"), *(quantile(share).alias(name) for name, share in quantiles.items())
     )
+
+
+def _coarsened(rows: DataFrame, groups: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
+    """Move the values outside all brackets onto a bracket's edge. No value passes another, so ranks hold."""
+    edge_shares = [min(max(share + side * _BRACKET_SHARE, 0.0), 1.0) for share in shares for side in (-1, 1)]
+    sketched = rows.groupBy(*groups).agg(
+        F.percentile_approx(value, edge_shares, _SKETCH_ACCURACY).alias("_edges"), F.count("*").alias("_size")
+    )
+    brackets = Lookup(sketched.where(F.col("_size") >= _BRACKETED_FROM), groups)
+    exact, edges = F.col(value), [F.col("_edges")[index] for index in range(len(edge_shares))]
+    within_each = (F.when(exact >= low, F.least(exact, high)) for low, high in zip(edges[::2], edges[1::2]))
+    coarse = F.coalesce(F.greatest(edges[0], *within_each), exact)
+    return brackets.attach(rows, "left").select(*groups, coarse.alias(value))

@@ -17,12 +17,13 @@ READINGS_OF_SLOT_EIGHT = f"SELECT slot_id, stamp, raw_value FROM readings WHERE
 
 QUALITY_PER_MACHINE_DAY = f"""
 WITH checked AS (
-    SELECT *, time_slot IS NOT NULL AND stamp_number IS NOT NULL AND reading IS NOT NULL AS is_good
+    SELECT *, {number("slot_id")} AS slot,
+           slot IS NOT NULL AND stamp_number IS NOT NULL AND reading IS NOT NULL AS is_good
     FROM {TYPED_READINGS})
 SELECT machine_id, work_date, count(*) AS row_count, count(*) FILTER (is_good) AS good_rows,
-       count(*) - count(time_slot) AS bad_slots, count(*) - count(stamp_number) AS bad_stamps,
+       count(*) - count(slot) AS bad_slots, count(*) - count(stamp_number) AS bad_stamps,
        count(*) - count(reading) AS bad_values,
-       count(*) FILTER (is_good AND {number("substr(stamp, 4, 1)")} <> time_slot) AS wrong_slots,
+       count(*) FILTER (is_good AND {number("substr(stamp, 4, 1)")} <> slot) AS wrong_slots,
        count(*) FILTER (CAST(loaded_at AS DATE) > work_date) AS late_rows
 FROM checked GROUP BY ALL"""
 

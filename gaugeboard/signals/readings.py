@@ -56,13 +56,13 @@ def message_values(messages: DataFrame) -> DataFrame:
     return numeric_values(with_columns_once(messages, stamp=F.get(fields, 0), raw_value=F.get(fields, 1)))
 
 
-def cast_readings(readings: DataFrame, on_bad: OnBad = "fail") -> DataFrame:
+def cast_readings(readings: DataFrame, on_bad: OnBad = "fail", slot_type: str = "float") -> DataFrame:
     """Add the three text columns as the numbers ``time_slot``, ``stamp_number`` and ``reading``.
 
     A row is bad if any of them is not a number, and its ``error`` names the first such column.
     """
     numbers = {
-        "time_slot": to_number(F.col("slot_id"), "float"),
+        "time_slot": to_number(F.col("slot_id"), slot_type),
         "stamp_number": to_number(F.col("stamp")),
         "reading": to_number(F.col("raw_value")),
     }
@@ -95,9 +95,9 @@ def quality_report(readings: DataFrame) -> DataFrame:
     """Count per machine and day the readings that are unusable, under the wrong slot, or landed late."""
     is_good = ~is_bad()
     digit = slot_of(F.col("stamp"))
-    is_misfiled = F.when(digit.between("0", "9"), digit.try_cast("float") != F.col("time_slot"))
+    is_misfiled = F.when(digit.between("0", "9"), digit.try_cast("double") != F.col("time_slot"))
     return (
-        cast_readings(readings, "keep")
+        cast_readings(readings, "keep", slot_type="double")
         .groupBy("machine_id", "work_date")
         .agg(
             F.count("*").alias("row_count"),

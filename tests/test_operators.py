@@ -61,18 +61,19 @@ def test_running_aggregates_equal_a_plain_window(spark, at_scale, chance, block_
 
 def test_quantiles_equal_numpy(spark, at_scale, chance):
     groups = {
-        "hot": [(chance.gauss(0, 1), chance.choice([1, 1, 50])) for _ in range(3000)],
-        "narrow": [(1e9 + chance.randrange(900) / 1000, 1) for _ in range(2000)],
-        "mostly stuck": [(0.0, 500), (-1.0, 2), (7.0, 3)],
-        "pair": [(1.0, 1), (2.0, 1)],
-        "single": [(-3.0, 1)],
+        "hot": [chance.gauss(0, 1) for _ in range(60_000)],
+        "narrow": [1e9 + chance.randrange(900) / 1000 for _ in range(2000)],
+        "just bracketed": [chance.expovariate(1) for _ in range(1000)],
+        "two levels": [0.0, 10.0] * 1000,
+        "mostly stuck": [0.0] * 5000 + [-1.0, 7.0] * 50,
+        None: [float(n) for n in range(1200)],
+        "pair": [1.0, 2.0],
+        "single": [-3.0],
     }
-    shares = {"low": 0.0, "p01": 0.01, "p50": 0.5, "p99": 0.99, "high": 1.0}
-    weighted = [(key, *row) for key, rows in groups.items() for row in rows]
-    counts = table(spark, "key STRING, v DOUBLE, n BIGINT", weighted)
-    spread_out = {key: np.repeat(*zip(*rows)) for key, rows in groups.items()}
-    expected = [(key, len(v), *np.quantile(v, list(shares.values())).tolist()) for key, v in spread_out.items()]
-    assert_same_rows(exact_quantiles(counts, ["key"], "v", "n", shares), expected, tolerance=1e-13)
+    shares = {"p99": 0.99, "low": 0.0, "p01": 0.01, "p50": 0.5, "near": 0.503, "high": 1.0}
+    values = table(spark, "key STRING, v DOUBLE", [(key, value) for key, group in groups.items() for value in group])
+    expected = [(key, len(group), *np.quantile(group, list(shares.values())).tolist()) for key, group in groups.items()]
+    assert_same_rows(exact_quantiles(values.repartition(20), ["key"], "v", shares), expected, tolerance=1e-12)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
