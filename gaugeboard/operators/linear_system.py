@@ -1,31 +1,38 @@
 """Solving ``x = base + M x`` for a sparse matrix ``M`` that is given as weighted links.
 
-Repeating the assignment converges, but takes a hundred or more shuffles when a graph consists of
-loosely linked groups, as leagues are. So each pass multiplies the residual by ``M`` several times,
-and then moves to the combination of those products that leaves the least residual. This is restarted
-GMRES (Saad and Schultz, 1986). Only the products' small Gram matrix leaves the executors.
+Repeating the assignment converges, but takes hundreds of shuffles when a graph consists of loosely
+linked groups, as leagues are. So each pass multiplies the residual by ``M`` several times, and then
+makes the move, combined from those products and the previous move, that leaves the least residual.
+This is restarted GMRES with the augmentation of Baker, Jessup and Manteuffel (2005). Only a small Gram
+matrix leaves the executors.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeboard.operators.joins import Lookup
 from gaugeboard.session import fixed_partitioning, partitions_for
 from gaugeboard.workspace import materialize
 
 TOLERANCE = 1e-9
 LINKS_PER_TASK = 5_000
-PRODUCTS_PER_PASS = 8
+PRODUCTS_PER_PASS = 11
 MAX_PASSES = 500
 
 _PRECISION = 1e-13
 _STALL_RATIO = 0.99
+
+# A pass has these columns per node: the residual times each power of M, and the previous ``move`` of
+# the value with the ``gain`` that it took off the residual.
 _PRODUCTS = [f"product_{power}" for power in range(PRODUCTS_PER_PASS + 1)]
+_DIRECTIONS = [*_PRODUCTS[:-1], "move"]
+_RESIDUAL_PARTS = [*_PRODUCTS, "gain"]
+_CARRIED = ["slack", "value", "move", "gain"]
 
 
 def solve_fixed_point(
@@ -45,21 +52,15 @@ def solve_fixed_point(
     tasks = partitions_for(spark, link_count, links_per_task)
 
     with fixed_partitioning(spark, tasks):
-        matrix = _Matrix(links, tasks, link_count / tasks)
-        state = nodes.select("node", "slack", F.lit(0.0).alias("value"), F.col("base").cast("double").alias("residual"))
-        least_norm = math.inf
+        matrix, least_norm, zero = _Matrix(links, tasks, link_count / tasks), math.inf, F.lit(0.0)
+        state = nodes.withColumns({"value": zero, "move": zero, "gain": zero, "residual": F.col("base").cast("double")})
         for _ in range(MAX_PASSES):
-            state = state.select("node", "slack", "value", *(F.col("residual").alias(name) for name in _PRODUCTS))
+            state = state.select("node", *_CARRIED, *(F.col("residual").alias(name) for name in _PRODUCTS))
             for _ in range(PRODUCTS_PER_PASS):
                 state = matrix.multiply(state)
             state = materialize(state)
             weights, least_norm = _best_weights(_gram_matrix(state), least_norm)
-            state = state.select(
-                "node",
-                "slack",
-                (F.col("value") + _combination(weights)).alias("value"),
-                _combination(_residual_weights(weights)).alias("residual"),
-            )
+            state = _moved(state, weights)
             if state.where(F.abs("residual") > F.col("slack") * tolerance).isEmpty():
                 return state.select("node", "value")
     raise ArithmeticError(f"no solution within {tolerance} after {MAX_PASSES} passes")
@@ -73,7 +74,8 @@ class _Matrix:
         shards = F.ceil(F.count("*") / max(task_share, 1)).alias("shards")
         hubs = links.groupBy("node").agg(shards).where(F.col("shards") > 1)
         if not hubs.isEmpty():
-            self.keys, self.hubs = ["node", "shard"], Lookup(hubs, ["node"])
+            # There are fewer hubs than tasks, since each holds more than one task's share.
+            self.keys, self.hubs = ["node", "shard"], F.broadcast(materialize(hubs))
             links = self._sharded(links, F.pmod(F.xxhash64("target"), "shards"))
         self.links = materialize(links.repartition(tasks, *self.keys).sortWithinPartitions(*self.keys)).hint("merge")
 
@@ -84,45 +86,54 @@ class _Matrix:
         """
         if self.hubs is not None:
             state = self._sharded(state, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        moves = zip(["slack", "value", *_PRODUCTS[1:]], ["slack", "value", *_PRODUCTS])
-        kept = [F.expr(f"max(if(weight IS NULL, {old}, NULL)) AS {new}") for old, new in moves]
+        renames = zip([*_CARRIED, *_PRODUCTS[1:]], [*_CARRIED, *_PRODUCTS[:-1]])
+        kept = [F.expr(f"max(if(weight IS NULL, {old}, NULL)) AS {new}") for old, new in renames]
         received = F.expr(f"sum(coalesce(weight, 0) * {_PRODUCTS[-1]}) AS {_PRODUCTS[-1]}")
         return self.links.join(state, self.keys).groupBy(F.col("target").alias("node")).agg(*kept, received)
 
     def _sharded(self, rows: DataFrame, shard: Column) -> DataFrame:
-        return self.hubs.attach(rows, "left").fillna({"shards": 1}).withColumn("shard", shard).drop("shards")
+        return rows.join(self.hubs, "node", "left").fillna({"shards": 1}).withColumn("shard", shard).drop("shards")
 
 
 def _gram_matrix(state: DataFrame) -> np.ndarray:
-    rows, columns = np.triu_indices(len(_PRODUCTS))
-    sums = [f"coalesce(sum({_PRODUCTS[i]} * {_PRODUCTS[j]} / slack), 0)" for i, j in zip(rows, columns)]
-    gram = np.zeros((len(_PRODUCTS), len(_PRODUCTS)))
+    parts = _RESIDUAL_PARTS
+    rows, columns = np.triu_indices(len(parts))
+    sums = [f"coalesce(sum({parts[row]} * {parts[column]} / slack), 0)" for row, column in zip(rows, columns)]
+    gram = np.zeros((len(parts), len(parts)))
     gram[rows, columns] = gram[columns, rows] = state.selectExpr(*sums).first()
     return gram
 
 
+def _gains() -> np.ndarray:
+    """Return what each direction takes off the residual: a product less the next one, or the previous gain."""
+    parts = np.eye(len(_RESIDUAL_PARTS))
+    return np.column_stack([parts[:, :-2] - parts[:, 1:-1], parts[:, -1]])
+
+
+def _residual_after(weights: np.ndarray) -> np.ndarray:
+    return np.eye(len(_RESIDUAL_PARTS))[0] - _gains() @ weights
+
+
 def _best_weights(gram: np.ndarray, least_norm: float) -> tuple[np.ndarray, float]:
-    """Choose how much of each product to add, and track the least squared residual reached so far.
+    """Choose how far to move in each direction, and track the least squared residual reached so far.
 
-    Weights of 1 are the plain iteration, which is sure to converge. They are the fallback whenever
-    the least-squares weights would stall.
+    Taking every product once is the plain iteration, which is sure to converge. Least squares correct
+    those weights, unless they would stall.
     """
-    plain = np.ones(PRODUCTS_PER_PASS)
-    # The plain weights leave the last product as the residual. More of one product takes that product
-    # off the residual and puts the next one on. The normal equations are scaled to a unit diagonal.
-    effect = -np.diff(np.eye(len(_PRODUCTS)))
-    normal, target = effect.T @ gram @ effect, effect.T @ gram[-1]
-    scale = np.sqrt(np.maximum(np.diag(normal), np.finfo(float).tiny))
+    plain, gains = np.array([*[1.0] * PRODUCTS_PER_PASS, 0.0]), _gains()
+    normal, target = gains.T @ gram @ gains, gains.T @ gram @ _residual_after(plain)
+    scale = np.sqrt(np.where(np.diag(normal) > 0, np.diag(normal), 1.0))
     weights = plain + np.linalg.lstsq(normal / scale / scale[:, None], target / scale, rcond=_PRECISION)[0] / scale
-    left = _residual_weights(weights)
+    left = _residual_after(weights)
     norm = max(abs(left @ gram @ left), _PRECISION * gram[0, 0])
     return (weights, norm) if norm < _STALL_RATIO * least_norm else (plain, least_norm)
 
 
-def _residual_weights(weights: np.ndarray) -> np.ndarray:
-    """Return how much of each product the residual holds after ``weights`` of them were added to the value."""
-    return -np.diff([1.0, *weights, 0.0])
+def _moved(state: DataFrame, weights: np.ndarray) -> DataFrame:
+    move = _combination(_DIRECTIONS, weights)
+    gain, residual = (_combination(_RESIDUAL_PARTS, parts) for parts in (_gains() @ weights, _residual_after(weights)))
+    return state.withColumns({"value": F.col("value") + move, "move": move, "gain": gain, "residual": residual})
 
 
-def _combination(weights: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"{float(weight)!r}D * {name}" for weight, name in zip(weights, _PRODUCTS)))
+def _combination(columns: Sequence[str], weights: np.ndarray) -> Column:
+    return F.expr(" + ".join(f"{weight!r}D * {name}" for name, weight in zip(columns, weights.tolist(), strict=True)))

@@ -35,7 +35,7 @@ class BatchTable:
 
     def history(self) -> DataFrame:
         """Return every row ever stored, with its ``batch_no``."""
-        return self._scan([] if self.last_batch() is None else [""])
+        return self._scan([] if self.last_batch() is None else [self.folder.uri])
 
     def last_batch(self) -> int | None:
         """Return the highest stored batch number, or ``None`` for a new table."""
@@ -53,17 +53,17 @@ class BatchTable:
             if self.has(batch_no):
                 return False
             raise ValueError(f"batch {batch_no} comes too late: {self.folder.uri} already holds batch {last}")
-        self._store(rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)), batch_no)
+        columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        self._store(rows.select(*columns, F.lit(batch_no).cast("long").alias(_BATCH)), batch_no)
         return True
 
-    def _store(self, rows: DataFrame, batch_no: int, kind: str = _CHANGES) -> None:
-        self.folder.add_parquet(_name(batch_no, kind), rows.withColumn(_BATCH, F.lit(batch_no).cast("long")).write)
+    def _store(self, rows: DataFrame, batch_no: int) -> None:
+        self.folder.add_parquet(_name(batch_no, _CHANGES), rows.write)
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        if not names:
+        if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        paths = (f"{self.folder.uri}/{name}" for name in names)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
@@ -86,13 +86,13 @@ class KeyedTable(BatchTable):
         return self._newest(rows) if len(live) > 1 else rows.drop(_BATCH)
 
     def live_folders(self) -> list[str]:
-        """Name the subfolders that make up the table now. A retention job may clear all others."""
-        names = []
+        """Return the subfolders that make up the table now. A retention job may clear all others."""
+        paths = []
         for name in self.folder.names_descending(_ANY_BATCH):
-            names.append(name)
+            paths.append(f"{self.folder.uri}/{name}")
             if name.endswith(_SNAPSHOT):
                 break
-        return names
+        return paths
 
     def merge(self, rows: DataFrame, batch_no: int, combine: Sequence[Column], scope: Column | None = None) -> bool:
         """Like ``write``, but fold ``rows`` into the stored rows of their keys with the ``combine`` aggregates.
@@ -104,11 +104,12 @@ class KeyedTable(BatchTable):
         merged = both.groupBy(*self.keys).agg(*combine, F.max("_touched").alias("_touched"))
         return self.write(merged.where("_touched"), batch_no)
 
-    def _store(self, rows: DataFrame, batch_no: int, kind: str = _CHANGES) -> None:
+    def _store(self, rows: DataFrame, batch_no: int) -> None:
         live = self.live_folders()
-        if len(live) >= self.snapshot_every:
-            rows, kind = self._newest(self._scan(live).unionByName(rows.withColumn(_BATCH, F.lit(batch_no)))), _SNAPSHOT
-        super()._store(rows, batch_no, kind)
+        if len(live) < self.snapshot_every:
+            super()._store(rows, batch_no)
+        else:
+            self.folder.add_parquet(_name(batch_no, _SNAPSHOT), self._newest(self._scan(live).union(rows)).write)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))

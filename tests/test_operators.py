@@ -120,7 +120,7 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert_same_rows(connected_components(table(spark, "a INT, b INT", links)), components_of(links))
 
 
-def test_fixed_point_with_a_hub_and_a_cycle_equals_a_direct_solution(spark, chance):
+def test_fixed_point_with_a_hub_and_a_cycle_equals_a_direct_solution(spark, at_scale, chance):
     size = 60
     matrix = np.zeros((size, size))
     matrix[1:, 0] = 0.9 / (size - 1)

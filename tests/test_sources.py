@@ -1,4 +1,4 @@
-"""Round trips and failure handling of the readers and writers."""
+"""The readers return what the writers stored, and both handle failures."""
 
 import random
 from datetime import datetime, timedelta
