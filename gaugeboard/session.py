@@ -48,9 +48,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+def partitions_for(spark: SparkSession, work: int, work_per_task: int) -> int:
     """Return a partition count for work of a known size, at most that of the session's shuffles."""
-    return min(shuffle_partitions(spark), max(MIN_PARTITIONS, math.ceil(rows / rows_per_task)))
+    return min(shuffle_partitions(spark), max(MIN_PARTITIONS, math.ceil(work / work_per_task)))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
