@@ -15,7 +15,7 @@ from gaugeboard.operators.joins import Lookup
 from gaugeboard.session import fixed_partitioning, partitions_for
 from gaugeboard.workspace import materialize
 
-_EDGES_PER_TASK = 5_000
+_EDGES_PER_TASK = 25_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def salted_join(
     pieces = shuffle_partitions(facts.sparkSession) * _PIECES_PER_TASK
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     heaviest = top_k(facts.groupBy(key_hash).count(), [F.desc("count"), "_key_hash"], pieces)
-    splits = F.broadcast(heaviest.select("_key_hash", F.ceil(pieces / F.col("place")).alias("_splits")))
+    splits = F.broadcast(materialize(heaviest.select("_key_hash", F.ceil(pieces / F.col("place")).alias("_splits"))))
     split_count = F.coalesce("_splits", F.lit(1))
 
     def with_splits(rows: DataFrame) -> DataFrame:
@@ -108,13 +108,8 @@ def as_of_join(events: DataFrame, states: DataFrame, keys: Sequence[str], time:
 
 
 def _field_bytes(field: T.StructField) -> Column:
-    kind, value = field.dataType, F.col(field.name)
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        content = F.octet_length(value)
-    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        content = F.array_size(value) * _WORD_BYTES
-    elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        content = F.octet_length(F.to_json(value)) * _WORD_BYTES
-    else:
-        return F.lit(_WORD_BYTES)
-    return F.coalesce(content, F.lit(0)) + 2 * _WORD_BYTES
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        raise TypeError(f"cannot measure the nested column {field.name}")
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(field.name), F.lit(0)) + 2 * _WORD_BYTES
+    return F.lit(_WORD_BYTES)

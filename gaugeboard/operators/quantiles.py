@@ -50,11 +50,12 @@ def exact_quantiles(rows: DataFrame, groups: Sequence[str], value: str, quantile
 def _coarsened(rows: DataFrame, groups: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
     """Move the values outside all brackets onto a bracket's edge. No value passes another, so ranks hold."""
     edge_shares = [min(max(share + side * _BRACKET_SHARE, 0.0), 1.0) for share in shares for side in (-1, 1)]
+    sketch = F.percentile_approx(value, edge_shares, _SKETCH_ACCURACY)
+    edges = [f"_edge_{index}" for index in range(len(edge_shares))]
     sketched = rows.groupBy(*groups).agg(
-        F.percentile_approx(value, edge_shares, _SKETCH_ACCURACY).alias("_edges"), F.count("*").alias("_size")
+        F.count("*").alias("_size"), *(sketch[index].alias(edge) for index, edge in enumerate(edges))
     )
     brackets = Lookup(sketched.where(F.col("_size") >= _BRACKETED_FROM), groups)
-    exact, edges = F.col(value), [F.col("_edges")[index] for index in range(len(edge_shares))]
-    within_each = (F.when(exact >= low, F.least(exact, high)) for low, high in zip(edges[::2], edges[1::2]))
-    coarse = F.coalesce(F.greatest(edges[0], *within_each), exact)
+    within = (F.when(F.col(value) >= F.col(low), F.least(value, high)) for low, high in zip(edges[::2], edges[1::2]))
+    coarse = F.coalesce(F.greatest(edges[0], *within), value)
     return brackets.attach(rows, "left").select(*groups, coarse.alias(value))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeboard.functions.moments import merged_moments, moments, peak, root_mean_square
@@ -41,27 +41,29 @@ def rolling_levels(readings: DataFrame, window_ms: int = 5000) -> DataFrame:
     plus the end of the previous one, so each point is echoed into the next stretch and two cumulative
     frames cover it. Unlike a sliding frame, the cost per point does not grow with the sampling rate.
     """
-    both = points(readings).withColumn("is_echo", F.explode(F.lit([False, True])))
     is_echo = F.col("is_echo")
-    placed = both.withColumn("ms", F.col("ms") + F.when(is_echo, window_ms).otherwise(0)).withColumn(
-        "stretch", floor_to_multiple(F.col("ms"), window_ms)
+    placed = (
+        points(readings)
+        .withColumn("is_echo", F.explode(F.lit([False, True])))
+        .withColumn("ms", F.col("ms") + F.when(is_echo, window_ms).otherwise(0))
+        .withColumn("stretch", floor_to_multiple(F.col("ms"), window_ms))
     )
     stretch = Window.partitionBy("recording_id", "stretch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    halves = {
-        "own": (~is_echo, stretch.orderBy("ms")),
-        "echo": (is_echo, stretch.orderBy(F.desc("ms"), "is_echo")),
-    }
-    for half, (belongs, frame) in halves.items():
-        placed = placed.withColumn("size", F.when(belongs, F.abs("reading"))).withColumns(
-            {
-                f"{half}_count": F.count("size").over(frame),
-                f"{half}_squares": F.coalesce(F.sum(F.col("size") * F.col("size")).over(frame), F.lit(0.0)),
-                f"{half}_peak": F.max("size").over(frame),
-            }
-        )
+
+    def half_window(name: str, belongs: Column, frame: WindowSpec) -> dict[str, Column]:
+        size = F.when(belongs, F.abs("reading"))
+        return {
+            f"{name}_count": F.count(size).over(frame),
+            f"{name}_squares": F.coalesce(F.sum(size * size).over(frame), F.lit(0.0)),
+            f"{name}_peak": F.max(size).over(frame),
+        }
+
+    # An echo at a point's own time is exactly one window old, so it sorts after the point and stays out.
+    placed = placed.withColumns(half_window("echo", is_echo, stretch.orderBy(F.desc("ms"), "is_echo")))
+    placed = placed.where(~is_echo).withColumns(half_window("own", ~is_echo, stretch.orderBy("ms")))
     count, highest = F.col("own_count") + F.col("echo_count"), F.greatest("own_peak", "echo_peak")
     level = F.sqrt((F.col("own_squares") + F.col("echo_squares")) / count)
-    return placed.where(~is_echo).select(
+    return placed.select(
         "recording_id",
         "ms",
         count.alias("point_count"),

@@ -49,7 +49,7 @@ TOP_TEAMS = 10
 METRICS = tuple(board.metric for board in BOARDS)
 PLAYER_COLUMNS = ("team", "player", *ELIGIBILITY, *METRICS)
 
-_TRIAL_ROWS = 5000
+_HEATS = 256
 
 
 def is_named() -> Column:
@@ -97,7 +97,7 @@ def cut_boards(entries: DataFrame, groups: Sequence[str] = (), boards: Sequence[
 
 
 def leaderboards(eligible: DataFrame, groups: Sequence[str] = (), boards: Sequence[Board] = BOARDS) -> DataFrame:
-    """Return all boards of each group in one table, from a single scan of the players."""
+    """Return all boards of each group in one table. The boards share their scan and their shuffle."""
     contenders = eligible if groups else _without_hopeless_rows(eligible, boards)
     return cut_boards(board_entries(contenders, groups, boards), groups, boards)
 
@@ -107,17 +107,17 @@ def credited_players(placed: DataFrame, groups: Sequence[str] = ()) -> DataFrame
 
     The boards are already cut, so a repeated name uses up its place and nobody moves up.
     """
-    credits = placed.groupBy(*groups, "player").agg(
+    firsts = placed.groupBy(*groups, "player").agg(
         F.min(F.struct("board_no", "place", "team")).alias("first"),
         F.size(F.collect_set("board_no")).alias("board_count"),
     )
-    return credits.select(*groups, "player", "first.team", "first.board_no", "first.place", "board_count")
+    return firsts.select(*groups, "player", "first.team", "first.board_no", "first.place", "board_count")
 
 
 def team_stars(eligible: DataFrame, groups: Sequence[str] = (), boards: Sequence[Board] = BOARDS) -> DataFrame:
     """Count each team's credited players as its ``stars``. Teams without any are absent."""
-    credits = credited_players(leaderboards(eligible, groups, boards), groups)
-    return credits.groupBy(*groups, "team").agg(F.count("*").alias("stars"))
+    credited = credited_players(leaderboards(eligible, groups, boards), groups)
+    return credited.groupBy(*groups, "team").agg(F.count("*").alias("stars"))
 
 
 def top_teams(stars: DataFrame, groups: Sequence[str] = (), k: int = TOP_TEAMS) -> DataFrame:
@@ -145,11 +145,13 @@ def win_rates_by_stars(tally: DataFrame, eligible: DataFrame, boards: Sequence[B
 def _without_hopeless_rows(eligible: DataFrame, boards: Sequence[Board]) -> DataFrame:
     """Spare the sort the rows that provably miss every board, which are nearly all.
 
-    A board filled from a few trial rows sets a bar, and more rows can only raise it. So whichever rows
-    the trial takes, the boards come out the same.
+    A pass over the metrics alone deals the rows into heats and finds each heat's winners. A board
+    filled with these sets a bar, which the other rows can only raise.
     """
-    trial = eligible.select(*(board.badness() for board in boards)).take(_TRIAL_ROWS)
-    if len(trial) < max(board.size for board in boards):
+    heat = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(_HEATS))
+    heats = eligible.withColumn("heat", heat).groupBy("heat").agg(*(F.min(board.badness()) for board in boards))
+    winners = heats.drop("heat").collect()
+    if len(winners) < max(board.size for board in boards):
         return eligible
-    bars = (sorted(values)[board.size - 1] for board, values in zip(boards, zip(*trial)))
+    bars = (sorted(values)[board.size - 1] for board, values in zip(boards, zip(*winners)))
     return eligible.where(reduce(operator.or_, (board.badness() <= bar for board, bar in zip(boards, bars))))

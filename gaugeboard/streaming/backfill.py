@@ -20,7 +20,7 @@ _BATCH_SHARE = 0.4
 
 
 class Backfill:
-    """Feeds all rows of a table to a stream, unchanged, in two instalments and at least three batches.
+    """Feeds all rows of a table to a stream, unchanged, in two instalments and several batches.
 
     The query ends after the first instalment and resumes from its checkpoint for the second, just as
     a scheduled job does. Rows are dealt out by their hash, so they arrive far out of order.

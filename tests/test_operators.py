@@ -151,6 +151,14 @@ def test_neighbours_are_exact_despite_a_mass_of_equal_rows(spark, chance, cuts_p
     assert_same_rows([(row.id, row.name, row.place, row.distance) for row in found], nearest_distances(rows, 4), 1e-7)
 
 
+def test_neighbours_on_a_lattice_that_is_routed_in_several_shards(spark):
+    side = 150
+    lattice = spark.range(side * side).selectExpr("id", f"id % {side} AS x", f"id DIV {side} AS y")
+    found = nearest_neighbours(lattice, ["id"], ["x", "y"], 4, "id")
+    assert found.count() == 4 * side * side
+    assert found.where("distance = 1").count() == 4 * side * (side - 1)
+
+
 def test_neighbours_are_all_others_when_there_are_few(spark):
     points = table(spark, "id INT, name STRING", [(1, "a"), (2, "a"), (3, "b")])
     found = nearest_neighbours(points, ["id", "name"], [], 5, "name")
