@@ -5,14 +5,16 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyarrow import NativeFile, fs
+from pyarrow import NativeFile, fs, memory_map
 
 from gaugeboard.session import runs_in_tasks
 
 _LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 _SEARCH_BYTES = 1 << 14
+_BUFFER_BYTES = 1 << 18
 
 
 @runs_in_tasks
@@ -35,22 +37,35 @@ class TaskFiles:
 
     def read_lines(self, name: str, size: int, start: int, end: int) -> bytes:
         """Return the whole lines that begin within a byte range, so that neighbouring ranges share none."""
-        with self.system.open_input_file(f"{self.root}/{name}") as file:
+        with self.open(name) as file:
             first, last = _next_line_start(file, size, start), _next_line_start(file, size, end)
             data = file.read_at(last - first, first)
         if len(data) < last - first:
             raise OSError(f"{name} became shorter while it was read")
         return data
 
-    def write(self, name: str, pieces: Iterable[str]) -> None:
+    def open(self, name: str, mapped: bool = False) -> NativeFile:
+        """Open a file for random access. With ``mapped``, one on a mounted file system is mapped into memory."""
+        path = f"{self.root}/{name}"
+        if mapped and isinstance(self.system, fs.LocalFileSystem):
+            return memory_map(path)
+        return self.system.open_input_file(path)
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[NativeFile]:
         """Write a file beside the folder and move it in when complete, so a lost task leaves no half of one."""
         draft, target = f"{self.root}.drafts/{uuid.uuid4().hex}", f"{self.root}/{name}"
         for path in (draft, target):
             self.system.create_dir(posixpath.dirname(path))
-        with self.system.open_output_stream(draft, compression=None) as file:
+        with self.system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as file:
+            yield file
+        self.system.move(draft, target)
+
+    def write(self, name: str, pieces: Iterable[str]) -> None:
+        """Create a UTF-8 text file."""
+        with self.create(name) as file:
             for piece in pieces:
                 file.write(piece.encode())
-        self.system.move(draft, target)
 
 
 def _next_line_start(file: NativeFile, size: int, offset: int) -> int:

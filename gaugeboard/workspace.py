@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeboard.session import is_single_process
+from gaugeboard.session import is_single_process, scoped_settings
 from gaugeboard.sources.catalog import create_database
 from gaugeboard.sources.folders import Folder
 
@@ -39,6 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and let Spark free the shuffle files at once, so that large steps do not pile up."""
+    with scoped_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows.select("*"))
+
+
 def without_estimates(rows: DataFrame) -> DataFrame:
     """Make the planner forget how large it guessed ``rows`` to be.
 
