@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gaugeboard.operators.scaling import Scaling, fit_scaling, standardized
 
 SETTLED_SHARE = 0.005
-MAX_STEPS = 100
+MAX_STEPS = 1000
 
 Centres = list[list[float]]
 
@@ -36,11 +36,14 @@ class Clusters:
         return rows.withColumns(scaled).withColumn(cluster, _nearest(list(scaled), self.centres)).drop(*scaled)
 
 
-def fit_clusters(rows: DataFrame, features: Sequence[str], k: int, band_by: str) -> Clusters:
+def fit_clusters(
+    rows: DataFrame, features: Sequence[str], k: int, band_by: str, max_steps: int = MAX_STEPS
+) -> Clusters:
     """Find ``k`` clusters of the standardized features, or fewer if there are fewer different rows.
 
     The steps end once at most ``SETTLED_SHARE`` of the rows are nearer to another cluster's mean than
-    to their own. ``rows`` is read in every step, so pass a materialized table.
+    to their own; it is an error if ``max_steps`` do not suffice. ``rows`` is read in every step, so
+    pass a materialized table.
     """
     scaling = fit_scaling(rows, features)
     names = list(scaling)
@@ -53,7 +56,7 @@ def fit_clusters(rows: DataFrame, features: Sequence[str], k: int, band_by: str)
 
     # ``candidate`` holds the previous centres whenever ``centres`` are just the means of their members.
     candidate = None
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         labels, earlier_labels = _nearest(names, centres), _nearest(names, candidate or centres)
         means, moved_share = _member_means(points, names, labels, earlier_labels)
         if candidate and moved_share <= SETTLED_SHARE:
@@ -61,7 +64,7 @@ def fit_clusters(rows: DataFrame, features: Sequence[str], k: int, band_by: str)
         refilled = _fill_up(points, names, means, k)
         candidate = centres if len(centres) == len(means) == len(refilled) else None
         centres = refilled
-    return Clusters(scaling, centres)
+    raise RuntimeError(f"the clusters have not settled after {max_steps} steps")
 
 
 def _member_means(points: DataFrame, names: list[str], labels: Column, earlier: Column) -> tuple[Centres, float]:

@@ -18,42 +18,59 @@ from gaugeboard.operators.scaling import Scaling, fit_scaling, standardized, wei
 
 RIDGE = 0.01
 
-# A feature is cut off this far from its mean, so that a freak row is neither fitted nor extrapolated.
+# By default a feature is held this near to its mean, so that a freak row is neither fitted nor extrapolated.
 TRUSTED_DEVIATIONS = 4.0
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """One weight per standardized feature. A ``logistic`` model turns their sum into a chance."""
+    """One weight per standardized feature. A ``logistic`` model turns their sum into a chance.
+
+    In fitting and in scoring alike, a feature counts as at most ``max_deviations`` from its mean, unless
+    that is ``None``.
+    """
 
     scaling: Scaling
     weights: list[float]
     intercept: float
     logistic: bool
+    max_deviations: float | None = TRUSTED_DEVIATIONS
 
     def prediction(self) -> Column:
         """Return the estimate for each row. A null feature counts as its training mean."""
-        score = weighted_sum(_inputs(self.scaling), self.weights, self.intercept)
+        score = weighted_sum(_inputs(self.scaling, self.max_deviations), self.weights, self.intercept)
         return 1 / (1 + F.exp(-score)) if self.logistic else score
 
 
-def fit_linear(rows: DataFrame, features: Sequence[str], label: Column, ridge: float = RIDGE) -> LinearModel:
+def fit_linear(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: Column,
+    ridge: float = RIDGE,
+    max_deviations: float | None = TRUSTED_DEVIATIONS,
+) -> LinearModel:
     """Fit a ridge regression. With nothing to learn from, the model predicts the mean label, or 0."""
-    examples, scaling, label_spread = _examples(rows, features, label)
+    examples, scaling, label_spread = _examples(rows, features, label, max_deviations)
     if not (scaling and label_spread):
         return LinearModel({}, [], examples.agg(F.avg("label")).first()[0] or 0.0, logistic=False)
     fitted = LinearRegression(regParam=ridge * label_spread, solver="normal").fit(examples)
-    return LinearModel(scaling, fitted.coefficients.toArray().tolist(), fitted.intercept, logistic=False)
+    return LinearModel(scaling, fitted.coefficients.toArray().tolist(), fitted.intercept, False, max_deviations)
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column, ridge: float = RIDGE) -> LinearModel:
+def fit_logistic(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: Column,
+    ridge: float = RIDGE,
+    max_deviations: float | None = TRUSTED_DEVIATIONS,
+) -> LinearModel:
     """Fit the chance of a boolean label. With nothing to learn from, it is the smoothed share of true."""
-    examples, scaling, label_spread = _examples(rows, features, label)
+    examples, scaling, label_spread = _examples(rows, features, label, max_deviations)
     if not (scaling and label_spread):
         true, total = examples.agg(F.count_if(F.col("label") > 0), F.count("*")).first()
         return LinearModel({}, [], math.log((true + 1) / (total - true + 1)), logistic=True)
     fitted = LogisticRegression(regParam=ridge).fit(examples)
-    return LinearModel(scaling, fitted.coefficients.toArray().tolist(), fitted.intercept, logistic=True)
+    return LinearModel(scaling, fitted.coefficients.toArray().tolist(), fitted.intercept, True, max_deviations)
 
 
 def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
@@ -64,14 +81,16 @@ def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
     return evaluator.evaluate(rows.select(score, F.col(label).cast("double")).dropna())
 
 
-def _inputs(scaling: Scaling) -> list[Column]:
-    filled = (F.coalesce(column, F.lit(0.0)) for column in standardized(scaling).values())
-    return [clamp(column, -TRUSTED_DEVIATIONS, TRUSTED_DEVIATIONS) for column in filled]
+def _inputs(scaling: Scaling, max_deviations: float | None) -> list[Column]:
+    filled = [F.coalesce(column, F.lit(0.0)) for column in standardized(scaling).values()]
+    return filled if max_deviations is None else [clamp(column, -max_deviations, max_deviations) for column in filled]
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: Column) -> tuple[DataFrame, Scaling, float]:
+def _examples(
+    rows: DataFrame, features: Sequence[str], label: Column, max_deviations: float | None
+) -> tuple[DataFrame, Scaling, float]:
     labelled = rows.select(*features, label.cast("double").alias("label")).dropna(subset="label")
     scaling = fit_scaling(labelled, labelled.columns)
     _, label_spread = scaling.pop("label", (0.0, 0.0))
-    vector = array_to_vector(F.array(*_inputs(scaling)).cast("array<double>"))
+    vector = array_to_vector(F.array(*_inputs(scaling, max_deviations)).cast("array<double>"))
     return labelled.select(vector.alias("features"), "label"), scaling, label_spread

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeboard.functions.times import epoch_seconds_to_local
@@ -14,29 +14,26 @@ from gaugeboard.workspace import materialize
 
 WORN_UM = 200.0
 
-# Cutting stays within this acceleration. Beyond it lie knocks, which say nothing about wear.
-SPIKE_LEVEL = 6.0
-CUTTING_LEVEL = 0.75
-FEATURES = ("mean", "spread", "mean_size", "cutting_share", "cutting_size")
+# Quantiles of the absolute value. Every value counts towards them, a knock moves them by one rank at most, and they
+# scale with the signal, so the models do not depend on its unit.
+SIZE_QUANTILES = {"size_25": 0.25, "size_50": 0.5, "size_75": 0.75, "size_90": 0.9}
+FEATURES = tuple(SIZE_QUANTILES)
 
 # The plant-wide wear rate weighs as much as a tool's own history of this spread in time (days squared).
 _PLANT_RATE_WEIGHT = 0.25
-_LONGEST_FORECAST_DAYS = 36_500
+# The epoch second at which the year 9999 ends at UTC+8.
+_LAST_CALENDAR_SECOND = 253_402_271_999
 
 
 def wear_features(readings: DataFrame, min_values: int = MIN_RECORDING_VALUES) -> DataFrame:
-    """Return the models' inputs for each recording that is long enough, from its own values alone."""
-    size = F.abs("reading")
-    values = recorded_values(readings).withColumn("reading", F.when(size <= SPIKE_LEVEL, F.col("reading")))
-    summary = values.groupBy("recording_id").agg(
-        F.count("*").alias("value_count"),
-        F.avg("reading").alias("mean"),
-        F.stddev_pop("reading").alias("spread"),
-        F.avg(size).alias("mean_size"),
-        F.avg((size > CUTTING_LEVEL).cast("double")).alias("cutting_share"),
-        F.coalesce(F.avg(F.when(size > CUTTING_LEVEL, size)), F.lit(CUTTING_LEVEL)).alias("cutting_size"),
-    )
-    return summary.where(F.col("value_count") >= min_values).select("recording_id", *FEATURES)
+    """Return the models' inputs for each recording that is long enough, from all its own values.
+
+    The quantiles come from a mergeable sketch, whose error is below one rank in ten thousand.
+    """
+    sizes = F.percentile_approx(F.abs("reading"), list(SIZE_QUANTILES.values()))
+    summary = recorded_values(readings).groupBy("recording_id").agg(F.count("*").alias("values"), sizes.alias("sizes"))
+    features = (F.col("sizes")[index].alias(name) for index, name in enumerate(FEATURES))
+    return summary.where(F.col("values") >= min_values).select("recording_id", *features)
 
 
 def wear_examples(readings: DataFrame, recordings: DataFrame) -> DataFrame:
@@ -91,7 +88,8 @@ def remaining_life(estimates: DataFrame, limit_um: float = WORN_UM) -> DataFrame
     A line through the tool's estimates over time gives its present wear and its rate. A short history
     says little about the rate, so the rate is pulled towards that of all tools, which a tool with one
     recording takes over entirely. ``remaining_days`` counts from the last recording. It is 0 for a
-    tool that is due, and null, like ``change_at``, if the wear is not growing.
+    tool that is due, and null if the wear is not growing. ``change_at`` is then null too, as it is
+    beyond the year 9999.
     """
     history = tool_starts(estimates).withColumn("day", F.col("start_second") / SECONDS_PER_DAY)
     tools = materialize(
@@ -108,7 +106,8 @@ def remaining_life(estimates: DataFrame, limit_um: float = WORN_UM) -> DataFrame
     own_rate = (F.col("growth") + _PLANT_RATE_WEIGHT * plant_rate) / (F.col("time_spread") + _PLANT_RATE_WEIGHT)
     rate = F.when(own_rate > 0, own_rate).otherwise(max(plant_rate, 0.0))
     wear = F.col("middle_um") + rate * F.col("days_since_middle")
-    days = F.when(wear >= limit_um, 0.0).otherwise(_within_horizon(F.try_divide(limit_um - wear, rate)))
+    days = F.when(wear >= limit_um, 0.0).otherwise(F.try_divide(limit_um - wear, rate))
+    due = F.col("last_second") + days * SECONDS_PER_DAY
     return tools.select(
         "tool_id",
         "recording_count",
@@ -116,13 +115,9 @@ def remaining_life(estimates: DataFrame, limit_um: float = WORN_UM) -> DataFrame
         wear.alias("current_wear_um"),
         rate.alias("wear_um_per_day"),
         days.alias("remaining_days"),
-        epoch_seconds_to_local(F.col("last_second") + F.floor(days * SECONDS_PER_DAY)).alias("change_at"),
+        epoch_seconds_to_local(F.when(due <= _LAST_CALENDAR_SECOND, F.floor(due))).alias("change_at"),
     )
 
 
-def _within_horizon(days: Column) -> Column:
-    return F.when(days <= _LONGEST_FORECAST_DAYS, days)
-
-
 def _of_split(examples: DataFrame, split: str) -> DataFrame:
     return examples.where(F.col("split") == split)

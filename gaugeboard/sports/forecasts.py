@@ -18,46 +18,72 @@ from gaugeboard.sports.scorelines import without_aliases
 from gaugeboard.sports.standings import win_rate
 from gaugeboard.workspace import materialize
 
-# A rout says no more about strength than a win by this margin.
+# By default a rout says no more about strength than a win by this margin.
 TELLING_MARGIN = 40
 # Every team starts with this many level games, so that a short record is not taken at face value.
 PRIOR_GAMES = 4
 MIN_SEASON_GAMES = 10
 
 
+@dataclass(frozen=True)
+class Strength:
+    """A team's mean margin, after ``prior_games`` level games. A margin counts as at most ``max_margin``, if set."""
+
+    max_margin: int | None = TELLING_MARGIN
+    prior_games: int = PRIOR_GAMES
+
+    def margin(self, scored: str, conceded: str) -> Column:
+        """Return the margin of one game as it counts."""
+        margin = (F.col(scored) - F.col(conceded)).cast("double")
+        return margin if self.max_margin is None else clamp(margin, -self.max_margin, self.max_margin)
+
+    def with_gap(self, meetings: DataFrame, teams: Lookup, own_margin: Column, own_games: int) -> DataFrame:
+        """Add team_a's strength minus team_b's, leaving ``own_games`` won by ``own_margin`` out of both."""
+        strengths = []
+        for side, sign in (("a", 1), ("b", -1)):
+            margin, games = f"margin_{side}", f"games_{side}"
+            meetings = teams.attach(meetings, "left", team=f"team_{side}", margin=margin, games=games)
+            mean = F.try_divide(F.col(margin) - sign * own_margin, F.col(games) - own_games + self.prior_games)
+            strengths.append(F.coalesce(mean, F.lit(0.0)))
+        return meetings.withColumn("strength_gap", strengths[0] - strengths[1])
+
+
 @dataclass(frozen=True)
 class OutcomeModel:
     """Each team's summed ``margin`` over its past ``games``, and a curve from strength gaps to chances."""
 
     teams: Lookup
     curve: LinearModel
+    strength: Strength
 
     @classmethod
-    def fit(cls, played: DataFrame) -> OutcomeModel:
+    def fit(cls, played: DataFrame, strength: Strength = Strength()) -> OutcomeModel:
         """Learn from fixtures. For the curve, each fixture's own margin is taken out of its teams' records."""
-        margin = _telling(F.col("scored") - F.col("conceded"))
+        margin = strength.margin("scored", "conceded")
         records = fixture_sides(played).groupBy("team").agg(F.sum(margin).alias("margin"), F.count("*").alias("games"))
         teams = Lookup(records, ["team"])
-        own_margin = _telling(F.col("score_a") - F.col("score_b"))
-        gaps = _with_strength_gap(decided(played), teams, own_margin, own_games=1)
+        own_margin = strength.margin("score_a", "score_b")
+        gaps = strength.with_gap(decided(played), teams, own_margin, own_games=1)
         examples = materialize(gaps.select("strength_gap", (own_margin > 0).alias("a_won")))
-        return cls(teams, fit_logistic(examples, ["strength_gap"], F.col("a_won")))
+        return cls(teams, fit_logistic(examples, ["strength_gap"], F.col("a_won")), strength)
 
     def predict(self, meetings: DataFrame) -> DataFrame:
         """Add ``chance_a``, the chance that ``team_a`` beats ``team_b``. An unseen team counts as average."""
-        gaps = _with_strength_gap(meetings, self.teams, F.lit(0), own_games=0)
+        gaps = self.strength.with_gap(meetings, self.teams, F.lit(0), own_games=0)
         return gaps.select(*meetings.columns, self.curve.prediction().alias("chance_a"))
 
     def save(self, path: str) -> None:
         """Save the model in the new folder ``path``."""
         self.teams.rows.write.parquet(f"{path}/teams")
         save_model(self.teams.rows.sparkSession, self.curve, f"{path}/curve")
+        save_model(self.teams.rows.sparkSession, self.strength, f"{path}/strength")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> OutcomeModel:
         """Load a saved model."""
         teams = Lookup(spark.read.parquet(f"{path}/teams"), ["team"])
-        return cls(teams, load_model(spark, LinearModel, f"{path}/curve"))
+        curve = load_model(spark, LinearModel, f"{path}/curve")
+        return cls(teams, curve, load_model(spark, Strength, f"{path}/strength"))
 
 
 def outcome_error(predicted: DataFrame) -> dict[str, float | None]:
@@ -103,17 +129,3 @@ def roster_quality(predicted: DataFrame) -> dict[str, float | None]:
     correlation = F.try_divide(F.covar_pop("predicted_rate", "win_rate"), spreads)
     held_out = predicted.where(F.col("split") == "test")
     return held_out.agg(F.count("*").alias("rows"), correlation.alias("correlation")).first().asDict()
-
-
-def _telling(margin: Column) -> Column:
-    return clamp(margin, -TELLING_MARGIN, TELLING_MARGIN)
-
-
-def _with_strength_gap(meetings: DataFrame, teams: Lookup, own_margin: Column, own_games: int) -> DataFrame:
-    """Add team_a's mean margin minus team_b's, leaving ``own_games`` won by ``own_margin`` out of both."""
-    strengths = []
-    for side, sign in (("a", 1), ("b", -1)):
-        meetings = teams.attach(meetings, "left", team=f"team_{side}", margin=f"margin_{side}", games=f"games_{side}")
-        mean_margin = (F.col(f"margin_{side}") - sign * own_margin) / (F.col(f"games_{side}") - own_games + PRIOR_GAMES)
-        strengths.append(F.coalesce(mean_margin, F.lit(0.0)))
-    return meetings.withColumn("strength_gap", strengths[0] - strengths[1])

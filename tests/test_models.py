@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeboard.functions.numbers import to_number
 from gaugeboard.jobs import scoring
 from gaugeboard.plans import models
 from gaugeboard.plans.shared_sql import ELIGIBLE, FEATURES, NUMERIC_READINGS, SEASON_TALLY, SIDES, strict_time
 from gaugeboard.signals import wear
 from gaugeboard.sources.tables import load_table
-from gaugeboard.sports.forecasts import OutcomeModel
+from gaugeboard.sports.forecasts import OutcomeModel, Strength
 from gaugeboard.sports.leaderboards import METRICS
 from tests.brute_force import standardized
 from tests.odd_tables import BROKEN_RECORDINGS, write_table
@@ -85,6 +86,20 @@ def test_worn_tools_get_the_higher_chance(spark, folder, unpredictable, model_pa
     assert_scores_alike(result, scoring.score_worn_chance(load_table(spark, folder, "readings"), model_path))
 
 
+@pytest.mark.parametrize("unit", [1, 10, 1000])
+def test_wear_models_hold_on_all_test_rows_in_any_unit(spark, folder, unit):
+    scaled = (to_number(F.col("raw_value")) * unit).cast("string")
+    readings = load_table(spark, folder, "readings").withColumn("raw_value", scaled)
+    examples = wear.wear_examples(readings, load_table(spark, folder, "recordings"))
+    estimates = wear.estimate_wear(examples, wear.fit_wear_model(examples))
+    rows = wear.estimate_worn_chance(estimates, wear.fit_worn_model(examples)).toPandas()
+    held_out = rows[rows.split == "test"]
+    baseline = (rows[rows.split == "train"].wear_um.mean() - held_out.wear_um).abs().mean()
+    assert (held_out.predicted_um - held_out.wear_um).abs().mean() <= 0.7 * baseline
+    worn, sound = (held_out.worn_chance[held_out.worn == kind].to_numpy() for kind in (True, False))
+    assert min(len(worn), len(sound)) < 10 or np.greater.outer(worn, sound).mean() >= 0.85
+
+
 @pytest.mark.parametrize("fit", [wear.fit_wear_model, wear.fit_worn_model])
 def test_the_wear_of_test_tools_changes_no_model(spark, odd_dir, fit):
     readings, recordings = load_table(spark, odd_dir, "readings"), load_table(spark, odd_dir, "recordings")
@@ -109,6 +124,12 @@ def test_remaining_life_follows_each_tools_trend(spark):
     assert rows_of(wear.remaining_life(estimates.where("tool_id = 3")).select("remaining_days")) == [(None,)]
 
 
+def test_a_forecast_beyond_the_calendar_keeps_its_days(spark):
+    rows = [(1, "2020-03-02 10:00:00", 0.0), (1, "2020-03-03 10:00:00", 1e-9)]
+    forecast = wear.remaining_life(table(spark, "tool_id BIGINT, started_text STRING, predicted_um DOUBLE", rows))
+    assert_same_rows(forecast.select("remaining_days", "change_at"), [(2e11, None)])
+
+
 def test_wear_forecasts_beat_standing_still_on_held_out_tools_and_recordings(spark, sample_dir):
     latest = f"""
         SELECT recording_id, tool_id, {strict_time("started_text")} AS started, wear_um FROM {MODELLED_RECORDINGS}
@@ -194,6 +215,14 @@ def test_unseen_teams_count_as_average(spark):
     assert weak < unknown == pytest.approx(0.5, abs=0.01) and unknown < strong
 
 
+def test_the_margin_limit_is_saved_with_the_model(spark, model_path):
+    played = table(spark, "team_a STRING, team_b STRING, score_a BIGINT, score_b BIGINT", [("a", "b", 99, 1)])
+    OutcomeModel.fit(played, Strength(max_margin=None, prior_games=1)).save(model_path)
+    model = OutcomeModel.load(spark, model_path)
+    assert model.strength == Strength(None, 1)
+    assert_same_rows(model.teams.rows, [("a", 98.0, 1), ("b", -98.0, 1)])
+
+
 def test_rosters_predict_win_rates(spark, folder, sample_dir, model_path):
     teams = f"""
         SELECT tally.team, if(min(league_id) % 4 = 0, 'test', 'train'), win_rate
