@@ -5,22 +5,28 @@ its own cell, which bounds how far its true neighbours can be, and then visits o
 that reach. The cuts are made in tiers and stay in tables, one row per cell of the tier above, so they
 are never collected or broadcast.
 
+A crowd, that is, enough rows of one kind to fill a cell, would leave its members without a bound. So
+they search cells that are cut from the other rows alone.
+
 Inside this module a row has its position in ``_at_*``, its ``_cell``, its squared ``_reach``, and in
 ``_gap_*`` its squared distance along each axis from the cell that it is visiting.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from gaugeboard.operators.ordering import top_k
+from gaugeboard.operators.joins import Lookup
+from gaugeboard.operators.ordering import top_k, with_position
 from gaugeboard.session import partitions_for, runs_in_tasks
 from gaugeboard.workspace import materialize
 
@@ -50,37 +56,78 @@ def nearest_neighbours(
     """
     position = [F.col(name).cast("double") for name in features] or [F.lit(0.0)]
     search = _CellSearch(list(keys), len(position), k, differing_in)
-    whole_space = F.lit(0).cast("long")
     placed = materialize(
         rows.select(
             *keys,
             *(value.alias(name) for value, name in zip(position, search.axes)),
             *(F.lit(0.0).alias(name) for name in [*search.gaps, "_reach"]),
             _unit_hash(keys, "noise").alias("_noise"),
-            whole_space.alias("_cell"),
+            F.lit(0).cast("long").alias("_cell"),
         )
     )
-    row_count = placed.count()
-    tasks = partitions_for(rows.sparkSession, row_count, cell_rows)
-    total_depth = math.ceil(math.log2(max(row_count / cell_rows, 1)))
-
-    tiers = []
-    for done in range(0, total_depth, cuts_per_tier):
-        tiers.append(_Tier(placed, search, min(cuts_per_tier, total_depth - done), row_count / 2**done, tasks))
-        placed = materialize(tiers[-1].send_down(placed))
-
-    cells = placed.repartition(tasks, "_cell").groupBy("_cell")
-    visits = cells.applyInPandas(lambda cell: search.with_reach(cell), placed.schema).withColumn("_cell", whole_space)
-    for tier in tiers:
-        visits = tier.send_down(visits)
-
-    guests = visits.drop("_noise", *search.gaps).repartition(tasks, "_cell").groupBy("_cell")
-    others = {f"other_{key}": F.col(key) for key in keys}
-    pair_schema = placed.select(*keys).withColumns({**others, "distance": F.lit(0.0)}).schema
-    pairs = guests.cogroup(cells).applyInPandas(lambda visitors, cell: search.pairs(visitors, cell), pair_schema)
+    found = []
+    for seekers, members in _searches(placed, differing_in, crowd_rows=max(cell_rows // 4, 1)):
+        cells = _Cells(members, search, cell_rows, cuts_per_tier)
+        found.append(cells.pairs(cells.visits(None if seekers is members else seekers)))
+    pairs = found[0] if len(found) == 1 else reduce(DataFrame.union, found).distinct()
+    others = [f"other_{key}" for key in keys]
     return top_k(pairs, ["distance", *others], k, keys).select(*keys, "place", *others, "distance")
 
 
+def _searches(placed: DataFrame, kind: str, crowd_rows: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Yield who searches among whom, such that every row meets all other kinds and no crowd meets itself.
+
+    Crowds are numbered, and any two numbers differ in some bit. So two searches per bit suffice.
+    """
+    large = placed.groupBy(kind).count().where(F.col("count") > crowd_rows).select(kind)
+    if large.isEmpty():
+        yield placed, placed
+        return
+    crowds, number = Lookup(with_position(large, [kind], "_crowd"), [kind]), F.col("_crowd") - 1
+    marked = materialize(crowds.attach(placed, "left").select(*placed.columns, "_crowd"))
+    yield marked.where(number.isNull()).drop("_crowd"), placed
+    bits = max((crowds.row_count - 1).bit_length(), 1)
+    for bit, value in itertools.product(range(bits), range(min(crowds.row_count, 2))):
+        seeks = F.bit_get(number, F.lit(bit)).eqNullSafe(value)
+        yield marked.where(seeks).drop("_crowd"), marked.where(~seeks).drop("_crowd")
+
+
+class _Cells:
+    """Rows cut into cells, tier by tier."""
+
+    def __init__(self, members: DataFrame, search: _CellSearch, cell_rows: int, cuts_per_tier: int):
+        row_count = members.count()
+        self.search, self.tasks, self.tiers = search, partitions_for(members.sparkSession, row_count, cell_rows), []
+        total_depth = math.ceil(math.log2(max(row_count / cell_rows, 1)))
+        for done in range(0, total_depth, cuts_per_tier):
+            depth = min(cuts_per_tier, total_depth - done)
+            self.tiers.append(_Tier(members, search, depth, row_count / 2**done, self.tasks))
+            members = materialize(self.tiers[-1].send_down(members))
+        self.members = members
+
+    def visits(self, seekers: DataFrame | None) -> DataFrame:
+        """Return each seeker, by default each member, once for every cell within its reach."""
+        search, at_home = self.search, self.members if seekers is None else self._sent_down(seekers)
+        bounded = self._met(at_home).applyInPandas(lambda guests, cell: search.with_reach(guests, cell), at_home.schema)
+        return self._sent_down(bounded.withColumn("_cell", F.lit(0).cast("long")))
+
+    def pairs(self, visits: DataFrame) -> DataFrame:
+        """Return the closest members of each visited cell."""
+        search, others = self.search, {f"other_{key}": F.col(key) for key in self.search.keys}
+        schema = self.members.select(*search.keys).withColumns({**others, "distance": F.lit(0.0)}).schema
+        met = self._met(visits.drop("_noise", *search.gaps))
+        return met.applyInPandas(lambda guests, cell: search.pairs(guests, cell), schema)
+
+    def _sent_down(self, rows: DataFrame) -> DataFrame:
+        return reduce(lambda moved, tier: tier.send_down(moved), self.tiers, rows)
+
+    def _met(self, guests: DataFrame) -> PandasCogroupedOps:
+        # Naming the columns anew keeps the two sides apart when the guests are the members themselves.
+        sides = guests.toDF(*guests.columns), self.members
+        left, right = (side.repartition(self.tasks, "_cell").groupBy("_cell") for side in sides)
+        return left.cogroup(right)
+
+
 class _Tier:
     """The cuts that halve every present cell ``depth`` more times.
 
@@ -161,13 +208,13 @@ class _CellSearch:
         routed = rows.iloc[row]
         return routed.assign(_cell=routed["_cell"].to_numpy() + node - 2**depth, **dict(zip(self.gaps, gaps.T)))
 
-    def with_reach(self, cell: pd.DataFrame) -> pd.DataFrame:
-        """Set each row's reach by its k-th neighbour in the cell. Without one, the row must visit all cells."""
-        reach = np.full(len(cell), np.inf)
-        if len(cell) > self.k:
-            for guest, _, squares in self._closest(cell.assign(_reach=np.inf), cell):
+    def with_reach(self, guests: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        """Set each guest's reach by its k-th neighbour in the cell. Without one, it must visit all cells."""
+        reach = np.full(len(guests), np.inf)
+        if len(cell) >= self.k:
+            for guest, _, squares in self._closest(guests.assign(_reach=np.inf), cell):
                 reach[guest] = squares.max(axis=1)
-        return cell.assign(_reach=reach)
+        return guests.assign(_reach=reach)
 
     def pairs(self, guests: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         """Return for each guest the cell's ``k`` closest members, as far as they are within its reach."""

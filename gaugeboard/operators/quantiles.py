@@ -25,17 +25,28 @@ _BRACKETED_FROM = 1000
 def exact_quantiles(rows: DataFrame, groups: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Return per group ``value_count`` and the named quantiles of a non-null column, interpolated linearly.
 
-    ``rows`` is read twice.
+    ``rows`` is read twice. Should a bracket miss its quantile, as it could if the rows change in between,
+    the job ends with an error and not with a wrong value.
     """
-    counts = _coarsened(rows, groups, value, sorted(quantiles.values())).groupBy(*groups, value).count()
+    counts = (
+        _coarsened(rows, groups, value, sorted(quantiles.values()))
+        .groupBy(*groups, value)
+        .agg(
+            F.count("*").alias("count"),
+            F.count_if(F.col("_exact") < F.col(value)).alias("_raised"),
+            F.count_if(F.col("_exact") > F.col(value)).alias("_lowered"),
+        )
+    )
     copies = F.col("count")
     ranked = with_running(
         counts, groups, [value], _end=Running(F.sum, copies), _total=Running(F.sum, copies, whole_group=True)
     )
 
     def value_at(position: Column) -> Column:
-        covers = (F.col("_end") - copies <= position) & (position < F.col("_end"))
-        return F.max(F.when(covers, F.col(value)))
+        start, end = F.col("_end") - copies, F.col("_end")
+        is_unmoved = (start + F.col("_raised") <= position) & (position < end - F.col("_lowered"))
+        checked = F.when(is_unmoved, F.col(value)).otherwise(F.raise_error("a quantile lies outside its bracket"))
+        return F.max(F.when((start <= position) & (position < end), checked))
 
     def quantile(share: float) -> Column:
         position = (F.col("_total") - 1) * share
@@ -58,4 +69,4 @@ def _coarsened(rows: DataFrame, groups: Sequence[str], value: str, shares: Seque
     brackets = Lookup(sketched.where(F.col("_size") >= _BRACKETED_FROM), groups)
     within = (F.when(F.col(value) >= F.col(low), F.least(value, high)) for low, high in zip(edges[::2], edges[1::2]))
     coarse = F.coalesce(F.greatest(edges[0], *within), value)
-    return brackets.attach(rows, "left").select(*groups, coarse.alias(value))
+    return brackets.attach(rows, "left").select(*groups, coarse.alias(value), F.col(value).alias("_exact"))

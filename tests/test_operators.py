@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gaugeboard.operators import neighbours, quantiles
 from gaugeboard.operators.clustering import fit_clusters
 from gaugeboard.operators.components import connected_components
 from gaugeboard.operators.joins import Lookup, as_of_join, salted_join
@@ -76,6 +77,14 @@ def test_quantiles_equal_numpy(spark, at_scale, chance):
     assert_same_rows(exact_quantiles(values.repartition(20), ["key"], "v", shares), expected, tolerance=1e-12)
 
 
+@pytest.mark.parametrize("share", [0.1, 0.9])
+def test_a_bracket_that_misses_its_quantile_is_an_error(spark, monkeypatch, share):
+    coarsened = quantiles._coarsened
+    monkeypatch.setattr(quantiles, "_coarsened", lambda rows, groups, value, _: coarsened(rows, groups, value, [0.5]))
+    with pytest.raises(Exception, match="outside its bracket"):
+        exact_quantiles(spark.range(5000).selectExpr("1 AS key", "id"), ["key"], "id", {"q": share}).collect()
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_keeps_the_result_and_splits_even_exact_copies(spark, at_scale, chance, how):
     keys = [1] * 3000 + [None] * 50 + [chance.randrange(2, 60) for _ in range(1000)]
@@ -151,6 +160,26 @@ def test_neighbours_are_exact_despite_a_mass_of_equal_rows(spark, chance, cuts_p
     assert_same_rows([(row.id, row.name, row.place, row.distance) for row in found], nearest_distances(rows, 4), 1e-7)
 
 
+def test_neighbours_are_exact_among_several_crowds(spark, chance):
+    rows = {(n, f"name{n if n % 10 == 0 else n % 3}"): [chance.gauss(n % 3, 0.3), chance.random()] for n in range(200)}
+    points = table(spark, "id INT, name STRING, x DOUBLE, y DOUBLE", [(*key, *at) for key, at in rows.items()])
+    found = nearest_neighbours(points, ["id", "name"], ["x", "y"], 4, "name", cell_rows=20)
+    assert_same_rows(found.select("id", "name", "place", "distance"), nearest_distances(rows, 4), 1e-7)
+
+
+def test_cell_visits_stay_level_as_a_crowd_grows(spark, monkeypatch):
+    counts, pairs = [], neighbours._Cells.pairs
+    monkeypatch.setattr(neighbours._Cells, "pairs", lambda *given: counts.append(given[1].count()) or pairs(*given))
+    per_row = []
+    for size in (4000, 16_000):
+        place = [f"randn({axis}) * if(id % 2 = 0, 1e-3, 1) AS x{axis}" for axis in (1, 99)]
+        points = spark.range(size).selectExpr("id", "if(id % 2 = 0, 0, id) AS name", *place)
+        nearest_neighbours(points, ["id", "name"], ["x1", "x99"], 5, "name", cell_rows=128)
+        per_row.append(sum(counts) / size)
+        counts.clear()
+    assert per_row[1] < 1.5 * per_row[0] < 5
+
+
 def test_neighbours_on_a_lattice_that_is_routed_in_several_shards(spark):
     side = 150
     lattice = spark.range(side * side).selectExpr("id", f"id % {side} AS x", f"id DIV {side} AS y")
@@ -172,6 +201,18 @@ def test_all_clusters_occur_even_if_the_bands_are_empty(spark, different_rows):
     assert {row.cluster for row in assigned.collect()} == set(range(min(different_rows, 4)))
 
 
+def test_unsettled_clusters_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_clusters(spark.range(200).selectExpr("pow(id, 4) AS x"), ["x"], 4, band_by="x", max_steps=2)
+
+
+def test_a_model_keeps_its_own_limit_on_features(spark):
+    rows = spark.range(100).selectExpr("id % 2 AS x")
+    models = [fit_linear(rows, ["x"], F.col("x"), ridge=0.0, max_deviations=limit) for limit in (3.0, None)]
+    far_out = spark.range(1).selectExpr("50 AS x").select(*(model.prediction() for model in models))
+    assert_same_rows(far_out, [(2.0, 50.0)])
+
+
 def test_mahalanobis_leaves_out_directions_without_variance(spark, chance):
     pairs = [(chance.gauss(0, 1), chance.gauss(0, 1e-4)) for _ in range(50)]
     rows = table(spark, "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE", [(a, b, 3 * a, 0.1) for a, b in pairs])
