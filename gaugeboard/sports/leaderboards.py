@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeboard.operators.ordering import top_k
 from gaugeboard.operators.rows import above_limits
-from gaugeboard.sports.scorelines import without_aliases
+from gaugeboard.sports.scorelines import TEAM_ALIASES, without_aliases
 from gaugeboard.sports.standings import win_rate
 
 
@@ -49,8 +47,6 @@ TOP_TEAMS = 10
 METRICS = tuple(board.metric for board in BOARDS)
 PLAYER_COLUMNS = ("team", "player", *ELIGIBILITY, *METRICS)
 
-_HEATS = 256
-
 
 def is_named() -> Column:
     """True for the rows that have both a team and a player."""
@@ -98,8 +94,7 @@ def cut_boards(entries: DataFrame, groups: Sequence[str] = (), boards: Sequence[
 
 def leaderboards(eligible: DataFrame, groups: Sequence[str] = (), boards: Sequence[Board] = BOARDS) -> DataFrame:
     """Return all boards of each group in one table. The boards share their scan and their shuffle."""
-    contenders = eligible if groups else _without_hopeless_rows(eligible, boards)
-    return cut_boards(board_entries(contenders, groups, boards), groups, boards)
+    return cut_boards(board_entries(eligible, groups, boards), groups, boards)
 
 
 def credited_players(placed: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -125,13 +120,14 @@ def top_teams(stars: DataFrame, groups: Sequence[str] = (), k: int = TOP_TEAMS)
     return top_k(stars, [F.desc("stars"), "team"], k, groups)
 
 
+def respelled_stars(stars: DataFrame, aliases: Mapping[str, str] = TEAM_ALIASES) -> DataFrame:
+    """Spell the teams of ``team_stars`` as scorelines do, adding up the stars of names that become equal."""
+    return stars.groupBy(without_aliases(F.col("team"), aliases).alias("team")).agg(F.sum("stars").alias("stars"))
+
+
 def win_rates_by_stars(tally: DataFrame, eligible: DataFrame, boards: Sequence[Board] = BOARDS) -> DataFrame:
     """Group the teams of a ``win_tally`` by their number of stars, to show whether stars win games."""
-    stars = (
-        team_stars(eligible, boards=boards)
-        .groupBy(without_aliases(F.col("team")).alias("team"))
-        .agg(F.sum("stars").alias("stars"))
-    )
+    stars = respelled_stars(team_stars(eligible, boards=boards))
     # There are no more star teams than places on the boards.
     starred = tally.join(F.broadcast(stars), "team", "left").fillna({"stars": 0})
     return starred.groupBy("stars").agg(
@@ -140,18 +136,3 @@ def win_rates_by_stars(tally: DataFrame, eligible: DataFrame, boards: Sequence[B
         F.sum("games").alias("games"),
         F.avg(win_rate()).alias("mean_win_rate"),
     )
-
-
-def _without_hopeless_rows(eligible: DataFrame, boards: Sequence[Board]) -> DataFrame:
-    """Spare the sort the rows that provably miss every board, which are nearly all.
-
-    A pass over the metrics alone deals the rows into heats and finds each heat's winners. A board
-    filled with these sets a bar, which the other rows can only raise.
-    """
-    heat = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(_HEATS))
-    heats = eligible.withColumn("heat", heat).groupBy("heat").agg(*(F.min(board.badness()) for board in boards))
-    winners = heats.drop("heat").collect()
-    if len(winners) < max(board.size for board in boards):
-        return eligible
-    bars = (sorted(values)[board.size - 1] for board, values in zip(boards, zip(*winners)))
-    return eligible.where(reduce(operator.or_, (board.badness() <= bar for board, bar in zip(boards, bars))))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -21,6 +22,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 def data_dir(scale: str) -> str:
     """Return the folder of the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -54,6 +57,22 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def recorded_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that, after the block, holds the ids of the jobs that ran in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+        # Events arrive in order, so once a last job is known, all earlier ones are.
+        context.setLocalProperty("spark.jobGroup.id", f"{group} end")
+        while not context.statusTracker().getJobIdsForGroup(f"{group} end"):
+            spark.range(1).collect()
+        jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """Collect a DataFrame as plain tuples."""
     return [tuple(row) for row in frame.collect()]

@@ -7,7 +7,7 @@ import pytest
 from gaugeboard.plans import cleaning, games, ingest, players, signals
 from gaugeboard.signals.readings import cast_readings
 from gaugeboard.sources.tables import load_table
-from tests.support import plan_of
+from tests.support import plan_of, recorded_jobs
 
 
 def operators(frame):
@@ -40,8 +40,9 @@ def names(query):
     ids=names,
 )
 def test_one_scan_few_shuffles_and_no_python(spark, sample_dir, query, shuffles):
-    steps = operators(query(spark, sample_dir))
-    assert (steps.count("Scan"), steps.count("Exchange")) == (1, shuffles)
+    with recorded_jobs(spark) as jobs_while_planning:
+        steps = operators(query(spark, sample_dir))
+    assert (steps.count("Scan"), steps.count("Exchange"), jobs_while_planning) == (1, shuffles, [])
     assert not [step for step in steps if re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", step)]
 
 
