@@ -48,28 +48,47 @@ class Lookup:
         narrowed.rows = self.rows.select(*self.keys, *values)
         return narrowed
 
-    def attach(self, facts: DataFrame, how: Literal["inner", "left"] = "inner", **renames: str) -> DataFrame:
-        """Join onto ``facts``, after renaming this table's columns, keys included, as in ``renames``."""
+    def attach(
+        self,
+        facts: DataFrame,
+        how: Literal["inner", "left"] = "inner",
+        splits: DataFrame | None = None,
+        **renames: str,
+    ) -> DataFrame:
+        """Join onto ``facts``, after renaming this table's columns, keys included, as in ``renames``.
+
+        A loop can pass ``splits`` from ``heavy_key_splits``, so that the heavy keys are found only once.
+        """
         rows = self.rows.toDF(*(renames.get(name, name) for name in self.rows.columns))
         keys = [renames.get(key, key) for key in self.keys]
         if self.fits_broadcast:
             return facts.join(F.broadcast(rows), keys, how)
-        return salted_join(facts, rows, keys, how)
+        return salted_join(facts, rows, keys, how, splits)
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
-) -> DataFrame:
-    """Shuffle-join ``lookup`` onto ``facts``, spreading each heavy key of ``facts`` over many tasks.
+def heavy_key_splits(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Decide how many ways to split each of the heaviest keys.
 
     The r-th heaviest key holds at most 1/r of the rows. Splitting it n/r ways leaves no piece
     above 1/n, and n is a few times the number of tasks, so that the pieces even out when they are
-    hashed to these. The broadcast list of splits has at most n fixed-width rows.
+    hashed to these. The result has at most n fixed-width rows, so it can be broadcast.
     """
     pieces = shuffle_partitions(facts.sparkSession) * _PIECES_PER_TASK
+    counts = facts.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    heaviest = top_k(counts, [F.desc("count"), "_key_hash"], pieces)
+    return materialize(heaviest.select("_key_hash", F.ceil(pieces / F.col("place")).alias("_splits")))
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    splits: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle-join ``lookup`` onto ``facts``, spreading each heavy key of ``facts`` over many tasks."""
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    heaviest = top_k(facts.groupBy(key_hash).count(), [F.desc("count"), "_key_hash"], pieces)
-    splits = F.broadcast(materialize(heaviest.select("_key_hash", F.ceil(pieces / F.col("place")).alias("_splits"))))
+    splits = F.broadcast(heavy_key_splits(facts, keys) if splits is None else splits)
     split_count = F.coalesce("_splits", F.lit(1))
 
     def with_splits(rows: DataFrame) -> DataFrame:

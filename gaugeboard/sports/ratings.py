@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeboard.operators.components import connected_components
-from gaugeboard.operators.joins import Lookup
+from gaugeboard.operators.joins import Lookup, heavy_key_splits
 from gaugeboard.operators.linear_system import solve_fixed_point
 from gaugeboard.session import fixed_partitioning, partitions_for
 from gaugeboard.sources.catalog import write_partition_folders
@@ -88,17 +88,20 @@ def elo_ratings(games: DataFrame, monthly_gain: float = ELO_MONTHLY_GAIN) -> Dat
         F.lit(ELO_START).alias("rating"),
     )
     history = [Lookup(newcomers.distinct(), ["team"])]
+    splits = None if history[0].fits_broadcast else heavy_key_splits(newcomers, ["team"])
     with fixed_partitioning(spark, partitions_for(spark, history[0].row_count, _TEAMS_PER_TASK)):
         for month in months:
-            history.append(_after_month(history[-1], schedule.where(F.col("month_start") == month), monthly_gain))
+            meetings = schedule.where(F.col("month_start") == month)
+            history.append(_after_month(history[-1], meetings, monthly_gain, splits))
         every_month = reduce(DataFrame.union, (ratings.rows for ratings in history))
         return materialize(every_month.where(F.col("fixture_count") > 0))
 
 
-def _after_month(ratings: Lookup, meetings: DataFrame, gain: float) -> Lookup:
+def _after_month(ratings: Lookup, meetings: DataFrame, gain: float, splits: DataFrame | None) -> Lookup:
     """Return every team's rating after a month's meetings. Teams that did not play have a null count."""
     for side in "ab":
-        meetings = ratings.select("rating").attach(meetings, team=f"team_{side}", rating=f"rating_{side}")
+        names = {"team": f"team_{side}", "rating": f"rating_{side}"}
+        meetings = ratings.select("rating").attach(meetings, splits=splits, **names)
     expected_a = F.col("fixture_count") / (1 + F.pow(10.0, (F.col("rating_b") - F.col("rating_a")) / ELO_SCALE))
     surprise_a = F.col("earned_a") - expected_a
     sides = F.stack(F.lit(2), "team_a", surprise_a, "team_b", -surprise_a).alias("team", "surprise")
