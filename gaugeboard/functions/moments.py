@@ -1,4 +1,4 @@
-"""The four signal features, computed from five mergeable sums.
+"""The four signal features, computed from a few mergeable sums.
 
 ``moments`` aggregates raw values and ``merged_moments`` aggregates its results again. The features
 of any union of groups thus follow from the groups' rows, which is what lets subtotals, streams and
@@ -12,16 +12,32 @@ from pyspark.sql import functions as F
 
 from gaugeboard.functions.numbers import clamp
 
-MOMENT_COLUMNS = ("value_count", "value_sum", "square_sum", "min_value", "max_value")
-MOMENTS_SCHEMA = "value_count BIGINT, value_sum DOUBLE, square_sum DOUBLE, min_value DOUBLE, max_value DOUBLE"
+# The aggregate that merges each moment.
+MERGES = {
+    "value_count": F.sum,
+    "value_sum": F.sum,
+    "square_sum": F.sum,
+    "huge_square_sum": F.sum,
+    "tiny_square_sum": F.sum,
+    "min_value": F.min,
+    "max_value": F.max,
+}
+MOMENTS_SCHEMA = ", ".join(f"{name} {'BIGINT' if name == 'value_count' else 'DOUBLE'}" for name in MERGES)
+
+# The square of a value beyond 1e154, or below 1e-154, does not fit a double. So values beyond _EXTREME, either
+# way, are also summed rescaled (Blue, 1978), and that sum is used once the peak makes all others negligible.
+_EXTREME, _DOMINANT, _RESCALE = 1e100, 1e140, 1e200
 
 
 def moments(value: str) -> list[Column]:
     """Return the aggregates that summarise a column of non-null values."""
+    size = F.abs(value)
     return [
         F.count(value).alias("value_count"),
         F.sum(value).alias("value_sum"),
-        F.sum(F.col(value) * F.col(value)).alias("square_sum"),
+        F.sum(size * size).alias("square_sum"),
+        F.sum(F.when(size > _EXTREME, F.pow(size / _RESCALE, 2))).alias("huge_square_sum"),
+        F.sum(F.when(size < 1 / _EXTREME, F.pow(size * _RESCALE, 2))).alias("tiny_square_sum"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
     ]
@@ -29,8 +45,7 @@ def moments(value: str) -> list[Column]:
 
 def merged_moments() -> list[Column]:
     """Return the aggregates that combine several rows of moments into one."""
-    merges = (F.sum, F.sum, F.sum, F.min, F.max)
-    return [merge(name).alias(name) for merge, name in zip(merges, MOMENT_COLUMNS)]
+    return [merge(name).alias(name) for name, merge in MERGES.items()]
 
 
 def average() -> Column:
@@ -45,7 +60,9 @@ def peak() -> Column:
 
 def root_mean_square() -> Column:
     """The uncentred root mean square with divisor n; exactly ``|v|`` for a sensor stuck at ``v``."""
-    return clamp(F.sqrt(F.col("square_sum") / F.col("value_count")), F.abs(average()), peak())
+    huge, tiny, plain = (F.sqrt(F.col(f"{kind}square_sum") / F.col("value_count")) for kind in ("huge_", "tiny_", ""))
+    level = F.when(peak() > _DOMINANT, huge * _RESCALE).when(peak() < 1 / _DOMINANT, tiny / _RESCALE).otherwise(plain)
+    return clamp(level, F.abs(average()), peak())
 
 
 def feature_columns() -> list[Column]:
