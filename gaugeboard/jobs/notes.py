@@ -7,23 +7,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from gaugeboard.sources.topics import Broker
+from gaugeboard.streaming.intake import Intake
 from gaugeboard.streaming.runner import StreamOptions, wait_for
-from gaugeboard.streaming.words import deliver_word_counts
+from gaugeboard.streaming.words import IntervalWordCounts, deliver_word_counts
 
 
 def count_topic_words(
     broker: Broker,
     topics: Sequence[str],
     consumer: str,
-    deliver: Callable[[DataFrame, int], object],
+    deliver: Callable[[DataFrame, int], object] | IntervalWordCounts,
     options: StreamOptions,
     *,
     rate: float | None = None,
+    per_partition: bool = False,
 ) -> None:
-    """Deliver the word counts of each batch of the topics, and block while the stream runs.
+    """Deliver the word counts of each batch to a function or a stored result, and block while the stream runs.
 
-    Every ``consumer`` has its own progress below the checkpoint folder, so several can read the
-    same topics independently.
+    Every ``consumer`` has its own progress below the checkpoint folder, so several can read the same
+    topics independently. ``rate`` limits the messages a second, in all or ``per_partition``.
     """
-    messages = broker.stream(topics, options.intake_limit(rate), consumer)
-    wait_for(deliver_word_counts(messages, deliver, options.named(consumer)))
+    intake, options = Intake(options.intake_limit(rate), per_partition), options.named(consumer)
+    messages = intake.subscribe(broker, topics, consumer)
+    if isinstance(deliver, IntervalWordCounts):
+        wait_for(deliver.start(messages, options, intake))
+    else:
+        wait_for(deliver_word_counts(messages, deliver, options, intake=intake))

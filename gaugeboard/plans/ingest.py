@@ -14,21 +14,23 @@ from gaugeboard.signals.readings import TEXT_COLUMNS, parse_readings
 from gaugeboard.sources.batch_table import BatchTable
 from gaugeboard.sources.scratch_database import scratch_table
 from gaugeboard.sources.tables import MESSAGE_SCHEMA, load_table
-from gaugeboard.sources.text_tree import read_text_tree, write_text_tree
+from gaugeboard.sources.text_tree import write_text_tree
 from gaugeboard.sources.topics import FolderBroker
-from gaugeboard.streaming.backfill import Backfill
+from gaugeboard.streaming.backfill import INTAKE_ROWS, Backfill
+from gaugeboard.streaming.intake import Intake, for_each_portion
 from gaugeboard.streaming.landing import ReadingsLanding
 from gaugeboard.streaming.runner import StreamOptions, store_batches, wait_for
 from gaugeboard.workspace import Workspace
 
 TOPIC = "samples"
 ROLL_LINES = 100_000
+SMALL_INTAKE_ROWS = 10_000
 
 
 def scan_text_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay ``sample_lines`` out as files, read that tree, and report what each file holds."""
     folder = _logger_folder(spark, data_dir, Workspace(spark))
-    return lines.file_report(read_text_tree(spark, folder, rolled=True).lines)
+    return lines.file_report(spark, folder, rolled=True)
 
 
 def filter_line_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,22 +82,24 @@ def stream_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_bounded_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bounded_intake(spark: SparkSession, data_dir: str, intake_limit: int = SMALL_INTAKE_ROWS) -> DataFrame:
     """Drain the message backlog under an intake limit, and return the size of each batch."""
-    workspace = Workspace(spark)
+    workspace, intake = Workspace(spark), Intake(intake_limit)
+    broker = FolderBroker(spark, workspace.path("topics"))
+    broker.inbox.deliver(load_table(spark, data_dir, "topic_messages"))
     log = BatchTable(spark, workspace.path("intake"), "message_count BIGINT, intake_limit BIGINT")
-    backfill = Backfill(load_table(spark, data_dir, "topic_messages"), workspace.path("stream"))
 
-    def measure(batch: DataFrame) -> DataFrame:
-        return batch.agg(F.count("*").alias("message_count"), F.lit(backfill.batch_rows).alias("intake_limit"))
+    def measure(batch: DataFrame, batch_no: int) -> None:
+        log.write(batch.agg(F.count("*").alias("message_count"), F.lit(intake_limit).alias("intake_limit")), batch_no)
 
-    backfill.run(lambda messages, options: store_batches(messages, log, options, measure))
+    options = StreamOptions(workspace.path("checkpoint"), drain=True)
+    wait_for(for_each_portion(intake.subscribe(broker, []), measure, options, intake))
     return log.history()
 
 
-def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_to_table(spark: SparkSession, data_dir: str, intake_limit: int = INTAKE_ROWS) -> DataFrame:
     """Stream the signal messages into a readings table, and return that table."""
-    return _land_messages(spark, data_dir).readings().select(*TEXT_COLUMNS)
+    return _land_messages(spark, data_dir, intake_limit).readings().select(*TEXT_COLUMNS)
 
 
 def topic_to_daily_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +112,9 @@ def topic_to_daily_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_resume(spark: SparkSession, data_dir: str, intake_limit: int = INTAKE_ROWS) -> DataFrame:
     """Land the messages across a stop and two restarts, the last with nothing new, and count what is stored."""
-    return _land_messages(spark, data_dir, restart_idle=True).progress()
+    return _land_messages(spark, data_dir, intake_limit, restart_idle=True).progress()
 
 
 def files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +143,10 @@ def _logger_folder(spark: SparkSession, data_dir: str, workspace: Workspace) ->
 
 
 def _land_messages(
-    spark: SparkSession, data_dir: str, by_day: bool = False, restart_idle: bool = False
+    spark: SparkSession, data_dir: str, limit: int = INTAKE_ROWS, by_day: bool = False, restart_idle: bool = False
 ) -> ReadingsLanding:
     workspace = Workspace(spark)
-    backfill = Backfill(load_table(spark, data_dir, "topic_messages"), workspace.path("stream"))
+    backfill = Backfill(load_table(spark, data_dir, "topic_messages"), workspace.path("stream"), limit)
     broker = FolderBroker(spark, backfill.inbox.folder.uri, backfill.inbox.file_rows)
     rate = backfill.batch_rows / backfill.options.interval_seconds
     land = partial(

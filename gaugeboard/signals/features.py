@@ -16,7 +16,7 @@ from gaugeboard.functions.moments import (
     root_mean_square,
 )
 from gaugeboard.functions.times import clock_minute
-from gaugeboard.operators.rows import with_columns_once
+from gaugeboard.operators.rows import is_bad, with_columns_once
 from gaugeboard.signals.readings import cast_readings, numeric_values, recorded_values
 from gaugeboard.sources.batch_table import KeyedTable
 
@@ -36,6 +36,14 @@ def slot_features(readings: DataFrame) -> DataFrame:
     return features_by(cast_readings(readings, "drop"), ["time_slot"])
 
 
+def features_by_origin(readings: DataFrame) -> DataFrame:
+    """Count the rows of each ``origin`` and day, and give the features of those whose fields are all numbers."""
+    typed = cast_readings(readings, "keep", slot_type="double")
+    values = typed.withColumn("reading", F.when(~is_bad(), F.col("reading")))
+    days = values.groupBy("origin", "work_date").agg(F.count("*").alias("row_count"), *moments("reading"))
+    return days.select("origin", "work_date", "row_count", *feature_columns())
+
+
 def minute_features(readings: DataFrame) -> DataFrame:
     """Return the features per machine, day and ``HHmm`` minute, where a slot lumps minutes ten apart."""
     values = with_columns_once(numeric_values(readings), minute_slot=clock_minute(F.col("stamp")))
@@ -94,7 +102,7 @@ class DailyFeatureTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"machine_id BIGINT, work_date DATE, time_slot FLOAT, {MOMENTS_SCHEMA}, last_load INT"
-        self.table = KeyedTable(spark, path, schema, DAILY_SLOT_KEY)
+        self.table = KeyedTable(spark, path, schema, ["work_date", "machine_id", "time_slot"])
 
     def apply(self, readings: DataFrame, load_no: int) -> bool:
         """Merge a load, in which late readings correct earlier days. Returns false for a known load."""
@@ -102,8 +110,7 @@ class DailyFeatureTable:
             return False
         load = _daily_slot_moments(readings).withColumn("last_load", F.lit(load_no))
         combine = [*merged_moments(), F.max("last_load").alias("last_load")]
-        first_day = readings.agg(F.min("work_date")).first()[0]
-        return self.table.merge(load, load_no, combine, scope=F.col("work_date") >= first_day)
+        return self.table.merge(load, load_no, combine)
 
     def read(self) -> DataFrame:
         """Return the features of all loads so far, with the ``last_load`` that touched each row."""

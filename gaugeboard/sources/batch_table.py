@@ -1,24 +1,28 @@
 """A Parquet table that grows by numbered batches, each stored once and all at once.
 
 Plain Parquet has no ``MERGE`` and no transactions. Here each batch becomes one subfolder, so a stop
-in mid-write leaves the table as it was, and a repeated batch is recognised by its number.
+in mid-write leaves the table as it was, and a repeated batch is recognised by its number. The
+subfolders lie in small groups, so finding the last one never lists them all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from gaugeboard.sources.folders import Folder
+from gaugeboard.workspace import cached
 
-SNAPSHOT_EVERY = 32
+MAX_FOLDERS = 16
 
 _BATCH = "batch_no"
-_ANY_BATCH = "[0-9]*"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_NUMBERED = "[0-9]*"
+_GROUP = 32
+_AFTER = "-after-"
 
 
 class BatchTable:
@@ -29,22 +33,27 @@ class BatchTable:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
 
+    def claim(self, writer: str) -> None:
+        """Reserve the table for one numbering of batches. Another's would be mistaken for repeats, so it is refused."""
+        if self.folder.keep_first("_writer", writer) != writer:
+            raise ValueError(f"{self.folder.uri} belongs to a stream with another checkpoint")
+
     def read(self) -> DataFrame:
         """Return the table's rows."""
         return self.history().drop(_BATCH)
 
     def history(self) -> DataFrame:
         """Return every row ever stored, with its ``batch_no``."""
-        return self._scan([] if self.last_batch() is None else [self.folder.uri])
+        return self._scan([] if self.last_batch() is None else [self.folder])
 
     def last_batch(self) -> int | None:
         """Return the highest stored batch number, or ``None`` for a new table."""
-        name = next(self.folder.names_descending(_ANY_BATCH), None)
-        return None if name is None else int(name.partition("-")[0])
+        last = next(_newest_first(self.folder, depth=3), None)
+        return None if last is None else int(last.name.partition(_AFTER)[0])
 
     def has(self, batch_no: int) -> bool:
         """Tell whether that batch is stored."""
-        return any(self.folder.child(_name(batch_no, kind)).exists() for kind in (_CHANGES, _SNAPSHOT))
+        return self._find(batch_no) is not None
 
     def write(self, rows: DataFrame, batch_no: int) -> bool:
         """Store a batch and return true, or return false if it is stored already. Numbers must rise."""
@@ -54,67 +63,109 @@ class BatchTable:
                 return False
             raise ValueError(f"batch {batch_no} comes too late: {self.folder.uri} already holds batch {last}")
         columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        self._store(rows.select(*columns, F.lit(batch_no).cast("long").alias(_BATCH)), batch_no)
+        rows, previous = self._compacted(rows.select(*columns, F.lit(batch_no).cast("long").alias(_BATCH)), last)
+        link = "" if previous is None else f"{_AFTER}{previous}"
+        self.folder.add_parquet(f"{_group_of(batch_no)}/{batch_no:019}{link}", rows.write)
         return True
 
-    def _store(self, rows: DataFrame, batch_no: int) -> None:
-        self.folder.add_parquet(_name(batch_no, _CHANGES), rows.write)
+    def _compacted(self, rows: DataFrame, last: int | None) -> tuple[DataFrame, int | None]:
+        """Return what a batch stores, and the newest batch whose rows that does not include."""
+        return rows, last
+
+    def _find(self, batch_no: int) -> Folder | None:
+        return next(self.folder.child(_group_of(batch_no)).descending(f"{batch_no:019}*"), None)
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        if not paths:
+        if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*(folder.uri for folder in folders), recursiveFileLookup=True)
 
 
-class KeyedTable(BatchTable):
-    """A table with one row per key, in which a batch inserts new keys and replaces known ones.
+class CompactedTable(BatchTable, ABC):
+    """A table with one row per key, folded from what the batches stored for that key.
 
-    A batch stores only its own rows, and reading picks each key's newest. Every ``snapshot_every``-th
-    batch stores the whole table instead, which bounds the folders that a reader opens.
+    A reader opens at most ``max_folders`` folders. When there are that many, the next batch also stores
+    the newest of them again, folded and sorted by key. It leaves out any folder over twice the size of all
+    newer ones, so a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_folders: int = MAX_FOLDERS
     ):
         super().__init__(spark, path, schema)
-        self.keys, self.snapshot_every = list(keys), snapshot_every
+        self.keys, self.max_folders = list(keys), max_folders
 
     def read(self) -> DataFrame:
+        """Return the table's rows. A filter on the leading keys skips the stored rows of other keys."""
         live = self.live_folders()
         rows = self._scan(live)
-        return self._newest(rows) if len(live) > 1 else rows.drop(_BATCH)
-
-    def live_folders(self) -> list[str]:
-        """Return the subfolders that make up the table now. A retention job may clear all others."""
-        paths = []
-        for name in self.folder.names_descending(_ANY_BATCH):
-            paths.append(f"{self.folder.uri}/{name}")
-            if name.endswith(_SNAPSHOT):
+        return (self._folded(rows) if len(live) > 1 else rows).drop(_BATCH)
+
+    def live_folders(self) -> list[Folder]:
+        """Return the subfolders that make up the table now, newest first. A retention job may clear all others."""
+        return list(self._chain(self.last_batch()).values())
+
+    @abstractmethod
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        """Return one row for each key, with the same columns."""
+
+    def _chain(self, batch_no: int | None) -> dict[int, Folder]:
+        chain = {}
+        while batch_no is not None:
+            chain[batch_no] = self._find(batch_no)
+            previous = chain[batch_no].name.partition(_AFTER)[2]
+            batch_no = int(previous) if previous else None
+        return chain
+
+    def _compacted(self, rows: DataFrame, last: int | None) -> tuple[DataFrame, int | None]:
+        chain = self._chain(last)
+        if len(chain) < self.max_folders:
+            return rows, last
+        merged, merged_bytes, previous = [], 0, None
+        for batch_no, folder in chain.items():
+            if merged and folder.size() > 2 * merged_bytes:
+                previous = batch_no
                 break
-        return paths
+            merged.append(folder)
+            merged_bytes += folder.size()
+        return self._folded(self._scan(merged).union(rows)).orderBy(*self.keys), previous
 
-    def merge(self, rows: DataFrame, batch_no: int, combine: Sequence[Column], scope: Column | None = None) -> bool:
-        """Like ``write``, but fold ``rows`` into the stored rows of their keys with the ``combine`` aggregates.
 
-        ``scope`` is a condition on the keys that all ``rows`` meet. Stored rows outside it are not read.
-        """
-        stored = self.read() if scope is None else self.read().where(scope)
-        both = stored.withColumn("_touched", F.lit(False)).unionByName(rows.withColumn("_touched", F.lit(True)))
-        merged = both.groupBy(*self.keys).agg(*combine, F.max("_touched").alias("_touched"))
-        return self.write(merged.where("_touched"), batch_no)
+class KeyedTable(CompactedTable):
+    """A table in which a batch inserts new keys and replaces known ones."""
 
-    def _store(self, rows: DataFrame, batch_no: int) -> None:
-        live = self.live_folders()
-        if len(live) < self.snapshot_every:
-            super()._store(rows, batch_no)
-        else:
-            self.folder.add_parquet(_name(batch_no, _SNAPSHOT), self._newest(self._scan(live).union(rows)).write)
+    def touched_by(self, rows: DataFrame) -> DataFrame:
+        """Return the stored rows whose first key occurs in ``rows``. That key must have few values, as a day has."""
+        touched = [value for (value,) in rows.select(self.keys[0]).distinct().collect()]
+        key = F.col(self.keys[0])
+        return self.read().where(key.isin(touched) | key.isNull() if None in touched else key.isin(touched))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def merge(self, rows: DataFrame, batch_no: int, combine: Sequence[Column]) -> bool:
+        """Like ``write``, but fold ``rows`` into those ``touched_by`` them with the ``combine`` aggregates."""
+        with cached(rows):
+            stored = self.touched_by(rows).withColumn("_touched", F.lit(False))
+            both = stored.unionByName(rows.withColumn("_touched", F.lit(True)))
+            merged = both.groupBy(*self.keys).agg(*combine, F.max("_touched").alias("_touched"))
+            return self.write(merged.where("_touched"), batch_no)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", _BATCH)
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+class SummedTable(CompactedTable):
+    """A table in which a batch adds to the values of its keys, without reading them."""
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*sums, F.max(_BATCH).alias(_BATCH)).select(*rows.columns)
+
+
+def _group_of(batch_no: int) -> str:
+    return f"{batch_no // _GROUP**3:015}/{batch_no // _GROUP**2 % _GROUP:02}/{batch_no // _GROUP % _GROUP:02}"
 
 
-def _name(batch_no: int, kind: str) -> str:
-    return f"{batch_no:019d}-{kind}"
+def _newest_first(folder: Folder, depth: int) -> Iterator[Folder]:
+    for entry in folder.descending(_NUMBERED):
+        yield from _newest_first(entry, depth - 1) if depth else [entry]

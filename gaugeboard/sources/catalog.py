@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +15,16 @@ from gaugeboard.sources.folders import Folder
 PREVIEW_ROWS = 3
 
 
+def is_lasting(spark: SparkSession) -> bool:
+    """Tell whether a later process will find the tables that this session creates."""
+    in_metastore = spark.conf.get("spark.sql.catalogImplementation") == "hive"
+    return in_metastore or spark.conf.get("spark.sql.catalog.spark_catalog", "builtin") != "builtin"
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a database unless it exists, by default in the session's warehouse."""
-    statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)"
-    if location is not None:
-        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-        statement += f" LOCATION '{escaped}'"
-    spark.sql(statement, {"database": database})
+    place = "" if location is None else f" LOCATION {_quoted(location)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database){place}", {"database": database})
 
 
 def create_table(spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
@@ -75,10 +80,37 @@ def append_partition(rows: DataFrame, table: str, partition: Mapping[str, object
     placed.select(*(column.name for column in columns)).write.insertInto(table, overwrite=False)
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    """Return the folder that holds a table's files."""
-    description = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": table})
-    return description.select(F.get_json_object(description[0], "$.location")).first()[0]
+def describe(spark: SparkSession, table: str, partition: str | None = None) -> dict:
+    """Return what the catalog knows of a table, or of one of its partitions, named like ``month=03/day=02``."""
+    statement = f"DESCRIBE TABLE EXTENDED IDENTIFIER(:name) {_clause(partition) if partition else ''} AS JSON"
+    return json.loads(spark.sql(statement, {"name": table}).collect()[0][0])
+
+
+def is_parquet(details: dict) -> bool:
+    """Tell from ``describe`` whether a table, be it Spark's or Hive's, is stored as Parquet."""
+    return "parquet" in f"{details.get('provider')} {details.get('input_format')}".lower()
+
+
+def table_location(spark: SparkSession, table: str, partition: str | None = None) -> str:
+    """Return the folder that holds the files of a table or of one of its partitions."""
+    return describe(spark, table, partition)["location"]
+
+
+def partition_names(spark: SparkSession, table: str) -> list[str]:
+    """List the partitions that the catalog knows."""
+    return [name for (name,) in spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": table}).collect()]
+
+
+def add_partitions(spark: SparkSession, table: str, partitions: Sequence[str]) -> None:
+    """Register those of the named partitions that the catalog lacks."""
+    if partitions:
+        clauses = " ".join(map(_clause, partitions))
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {clauses}", {"name": table})
+
+
+def move_partition(spark: SparkSession, table: str, partition: str, location: str) -> None:
+    """Point a partition at another folder, in one step. The old folder is left as it is."""
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) {_clause(partition)} SET LOCATION {_quoted(location)}", {"name": table})
 
 
 def write_partition_folders(rows: DataFrame, location: str, partition_by: Sequence[str]) -> None:
@@ -99,3 +131,12 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def _folded(names: Iterable[str]) -> set[str]:
     return {name.lower() for name in names}
+
+
+def _clause(partition: str) -> str:
+    pairs = (map(unquote, part.split("=")) for part in partition.split("/"))
+    return f"PARTITION ({', '.join(f'`{column}` = {_quoted(value)}' for column, value in pairs)})"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,47 +2,85 @@
 
 from __future__ import annotations
 
+import copy
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 class Folder:
     """A location on a Hadoop-compatible file system. Nothing here deletes or overwrites data."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(location)
         self._files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(path)
-        self.uri: str = self._path.toString()
+        self.uri: str = self._files.makeQualified(path).toString()
+
+    @property
+    def name(self) -> str:
+        """The last part of the location."""
+        return self.uri.rpartition("/")[2]
+
+    @property
+    def pattern(self) -> str:
+        """The glob pattern that matches just this location."""
+        return _GLOB_CHARACTER.sub(r"\\\g<0>", self.uri)
 
     def child(self, name: str) -> Folder:
         """Return the entry of that name below this folder, whether or not it exists."""
-        return Folder(self.spark, f"{self.uri}/{name}")
+        child = copy.copy(self)
+        child.uri = f"{self.uri}/{name}"
+        return child
 
     def exists(self) -> bool:
         """Tell whether anything lies at this location."""
-        return self._files.exists(self._path)
+        return self._files.exists(self._new_path(self.uri))
+
+    def size(self) -> int:
+        """Return the bytes of all files below this folder."""
+        return self._files.getContentSummary(self._new_path(self.uri)).getLength()
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
-        self._files.mkdirs(self._path)
+        self._files.mkdirs(self._new_path(self.uri))
 
-    def names_descending(self, pattern: str) -> Iterator[str]:
-        """Yield the names of the entries that match a glob pattern, greatest first."""
-        entries = self._files.globStatus(self._new_path(self._path, pattern)) or []
+    def descending(self, pattern: str) -> Iterator[Folder]:
+        """Yield the entries that match a glob pattern, greatest name first."""
+        entries, depth = self._matches(pattern), pattern.count("/") + 1
         for index in reversed(range(len(entries))):
-            yield entries[index].getPath().getName()
+            yield self.child("/".join(entries[index].getPath().toString().split("/")[-depth:]))
 
-    def add_parquet(self, name: str, writer: DataFrameWriter) -> None:
-        """Write Parquet files into a new subfolder that appears all at once or not at all.
+    def data_files(self) -> dict[str, int]:
+        """Return the name and size of each file directly in this folder that Spark would read."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._matches("[^._]*") if entry.isFile()}
 
-        Like Spark's own streaming checkpoints, this relies on the file system renaming atomically.
+    def keep_first(self, name: str, value: str) -> str:
+        """Record a short word under ``name`` unless one is recorded already, and return the recorded one."""
+        if recorded := next(self.child(name).descending("*"), None):
+            return recorded.name
+        self.child(f"{name}/{value}").create()
+        return value
+
+    def move_to(self, target: Folder) -> None:
+        """Rename this entry, creating the target's parents.
+
+        Like Spark's own streaming checkpoints, callers rely on the file system renaming atomically.
         """
-        draft, target = self.child(f"_pending/{uuid.uuid4().hex}"), self.child(name)
+        destination = self._new_path(target.uri)
+        self._files.mkdirs(destination.getParent())
+        if target.exists() or not self._files.rename(self._new_path(self.uri), destination):
+            raise FileExistsError(f"cannot move {self.uri}: another writer may have added {target.uri}")
+
+    def add_parquet(self, name: str, writer: DataFrameWriter) -> None:
+        """Write Parquet files into a new subfolder that appears all at once or not at all."""
+        draft = self.child(f"_pending/{uuid.uuid4().hex}")
         writer.parquet(draft.uri)
-        if target.exists() or not self._files.rename(draft._path, target._path):
-            raise FileExistsError(f"another writer has already added {target.uri}")
+        draft.move_to(self.child(name))
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._new_path(f"{self.pattern}/{pattern}")) or []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeboard.sources.folders import Folder
@@ -13,10 +14,7 @@ FILE_ROWS = 100_000
 
 
 class Inbox:
-    """An append-only folder of Parquet files with at most ``file_rows`` rows each.
-
-    Spark limits a file stream by files, not rows. The bound on a file turns one into the other.
-    """
+    """An append-only folder of Parquet files. Deliveries are written with at most ``file_rows`` rows in each."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, file_rows: int = FILE_ROWS):
         self.spark, self.schema, self.file_rows = spark, schema, file_rows
@@ -33,11 +31,19 @@ class Inbox:
         """Return all rows delivered so far."""
         return self.spark.read.schema(self.schema).parquet(self.folder.uri, recursiveFileLookup=True)
 
-    def stream(self, max_rows: int | None = None) -> DataFrame:
-        """Stream the rows, oldest files first, at most ``max_rows`` in each batch."""
-        reader = self.spark.readStream.schema(self.schema)
-        if max_rows is not None:
-            if max_rows < self.file_rows:
-                raise ValueError(f"a limit of {max_rows} rows is below the {self.file_rows} that one file may hold")
-            reader = reader.option("maxFilesPerTrigger", max_rows // self.file_rows)
-        return reader.parquet(self.folder.uri, recursiveFileLookup=True)
+    def stream(self, max_rows: int | None = None, strict: bool = True) -> DataFrame:
+        """Stream the rows, oldest files first, at most ``max_rows`` in each batch.
+
+        Spark limits a file stream by files, so each file gets an equal part of the limit. Whoever wrote it, a
+        longer one ends the stream with an error. Without ``strict`` it passes, for a consumer that cuts batches.
+        """
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        if max_rows is None:
+            return reader.parquet(self.folder.uri)
+        files = max(max_rows // self.file_rows, 1)
+        rows = reader.option("maxFilesPerTrigger", files).parquet(self.folder.uri)
+        if not strict:
+            return rows
+        problem = F.concat(F.lit(f"a batch of {max_rows} rows cannot take the long file "), "_metadata.file_path")
+        fits = F.when(F.col("_metadata.row_index") < max_rows // files, True).otherwise(F.raise_error(problem))
+        return rows.where(fits)

@@ -51,11 +51,7 @@ def scratch_table(spark: SparkSession, rows: DataFrame | None = None) -> Iterato
 
 
 def _drop_if_created(spark: SparkSession, database: Database, table: str) -> None:
-    java = spark._jvm.java
-    properties = java.util.Properties()
-    for name, value in database.options.items():
-        properties.setProperty(name, value)
-    with closing(java.sql.DriverManager.getConnection(database.url, properties)) as connection:
+    with database.connect(spark) as connection:
         details = connection.getMetaData()
         stored_name = table.upper() if details.storesUpperCaseIdentifiers() else table
         with closing(details.getTables(None, None, stored_name, None)) as matches:

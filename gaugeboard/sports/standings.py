@@ -6,7 +6,7 @@ A game scraped once for each side thus counts twice, which doubles the tallies a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,6 +20,7 @@ from gaugeboard.sports.scorelines import (
     AWAY,
     HOME,
     LOST,
+    TEAM_ALIASES,
     WON,
     parse_scorelines,
     team_sides,
@@ -53,9 +54,9 @@ def season_year(time: Column) -> Column:
     return F.year(time) - (F.month(time) < SEASON_FIRST_MONTH).cast("int")
 
 
-def decided_sides(games: DataFrame) -> DataFrame:
+def decided_sides(games: DataFrame, aliases: Mapping[str, str] = TEAM_ALIASES) -> DataFrame:
     """Return both sides of every row whose score text is usable and not a draw."""
-    return team_sides(parse_scorelines(games, "drop").where(F.col("score1") != F.col("score2")))
+    return team_sides(parse_scorelines(games, "drop", aliases).where(F.col("score1") != F.col("score2")))
 
 
 def tally_columns() -> list[Column]:
@@ -68,14 +69,15 @@ def win_rate() -> Column:
     return (F.col("wins") / F.col("games")).alias("win_rate")
 
 
-def win_tally(games: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def win_tally(games: DataFrame, groups: Sequence[str] = (), aliases: Mapping[str, str] = TEAM_ALIASES) -> DataFrame:
     """Count each team's ``wins`` and decided ``games``. A team that only drew is absent."""
-    return decided_sides(games).groupBy(*groups, "team").agg(*tally_columns())
+    return decided_sides(games, aliases).groupBy(*groups, "team").agg(*tally_columns())
 
 
-def ranked_standings(games: DataFrame) -> DataFrame:
+def ranked_standings(games: DataFrame, aliases: Mapping[str, str] = TEAM_ALIASES) -> DataFrame:
     """Give every team its tally, its ``win_rate`` and a ``place`` by that rate, ties going by name."""
-    return with_position(win_tally(games).select("*", win_rate()), [F.desc("win_rate"), "team"], "place")
+    rates = win_tally(games, aliases=aliases).select("*", win_rate())
+    return with_position(rates, [F.desc("win_rate"), "team"], "place")
 
 
 def home_away_splits(games: DataFrame) -> DataFrame:
@@ -109,8 +111,7 @@ class SeasonTallyTable:
         dated = games.where(F.col("played_at").isNotNull()).withColumn("season", season_year(F.col("played_at")))
         load = win_tally(dated, ["season"]).withColumn("last_load", F.lit(load_no))
         combine = [F.sum("wins").alias("wins"), F.sum("games").alias("games"), F.max("last_load").alias("last_load")]
-        first_season = dated.agg(F.min("season")).first()[0]
-        return self.table.merge(load, load_no, combine, scope=F.col("season") >= first_season)
+        return self.table.merge(load, load_no, combine)
 
     def read(self) -> DataFrame:
         """Return the tallies of all loads so far, with the ``last_load`` that changed each row."""

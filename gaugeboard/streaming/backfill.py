@@ -13,6 +13,7 @@ from gaugeboard.session import partitions_for, shuffle_partitions
 from gaugeboard.sources.inbox import Inbox
 from gaugeboard.streaming.runner import StreamOptions, wait_for
 
+INTAKE_ROWS = 50_000_000
 ROWS_PER_STATE_PARTITION = 25_000
 
 _FIRST_SHARE = 2 / 3
@@ -24,16 +25,17 @@ class Backfill:
 
     The query ends after the first instalment and resumes from its checkpoint for the second, just as
     a scheduled job does. Rows are dealt out by their hash, so they arrive far out of order.
-    A batch takes no more files than the session has shuffle partitions, however large the table is.
+    A batch has at most ``max_rows`` rows, and fewer if the table is too small for several such batches.
     """
 
-    def __init__(self, table: DataFrame, path: str):
+    def __init__(self, table: DataFrame, path: str, max_rows: int = INTAKE_ROWS):
         spark = table.sparkSession
         sizes = table.select(F.spark_partition_id().alias("task")).groupBy("task").count()
         tasks, largest, rows = sizes.agg(F.count("*"), F.max("count"), F.sum("count")).first()
         self.table = table
-        self.inbox = Inbox(spark, f"{path}/inbox", table.schema, file_rows=math.ceil((largest or 1) * _BATCH_SHARE))
-        self.batch_rows = min(tasks or 1, shuffle_partitions(spark)) * self.inbox.file_rows
+        files = min(tasks or 1, shuffle_partitions(spark), max_rows)
+        file_rows = min(math.ceil((largest or 1) * _BATCH_SHARE), max_rows // files)
+        self.inbox, self.batch_rows = Inbox(spark, f"{path}/inbox", table.schema, file_rows), files * file_rows
         state_partitions = partitions_for(spark, rows or 0, ROWS_PER_STATE_PARTITION)
         self.options = StreamOptions(f"{path}/checkpoint", drain=True, state_partitions=state_partitions)
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeboard.session import SHUFFLE_PARTITIONS, scoped_settings
 from gaugeboard.sources.batch_table import BatchTable
+from gaugeboard.sources.folders import Folder
+from gaugeboard.workspace import cached
 
 DEFAULT_INTERVAL_SECONDS = 5.0
 
@@ -44,8 +47,12 @@ class StreamOptions:
         """Return the options for one of several queries that share this checkpoint folder."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def stream_id(self, spark: SparkSession) -> str:
+        """Return a name that lasts as long as the checkpoint, and so as its numbering of batches."""
+        return Folder(spark, self.checkpoint).keep_first("identity", uuid.uuid4().hex)
+
     def intake_limit(self, rate: float | None) -> int | None:
-        """Turn a rate in messages per second, over all partitions, into a limit per batch."""
+        """Turn a rate in messages per second into a limit per batch."""
         return None if rate is None else max(1, int(rate * self.interval_seconds + 1e-6))
 
 
@@ -63,15 +70,6 @@ class LiveResult(ABC):
         return self.table.read()
 
 
-def append_to_table(
-    stream: DataFrame, table: str, options: StreamOptions, partition_by: Sequence[str] = ()
-) -> StreamingQuery:
-    """Append a stream to a Parquet catalog table. Spark's file sink ignores a batch that is repeated."""
-    writer = _configured(stream.writeStream, options).format("parquet")
-    with scoped_settings(stream.sparkSession, _settings(stream.sparkSession, options)):
-        return writer.toTable(table, partitionBy=list(partition_by) or None)
-
-
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], options: StreamOptions, output_mode: str = "append"
 ) -> StreamingQuery:
@@ -88,28 +86,35 @@ def store_batches(
     stream: DataFrame,
     table: BatchTable,
     options: StreamOptions,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
     output_mode: str = "update",
 ) -> StreamingQuery:
-    """Write the rows that each batch adds or changes to ``table``, after ``prepare``, exactly once."""
+    """Write the rows that each batch adds or changes to ``table``, exactly once.
+
+    ``prepare`` turns them into the rows to store, and may read them several times. A table that a stream
+    with another checkpoint has written is refused.
+    """
+    table.claim(options.stream_id(stream.sparkSession))
 
     def store(rows: DataFrame, batch_no: int) -> None:
-        if not table.write(prepare(rows), batch_no):
+        if table.has(batch_no):
             # A repeated batch must still be computed, or its state would not advance.
             rows.write.save(format="noop", mode="append")
+        elif prepare is None:
+            table.write(rows, batch_no)
+        else:
+            with cached(rows):
+                table.write(prepare(rows), batch_no)
 
     return for_each_batch(stream, store, options, output_mode)
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until a query has ended, and raise its error if it failed. An interruption stops it."""
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def _configured(writer: DataStreamWriter, options: StreamOptions) -> DataStreamWriter:

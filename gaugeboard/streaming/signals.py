@@ -157,8 +157,9 @@ class AxisPairs(LiveResult):
 
     The join key is the machine, the stamp and, since a stamp recurs every day, a stretch of sending
     time; a y message near the end of a stretch is offered to both. So a busy machine is spread over
-    all tasks. Only a flood of one and the same stamp shares a key. ``salts`` divides such a flood
-    among that many tasks, and multiplies the state by as much.
+    all tasks. Only a flood of one and the same stamp shares a key. Each axis deals its messages
+    among ``salts`` and offers them to every salt of the other. That divides such a flood's pairs among
+    the square of that many keys, and multiplies the state by ``salts``.
     """
 
     _JOIN_KEY = ("machine", "stamp", "stretch", "x_salt", "y_salt")
@@ -169,7 +170,7 @@ class AxisPairs(LiveResult):
         spark: SparkSession,
         path: str,
         max_apart_ms: int = 60_000,
-        salts: int = 1,
+        salts: int = 2,
         max_lateness: str | None = None,
     ):
         schema = "machine STRING, stamp STRING, x_sent_ms BIGINT, y_sent_ms BIGINT, x_reading DOUBLE, y_reading DOUBLE"

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeboard.notes.words import INTERVAL_MS, interval_word_counts, words
 from gaugeboard.operators.ordering import top_k
-from gaugeboard.sources.batch_table import BatchTable, KeyedTable
+from gaugeboard.sources.batch_table import KeyedTable, SummedTable
 from gaugeboard.streaming.event_time import aggregate_by_day
-from gaugeboard.streaming.runner import LiveResult, StreamOptions, for_each_batch, store_batches
+from gaugeboard.streaming.intake import Intake, for_each_portion
+from gaugeboard.streaming.runner import LiveResult, StreamOptions, store_batches
 
 
 def deliver_word_counts(
@@ -20,6 +21,7 @@ def deliver_word_counts(
     deliver: Callable[[DataFrame, int], object],
     options: StreamOptions,
     interval_ms: int = INTERVAL_MS,
+    intake: Intake = Intake(),
 ) -> StreamingQuery:
     """Hand the word counts of each batch, with its number, to ``deliver``. A batch without words is skipped."""
 
@@ -27,25 +29,24 @@ def deliver_word_counts(
         if not batch.where(F.trim("payload") != "").isEmpty():
             deliver(interval_word_counts(batch, interval_ms), batch_no)
 
-    return for_each_batch(messages, count, options)
+    return for_each_portion(messages, count, options, intake)
 
 
 class IntervalWordCounts(LiveResult):
     """The words of each short interval of sending time, without a running total.
 
-    The stream has no state. Each batch stores its own counts and ``read`` adds up those of an interval,
+    The stream has no state. Each batch stores its own counts and the table adds up those of an interval,
     so a late message counts in its own interval however late it is.
     """
 
     def __init__(self, spark: SparkSession, path: str, interval_ms: int = INTERVAL_MS):
-        self.table = BatchTable(spark, path, "interval_start_ms BIGINT, word STRING, occurrences BIGINT")
+        schema = "interval_start_ms BIGINT, word STRING, occurrences BIGINT"
+        self.table = SummedTable(spark, path, schema, ["interval_start_ms", "word"])
         self.interval_ms = interval_ms
 
-    def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
-        return deliver_word_counts(messages, self.table.write, options, self.interval_ms)
-
-    def read(self) -> DataFrame:
-        return self.table.read().groupBy("interval_start_ms", "word").agg(F.sum("occurrences").alias("occurrences"))
+    def start(self, messages: DataFrame, options: StreamOptions, intake: Intake = Intake()) -> StreamingQuery:
+        self.table.claim(options.stream_id(messages.sparkSession))
+        return deliver_word_counts(messages, self.table.write, options, self.interval_ms, intake)
 
 
 class DailyTopWords(LiveResult):
@@ -53,10 +54,10 @@ class DailyTopWords(LiveResult):
 
     The stream keeps a count for every word, until its day is older than ``max_lateness`` if that is set.
     Counts only grow, so a day's new leaders are among its old leaders and the words that the batch
-    changed, and no other word needs to be looked at.
+    changed, and no other word or day needs to be looked at.
     """
 
-    _DAY = ("topic", "work_date")
+    _DAY = ("work_date", "topic")
 
     def __init__(self, spark: SparkSession, path: str, k: int = 10, max_lateness: str | None = None):
         schema = "topic STRING, work_date DATE, place INT, word STRING, occurrences BIGINT"
@@ -68,7 +69,7 @@ class DailyTopWords(LiveResult):
         return store_batches(counts, self.table, options, self._changed_lists)
 
     def _changed_lists(self, changed: DataFrame) -> DataFrame:
-        holders = self.table.read().drop("place").withColumn("is_changed", F.lit(False))
+        holders = self.table.touched_by(changed).drop("place").withColumn("is_changed", F.lit(False))
         contenders = (
             holders.unionByName(changed.withColumn("is_changed", F.lit(True)))
             .groupBy(*self._DAY, "word")

@@ -1,21 +1,28 @@
 """Streams keep their promises across batch boundaries, late messages, stops and repeated batches."""
 
 import itertools
+import logging
 import time
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gaugeboard.jobs.notes import count_topic_words
 from gaugeboard.jobs.signals import land_topics
 from gaugeboard.plans.ingest import stream_bounded_intake
+from gaugeboard.plans.streams import stream_axis_pairs
+from gaugeboard.sources import catalog
 from gaugeboard.sources.tables import MESSAGE_SCHEMA, load_table
 from gaugeboard.sources.topics import FolderBroker
 from gaugeboard.streaming import signals
+from gaugeboard.streaming.intake import Intake, for_each_portion
+from gaugeboard.streaming.landing import ReadingsLanding
 from gaugeboard.streaming.runner import StreamOptions, for_each_batch, wait_for
-from gaugeboard.streaming.words import DailyTopWords
-from tests.support import assert_same_rows, rows_of, table
+from gaugeboard.streaming.words import DailyTopWords, IntervalWordCounts
+from tests.odd_tables import write_table
+from tests.support import assert_same_rows, plan_of, rows_of, table
 
 DAY_MS = 86_400_000
 
@@ -68,10 +75,80 @@ def test_landing_survives_a_repeated_batch_and_an_idle_restart_writes_nothing(sp
     assert sorted(land().progress().inputFiles()) == files
 
 
+def test_two_streams_land_in_a_table_that_already_has_rows(spark, feed, workspace):
+    schema = "slot_id STRING, stamp STRING, raw_value STRING, machine_id BIGINT, work_date DATE"
+    earlier = table(spark, schema, [("8", "1448", "old", 7, date(1970, 1, 1))])
+    catalog.save_table(earlier, workspace.table("readings"), ["work_date"])
+    for day, topic in enumerate("ab"):
+        feed.send((day * DAY_MS, f"1448\t{topic}"), (0, topic), topic=topic)
+        landing = land_topics(spark, feed.broker, [topic], workspace.database, "readings", feed.options.named(topic))
+    days = landing.readings().select("raw_value", "machine_id", F.day("work_date"))
+    assert_same_rows(days, [("old", 7, 1), ("a", None, 1), ("b", None, 2)])
+    assert_same_rows(landing.quarantined().select("payload"), zip("ab"))
+
+
+def test_a_running_landing_reads_once_and_shows_partitions_and_rows(spark, feed, workspace, caplog):
+    caplog.set_level(logging.INFO, "gaugeboard")
+    landing = ReadingsLanding(spark, workspace.table("readings"), by_day=True)
+    feed.send(*[(0, "1448\t1.5")] * 4, (0, "bad"))
+    query = landing.start(feed.broker.stream(), StreamOptions(feed.options.checkpoint, interval_seconds=0.2))
+    try:
+        query.processAllAvailable()
+        assert query.isActive and catalog.partition_names(spark, landing.table) == ["work_date=1970-01-01"]
+        assert caplog.text.count("raw_value='1.5'") == 3
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 5
+    finally:
+        query.stop()
+
+
+@pytest.mark.parametrize("kind", [signals.LiveSlotFeatures, IntervalWordCounts])
+def test_a_live_result_refuses_another_checkpoint(spark, feed, kind):
+    feed.drain(kind(spark, feed.store))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        kind(spark, feed.store).start(feed.broker.stream(), feed.options.named("other"))
+
+
+def test_a_long_file_is_cut_alike_after_a_stop_even_under_a_new_limit(feed):
+    seen = []
+
+    def record(batch, batch_no):
+        seen.append((batch_no, sorted(row.topic_offset for row in batch.collect())))
+        if len(seen) == 2:
+            raise OSError("stopped")
+
+    def drain(intake):
+        wait_for(for_each_portion(intake.subscribe(feed.broker, []), record, feed.options, intake))
+
+    feed.send(*[(0, "x")] * 5)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        drain(Intake(2))
+    feed.send(*[(0, "x")] * 4)
+    drain(Intake(3))
+    assert seen == [(0, [0, 1]), (1, [2, 3])] * 2 + [(2, [4]), (3, [5, 6, 7]), (4, [8])]
+
+
+def test_a_limit_per_partition_takes_the_oldest_of_each(feed):
+    feed.send(*[(0, "x")] * 3, topic="a")
+    feed.send(*[(0, "x")] * 2, topic="b")
+    seen, intake = [], Intake(2, per_partition=True)
+    messages = intake.subscribe(feed.broker, [])
+    wait_for(for_each_portion(messages, lambda batch, _: seen.append(batch.collect()), feed.options, intake))
+    assert [sorted(row.topic_offset for row in batch) for batch in seen] == [[0, 1, 3, 4], [2]]
+
+
+def test_a_stream_that_cannot_cut_its_batches_never_exceeds_its_limit(spark, feed):
+    feed.send(*[(0, "x")] * 6)
+    sizes, reader = [], FolderBroker(spark, feed.broker.address, file_rows=5)
+    with pytest.raises(StreamingQueryException, match="cannot take the long file"):
+        wait_for(for_each_batch(reader.stream([], 5), lambda batch, _: sizes.append(batch.count()), feed.options))
+    wait_for(for_each_batch(reader.stream([], 6), lambda batch, _: sizes.append(batch.count()), feed.options))
+    assert sizes == [6]
+
+
 def test_a_backlog_is_drained_in_batches_within_the_limit(spark, odd_dir):
-    batches = stream_bounded_intake(spark, odd_dir).collect()
+    batches = stream_bounded_intake(spark, odd_dir, intake_limit=100).collect()
     assert len(batches) >= 3
-    assert all(batch.message_count <= batch.intake_limit for batch in batches)
+    assert all(batch.message_count <= batch.intake_limit == 100 for batch in batches)
     assert sum(batch.message_count for batch in batches) == load_table(spark, odd_dir, "topic_messages").count()
 
 
@@ -141,6 +218,13 @@ def test_axes_are_paired_across_batches(spark, feed, salts):
     assert rows_of(feed.drain(pairs)) == [("m1", "s", 0, -60_000, 3.0, 4.0, 5.0)] * 2
 
 
+def test_a_flood_of_one_stamp_is_paired_in_several_tasks(spark, tmp_path):
+    write_table(tmp_path, "topic_messages", [(f"m1.{axis}", 0, n, 0, "s\t1") for axis in "xy" for n in range(100)])
+    pairs = stream_axis_pairs(spark, str(tmp_path))
+    tasks = pairs.groupBy(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).count().collect()
+    assert sum(count for _, count in tasks) == 100**2 > 1.5 * max(count for _, count in tasks)
+
+
 @pytest.mark.parametrize(
     "kind", [signals.LiveWindowFeatures, signals.LiveSessions, signals.FirstCopies, signals.AxisPairs, DailyTopWords]
 )
@@ -161,6 +245,8 @@ def test_a_word_can_climb_back_into_the_top_list(spark, feed):
     feed.send((0, "c c"))
     assert_same_rows(feed.drain(top).select("place", "word", "occurrences"), [(1, "a", 3), (2, "c", 3), (1, "z", 1)])
     assert top.table.history().where("batch_no = 1").count() == 2
+    second_day = top.table.touched_by(table(spark, "work_date DATE", [(date(1970, 1, 2),)]))
+    assert "EqualTo(work_date,1970-01-02)" in plan_of(second_day) and second_day.count() == 1
 
 
 def test_word_counts_are_delivered_per_batch_before_progress_is_recorded(feed):
