@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
+import os
+import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +16,12 @@ from gaugeboard.jobs import notes, scoring, signals, sports
 from gaugeboard.notes.words import INTERVAL_MS
 from gaugeboard.plans.index import all_queries
 from gaugeboard.session import build_session
+from gaugeboard.sources import catalog, compaction
 from gaugeboard.sources.inbox import FILE_ROWS, Inbox
 from gaugeboard.sources.jdbc import DEFAULT_SLICES, Database
 from gaugeboard.sources.tables import SCHEMAS, load_table
 from gaugeboard.sources.topics import Broker, FolderBroker, KafkaBroker
-from gaugeboard.sports.standings import DEFAULT_SEASON, Season
+from gaugeboard.sports.setups import Setup
 from gaugeboard.streaming import signals as live_signals
 from gaugeboard.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamOptions, wait_for
 from gaugeboard.streaming.sports import LiveLeaderboards, LiveStandings
@@ -43,10 +46,14 @@ SCORERS = {
     "rosters": (scoring.score_rosters, "players"),
     "archetypes": (scoring.score_archetypes, "players"),
 }
+SETUP_HELP = (
+    'any of {"name": "spring", "start": "2020-01-01", "end": "2020-05-01", "aliases": {"76人": "七六人"}, '
+    '"limits": {"mins": 20}, "boards": [{"metric": "fouls", "size": 5, "lowest": true}]}'
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the command line and run its job. The master and the catalog come from Spark's own settings."""
+    """Parse the command line and run its job. The master comes from Spark's own settings."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gaugeboard").setLevel(logging.INFO)
@@ -54,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, ready_made in all_queries().items():
             print(f"{name}: {ready_made.__doc__}")
     else:
-        options.run(build_session(f"gaugeboard {options.command}"), options)
+        options.run(_session(options), options)
 
 
 def publish_files(spark: SparkSession, options: Namespace) -> None:
@@ -62,6 +69,8 @@ def publish_files(spark: SparkSession, options: Namespace) -> None:
     publication = signals.publish_files(
         spark, options.folder, _broker(spark, options), options.topic, stop_at_empty_line=options.stop_at_empty_line
     )
+    if options.report:
+        publication.unreadable.write.parquet(options.report)
     print(f"published {publication.messages.count()} lines, skipped {publication.unreadable.count()} unreadable files")
 
 
@@ -75,7 +84,9 @@ def land_topics(spark: SparkSession, options: Namespace) -> None:
         options.table,
         _stream_options(options),
         rate=options.rate,
+        per_partition=options.per_partition,
         by_day=options.by_day,
+        origin=options.origin,
     )
 
 
@@ -90,6 +101,16 @@ def export_features(spark: SparkSession, options: Namespace) -> None:
     features.show(truncate=False)
 
 
+def export_daily_features(spark: SparkSession, options: Namespace) -> None:
+    """Append the features of each origin and day of a readings table to another catalog table."""
+    signals.export_daily_features(spark, options.table, options.target).show(truncate=False)
+
+
+def compact_table(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of a partitioned catalog table."""
+    _deliver(compaction.compact_table(spark, options.table, options.small_bytes, options.target_bytes), options)
+
+
 def signal_chain(spark: SparkSession, options: Namespace) -> None:
     """Publish logger files, land them as readings and export their slot features."""
     features = signals.run_signal_chain(
@@ -114,23 +135,30 @@ def count_words(spark: SparkSession, options: Namespace) -> None:
         print(f"batch {batch_no}")
         counts.show(options.rows, truncate=False)
 
-    deliver = IntervalWordCounts(spark, options.output).table.write if options.output else show
+    deliver = IntervalWordCounts(spark, options.output) if options.output else show
+    intake = {"rate": options.rate, "per_partition": options.per_partition}
     notes.count_topic_words(
-        _broker(spark, options), options.topics, options.consumer, deliver, _stream_options(options), rate=options.rate
+        _broker(spark, options), options.topics, options.consumer, deliver, _stream_options(options), **intake
     )
 
 
 def rank_teams(spark: SparkSession, options: Namespace) -> None:
     """Rank the teams in a database table of games by their win rate over one season."""
     source = _source_table(options, sports.CHINESE_GAME_COLUMNS)
-    season = Season(options.season_start, options.season_end)
-    _deliver(sports.rank_teams(spark, source, options.quarantine_table, season).teams.orderBy("place"), options)
+    _deliver(sports.rank_teams(spark, source, options.quarantine_table, options.setup).teams.orderBy("place"), options)
 
 
 def star_teams(spark: SparkSession, options: Namespace) -> None:
     """Find the teams with the most leaderboard players in a database table of players."""
     source = _source_table(options, sports.CHINESE_PLAYER_COLUMNS)
-    _deliver(sports.find_star_teams(spark, source, options.quarantine_table).top.orderBy("place"), options)
+    found = sports.find_star_teams(spark, source, options.quarantine_table, options.setup)
+    _deliver(found.top.orderBy("place"), options)
+
+
+def season_report(spark: SparkSession, options: Namespace) -> None:
+    """Store each team's standing and stars, under one or more setups, in a new catalog table."""
+    games, players = (load_table(spark, options.data, name) for name in ("games", "players"))
+    sports.store_season_report(games, players, options.setup or [Setup()], options.table)
 
 
 def follow_topics(spark: SparkSession, options: Namespace) -> None:
@@ -138,8 +166,8 @@ def follow_topics(spark: SparkSession, options: Namespace) -> None:
     stream_options = _stream_options(options)
     messages = _broker(spark, options).stream(options.topics, stream_options.intake_limit(options.rate))
     kind = TOPIC_RESULTS[options.result]
-    result = kind(spark, options.store, **_if_given(kind, "max_lateness", options.max_lateness))
-    wait_for(result.start(messages, stream_options))
+    tuning = _if_given(kind, "max_lateness", options.max_lateness) | _if_given(kind, "salts", options.salts)
+    wait_for(kind(spark, options.store, **tuning).start(messages, stream_options))
 
 
 def follow_folder(spark: SparkSession, options: Namespace) -> None:
@@ -165,7 +193,9 @@ def score(spark: SparkSession, options: Namespace) -> None:
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     chosen = all_queries()[options.name]
-    _deliver(chosen(spark, options.data, **_if_given(chosen, "model_path", options.save_model)), options)
+    given = _if_given(chosen, "model_path", options.save_model)
+    given |= _if_given(chosen, "intake_limit", options.intake_limit)
+    _deliver(chosen(spark, options.data, **given), options)
 
 
 def build_parser() -> ArgumentParser:
@@ -181,32 +211,44 @@ def build_parser() -> ArgumentParser:
             add_group(added)
         return added
 
-    command(publish_files, _files_arguments)
+    job = command(publish_files, _files_arguments)
+    job.add_argument("--report", help="new folder for a Parquet table of the unreadable files")
 
-    job = command(land_topics, _subscription_arguments)
+    job = command(land_topics, _subscription_arguments, _intake_arguments, _catalog_arguments)
     job.add_argument("--database", required=True, help="catalog database, created if needed")
     job.add_argument("--table", required=True, help="readings table in that database")
-    job.add_argument("--by-day", action="store_true", help="partition the table by day of sending")
+    job.add_argument("--by-day", action="store_true", help="partition a new table by day of sending")
+    job.add_argument("--origin", help="value for the table's origin column")
 
     job = command(export_features, _readings_arguments, _export_arguments)
     job.add_argument("--mode", choices=["append", "overwrite", "errorifexists"], default="append")
 
+    job = command(export_daily_features, _readings_arguments)
+    job.add_argument("--target", required=True, help="catalog table that the features are appended to")
+
+    job = command(compact_table, _readings_arguments, _output_arguments)
+    job.add_argument("--small-bytes", type=int, default=compaction.SMALL_FILE_BYTES, help="mean size to merge below")
+    job.add_argument("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="size to merge to")
+
     command(preview_features, _readings_arguments)
     command(signal_chain, _files_arguments, _stream_arguments, _readings_arguments, _export_arguments)
 
-    job = command(rank_teams, _source_arguments, _output_arguments)
-    job.add_argument("--season-start", type=datetime.fromisoformat, default=DEFAULT_SEASON.start)
-    job.add_argument("--season-end", type=datetime.fromisoformat, default=DEFAULT_SEASON.end)
+    for run in (rank_teams, star_teams):
+        job = command(run, _source_arguments, _output_arguments, _catalog_arguments)
+        job.add_argument("--setup", type=_setup, default=Setup(), metavar="JSON", help=SETUP_HELP)
 
-    command(star_teams, _source_arguments, _output_arguments)
+    job = command(season_report, _data_arguments, _catalog_arguments)
+    job.add_argument("--table", required=True, help="new catalog table for the report")
+    job.add_argument("--setup", type=_setup, action="append", metavar="JSON", help=f"{SETUP_HELP}; may be repeated")
 
-    job = command(count_words, _subscription_arguments, _output_arguments)
+    job = command(count_words, _subscription_arguments, _intake_arguments, _output_arguments)
     job.add_argument("--consumer", required=True, help="name under which progress is kept")
     job.set_defaults(interval=INTERVAL_MS / 1000)
 
     job = command(follow_topics, _subscription_arguments, _store_arguments)
     job.add_argument("result", choices=TOPIC_RESULTS)
     job.add_argument("--max-lateness", help="bound the state by dropping older messages, such as '3 days'")
+    job.add_argument("--salts", type=int, help="for axis-pairs, split a flood of one stamp this many ways per axis")
 
     job = command(follow_folder, _stream_arguments, _store_arguments)
     job.add_argument("result", choices=FOLDER_RESULTS)
@@ -222,6 +264,7 @@ def build_parser() -> ArgumentParser:
     job = command(query, _data_arguments, _output_arguments)
     job.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the names that 'list' shows")
     job.add_argument("--save-model", help="new folder for the model, for the queries that fit one")
+    job.add_argument("--intake-limit", type=int, help="most messages in a batch, for the queries that land them")
     return parser
 
 
@@ -236,7 +279,7 @@ def _broker_arguments(parser: ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", help="folder that holds the topics instead of Kafka")
-    parser.add_argument("--file-rows", type=int, default=FILE_ROWS, help="most messages in a file of that folder")
+    parser.add_argument("--file-rows", type=int, default=FILE_ROWS, help="messages per file of that folder")
     parser.add_argument("--kafka-option", type=_setting, action="append", default=[], metavar="NAME=VALUE")
 
 
@@ -248,12 +291,26 @@ def _stream_arguments(parser: ArgumentParser) -> None:
 
 
 def _subscription_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("--topics", nargs="+", default=[], help="by default all topics")
+    choice = parser.add_mutually_exclusive_group()
+    choice.add_argument("--topics", nargs="+", default=[], help="by default all topics")
+    choice.add_argument("--topic-pattern", dest="topics", type=re.compile, help="pattern for the whole name")
     _broker_arguments(parser)
     _stream_arguments(parser)
 
 
+def _intake_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--per-partition", action="store_true", help="apply the rate to each partition of a topic")
+
+
+def _catalog_arguments(parser: ArgumentParser) -> None:
+    choice = parser.add_mutually_exclusive_group()
+    choice.add_argument("--hive", action="store_true", help="keep tables in the site's Hive metastore")
+    choice.add_argument("--catalog-folder", help="keep tables in this local folder, for one command at a time")
+    choice.add_argument("--temporary-catalog", action="store_true", help="accept that tables are forgotten at the end")
+
+
 def _readings_arguments(parser: ArgumentParser) -> None:
+    _catalog_arguments(parser)
     parser.add_argument("--table", required=True, metavar="DATABASE.TABLE", help="readings table in the catalog")
 
 
@@ -295,7 +352,32 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _if_given(function: Callable, parameter: str, value: str | None) -> dict[str, str]:
+def _setup(text: str) -> Setup:
+    try:
+        return Setup.from_settings(**json.loads(text))
+    except (TypeError, ValueError) as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
+def _session(options: Namespace) -> SparkSession:
+    """Build the session. A command that uses tables ends here if they would be forgotten with it."""
+    settings = {}
+    if folder := getattr(options, "catalog_folder", None):
+        folder = os.path.abspath(folder)
+        settings["spark.hadoop.javax.jdo.option.ConnectionURL"] = f"jdbc:derby:{folder}/metastore;create=true"
+        settings["spark.sql.warehouse.dir"] = f"{folder}/warehouse"
+    if folder or getattr(options, "hive", False):
+        settings["spark.sql.catalogImplementation"] = "hive"
+    spark = build_session(f"gaugeboard {options.command}", settings=settings)
+    if not (getattr(options, "temporary_catalog", True) or catalog.is_lasting(spark)):
+        raise SystemExit(
+            f"{options.command} needs a catalog that outlives it, but Spark's is in memory. "
+            "Pass --hive or --catalog-folder, or --temporary-catalog to go on regardless."
+        )
+    return spark
+
+
+def _if_given(function: Callable, parameter: str, value: object) -> dict[str, object]:
     """Return an optional keyword argument, or end the program if the function has no use for it."""
     if value is None:
         return {}

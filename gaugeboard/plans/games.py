@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeboard.jobs.sports import SourceTable, extract_games, rank_teams
+from gaugeboard.jobs.sports import SourceTable, extract_games, rank_teams, store_season_report
 from gaugeboard.operators.rows import is_bad, select_renamed
+from gaugeboard.sources import catalog
 from gaugeboard.sources.scratch_database import scratch_table
 from gaugeboard.sources.tables import load_table
-from gaugeboard.sports import fixtures, ratings, scorelines, standings
-from gaugeboard.sports.standings import DEFAULT_SEASON, WORKING_NAMES
+from gaugeboard.sports import fixtures, ratings, scorelines, standings, title_race
+from gaugeboard.sports.leaderboards import Board
+from gaugeboard.sports.setups import Setup
+from gaugeboard.sports.standings import DEFAULT_SEASON, WORKING_NAMES, Season
 from gaugeboard.workspace import Workspace
 
+MID_SEASON = datetime(2020, 2, 1)
+SPRING = Setup(
+    "spring",
+    Season(datetime(2020, 1, 1), datetime(2020, 5, 1)),
+    aliases={"76人": "七十六人"},
+    limits={"appearances": 9, "starts": 0, "mins": 20},
+    boards=(Board("assists", 200), Board("turnovers", 20, lowest=True), Board("points", 100)),
+)
+
 
 def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all teams by win rate over the season, reading the games from a relational database."""
@@ -128,5 +142,17 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.elo_ratings(_games(spark, data_dir))
 
 
+def title_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every team's chance of finishing first in its league, as seen in mid-season."""
+    return title_race.title_chances(_games(spark, data_dir), 2019, MID_SEASON)
+
+
+def season_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each team's standing and stars under the standard and the spring setup, and return that table."""
+    table = Workspace(spark).table("season_report")
+    store_season_report(_games(spark, data_dir), load_table(spark, data_dir, "players"), [Setup(), SPRING], table)
+    return catalog.read_table(spark, table)
+
+
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "games")

@@ -1,6 +1,15 @@
 """What the queries of ``games`` return, in DuckDB SQL."""
 
-from gaugeboard.plans.shared_sql import IN_SEASON, PARSED_GAMES, SCORELINES, SEASON_TALLY, SEASON_YEAR, SIDES, TALLY
+from gaugeboard.plans.shared_sql import (
+    ABOVE_LIMITS,
+    IN_SEASON,
+    PARSED_GAMES,
+    SCORELINES,
+    SEASON_TALLY,
+    SEASON_YEAR,
+    SIDES,
+    TALLY,
+)
 
 _IS_FIXTURE = "played_at IS NOT NULL AND team <> opponent"
 _FIXTURE_SIDES = f"(SELECT DISTINCT * EXCLUDE (league_id) FROM {SIDES} WHERE {_IS_FIXTURE})"
@@ -95,3 +104,33 @@ faced_next AS (
     SELECT results.team, avg(opponent_rate) AS second_rate FROM results JOIN faced ON faced.team = opponent GROUP BY 1)
 SELECT team, games, win_rate, opponent_rate, second_rate
 FROM own JOIN faced USING (team) JOIN faced_next USING (team)"""
+
+
+def _setup_report(name: str, in_season: str, alias: str, limits: str, boards: list[tuple[str, int]]) -> str:
+    listed = " UNION ALL ".join(
+        f"""(SELECT team, player, {number} AS board_no, row_number() OVER (ORDER BY {order}, player, team) AS place
+             FROM eligible QUALIFY place <= {size})"""
+        for number, (order, size) in enumerate(boards)
+    )
+    return f"""(
+    WITH eligible AS (SELECT * FROM players WHERE {limits} AND team IS NOT NULL AND player IS NOT NULL),
+    credited AS (SELECT first(team ORDER BY board_no, place) AS team FROM ({listed}) GROUP BY player),
+    starred AS (SELECT replace(team, '76人', '{alias}') AS team, count(*) AS stars FROM credited GROUP BY 1),
+    tally AS (
+        SELECT team, {TALLY} FROM {SIDES.replace("七六人", alias)}
+        WHERE scored <> conceded AND {in_season} GROUP BY team),
+    placed AS (SELECT *, row_number() OVER (ORDER BY win_rate DESC, team) AS place FROM tally)
+    SELECT '{name}' AS setup, team, place, coalesce(wins, 0) AS wins, coalesce(games, 0) AS games, win_rate,
+           coalesce(stars, 0) AS stars
+    FROM placed FULL JOIN starred USING (team))"""
+
+
+_STANDARD_BOARDS = [("points DESC", 50), ("fouls NULLS FIRST", 5), ("turnovers NULLS FIRST", 5), ("blocks DESC", 10)]
+_STANDARD_BOARDS += [("steals DESC", 11), ("assists DESC", 10), ("rebounds DESC", 10)]
+_SPRING_BOARDS = [("assists DESC", 200), ("turnovers NULLS FIRST", 20), ("points DESC", 100)]
+_IN_SPRING = "played_at > TIMESTAMP '2020-01-01' AND played_at < TIMESTAMP '2020-05-01'"
+
+REPORT_PER_SETUP = f"""
+{_setup_report("standard", IN_SEASON, "七六人", ABOVE_LIMITS, _STANDARD_BOARDS)}
+UNION ALL
+{_setup_report("spring", _IN_SPRING, "七十六人", "appearances > 9 AND starts > 0 AND mins > 20", _SPRING_BOARDS)}"""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeboard.signals import features, levels, timeline
-from gaugeboard.signals.controller import features_by_state
+from gaugeboard.signals import features, levels, timeline, tool_life
+from gaugeboard.signals.controller import features_by_state, utilisation
 from gaugeboard.sources.tables import load_table
 
+SURVIVAL_CUT_OFF = datetime(2020, 3, 30)
+
 
 def distinct_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the slot ids that occur, as they are spelled."""
@@ -109,5 +113,15 @@ def spectrum_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.spectrum_bands(_readings(spark, data_dir))
 
 
+def machine_utilisation(spark: SparkSession, data_dir: str, valid_seconds: int = 60) -> DataFrame:
+    """Report how long each machine spent cutting, idle, in setup or in alarm per day."""
+    return utilisation(load_table(spark, data_dir, "controller_lines"), valid_seconds)
+
+
+def tool_survival(spark: SparkSession, data_dir: str, cut_off: datetime = SURVIVAL_CUT_OFF) -> DataFrame:
+    """Estimate what share of cutting tools outlasts each age, per machine and plant-wide."""
+    return tool_life.survival_curves(tool_life.tool_lives(load_table(spark, data_dir, "tool_changes"), cut_off))
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "readings")

@@ -1,6 +1,7 @@
 """What the queries of ``signals`` return, in DuckDB SQL."""
 
 from gaugeboard.plans.shared_sql import FEATURES, GOOD_READINGS, NUMERIC_READINGS, RMS, strict_time
+from gaugeboard.plans.warehouse_sql import CONTROLLER_LOG
 
 _TIMED = rf"""(
     SELECT *, TRY_CAST(stamp[1:2] AS BIGINT) * 3600000 + TRY_CAST(stamp[3:4] AS BIGINT) * 60000
@@ -136,3 +137,27 @@ bins AS (
 SELECT recording_id, CAST((bin + 7) // 8 AS INTEGER) AS band, count(DISTINCT block) AS block_count,
        CASE WHEN 8 * avg(energy) < 1e-12 THEN 0 ELSE 8 * avg(energy) END AS band_power
 FROM bins GROUP BY 1, 2"""
+
+STATE_TIMES_PER_DAY = f"""
+WITH states AS (SELECT machine_id, logged_at, max(state) AS state FROM ({CONTROLLER_LOG}) GROUP BY ALL),
+seconds AS (
+    SELECT machine_id, logged_at + to_seconds(step) AS moment, arg_max(state, logged_at) AS state
+    FROM (SELECT *, unnest(range(60)) AS step FROM states) GROUP BY 1, 2),
+totals AS (
+    SELECT machine_id, CAST(moment AS DATE) AS work_date, state, count(*) AS state_seconds FROM seconds GROUP BY ALL)
+SELECT *, state_seconds / sum(state_seconds) OVER (PARTITION BY machine_id, work_date) AS time_share FROM totals"""
+
+SURVIVAL_CURVES = """
+WITH logged AS (
+    SELECT *, least(min(changed_at) OVER (PARTITION BY tool_id, machine_id, fitted_at), TIMESTAMP '2020-03-30') AS ended
+    FROM tool_changes WHERE fitted_at < TIMESTAMP '2020-03-30' AND (changed_at IS NULL OR changed_at >= fitted_at)),
+lives AS (
+    SELECT machine_id, (epoch_us(ended) - epoch_us(fitted_at) + 3599999999) // 3600000000 AS life_hours,
+           coalesce(bool_or(changed_at = ended AND reason IN ('worn', 'broken')), false) AS failed
+    FROM logged GROUP BY tool_id, machine_id, fitted_at, ended),
+counts AS (
+    SELECT machine_id, life_hours,
+           CAST(sum(count(*)) OVER (PARTITION BY machine_id ORDER BY life_hours DESC) AS BIGINT) AS at_risk,
+           count(*) FILTER (failed) AS failures, count(*) FILTER (NOT failed) AS censored
+    FROM (SELECT * FROM lives UNION ALL SELECT NULL, life_hours, failed FROM lives) GROUP BY machine_id, life_hours)
+SELECT *, product(1 - failures / at_risk) OVER (PARTITION BY machine_id ORDER BY life_hours) AS survival FROM counts"""

@@ -1,6 +1,16 @@
 """What the queries of ``warehouse`` return, in DuckDB SQL."""
 
-from gaugeboard.plans.shared_sql import FEATURES, GOOD_READINGS, SEASON_YEAR, SIDES, TALLY, number, strict_time
+from gaugeboard.plans.shared_sql import (
+    FEATURES,
+    GOOD_READINGS,
+    PARSED_MESSAGES,
+    SEASON_YEAR,
+    SIDES,
+    TALLY,
+    WORK_DATE,
+    number,
+    strict_time,
+)
 
 READING_TEXTS = "SELECT slot_id, stamp, raw_value FROM readings"
 
@@ -39,3 +49,21 @@ SEASON_TALLIES = f"""
 SELECT {SEASON_YEAR} AS season, team, {TALLY},
        max(CASE WHEN year(played_at) < 2020 THEN 1 WHEN year(played_at) = 2020 THEN 2 ELSE 3 END) AS last_load
 FROM {SIDES} WHERE scored <> conceded AND played_at IS NOT NULL GROUP BY season, team"""
+
+FEATURES_PER_ORIGIN_AND_DAY = f"""
+WITH stored AS (
+    SELECT 'history' AS origin, work_date, slot_id, stamp, raw_value FROM readings
+    UNION ALL
+    SELECT if(ends_with(topic, '.x'), 'x', 'other'), {WORK_DATE}, slot_id, stamp, raw_value
+    FROM {PARSED_MESSAGES} WHERE error IS NULL),
+typed AS (
+    SELECT *, CASE WHEN {number("slot_id")} IS NOT NULL AND {number("stamp")} IS NOT NULL
+                   THEN {number("raw_value")} END AS reading
+    FROM stored)
+SELECT origin, work_date, count(*) AS row_count, {FEATURES.replace("count(*)", "count(reading)")}
+FROM typed GROUP BY origin, work_date"""
+
+READINGS_PER_DAY = """
+SELECT work_date, count(*) AS row_count, count(*) - count(raw_value) AS null_values,
+       CAST(sum(length(concat(slot_id, stamp, raw_value))) AS BIGINT) AS text_length, max(loaded_at) AS last_loaded_at
+FROM readings GROUP BY work_date"""

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeboard.functions.moments import feature_columns, merged_moments, moments
-from gaugeboard.functions.numbers import floor_to_multiple, to_number
+from gaugeboard.functions.numbers import floor_to_multiple, multiples_covering, to_number
 from gaugeboard.functions.text import has_fields, split_fields
-from gaugeboard.functions.times import MILLIS_PER_DAY, UTC, local_to_epoch_millis, millis_of_day, parse_local_time
+from gaugeboard.functions.times import (
+    MILLIS_PER_DAY,
+    UTC,
+    local_date,
+    local_to_epoch_millis,
+    millis_of_day,
+    parse_local_time,
+)
 from gaugeboard.operators.joins import as_of_join
 from gaugeboard.operators.rows import OnBad, settle_bad_rows, with_columns_once
 from gaugeboard.signals.readings import numeric_values
@@ -88,6 +95,26 @@ def features_by_state(readings: DataFrame, lines: DataFrame, valid_seconds: int
     return totals.select("machine_id", "state", *feature_columns())
 
 
+def utilisation(lines: DataFrame, valid_seconds: int = 60) -> DataFrame:
+    """Return how long each machine was in each state per day, and that time's share of the machine's day.
+
+    A state holds until the machine's next line, but at most ``valid_seconds``, and of several in one second
+    the greatest counts. Each day is handled apart, with a copy of the states that reach into it.
+    """
+    time, day, valid_ms = F.col("time_ms"), F.col("day_ms"), valid_seconds * 1000
+    logged = parse_controller_lines(lines, "drop").withColumn("time_ms", local_to_epoch_millis(F.col("logged_at"), UTC))
+    states = logged.groupBy("machine_id", "time_ms").agg(F.max("state").alias("state"))
+    by_day = states.withColumn("day_ms", F.explode(multiples_covering(time, time + valid_ms, MILLIS_PER_DAY)))
+
+    following = F.lead(time).over(Window.partitionBy("machine_id", "day_ms").orderBy(time))
+    held_ms = F.least(following, time + valid_ms, day + MILLIS_PER_DAY) - F.greatest(time, day)
+    spells = by_day.withColumn("held_ms", held_ms).where(F.col("held_ms") > 0)
+    totals = spells.groupBy("machine_id", "day_ms", "state").agg(F.expr("sum(held_ms) DIV 1000 AS state_seconds"))
+    share = F.col("state_seconds") / F.sum("state_seconds").over(Window.partitionBy("machine_id", "day_ms"))
+    work_date = local_date(day, UTC).alias("work_date")
+    return totals.select("machine_id", work_date, "state", "state_seconds", share.alias("time_share"))
+
+
 def _split(lines: DataFrame) -> DataFrame:
     return with_columns_once(lines, _fields=split_fields(F.col("line"), DELIMITER, FIELD_COUNT))
 

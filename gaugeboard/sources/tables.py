@@ -15,6 +15,9 @@ SCHEMAS = {
         "raw_value STRING, loaded_at TIMESTAMP_NTZ"
     ),
     "recordings": "recording_id BIGINT, machine_id BIGINT, tool_id BIGINT, started_text STRING, wear_um DOUBLE",
+    "tool_changes": (
+        "tool_id BIGINT, machine_id BIGINT, fitted_at TIMESTAMP_NTZ, changed_at TIMESTAMP_NTZ, reason STRING"
+    ),
     "controller_lines": "line STRING",
     "games": "team STRING, played_at TIMESTAMP_NTZ, outcome STRING, venue STRING, game STRING, league_id BIGINT",
     "players": (

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,16 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Compute ``rows`` once for all their uses in a ``with`` block. They keep their lineage, so nothing can be lost."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def without_estimates(rows: DataFrame) -> DataFrame:
     """Make the planner forget how large it guessed ``rows`` to be.
 

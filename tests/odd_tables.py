@@ -83,9 +83,10 @@ def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
 
 
 def write_odd_tables(folder: Path, seed: int = 1) -> None:
-    """Write all eight tables."""
+    """Write all nine tables."""
     chance = random.Random(seed)
-    for build in (sample_lines, topic_messages, note_messages, readings, recordings, controller_lines, games, players):
+    signal_tables = (sample_lines, topic_messages, note_messages, readings, recordings, controller_lines)
+    for build in (*signal_tables, games, players, tool_changes):
         rows = build(chance)
         chance.shuffle(rows)
         write_table(folder, build.__name__, rows)
@@ -170,6 +171,19 @@ def recordings(chance: random.Random) -> list[tuple]:
     return rows + [(100 + number, 1, 1, text, None) for number, text in enumerate(ODD_TIMES)]
 
 
+def tool_changes(chance: random.Random) -> list[tuple]:
+    cut_off, hour, tick = datetime(2020, 3, 30), timedelta(hours=1), timedelta(microseconds=1)
+    starts = [SKIPPED_IN_NEW_YORK - hour, cut_off - hour, cut_off - tick, cut_off, None]
+    lives = [None, -tick, 0 * hour, tick, hour, hour + tick, 30 * hour]
+    rows = []
+    for _ in range(400):
+        fitted, life = chance.choice(starts), chance.choice(lives)
+        changed = None if life is None else (fitted or cut_off) + life
+        reason = chance.choice(["worn", "worn", "broken", "job_change", "WORN", " worn", "", None])
+        rows.append((chance.randrange(30), chance.choice([1, 1, 2, 3]), fitted, changed, reason))
+    return rows + rows[:50]
+
+
 def controller_lines(chance: random.Random) -> list[tuple]:
     def line(time: object, state: str = "CUT", machine: str = "m1", speed: str = "6500") -> str:
         return ",".join([str(time), state, "P1", speed, "300", "46.8", *["0"] * 20, machine])
@@ -180,6 +194,7 @@ def controller_lines(chance: random.Random) -> list[tuple]:
     lines += [line(now, "ZZZ", machine) for machine in ("", ",x", ",,", "m", "M1", "m02", "m1 ", "m1,extra")]
     lines += [line(now, "ZZZ", machine) for machine in ("m1" + "," * 3000, "m" + "9" * 18, "m" + "1" * 19)]
     lines += [line("2020-03-01 23:59:00", "NIGHT", "m-1"), line(now, '"A,B"')]
+    lines += [line(f"2020-03-{time}", time, "m77") for time in ("04 23:59:10", "04 23:59:50", "05 00:00:20")]
     for _ in range(60):
         moment = now + timedelta(seconds=chance.choice([chance.randrange(-80, 30), chance.randrange(900)]))
         lines.append(line(moment, chance.choice(["CUT", "IDLE", "cut", "", "UNKNOWN"]), f"m{chance.randint(1, 3)}"))

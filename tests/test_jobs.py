@@ -1,23 +1,33 @@
 """The end-to-end jobs on hand-worked cases, most of them through the command line."""
 
+import json
+import os
+import subprocess
+import sys
 import uuid
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+import gaugeboard
 from gaugeboard.cli import main
-from gaugeboard.jobs.signals import load_controller_lines
+from gaugeboard.jobs.signals import load_controller_lines, run_signal_chain
 from gaugeboard.jobs.sports import CHINESE_GAME_COLUMNS, CHINESE_PLAYER_COLUMNS, SourceTable, find_star_teams
 from gaugeboard.operators.rows import select_renamed
-from gaugeboard.plans import players_sql
+from gaugeboard.plans import players_sql, warehouse, warehouse_sql
+from gaugeboard.plans.games_sql import STANDINGS
 from gaugeboard.signals.features import DailyFeatureTable
-from gaugeboard.sources import catalog
+from gaugeboard.sources import catalog, raw_files
+from gaugeboard.sources.jdbc import Database
 from gaugeboard.sources.scratch_database import session_database
+from gaugeboard.sources.table_loads import TableLoads
 from gaugeboard.sources.tables import SCHEMAS, load_table, table_path
+from gaugeboard.sources.topics import FolderBroker
 from gaugeboard.sports.leaderboards import Board, eligible_players, leaderboards, single_board, team_stars
 from gaugeboard.sports.standings import SeasonTallyTable
-from tests.support import assert_same_rows, rows_of, sql_rows, table
+from gaugeboard.streaming.runner import StreamOptions
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows, table
 
 LOGGER_FILES = {
     "sub/a.txt": "Time\tX\n144800.0\t3\n144800.5\t-4\textra\n094800.0\t99\n",
@@ -40,6 +50,8 @@ GAMES = [
 
 def run(*words, **options):
     """Call the command line, turning keyword arguments into its options."""
+    if "table" in options:
+        options["temporary_catalog"] = True
     for name, value in options.items():
         words += (f"--{name.replace('_', '-')}",) + (() if value is True else (value,))
     main([str(word) for word in words])
@@ -72,6 +84,104 @@ def test_starting_the_chain_again_repeats_nothing(spark, loggers, database, targ
     assert rows_of(spark.table(f"{readings}_bad_readings").select("raw_value", "error")) == [("OVER", "raw_value")]
 
 
+def test_the_chain_survives_a_stop_after_each_write_and_takes_a_second_folder(
+    spark, loggers, database, target, workspace, tmp_path, monkeypatch
+):
+    name, broker = workspace.table("readings"), FolderBroker(spark, str(loggers["topic_folder"]))
+
+    def chain(folder, checkpoint):
+        options = StreamOptions(str(tmp_path / checkpoint))
+        slots = run_signal_chain(spark, str(folder), broker, "x", name, database, target, options).collect()
+        bad_readings = sum(row.copies for row in catalog.read_table(spark, f"{name}_bad_readings").collect())
+        return sum(row.value_count for row in slots), spark.table(f"{name}_bad_messages").count(), bad_readings
+
+    def stopping(write):
+        def write_and_stop(*arguments):
+            write(*arguments)
+            raise OSError("stopped")
+
+        return write_and_stop
+
+    writes = [(FolderBroker, "publish"), (TableLoads, "append"), (TableLoads, "preview"), (catalog, "append_table")]
+    for owner, write in [*writes, (Database, "write"), (Database, "execute")]:
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+            patch.setattr(owner, write, stopping(getattr(owner, write)))
+            chain(loggers["folder"], "first run")
+    assert chain(loggers["folder"], "first run") == (6, 1, 1)
+    assert_same_rows(database.read_table(spark, target), [(0.0, 6.0, 5.0, 7.0, 37**0.5), SLOT_EIGHT, SLOT_NINE])
+
+    (tmp_path / "more").mkdir()
+    (tmp_path / "more" / "d.txt").write_text("144100.0\t1\n144100.0\tOVER\n")
+    assert chain(tmp_path / "more", "second run") == (7, 1, 2)
+    assert database.read_table(spark, target).count() == 3 + 4
+
+
+def test_the_chain_stores_a_report_of_every_unreadable_file(
+    spark, loggers, database, target, workspace, tmp_path, monkeypatch
+):
+    names = [f"_{number}.txt" for number in range(25)]
+    for name in names:
+        (loggers["folder"] / name).write_text("144800.0\t1\n")
+    listed = raw_files.list_files(spark, str(loggers["folder"]))
+    monkeypatch.setattr(raw_files, "list_files", lambda *_: listed)
+    for name in names:
+        (loggers["folder"] / name).write_text("1")
+    readings, export = workspace.table("readings"), {"jdbc_url": database.url, "target": target}
+    run("signal-chain", **loggers, table=readings, checkpoint=tmp_path / "run", **export)
+    assert_same_rows(spark.table(f"{readings}_unreadable_files").select("file_path"), zip(names))
+
+
+def test_commands_refuse_a_catalog_that_would_not_outlive_them(spark):
+    with pytest.raises(SystemExit, match="needs a catalog that outlives it"):
+        main(["export-daily-features", "--table", "plant.readings", "--target", "plant.daily"])
+
+
+def test_a_later_process_finds_the_landed_table(spark, loggers, tmp_path):
+    def in_new_process(arguments):
+        command = [sys.executable, "-m", "gaugeboard", *arguments.split(), "--catalog-folder", "catalog"]
+        settings = {"PYTHONPATH": os.path.dirname(gaugeboard.__path__[0]), "MASTER": "local[2]"}
+        return subprocess.check_output(command, cwd=tmp_path, env=os.environ | settings, text=True, timeout=600)
+
+    run("publish-files", **loggers)
+    stream = "--topic-folder topics --topic-pattern x|y --checkpoint run --drain"
+    in_new_process(f"land-topics {stream} --database plant --table readings --by-day --origin first")
+    printed = in_new_process("export-daily-features --table plant.readings --target plant.days")
+    assert "|first" in printed and "|7|6|" in printed.replace(" ", "")
+
+
+def test_compacted_readings_are_all_there_in_one_file_a_day(spark, odd_dir):
+    days = warehouse.compact_readings(spark, odd_dir)
+    assert_matches_sql(days.select(days.columns[:5]), odd_dir, warehouse_sql.READINGS_PER_DAY)
+    loads = dict(sql_rows(odd_dir, "SELECT work_date, count(DISTINCT loaded_at::DATE) FROM readings GROUP BY 1"))
+    assert all(day.files_before >= loads[day.work_date] and day.files_after == 1 for day in days.collect())
+
+
+@pytest.mark.parametrize(
+    "setup",
+    [
+        {"boards": [{"metric": "dunks", "size": 3}]},
+        {"boards": [{"metric": "points", "size": 0}]},
+        {"start": "2021-01-01"},
+        {"limits": {"mins": "many"}},
+        {"aliases": {"": "x"}},
+        {"season": 2019},
+    ],
+)
+def test_an_invalid_setup_is_refused_before_anything_is_written(spark, odd_dir, workspace, setup):
+    with pytest.raises(SystemExit):
+        run("season-report", data=odd_dir, table=workspace.table("report"), setup=json.dumps(setup))
+    assert spark.catalog.listTables(workspace.database) == []
+
+
+def test_a_setup_takes_omitted_settings_from_the_standard(spark, odd_dir, workspace):
+    name, setup = workspace.table("report"), {"name": "one", "boards": [{"metric": "points", "size": 1}]}
+    run("season-report", data=odd_dir, table=name, setup=json.dumps(setup))
+    report = spark.table(name).where("setup = 'one'")
+    assert_same_rows(report.select("place", "team", "wins", "games", "win_rate").dropna(), sql_rows(odd_dir, STANDINGS))
+    assert report.agg(F.sum("stars")).first()[0] == 1
+    assert not spark.table(f"{name}_bad_games").isEmpty() and not spark.table(f"{name}_nameless_players").isEmpty()
+
+
 def test_the_three_signal_jobs_one_by_one(spark, loggers, database, target, workspace, tmp_path, capsys):
     run("publish-files", **loggers, stop_at_empty_line=True)
     assert "published 7 lines" in capsys.readouterr().out
@@ -168,7 +278,8 @@ def test_applying_a_load_again_changes_nothing(spark, odd_dir, workspace, kind,
 
 def test_every_controller_line_is_loaded_or_quarantined(spark, odd_dir, workspace):
     lines = load_table(spark, odd_dir, "controller_lines")
-    load_controller_lines(lines, workspace.table("good"), workspace.table("bad"))
+    for _ in range(2):
+        load_controller_lines(lines, workspace.table("good"), workspace.table("bad"), load="march")
     good, bad = (catalog.read_table(spark, workspace.table(name)) for name in ("good", "bad"))
     assert good.count() + bad.count() == lines.count()
     assert bad.select("line").exceptAll(lines).isEmpty()

@@ -1,7 +1,9 @@
 """The readers return what the writers stored, and both handle failures."""
 
+import itertools
 import random
 from datetime import datetime, timedelta
+from functools import partial
 from unittest import mock
 
 import pytest
@@ -10,33 +12,48 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gaugeboard.session import scoped_settings
-from gaugeboard.sources import catalog
-from gaugeboard.sources.batch_table import BatchTable, KeyedTable
-from gaugeboard.sources.inbox import Inbox
+from gaugeboard.signals.lines import file_report
+from gaugeboard.sources import catalog, compaction, raw_files
+from gaugeboard.sources.batch_table import BatchTable, KeyedTable, SummedTable
+from gaugeboard.sources.folders import Folder
 from gaugeboard.sources.jdbc import Database
 from gaugeboard.sources.scratch_database import scratch_table, session_database
+from gaugeboard.sources.table_loads import TableLoads
 from gaugeboard.sources.tables import SCHEMAS, load_table
-from gaugeboard.sources.text_tree import list_files, read_files, read_text_tree, write_text_tree
+from gaugeboard.sources.text_tree import read_text_tree, write_text_tree
 from gaugeboard.sources.topics import FolderBroker, KafkaBroker
 from gaugeboard.workspace import Workspace, shared_folder
 from tests.support import assert_same_rows, rows_of, table
 
 
-def test_a_text_tree_round_trips_when_files_are_rolled_and_split(spark, odd_dir, tmp_path):
+@pytest.fixture
+def split_at(spark, monkeypatch):
+    """Give a function that makes both readers cut files into pieces of so many bytes."""
+
+    def set_size(size):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        monkeypatch.setattr(raw_files, "read_ranges", partial(raw_files.read_ranges, range_bytes=size))
+
+    yield set_size
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_text_tree_round_trips_when_files_are_rolled_and_split(spark, odd_dir, tmp_path, split_at):
     lines, root = load_table(spark, odd_dir, "sample_lines"), tmp_path / "logger tree"
     write_text_tree(lines, str(root), roll_lines=25)
     assert (root / "a" / "2.txt.roll-11").is_file()
-    assert_same_rows(read_text_tree(spark, str(root), rolled=True, range_bytes=100).lines, rows_of(lines))
+    split_at(100)
+    assert_same_rows(read_text_tree(spark, str(root), rolled=True).lines, rows_of(lines))
     with pytest.raises(FileExistsError):
         write_text_tree(lines, str(root))
 
 
 @pytest.mark.parametrize("range_bytes", [1, 7, 1000])
-def test_every_kind_of_line_end_is_read_at_any_range_size(spark, tmp_path, range_bytes):
+def test_every_kind_of_line_end_is_read_at_any_range_size(spark, tmp_path, split_at, range_bytes):
     # Made-up files, some with a byte that is not UTF-8.
     chance = random.Random(3)
     pieces = [b"\n", b"\r", b"\r\n", b"a", "刀".encode(), b"\xff"]
-    files = {f"{size}.txt": b"".join(chance.choices(pieces, k=size)) for size in range(30)}
+    files = {f"{lead}{size}.txt": b"".join(chance.choices(pieces, k=size)) for size in range(30) for lead in "a_"}
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     expected = [
@@ -44,7 +61,20 @@ def test_every_kind_of_line_end_is_read_at_any_range_size(spark, tmp_path, range
         for name, content in files.items()
         for number, line in enumerate(content.splitlines(), start=1)
     ]
-    assert_same_rows(read_text_tree(spark, str(tmp_path), range_bytes=range_bytes).lines, expected)
+    split_at(range_bytes)
+    assert_same_rows(read_text_tree(spark, str(tmp_path)).lines, expected)
+
+
+def test_ordinary_files_need_no_python_and_a_byte_order_mark_is_kept(spark, tmp_path, split_at):
+    root, lines = tmp_path / "[a] 100%", [*["1 early"] * 70, "x", "", *["1 late"] * 130, ""]
+    (root / "机床 a+b").mkdir(parents=True)
+    (root / "机床 a+b" / "100%20.txt").write_bytes("\r\n".join([*lines, ""]).encode())
+    split_at(700)
+    with mock.patch.object(raw_files, "list_files", side_effect=AssertionError):
+        assert rows_of(file_report(spark, str(root))) == [("机床 a+b/100%20.txt", "100%20.txt", 203, 2, 200, 130, 7)]
+        assert_same_rows(read_text_tree(spark, str(root)).lines.drop("file_path"), enumerate(lines, start=1))
+    (root / "marked").write_text("\ufeff1\n")
+    assert rows_of(read_text_tree(spark, str(root)).lines.where("file_path = 'marked'")) == [("marked", 1, "\ufeff1")]
 
 
 def test_a_large_tree_is_listed_in_several_passes(spark, tmp_path):
@@ -52,18 +82,21 @@ def test_a_large_tree_is_listed_in_several_passes(spark, tmp_path):
     for name in names:
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_text("1")
-    assert_same_rows(list_files(spark, str(tmp_path), entries_per_task=2), [(name, 1, None) for name in names])
+    listed = raw_files.list_files(spark, str(tmp_path), entries_per_task=2)
+    assert_same_rows(listed, [(name, 1, None) for name in names])
 
 
-def test_unreadable_files_are_reported_and_the_others_go_on(spark, tmp_path):
-    for name in ("good", "gone", "cut"):
+def test_unreadable_files_are_reported_and_the_others_go_on(spark, tmp_path, split_at, monkeypatch):
+    for name in ("good", "gone", "_cut"):
         (tmp_path / name).write_text("1\n2\n")
-    listed = list_files(spark, str(tmp_path))
+    listed = raw_files.list_files(spark, str(tmp_path))
+    monkeypatch.setattr(raw_files, "list_files", lambda *_: listed)
     (tmp_path / "gone").unlink()
-    (tmp_path / "cut").write_text("1\n")
-    tree = read_files(str(tmp_path), listed, range_bytes=2)
+    (tmp_path / "_cut").write_text("1\n")
+    split_at(2)
+    tree = read_text_tree(spark, str(tmp_path))
     assert_same_rows(tree.lines, [("good", 1, "1"), ("good", 2, "2")])
-    assert_same_rows(tree.unreadable.select("file_path"), [("gone",), ("cut",)])
+    assert_same_rows(tree.unreadable.select("file_path"), [("gone",), ("_cut",)])
 
 
 @pytest.mark.parametrize("path", ["../outside", "/absolute", "a//b"])
@@ -81,11 +114,6 @@ def test_a_folder_topic_continues_its_offsets_and_takes_a_delivery_once(spark, w
     assert broker.read().count() == 6
 
 
-def test_an_intake_limit_below_one_file_is_refused(spark, workspace):
-    with pytest.raises(ValueError, match="below"):
-        Inbox(spark, workspace.path("inbox"), "n INT", file_rows=10).stream(max_rows=9)
-
-
 def test_kafka_records_become_messages_under_the_right_options(spark):
     # The connector is replaced by a made-up record, and the server name is made up too.
     records = spark.sql("SELECT 't' topic, 3 partition, 9L offset, timestamp_millis(5) timestamp, X'31FF' value")
@@ -194,7 +222,7 @@ def test_a_batch_is_stored_once_and_in_order(spark, workspace):
 
 
 def test_a_keyed_table_replaces_rows_and_bounds_what_a_reader_opens(spark, workspace):
-    keyed = KeyedTable(spark, workspace.path("keyed"), "key STRING, n INT", ["key"], snapshot_every=2)
+    keyed = KeyedTable(spark, workspace.path("keyed"), "key STRING, n INT", ["key"], max_folders=2)
     expected = {}
     for batch_no, keys in enumerate([["a", None], ["b"], ["a"], [None], [], ["c", "b"]]):
         expected |= dict.fromkeys(keys, batch_no)
@@ -213,3 +241,68 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, workspace):
     keyed.merge(ones.where("id > 1"), 2, add)
     assert_same_rows(keyed.read(), enumerate([1, 1, 2, 2]))
     assert keyed.history().where("batch_no = 2").count() == 2
+
+
+def test_what_a_batch_lists_and_reads_does_not_grow_with_history(spark, workspace, monkeypatch):
+    counts = SummedTable(spark, workspace.path("counts"), "id BIGINT, n BIGINT", ["id"], max_folders=8)
+    counts.write(spark.range(200_000, numPartitions=1).withColumn("n", F.lit(1)), 0)
+    listed, matches, opened = [], Folder._matches, []
+    monkeypatch.setattr(Folder, "_matches", lambda *asked: listed.append(len(found := matches(*asked))) or found)
+    for batch_no in range(1, 100):
+        listed.clear()
+        counts.write(spark.range(1, numPartitions=1).withColumn("n", F.lit(1)), batch_no)
+        opened.append((sum(listed), len(counts.live_folders())))
+    # A batch lists the way to its group of 32, that group, and one entry for each live folder.
+    assert max(entries for entries, _ in opened) <= 6 + 32 + 8
+    assert max(folders for _, folders in opened) == 8
+    assert counts.live_folders()[-1].name == "0" * 19, "the large first batch is never written again"
+    assert rows_of(counts.read().where("id < 2").orderBy("id")) == [(0, 100), (1, 1)]
+
+
+def test_a_load_that_stops_while_its_files_are_moved_is_completed_once(spark, workspace, monkeypatch):
+    name, rows = workspace.table("days"), table(spark, "n INT, day STRING", [(1, "a/b"), (2, "it's"), (3, None)])
+    loads, move_to, moves = TableLoads(spark, name, rows.schema, ["day"]), Folder.move_to, iter(range(2))
+    with monkeypatch.context() as stopping, pytest.raises(StopIteration):
+        stopping.setattr(Folder, "move_to", lambda *places: (next(moves), move_to(*places)))
+        loads.append(rows, "first")
+    assert catalog.read_table(spark, name).count() == 1
+    for _ in range(2):
+        loads.append(rows, "first")
+        assert_same_rows(catalog.read_table(spark, name), rows_of(rows))
+    with pytest.raises(ValueError, match="lacks the columns"):
+        loads.append(rows.withColumn("extra", F.lit(1)), "second")
+
+
+@pytest.fixture
+def fragmented(spark, workspace):
+    """A table whose days "a" and null have three files each, and whose day "b" has one."""
+    rows = table(spark, "text STRING, day STRING", itertools.product([None, "", "x", "x"], ["a", None]))
+    loads = TableLoads(spark, workspace.table("fragmented"), rows.schema, ["day"])
+    for load, added in enumerate([rows, rows, rows, rows.withColumn("day", F.lit("b"))]):
+        loads.append(added, str(load))
+    return loads
+
+
+def test_compaction_keeps_all_rows_and_later_loads_and_then_has_nothing_to_do(spark, fragmented):
+    name, before = fragmented.table, rows_of(spark.table(fragmented.table))
+    assert compaction.compact_table(spark, name, small_bytes=10).where("files_after < files_before").isEmpty()
+    report = compaction.compact_table(spark, name).drop("bytes_before")
+    assert_same_rows(report, [("a", 3, 1), (None, 3, 1), ("b", 1, 1)])
+    files = sorted(catalog.read_table(spark, name).inputFiles())
+    compaction.compact_table(spark, name)
+    assert sorted(catalog.read_table(spark, name).inputFiles()) == files
+    fragmented.append(table(spark, "text STRING, day STRING", [("late", "a")]), "late")
+    assert_same_rows(catalog.read_table(spark, name), [*before, ("late", "a")])
+
+
+def test_compaction_that_stops_or_finds_other_rows_leaves_the_table_whole(spark, fragmented, monkeypatch):
+    name, before = fragmented.table, rows_of(spark.table(fragmented.table))
+    with mock.patch.object(compaction, "_fingerprints", side_effect=[{1}, {2}]), pytest.raises(RuntimeError):
+        compaction.compact_table(spark, name)
+    assert len(catalog.read_table(spark, name).inputFiles()) == 7
+    move, moves = catalog.move_partition, iter(range(1))
+    monkeypatch.setattr(catalog, "move_partition", lambda *place: (next(moves), move(*place)))
+    with pytest.raises(StopIteration):
+        compaction.compact_table(spark, name)
+    assert len(catalog.read_table(spark, name).inputFiles()) == 5
+    assert_same_rows(catalog.read_table(spark, name), before)
