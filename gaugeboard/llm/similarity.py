@@ -8,12 +8,16 @@
 
 A pair is thus verified once, however many bands it shares, and a huge group of near copies becomes many equal
 tiles. Tiles return link counts and a spanning forest, so the pairs of a group need never be rows.
+
+Counting a group's links takes all its tiles. Deduplication does not: it first joins up a large group with a linear
+number of tiles, and then skips those whose nodes are known to share a class.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +25,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugeboard.llm.batches import ROW_KEY, bounds_of, changes, over_texts, owners_of, ranges, row_key, whole_text
@@ -34,6 +38,9 @@ BLOCK_NGRAMS = 500_000
 NODE_NGRAMS = 700
 
 _MATRIX_CELLS = 1 << 22
+# Up to this many blocks, all tiles of a group are hardly more than a linear number.
+_FEW_BLOCKS = 4
+_NO_FAMILY = -1
 
 
 @dataclass(frozen=True)
@@ -98,7 +105,8 @@ class JaccardJoin:
         A class is what links connect, named after its least id. ``n_links`` counts the other rows linked to this
         one, copies included.
         """
-        links, roots = self._links_and_roots()
+        stars = self._stars(_with_partners(_in_blocks(self._candidates())))
+        links, roots = stars.groupBy("node").agg(F.sum("n_links").alias("n_links")), _roots(stars)
         leaders = self._nodes.select(F.col("node").alias("root"), F.col("doc_id").alias("class_id"))
         nodes = self._nodes.join(links, "node", "left").join(roots.join(leaders, "root"), "node", "left")
         per_text = nodes.select(
@@ -112,8 +120,12 @@ class JaccardJoin:
 
     def deduplicated(self) -> DataFrame:
         """Keep one row of each class, that with the least id, with all its columns."""
-        _, roots = self._links_and_roots()
-        leaders = self._nodes.join(roots, "node", "left_anti").select(*ROW_KEY)
+        blocks, stars = _in_blocks(self._candidates()), []
+        if not (crowded := blocks.where(F.col("parts") > _FEW_BLOCKS)).isEmpty():
+            stars.append(self._stars(_with_tree_partners(crowded)))
+            blocks = _in_blocks(_with_families(blocks, _roots(stars[0])))
+        stars.append(self._stars(_with_partners(blocks)))
+        leaders = self._nodes.join(_roots(*stars), "node", "left_anti").select(*ROW_KEY)
         rows = self.documents.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in row_key().items()))
         return rows.dropDuplicates(ROW_KEY).join(leaders.hint("shuffle_hash"), ROW_KEY).select("row.*")
 
@@ -128,46 +140,86 @@ class JaccardJoin:
             a, b, jaccard = _linked(tile, similarity)
             return pa.table({"doc_a": tile["doc_id"].take(a), "doc_b": tile["doc_id"].take(b), "jaccard": jaccard})
 
-        return self._tiles().applyInArrow(list_pairs, "doc_a LONG, doc_b LONG, jaccard DOUBLE")
-
-    def _links_and_roots(self) -> tuple[DataFrame, DataFrame]:
-        similarity = self.similarity
-
-        def summarise(tile: pa.Table) -> pa.Table:
-            return _spanning_stars(tile, *_linked(tile, similarity)[:2])
-
-        stars = materialize_and_release(self._tiles().applyInArrow(summarise, "node LONG, parent LONG, n_links LONG"))
-        links = stars.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        return links, roots_of(stars.select("node", "parent").where(F.col("node") != F.col("parent")))
+        tiles = self._tiles(_with_partners(_in_blocks(self._candidates())))
+        return tiles.applyInArrow(list_pairs, "doc_a LONG, doc_b LONG, jaccard DOUBLE")
 
-    def _blocks(self) -> DataFrame:
-        """Return the nodes that share a bucket with another, with these buckets and their block."""
+    def _candidates(self) -> DataFrame:
+        """Return the nodes that share a bucket, with these ``buckets`` and the least node in them as ``anchor``."""
         entries = self._nodes.select("node", F.explode("buckets").alias("bucket"))
         shared = entries.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("size"))
         shared = materialize_and_release(shared.where(F.col("size") > 1))
         candidates = entries.join(shared.hint("shuffle_hash"), "bucket").groupBy("node").agg(
-            F.min("least").alias("anchor"), F.collect_list("bucket").alias("buckets")
+            F.min("least").alias("anchor"), F.collect_list("bucket").alias("buckets"), F.lit(_NO_FAMILY).alias("family")
         )
-        candidates = materialize_and_release(candidates.join(self._nodes.drop("digest", "buckets"), "node"))
-        parts = F.ceil(F.sum(F.col("n_grams") + NODE_NGRAMS) / BLOCK_NGRAMS).alias("parts")
-        split = candidates.join(materialize_and_release(candidates.groupBy("anchor").agg(parts)), "anchor")
-        block = F.xxhash64("anchor", F.pmod("_row_hash", "parts"))
-        return materialize_and_release(split.withColumn("block", block).drop("anchor", "parts", "n_grams"))
-
-    def _tiles(self) -> GroupedData:
-        blocks = self._blocks()
-        entries = blocks.select("node", "block", F.explode("buckets").alias("bucket"))
-        bridges = entries.groupBy("bucket").agg(F.collect_set("block").alias("others")).where(F.size("others") > 1)
-        others = F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")
-        partners = entries.join(materialize_and_release(bridges), "bucket").groupBy("node").agg(others)
-        wanted = blocks.drop("buckets", "doc_id").join(partners, "node", "left")
+        return candidates.join(self._nodes.drop("digest", "buckets", "doc_id"), "node")
 
+    def _tiles(self, wanted: DataFrame) -> GroupedData:
+        """Send each node's text to the tiles of its ``block`` with each of its ``others``."""
+        wanted = wanted.select(*ROW_KEY, "node", "copies", "block", "others")
         texts = self._keyed.join(wanted.hint("shuffle_hash"), ROW_KEY).dropDuplicates(["node"])
-        other = F.explode(F.coalesce("others", F.array("block"))).alias("other")
+        other = F.explode("others").alias("other")
         sent = texts.select("node", F.col("doc_id").cast("long"), "copies", "block", whole_text().alias("text"), other)
         tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
         return sent.withColumns(tile).groupBy(*tile)
 
+    def _stars(self, wanted: DataFrame) -> DataFrame:
+        similarity = self.similarity
+
+        def summarise(tile: pa.Table) -> pa.Table:
+            return _spanning_stars(tile, *_linked(tile, similarity)[:2])
+
+        stars = self._tiles(wanted).applyInArrow(summarise, "node LONG, parent LONG, n_links LONG")
+        return materialize_and_release(stars)
+
+
+def _parts() -> Column:
+    return F.ceil(F.sum(F.col("n_grams") + NODE_NGRAMS) / BLOCK_NGRAMS).alias("parts")
+
+
+def _block(part: Column) -> Column:
+    return F.xxhash64("family", "anchor", part)
+
+
+def _in_blocks(candidates: DataFrame) -> DataFrame:
+    """Deal the nodes of each anchor into as many ``parts`` as keep its blocks within their size."""
+    candidates, group = materialize_and_release(candidates), ["family", "anchor"]
+    split = candidates.join(materialize_and_release(candidates.groupBy(*group).agg(_parts())), group)
+    part = F.pmod("_row_hash", "parts")
+    return materialize_and_release(split.withColumns({"part": part, "block": _block(part)}))
+
+
+def _with_partners(blocks: DataFrame) -> DataFrame:
+    """Add the blocks that a node shares a bucket with as its ``others``, but not those of its own family, if any."""
+    entries = blocks.select("node", "family", "block", F.explode("buckets").alias("bucket"))
+    members = entries.groupBy("bucket").agg(F.collect_set(F.struct("family", "block")).alias("members"))
+    bridges = members.where(F.size("members") > 1).withColumn("family", F.explode(F.array_distinct("members.family")))
+    strangers = F.filter("members", lambda member: (member.family != F.col("family")) | (member.family == _NO_FAMILY))
+    bridges = materialize_and_release(bridges.select("bucket", "family", strangers["block"].alias("others")))
+
+    others = F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")
+    partners = entries.join(bridges, ["bucket", "family"]).groupBy("node").agg(others)
+    return blocks.join(partners, "node", "left").withColumn("others", F.coalesce("others", F.array("block")))
+
+
+def _with_tree_partners(blocks: DataFrame) -> DataFrame:
+    """Pair each block with itself and with its neighbours in a binary tree of its anchor's blocks."""
+    part = F.col("part")
+    near = F.array_distinct(F.array(part, F.shiftright(part, 1), 2 * part, 2 * part + 1))
+    return blocks.withColumn("others", F.transform(F.filter(near, lambda other: other < F.col("parts")), _block))
+
+
+def _with_families(blocks: DataFrame, roots: DataFrame) -> DataFrame:
+    """Make each class that is already known to fill several blocks a ``family``, which is its own anchor."""
+    nodes = blocks.drop("family", "parts", "part", "block").join(roots, "node", "left")
+    nodes = materialize_and_release(nodes.withColumn("root", F.coalesce("root", "node")))
+    large = nodes.groupBy("root").agg(_parts()).where(F.col("parts") > 1).select("root", F.col("root").alias("family"))
+    marked = nodes.join(materialize_and_release(large), "root", "left").drop("root")
+    return marked.withColumn("anchor", F.coalesce("family", "anchor")).fillna({"family": _NO_FAMILY})
+
+
+def _roots(*stars: DataFrame) -> DataFrame:
+    return roots_of(reduce(DataFrame.union, stars).select("node", "parent").where(F.col("node") != F.col("parent")))
+
 
 def _ngrams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the hashes of all n-grams, text after text, and how many each text has."""

@@ -52,6 +52,20 @@ def test_large_group_chain_copies_and_odd_rows(spark, at_scale, monkeypatch):
     assert Counter(row.doc_id for row in kept.collect()) == Counter({row[1] for row in expected}) + Counter([9050])
 
 
+def test_deduplication_sends_each_near_copy_to_few_tiles_however_large_its_group(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_NGRAMS", 15_000)
+    tiles, sent = JaccardJoin._tiles, []
+
+    def counted(join, wanted):
+        sent.append(wanted.selectExpr("sum(size(others))").first()[0])
+        return tiles(join, wanted)
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", counted)
+    rows = [(n, edited(prose("base", 150), [n % 150], f"w{n}")) for n in range(1000)]
+    assert [row.doc_id for row in JaccardJoin(documents(spark, rows)).deduplicated().collect()] == [0]
+    assert sum(sent) < 4 * len(rows)
+
+
 def test_pairs_on_and_just_below_the_threshold(spark):
     rows = [(100 * n + cut, prose(n, 104 - cut)) for n in range(30) for cut in (0, 20, 21)]
     expected = [(rows[a][0], rows[b][0], jaccard) for a, b, jaccard in all_links(rows)]
