@@ -5,13 +5,14 @@ and each item that it retrieves is verified by the overlap of its question and i
 and long items are indexed in pieces of half a passage, so each piece lies whole within some passage.
 
 The index goes to the documents, which are not shuffled. Items are measured first, and a set beyond
-``shard_bytes`` is indexed and searched one shard after another.
+``shard_bytes`` is indexed and searched one shard after another; only then are the finds joined back.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from gaugeboard.llm.batches import over_texts, owners_of, ranges, whole_text
+from gaugeboard.llm.batches import ROW_KEY, over_texts, owners_of, ranges, row_key, whole_text
 from gaugeboard.llm.wand import Bm25Index
 from gaugeboard.llm.words import LETTERS_AND_DIGITS, Words, sequence_hashes
 from gaugeboard.workspace import materialize
@@ -42,8 +43,8 @@ class LeakRule:
 
     A passage retrieves the items that score at least ``min_score``, where a copy scores 1 or more. The overlap of a
     question or an answer is the share of its words inside runs of ``gram_words`` that the text also has; a shorter
-    answer must occur whole. The item has leaked if an overlap of ``min_overlap`` covers at least ``min_words``
-    words, in either part or in both together, or if the text quotes ``quote_words`` consecutive words of it.
+    one must occur whole. The item has leaked if its question has an overlap of ``min_overlap`` and the two overlaps
+    cover at least ``min_words`` words, or if the text quotes any ``quote_words`` consecutive words of it.
     """
 
     min_score: float = 0.25
@@ -86,10 +87,12 @@ def _with_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule, shard_by
         benchmark, result_type = _Benchmark(own.toArrow(), rule), to_arrow_type(DataType.fromDDL(_LEAKS))
         return over_texts(lambda texts: pa.array(benchmark.leaks(texts), result_type), _LEAKS, whole_text("row.text"))
 
-    rows = documents.select(F.struct("*").alias("row")).withColumn("leaks", search(0))
-    for shard in range(1, shards):
-        rows = materialize(rows).withColumn("leaks", F.concat("leaks", search(shard)))
-    return rows.withColumn("leaks", F.sort_array("leaks"))
+    rows = documents.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in row_key().items()))
+    if shards == 1:
+        return rows.select("row", F.sort_array(search(0)).alias("leaks"))
+    found = (materialize(rows.select(*ROW_KEY, F.explode(search(shard)).alias("leak"))) for shard in range(shards))
+    per_row = reduce(DataFrame.union, found).groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+    return rows.join(per_row, ROW_KEY, "left").select("row", F.coalesce("leaks", F.array()).alias("leaks"))
 
 
 class _Benchmark:
@@ -132,8 +135,9 @@ class _Benchmark:
         rule, (start, middle, end) = self.rule, self.bounds[2 * item : 2 * item + 3]
         parts = {"question_overlap": self.hashes[start:middle], "answer_overlap": self.hashes[middle:end]}
         covered = {name: _covered(part, text, min(rule.gram_words, len(part))) for name, part in parts.items()}
-        evidence = sum(covered[name] for name, part in parts.items() if covered[name] >= rule.min_overlap * len(part))
-        if evidence >= rule.min_words or _covered(self.hashes[start:end], text, rule.quote_words):
+        is_asked = covered["question_overlap"] >= rule.min_overlap * max(middle - start, 1)
+        is_quoted = _covered(self.hashes[start:end], text, rule.quote_words) > 0
+        if is_quoted or is_asked and sum(covered.values()) >= rule.min_words:
             return {name: covered[name] / len(part) if len(part) else None for name, part in parts.items()}
         return None
 

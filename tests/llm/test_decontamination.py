@@ -55,7 +55,7 @@ def test_planted_items(spark, shard_bytes):
     clean += [(n, prose(n, 400)) for n in range(302, 330)] + odd_documents()
     rows, benchmark = documents(spark, leaky + clean), with_clashes(table(spark, ITEMS, items))
 
-    found = {row.doc_id: row.leaks for row in find_leaks(rows, benchmark, shard_bytes=shard_bytes).collect() if row.leaks}
+    found = {key: leaks for key, leaks in find_leaks(rows, benchmark, shard_bytes=shard_bytes).collect() if leaks}
     assert set(found) == {key for key, _ in leaky}
     summary = {key: [(leak.item_id, *leak[2:4]) for leak in leaks] for key, leaks in found.items()}
     assert summary[0] == summary[63] == [(1, 1.0, 1.0)] and summary[200] == [(1, 1.0, 0.0)]
