@@ -84,7 +84,9 @@ class Bm25Index:
         is_open = pivots < self.n_entries
         return queries[is_open], cursors[is_open], pivots[is_open]
 
-    def _step(self, queries: np.ndarray, cursors: np.ndarray, pivots: np.ndarray, needed: int, hits: list) -> np.ndarray:
+    def _step(
+        self, queries: np.ndarray, cursors: np.ndarray, pivots: np.ndarray, needed: int, hits: list[np.ndarray]
+    ) -> np.ndarray:
         """Score each pivot if the blocks around it allow, and else skip to where the first of these blocks ends."""
         firsts, owners = _groups(queries)
         is_leading = self.entries[cursors] <= pivots

@@ -113,7 +113,9 @@ def read_archives(spark: SparkSession, folder: str, on_bad: Literal["fail", "kee
     return listing.select("path").mapInArrow(read_files, RECORD_SCHEMA)
 
 
-def format_record(date: str, page_id: int | None, url: str | None, payload: bytes, original: int | None = None) -> bytes:
+def format_record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, original: int | None = None
+) -> bytes:
     """Return a response record, or a revisit of the page ``original``. Ids are kept in extension fields."""
     digest, is_revisit = _digest(payload), original is not None
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)

@@ -15,7 +15,7 @@ NAMES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general",
 
 def exact_report(doc_id, text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-    places = [(n, label) for n in range(len(words)) for name, label in NAMES.items() if (*words[n : n + len(name)],) == name]
+    places = [(n, NAMES[name]) for n in range(len(words)) for name in NAMES if (*words[n : n + len(name)],) == name]
     starts, labels = [n for n, _ in places], ",".join(sorted({label for _, label in places}))
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 

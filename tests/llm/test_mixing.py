@@ -69,7 +69,8 @@ def test_empty_table(spark):
 
 
 def test_query_is_native_and_repeatable(spark, sample_dir):
-    result, stored = queries.source_mix(spark, sample_dir), stored_rows(sample_dir, "documents", "doc_id", "source", "text")
+    result = queries.source_mix(spark, sample_dir)
+    stored = stored_rows(sample_dir, "documents", "doc_id", "source", "text")
     assert_meets_targets(result.collect(), {row[0]: row[1] for row in stored})
     assert_same_rows(result.select("doc_id", "size"), [(key, len(text.encode().split())) for key, _, text in stored])
     assert_same_rows(queries.source_mix(spark, sample_dir), rows_of(result))

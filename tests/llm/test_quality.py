@@ -50,7 +50,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     rows = [(n, prose(n, 20 + n) if n % 3 else f"{prose(n, 1)} " * n) for n in range(90)]
     results = []
     for flipped in (False, True):
-        folder, labels = tmp_path / str(flipped), [(n, int((n % 3 > 0) != (flipped and is_held_out(n)))) for n in range(90)]
+        folder = tmp_path / str(flipped)
+        labels = [(n, int((n % 3 > 0) != (flipped and is_held_out(n)))) for n in range(90)]
         documents(spark, rows + odd_documents()).write.parquet(str(folder / "documents.parquet"))
         with_clashes(table(spark, LABELS, labels)).write.parquet(str(folder / "labels.parquet"))
         results.append(rows_of(queries.quality_scores(spark, str(folder))))

@@ -42,7 +42,8 @@ def test_passages_copies_and_odd_rows(spark, at_scale, monkeypatch):
 def test_texts_of_two_words_where_minimisers_tie_everywhere(spark, window):
     chance = random.Random(window)
     rows = [(n // 2, " ".join(chance.choices("ab", k=chance.randint(0, 90)))) for n in range(60)]
-    assert_same_rows(remove_repeated_passages(documents(spark, rows), window).drop("removed"), brute_force(rows, window))
+    result = remove_repeated_passages(documents(spark, rows), window)
+    assert_same_rows(result.drop("removed"), brute_force(rows, window))
 
 
 def test_a_line_in_every_document_leads_no_bucket(spark):

@@ -29,7 +29,7 @@ def nameless_page(n, paragraphs):
 
 
 def test_the_template_finds_articles_that_a_single_page_hides(spark, at_scale):
-    articles = [[prose(n, 4), "A line in every article.", *(prose((n, k), 60) for k in range(n % 5))] for n in range(20)]
+    articles = [[prose(n, 4), "In every article.", *(prose((n, k), 60) for k in range(n % 5))] for n in range(20)]
     rows = [(n, f"https://User@Site.example:80/{n}", nameless_page(n, blocks)) for n, blocks in enumerate(articles)]
     assert main_text(Page(rows[1][2]), {}).endswith(prose("terms", 600))
     expected = [(*row[:2], "\n\n".join(blocks)) for row, blocks in zip(rows, articles)]
@@ -39,7 +39,8 @@ def test_the_template_finds_articles_that_a_single_page_hides(spark, at_scale):
 def test_odd_rows_and_a_host_whose_pages_share_one_article(spark):
     long = prose("long", 200_000)
     cases = [(None, None, None, ""), (1, "no url", "", ""), (1, "http://b.example", f"<p>{long}", long)]
-    cases += [(n, f"http://c.example/{n}", f"<div>{n}</div><div><h1>T</h1><p>{long[:90]}x</p></div>", f"T\n\n{long[:90]}x") for n in range(4)]
+    shared = f"<div><h1>T</h1><p>{prose(1, 20)}</p></div>"
+    cases += [(n, f"http://c.example/{n}", f"<div>{n}</div>{shared}", f"T\n\n{prose(1, 20)}") for n in range(4)]
     assert_same_rows(extract_main_text(pages(spark, [case[:3] for case in cases])), [(*c[:2], c[3]) for c in cases])
 
 
@@ -50,10 +51,12 @@ def test_empty_table(spark):
 @pytest.mark.parametrize(
     "markup, text",
     [
-        ("<P>a &amp;lt; <b>b</b>c\n d&#x1F600;<br>e<br> <br>f<p title='>'>1 < 2</span></div>", "a &lt; bc d😀 e\n\nf\n\n1 < 2"),
+        ("<P>a &amp;lt; <b>b</b>c\n d&#x1F600;<br>e<br> <br>f", "a &lt; bc d😀 e\n\nf"),
+        ("<p title='>'>1 < 2</span></div>", "1 < 2"),
         ('<title>t</title><script>"</p>x"</script><!-- <p>y --><style>z</style><svg/>kept<script>open', "kept"),
         ("<header>site</header><article><header><h1>T</h1></header><p>a</article><footer>f</footer>", "T\n\na"),
-        ('<main><p>a<div class="ad-box">b</div><form>c</form><p hidden>d<p>e<div id="comments"><p>f</div></main>', "a\n\ne"),
+        ('<main><p>a<div class="ad-box">b</div><form>c</form><p hidden>d<p>e</main>', "a\n\ne"),
+        ('<article><p>a<div id="comments"><p>a longer reply</div></article>', "a"),
         ('<form><div class="has-sidebar"><h1>T</h1><div class="text"><p>the body</div></div></form>', "T\n\nthe body"),
         ("<div><section><p>one</section><section><p>and two</section></div>", "one\n\nand two"),
         ("<article><ul><li>a<li><a href=x>b</a></ul><table><tr><td>c<td>d</table></article>", "a\n\nb\n\nc\n\nd"),

@@ -49,7 +49,8 @@ def test_round_trip_with_revisits(spark, at_scale, tmp_path, min_bytes):
     magic, size = struct.unpack_from("<II", data)
     frames = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(data[8 : 8 + size]))
     alone = frames.decompressobj().decompress(data[responses[-1].offset :])
-    assert magic == 0x184D2A5D and alone.startswith(b"WARC/1.1\r\n") and alone.endswith(responses[-1].payload + b"\r\n\r\n")
+    assert magic == 0x184D2A5D and alone.startswith(b"WARC/1.1\r\n")
+    assert alone.endswith(responses[-1].payload + b"\r\n\r\n")
 
 
 # These records are corrupted on purpose.
@@ -71,7 +72,8 @@ def test_a_faulty_record_is_reported_and_the_next_is_read(record, error):
 
 def test_compressed_dictionary_and_foreign_skippable_frame():
     dictionary = zstandard.train_dictionary(4096, [RECORD] * 20, k=64, d=8)
-    packed, frame = zstandard.compress(dictionary.as_bytes()), zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD)
+    packed = zstandard.compress(dictionary.as_bytes())
+    frame = zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD)
     data = struct.pack("<II", 0x184D2A5D, len(packed)) + packed + frame + struct.pack("<IIH", 0x184D2A50, 2, 0) + frame
     assert [record["page_id"] for record in read_records(pa.BufferReader(data))] == [1, 1]
     assert "dictionary" in next(read_records(pa.BufferReader(data[:20])))["error"]
