@@ -71,6 +71,6 @@ def export_tokens(documents: DataFrame, folder: str | None = None, tokenizer_dir
     spark = documents.sparkSession
     folder = folder or Workspace(spark).path("tokens")
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    write_token_files(documents, folder, Vocabulary(path, END_ID, splits_at_white_space=True))
+    write_token_files(documents, folder, Vocabulary(path, END_ID, by_word=True))
     stored = read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

@@ -23,16 +23,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from gaugeboard.llm.batches import bounds_of, changes, sliced, whole_text
+from gaugeboard.llm.batches import changes, sliced, whole_text
+from gaugeboard.llm.encoders import Encoder, WordEncoder
 from gaugeboard.sources.folders import Folder
 from gaugeboard.sources.task_files import TaskFiles
 
-SHARD_TEXT_BYTES = 48 << 20
+SHARD_TEXT_BYTES = 32 << 20
 
-_CACHED_WORDS = 800_000
-_WORDS_PER_CALL = 2_000
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -40,13 +38,12 @@ _TOKENS_PER_BATCH = 1 << 20
 class Vocabulary:
     """A JSON file of the ``tokenizers`` library, and the id that ends each document.
 
-    Set ``splits_at_white_space`` only for a tokenizer that drops white space and never looks across it. Each
-    distinct word is then encoded once per task, which gives the same ids several times faster.
+    ``by_word`` is several times faster, and right for the tokenizers that ``WordEncoder`` describes.
     """
 
     path: str
     end_id: int
-    splits_at_white_space: bool = False
+    by_word: bool = False
 
 
 def write_token_files(
@@ -62,12 +59,17 @@ def write_token_files(
     target = Folder(spark, folder)
     if target.exists():
         raise FileExistsError(f"{target.uri} already exists")
-    uri, definition = target.uri, spark.sparkContext.broadcast(Path(vocabulary.path).read_text("utf-8"))
+    uri, shared = target.uri, spark.sparkContext.broadcast({"definition": Path(vocabulary.path).read_text("utf-8")})
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            encoder, shard = _Encoder(definition.value, vocabulary), TaskContext.get().partitionId()
-            yield pa.RecordBatch.from_pylist([_write_shard(TaskFiles(uri), shard, chain([first], batches), encoder)])
+        if (first := next(batches, None)) is None:
+            return
+        # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
+        if "encoder" not in shared.value:
+            kind = WordEncoder if vocabulary.by_word else Encoder
+            shared.value["encoder"] = kind(shared.value["definition"], vocabulary.end_id)
+        encoder, shard = shared.value["encoder"], TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_pylist([_write_shard(TaskFiles(uri), shard, chain([first], batches), encoder)])
 
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(math.ceil(text_bytes / shard_text_bytes), spark.sparkContext.defaultParallelism)
@@ -97,40 +99,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read_shards, schema)
 
 
-class _Encoder:
-    """Turns texts into the bytes of their ids."""
-
-    def __init__(self, definition: str, vocabulary: Vocabulary):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        largest = max(vocabulary.end_id, *self.tokenizer.get_vocab().values())
-        self.dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
-        self.end = np.array(vocabulary.end_id, self.dtype).tobytes()
-        self.by_word = vocabulary.splits_at_white_space
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self.by_word:
-            encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-            return [np.array(encoding.ids, self.dtype).tobytes() + self.end for encoding in encodings]
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        split = [text.split() for text in texts.cast(pa.large_binary()).to_pylist()]
-        unknown = list(set(chain.from_iterable(split)).difference(self.known))
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-        return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode() for word in words]
-        encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.dtype).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * self.dtype.itemsize
-        self.known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
-
-
-def _write_shard(files: TaskFiles, shard: int, batches: Iterator[pa.RecordBatch], encoder: _Encoder) -> dict[str, int]:
+def _write_shard(files: TaskFiles, shard: int, batches: Iterator[pa.RecordBatch], encoder: Encoder) -> dict[str, int]:
     n_documents, n_tokens, token_bytes = 0, 0, encoder.dtype.itemsize
     with (
         files.create(f"{shard:06}.tokens") as tokens,
@@ -139,12 +108,11 @@ def _write_shard(files: TaskFiles, shard: int, batches: Iterator[pa.RecordBatch]
     ):
         offsets.write(np.zeros(1, "<u8"))
         for batch in sliced(batches):
-            encoded = encoder.encode(batch["text"])
-            ends = n_tokens + bounds_of([len(ids) // token_bytes for ids in encoded])[1:]
-            tokens.write(b"".join(encoded))
-            offsets.write(ends.astype("<u8"))
+            ids, ends = encoder.encode(batch["text"])
+            tokens.write(ids)
+            offsets.write((n_tokens + ends).astype("<u8"))
             doc_ids.write(batch["doc_id"].drop_null().to_numpy().astype("<i8"))
-            n_documents, n_tokens = n_documents + len(batch), int(ends[-1])
+            n_documents, n_tokens = n_documents + len(batch), n_tokens + len(ids)
     return {"shard": shard, "n_documents": n_documents, "n_tokens": n_tokens, "token_bytes": token_bytes}
 
 

@@ -15,6 +15,7 @@ from tests.llm.corpus import documents, odd_documents, prose, stored_rows
 from tests.support import assert_same_rows
 
 TRICKY = ["It's <|endoftext|>x  'll", "ΟΔΟΣ Σ ́a J̌ İ", "a b\u0085c 12 ３４", "  　"]
+TRICKY += [".a..b's,'. 1.5 é, <|endoftext|>.", "ends in a", ", starts", "a \x01 b\x01"]
 
 
 def vocabulary_path(name):
