@@ -12,8 +12,7 @@ first salted over all buckets and merged in stages.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -34,7 +33,7 @@ MINIMISER_WORDS = 5
 FREQUENT_PHRASES = 1 << 17
 WINDOWS_PER_BUCKET = 100_000
 WINDOWS_PER_RUN = 1024
-SALTS_PER_MERGE = 2048
+SALTS_PER_MERGE = 32
 
 _FREQUENT_IN_SLICE = 3
 _FREQUENT_BIT = 1 << 62
@@ -43,6 +42,8 @@ _FREQUENT_BIT = 1 << 62
 _RUNS = "minimiser LONG, packed BINARY, _row_id LONG, _row_hash LONG, start LONG, end LONG"
 _RESULT = "n_words LONG, n_removed LONG, removed ARRAY<STRUCT<start: LONG, end: LONG>>, kept_text STRING"
 
+Codec = Callable[[bytes], bytes]
+
 
 def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
     """Remove each word inside ``window`` consecutive words that also occur in a document with a smaller id.
@@ -68,7 +69,7 @@ def _repeated_spans(rows: DataFrame, window: int) -> DataFrame:
     phrase_words = min(MINIMISER_WORDS, window)
     frequent, n_words = _frequent_phrases(rows, phrase_words)
     dictionary = train_dictionary(rows, F.col("text"))
-    buckets = max(math.ceil(n_words / WINDOWS_PER_BUCKET), 4 * shuffle_partitions(rows.sparkSession))
+    tasks = shuffle_partitions(rows.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress, listed = compressor(dictionary, level=1, write_dict_id=False).compress, pd.Index(frequent)
@@ -78,14 +79,20 @@ def _repeated_spans(rows: DataFrame, window: int) -> DataFrame:
     def settle(bucket: pd.DataFrame) -> pd.DataFrame:
         return _settle(bucket.drop(columns="bucket"), window, decompressor(dictionary).decompress)
 
-    runs, stages, salts = rows.mapInArrow(pack, _RUNS), [], 1 << buckets.bit_length()
-    while True:
+    def buckets_for(windows: int) -> int:
+        return tasks * (windows // (tasks * WINDOWS_PER_BUCKET) + 1)
+
+    runs, stages, windows = rows.mapInArrow(pack, _RUNS), [], n_words
+    salts = 1 << buckets_for(windows).bit_length()
+    while salts and windows is not None:
         salt = F.when(F.col("minimiser") >= _FREQUENT_BIT, F.pmod("_row_hash", F.lit(salts)))
-        dealt = runs.withColumn("bucket", F.pmod(F.xxhash64("minimiser", salt), F.lit(buckets))).groupBy("bucket")
+        bucket = F.pmod(F.xxhash64("minimiser", salt), F.lit(buckets_for(windows))).cast("int")
+        dealt = runs.withColumn("bucket", bucket).repartitionById(tasks, F.col("bucket")).groupBy("bucket")
         stages.append(materialize_and_release(dealt.applyInPandas(settle, _RUNS)))
-        if salts == 1:
-            return reduce(DataFrame.union, stages).where(F.col("packed").isNull())
-        runs, salts = stages[-1].where(F.col("packed").isNotNull()), max(salts // SALTS_PER_MERGE, 1)
+        runs = stages[-1].where(F.col("packed").isNotNull())
+        windows = runs.agg(F.sum(F.col("end") - F.col("start") - window + 1)).first()[0]
+        salts = max(salts // SALTS_PER_MERGE, 1) if salts > 1 else 0
+    return reduce(DataFrame.union, stages).where(F.col("packed").isNull())
 
 
 def _frequent_phrases(rows: DataFrame, phrase_words: int) -> tuple[np.ndarray, int]:
@@ -108,7 +115,7 @@ def _phrase_hashes(words: Words, phrase_words: int) -> np.ndarray:
     return sequence_hashes(words.hashes, phrase_words).view(np.int64) & (_FREQUENT_BIT - 1)
 
 
-def _runs(batch: pa.RecordBatch, window: int, phrase_words: int, frequent: pd.Index, compress) -> pa.RecordBatch:
+def _runs(batch: pa.RecordBatch, window: int, phrase_words: int, frequent: pd.Index, compress: Codec) -> pa.RecordBatch:
     """Cut texts into runs of consecutive windows that share their minimiser."""
     words = Words(batch["text"])
     phrases = _phrase_hashes(words, phrase_words)
@@ -140,7 +147,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _settle(runs: pd.DataFrame, window: int, decompress) -> pd.DataFrame:
+def _settle(runs: pd.DataFrame, window: int, decompress: Codec) -> pd.DataFrame:
     """Return the spans that a bucket shows to be repeated, and the salted runs that must still meet the others."""
     runs = runs.drop_duplicates([*ROW_KEY, "start"])
     is_copy = runs._row_id > runs.groupby("packed", sort=False)._row_id.transform("min")
