@@ -47,7 +47,7 @@ def title_chances(games: DataFrame, season: int, cut_off: datetime, trials: int
 
 
 def _final_wins(teams: Lookup, ahead: DataFrame, bundles: int, seed: int) -> DataFrame:
-    """Return per ``bundle`` of trials the final wins, a column per trial, of the teams that can still reach the lead."""
+    """Return per ``bundle`` of trials the final wins, a column per trial, of the teams still in the race."""
     strength = (F.col("wins") + 1) / (F.col("losses") + 1)
     leads = Lookup(teams.rows.groupBy("league_id").agg(F.max("wins").alias("lead")), ["league_id"])
     can_lead = F.col("wins") + F.col("remaining") >= F.col("lead")

@@ -34,8 +34,8 @@ def split_at(spark, monkeypatch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
         monkeypatch.setattr(raw_files, "read_ranges", partial(raw_files.read_ranges, range_bytes=size))
 
-    yield set_size
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.maxPartitionNum": 16}):
+        yield set_size
 
 
 def test_a_text_tree_round_trips_when_files_are_rolled_and_split(spark, odd_dir, tmp_path, split_at):
@@ -77,6 +77,13 @@ def test_ordinary_files_need_no_python_and_a_byte_order_mark_is_kept(spark, tmp_
     assert rows_of(read_text_tree(spark, str(root)).lines.where("file_path = 'marked'")) == [("marked", 1, "\ufeff1")]
 
 
+def test_a_tree_that_spark_cannot_list_is_still_read(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("1\n")
+    missing = Folder(spark, str(tmp_path / "missing"))
+    with mock.patch.object(Folder, "size", side_effect=missing.size):
+        assert rows_of(read_text_tree(spark, str(tmp_path)).lines) == [("a.txt", 1, "1")]
+
+
 def test_a_large_tree_is_listed_in_several_passes(spark, tmp_path):
     names = [f"{a}/{b}/file" for a in "abc" for b in "xy"]
     for name in names:
