@@ -152,7 +152,8 @@ def _settle(runs: pd.DataFrame, window: int, decompress: Codec) -> pd.DataFrame:
     runs = runs.drop_duplicates([*ROW_KEY, "start"])
     is_copy = runs._row_id > runs.groupby("packed", sort=False)._row_id.transform("min")
     copies, originals = runs[is_copy], runs[~is_copy]
-    rivals = originals[originals.minimiser.duplicated(keep=False)]
+    distinct = originals.drop_duplicates("packed")
+    rivals = distinct[distinct.minimiser.duplicated(keep=False)]
 
     words = Words(pa.array(map(decompress, rivals.packed), pa.large_binary()))
     windows = words.window_starts(window)
@@ -164,9 +165,12 @@ def _settle(runs: pd.DataFrame, window: int, decompress: Codec) -> pd.DataFrame:
     np.minimum.at(earliest, ranks, doc_ids)
 
     firsts, counts = _stretches(windows[doc_ids > earliest[ranks]], words.owners)
-    overlaps = rivals.iloc[words.owners[firsts]]
-    starts = overlaps.start.to_numpy() + firsts - words.bounds[words.owners[firsts]]
-    spans = pd.concat([copies, overlaps.assign(start=starts, end=starts + counts + window - 1)]).assign(packed=None)
+    holders = words.owners[firsts]
+    stretches = rivals[["packed"]].iloc[holders].assign(lead=firsts - words.bounds[holders], length=counts + window - 1)
+    overlaps = originals.merge(stretches, on="packed")
+    overlaps["start"] += overlaps.lead
+    overlaps["end"] = overlaps.start + overlaps.length
+    spans = pd.concat([copies, overlaps[runs.columns]]).assign(packed=None)
     return pd.concat([spans, originals[originals.minimiser >= _FREQUENT_BIT]])
 
 

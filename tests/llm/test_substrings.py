@@ -31,6 +31,7 @@ def test_passages_copies_and_odd_rows(spark, at_scale, monkeypatch):
     passage, long = prose("passage", 60), prose("long", 30_000)
     rows = [(n, f"{prose(n, n)}\n{passage}\t {prose(-n, 7)}") for n in range(100, 0, -1)]
     rows += [(200, long), (-200, edited(long, [0, 49, 100, 151, 20_000])), (201, "ha " * 5000), (202, "ha " * 50)]
+    rows += [(199, "ha " * 70 + "ho"), (205, "ha " * 5000)]
     rows += [(203, " ".join(passage.split()[:49])), (204, f"{prose(204, 55)} " * 2), (None, passage), *odd_documents()]
     result = remove_repeated_passages(documents(spark, rows))
     assert_same_rows(result.drop("removed"), brute_force(rows, 50))
