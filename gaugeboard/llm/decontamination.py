@@ -11,6 +11,7 @@ The index goes to the documents, which are not shuffled. Items are measured firs
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
@@ -43,8 +44,8 @@ class LeakRule:
 
     A passage retrieves the items that score at least ``min_score``, where a copy scores 1 or more. The overlap of a
     question or an answer is the share of its words inside runs of ``gram_words`` that the text also has; a shorter
-    one must occur whole. The item has leaked if its question has an overlap of ``min_overlap`` and the two overlaps
-    cover at least ``min_words`` words, or if the text quotes any ``quote_words`` consecutive words of it.
+    one must occur whole. The item has leaked if at least ``min_words`` of its words are covered and the overlap of
+    its question, or of both parts together, reaches ``min_overlap``; or if the text quotes ``quote_words`` in a row.
     """
 
     min_score: float = 0.25
@@ -59,8 +60,8 @@ def find_leaks(
 ) -> DataFrame:
     """Return ``doc_id`` and ``leaks`` for every row. ``items`` has ``item_id``, ``question`` and maybe ``answer``.
 
-    Case and ASCII punctuation do not matter. A leak has the item, its best retrieval ``score``, both overlaps, and
-    the stretch of the document's words, from 0, that was searched. An absent or empty part has a null overlap.
+    Case and ASCII punctuation do not matter. A leak has the item, both overlaps, and the ``score`` and the
+    word numbers, from 0, of the passage that matches best. An absent or empty part has a null overlap.
 
     Null and empty texts have no leaks, and items of fewer than ``min_words`` words are never found. Null ids and
     repeated documents pass through, a repeated item counts once, and other columns are ignored.
@@ -118,16 +119,16 @@ class _Benchmark:
         n_known = np.maximum(np.searchsorted(known, ends - 1) - firsts, 0)
         hits = self.index.search(owners_of(n_known), term_ids[known[ranges(firsts, n_known)]], self.rule.min_score)
 
-        candidates: dict[tuple[int, int], tuple[float, int, int]] = {}
+        candidates = defaultdict(list)
         for passage, piece, score in hits.itertuples(index=False):
-            key = rows[passage], self.piece_items[piece]
-            best, start, end = candidates.get(key, (score, starts[passage], ends[passage]))
-            candidates[key] = max(best, score), min(start, starts[passage]), max(end, ends[passage])
+            candidates[rows[passage], self.piece_items[piece]].append((score, passage))
 
         found = [[] for _ in range(len(texts))]
-        for (row, item), (score, start, end) in candidates.items():
-            if overlaps := self._verify(item, words.hashes[start:end]):
-                place = {"first_word": start - words.bounds[row], "end_word": end - words.bounds[row]}
+        for (row, item), retrieved in candidates.items():
+            passages, (score, best) = np.unique([passage for _, passage in retrieved]), max(retrieved)
+            places = np.unique(ranges(starts[passages], ends[passages] - starts[passages]))
+            if overlaps := self._verify(item, words.hashes[places]):
+                place = {"first_word": starts[best] - words.bounds[row], "end_word": ends[best] - words.bounds[row]}
                 found[row].append({"item_id": self.item_ids[item], "score": score, **overlaps, **place})
         return found
 
@@ -135,9 +136,10 @@ class _Benchmark:
         rule, (start, middle, end) = self.rule, self.bounds[2 * item : 2 * item + 3]
         parts = {"question_overlap": self.hashes[start:middle], "answer_overlap": self.hashes[middle:end]}
         covered = {name: _covered(part, text, min(rule.gram_words, len(part))) for name, part in parts.items()}
-        is_asked = covered["question_overlap"] >= rule.min_overlap * max(middle - start, 1)
+        total = sum(covered.values())
+        overlap = max(covered["question_overlap"] / max(middle - start, 1), total / (end - start))
         is_quoted = _covered(self.hashes[start:end], text, rule.quote_words) > 0
-        if is_quoted or is_asked and sum(covered.values()) >= rule.min_words:
+        if is_quoted or total >= rule.min_words and overlap >= rule.min_overlap:
             return {name: covered[name] / len(part) if len(part) else None for name, part in parts.items()}
         return None
 
