@@ -13,6 +13,7 @@ The method is that of Arasu and Garcia-Molina, "Extracting structured data from
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -32,6 +33,8 @@ VALID_SHARE = 0.9
 # Prose counts this many times inside <article> or <main>, and every slot starts with a few characters.
 _DECLARED_WEIGHT = 4
 _PRIOR_CHARS = 20
+# A slot with at most this share of the weight of its like is one part of the article among others.
+_EVEN_SHARE = 0.55
 
 _OUTLINE = pa.struct({"tokens": pa.list_(pa.int64()), "prose": pa.list_(pa.int32())})
 _SHAPES = pa.schema({"host": pa.string(), "class_id": pa.int32(), "shape": pa.int64(), "pages": pa.int64()})
@@ -131,8 +134,7 @@ def main_text(page: Page, template: Template) -> str:
 
     slots = _slots(page, template)
     blocks = [block for block in page.blocks if not block.element.is_furniture]
-    main = _main_slot(slots, blocks, template, is_fixed)
-    inside = _region(page, main) if main is not page.root else {key for key, slot in slots.items() if slot is main}
+    inside = _main_region(page, slots, _slot_weights(slots, blocks, template, is_fixed))
 
     content = [block for block in blocks if block.element in inside and not _is_menu_entry(block)]
     # A slot with nothing but fixed text belongs to a host whose pages all carry the same article.
@@ -140,8 +142,7 @@ def main_text(page: Page, template: Template) -> str:
     if all(map(is_fixed, content)):
         kept.update(content)
     if content and not any(block.element.tag == "h1" for block in content):
-        earlier = blocks[: blocks.index(content[0])]
-        kept.update([block for block in earlier if block.element.tag == "h1" and not is_fixed(block)][-1:])
+        kept.update(_title_and_lead([block for block in blocks[: blocks.index(content[0])] if not is_fixed(block)]))
     return "\n\n".join(block.text for block in blocks if block in kept)
 
 
@@ -201,10 +202,10 @@ def _slots(page: Page, template: Template) -> dict[Element, Element]:
     return slots
 
 
-def _main_slot(
+def _slot_weights(
     slots: dict[Element, Element], blocks: list[Block], template: Template, is_fixed: Callable[[Block], bool]
-) -> Element:
-    """Weigh each slot's prose on this page by its mean over the host. Fixed text counts once for the whole host."""
+) -> dict[Element, float]:
+    """Return the geometric mean of each slot's prose here and on the host. Fixed text counts once for all pages."""
     prose, repeated = Counter(), Counter()
     for block in blocks:
         prose[slots[block.element]] += block.prose_chars
@@ -214,21 +215,41 @@ def _main_slot(
     def weight(slot: Element) -> float:
         usual = template[slot.role].prose if slot.role in template else prose[slot]
         here, on_host = (max(chars - repeated[slot], 0) + _PRIOR_CHARS for chars in (prose[slot], usual))
-        return here * on_host * (_DECLARED_WEIGHT**2 if slot.article else 1)
+        return math.sqrt(here * on_host) * (_DECLARED_WEIGHT if slot.article else 1)
 
-    return max((slot for slot in dict.fromkeys(slots.values()) if not slot.is_furniture), key=weight)
+    return {slot: weight(slot) for slot in dict.fromkeys(slots.values()) if not slot.is_furniture}
 
 
-def _region(page: Page, main: Element) -> set[Element]:
-    """Return the elements of the article that the slot is in, or else of the slot and its siblings of the same name."""
+def _main_region(page: Page, slots: dict[Element, Element], weights: dict[Element, float]) -> set[Element]:
+    """Return the elements of the heaviest slot, of the article around it, and of the siblings that continue it.
+
+    Siblings of the same name do. Nameless ones may be the page's layout, so they do only if none of them dominates.
+    """
+    main = max(weights, key=weights.get)
+    if main is page.root:
+        return {element for element, slot in slots.items() if slot is main}
+    kind = (main.parent, main.tag, main.names)
+    alike = [element for element in page.elements if (element.parent, element.tag, element.names) == kind]
     inside = {main.article if main.article and main.article.tag == "article" else main}
-    kind = (main.parent, main.tag, main.names) if main.names or main.tag == "section" else None
+    is_one_of_many = main.parent.tag and weights[main] <= _EVEN_SHARE * sum(weights.get(slot, 0) for slot in alike)
+    if main.names or main.tag == "section" or is_one_of_many:
+        inside.update(alike)
     for element in page.elements:
-        if element.parent in inside or (element.parent, element.tag, element.names) == kind:
+        if element.parent in inside:
             inside.add(element)
     return inside
 
 
+def _title_and_lead(earlier: list[Block]) -> list[Block]:
+    """Return the last title among the blocks before the main slot, and the paragraphs that stand beside it."""
+    titles = [place for place, block in enumerate(earlier) if block.element.tag == "h1"]
+    if not titles:
+        return []
+    title, *others = earlier[titles[-1] :]
+    beside = (block for block in others if block.element.parent is title.element.parent)
+    return [title, *(block for block in beside if block.element.tag == "p")]
+
+
 def _is_menu_entry(block: Block) -> bool:
     is_running_text = block.element.article or block.element.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6")
     return not is_running_text and 3 * block.prose_chars < len(block.text)

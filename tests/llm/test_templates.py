@@ -59,6 +59,8 @@ def test_empty_table(spark):
         ('<article><p>a<div id="comments"><p>a longer reply</div></article>', "a"),
         ('<form><div class="has-sidebar"><h1>T</h1><div class="text"><p>the body</div></div></form>', "T\n\nthe body"),
         ("<div><section><p>one</section><section><p>and two</section></div>", "one\n\nand two"),
+        ("<div><div><p>one</div><div><p>two</div><div><p>three</div></div>", "one\n\ntwo\n\nthree"),
+        ("<h1>T</h1><p>lead</p><div>buy</div><div class=b><p>the longer body</div>", "T\n\nlead\n\nthe longer body"),
         ("<article><ul><li>a<li><a href=x>b</a></ul><table><tr><td>c<td>d</table></article>", "a\n\nb\n\nc\n\nd"),
         ('<ul><li><a href="/">Home</a></ul><p>text</p>', "text"),
         ("<nav>only a menu</nav>", ""),
