@@ -90,11 +90,11 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: bool)
     candidates = candidates.sort_by("vec_id")
     weights, vectors = _matrices(queries["vector"], candidates["vector"])
     rows, query_ids, vec_ids = queries["row"].to_numpy(), queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    rounds = list(read_lists(vectors))
+    depths = list(read_lists(vectors))
     for part in np.array_split(np.arange(len(queries)), math.ceil(len(queries) * len(vec_ids) / _BOUND_CELLS)):
         is_barred = (query_ids[part, None] == vec_ids) & skip_own_id
-        asked, leaders, _ = find_leaders(weights[part], rounds, is_barred, min(k, len(vec_ids)))
-        asked, (fully_read, _) = part[asked], rounds[-1]
+        asked, leaders, _ = find_leaders(weights[part], depths, is_barred, min(k, len(vec_ids)))
+        asked, (fully_read, _) = part[asked], depths[-1]
         scores = (weights[asked] * fully_read[leaders]).sum(axis=1).astype(np.int64)
         yield np.column_stack([rows[asked], query_ids[asked], vec_ids[leaders], scores])
 
@@ -113,7 +113,7 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
 
 
 def read_lists(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Read the sorted lists forwards. After each round, yield the components seen and a limit on each unseen one."""
+    """Read the sorted lists forwards. At each depth, yield the components seen and a limit on each unseen one."""
     owners = np.argsort(-np.abs(vectors), axis=0, kind="stable")
     values = np.take_along_axis(vectors, owners, axis=0)
     seen, is_unseen, start = np.zeros_like(vectors), np.ones(vectors.shape, bool), 0
@@ -125,11 +125,11 @@ def read_lists(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def find_leaders(
-    weights: np.ndarray, rounds: list[tuple[np.ndarray, np.ndarray]], is_barred: np.ndarray, k: int
+    weights: np.ndarray, depths: list[tuple[np.ndarray, np.ndarray]], is_barred: np.ndarray, k: int
 ) -> np.ndarray:
-    """Return the query and the candidate of each top-k pair, and the round in which that query stopped."""
+    """Return the query and the candidate of each top-k pair, and the number of the depth at which it stopped."""
     running, found = np.arange(len(weights)), [np.empty((3, 0), np.int64)]
-    for number, (seen, limits) in enumerate(rounds):
+    for number, (seen, limits) in enumerate(depths):
         known, slack = weights[running] @ seen.T, np.abs(weights[running]) @ limits.T
         known[is_barred[running]] = -np.inf
         lower, upper = known - slack, known + slack

@@ -38,7 +38,7 @@ def test_fewer_candidates_than_places(spark, size):
     assert_same_rows(best_matches(vectors(spark, rows), vectors(spark, rows), 20), brute_force(rows, rows, 20))
 
 
-def test_clear_leaders_stop_a_query_in_the_first_round():
+def test_clear_leaders_stop_a_query_at_the_first_depth():
     rows = np.random.default_rng(0).integers(-2, 3, (200, 4)).astype(np.float32)
     rows[[5, 9]] = 50
     found = find_leaders(np.ones((1, 4), np.float32), list(read_lists(rows)), np.zeros((1, 200), bool), 2)
