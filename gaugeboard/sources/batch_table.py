@@ -23,6 +23,7 @@ _BATCH = "batch_no"
 _NUMBERED = "[0-9]*"
 _GROUP = 32
 _AFTER = "-after-"
+_LISTED_KEYS = 1000
 
 
 class BatchTable:
@@ -85,9 +86,9 @@ class BatchTable:
 class CompactedTable(BatchTable, ABC):
     """A table with one row per key, folded from what the batches stored for that key.
 
-    A reader opens at most ``max_folders`` folders. When there are that many, the next batch also stores
-    the newest of them again, folded and sorted by key. It leaves out any folder over twice the size of all
-    newer ones, so a row is rewritten only a logarithmic number of times.
+    Files are sorted by the first key. A reader opens at most ``max_folders`` folders. When there are that
+    many, the next batch also stores the newest of them again, folded. It leaves out any folder over twice
+    the size of all newer ones, so a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -97,7 +98,7 @@ class CompactedTable(BatchTable, ABC):
         self.keys, self.max_folders = list(keys), max_folders
 
     def read(self) -> DataFrame:
-        """Return the table's rows. A filter on the leading keys skips the stored rows of other keys."""
+        """Return the table's rows. A filter on the first key skips the stored rows of other keys."""
         live = self.live_folders()
         rows = self._scan(live)
         return (self._folded(rows) if len(live) > 1 else rows).drop(_BATCH)
@@ -121,7 +122,7 @@ class CompactedTable(BatchTable, ABC):
     def _compacted(self, rows: DataFrame, last: int | None) -> tuple[DataFrame, int | None]:
         chain = self._chain(last)
         if len(chain) < self.max_folders:
-            return rows, last
+            return rows.sortWithinPartitions(self.keys[0]), last
         merged, merged_bytes, previous = [], 0, None
         for batch_no, folder in chain.items():
             if merged and folder.size() > 2 * merged_bytes:
@@ -136,10 +137,12 @@ class KeyedTable(CompactedTable):
     """A table in which a batch inserts new keys and replaces known ones."""
 
     def touched_by(self, rows: DataFrame) -> DataFrame:
-        """Return the stored rows whose first key occurs in ``rows``. That key must have few values, as a day has."""
-        touched = [value for (value,) in rows.select(self.keys[0]).distinct().collect()]
-        key = F.col(self.keys[0])
-        return self.read().where(key.isin(touched) | key.isNull() if None in touched else key.isin(touched))
+        """Return the stored rows whose first key occurs in ``rows``. The scan skips the others as far as it can."""
+        key, touched = F.col(self.keys[0]), rows.select(F.col(self.keys[0]).alias("_touched")).distinct()
+        listed = [value for (value,) in touched.take(_LISTED_KEYS + 1)]
+        if len(listed) <= _LISTED_KEYS and None not in listed:
+            return self.read().where(key.isin(listed))
+        return self.read().join(touched, key.eqNullSafe(F.col("_touched")), "left_semi")
 
     def merge(self, rows: DataFrame, batch_no: int, combine: Sequence[Column]) -> bool:
         """Like ``write``, but fold ``rows`` into those ``touched_by`` them with the ``combine`` aggregates."""

@@ -19,7 +19,9 @@ DEFAULT_INTERVAL_SECONDS = 5.0
 
 # Used unless the session says otherwise: state goes to RocksDB, where it may outgrow the executors'
 # memory, each batch checkpoints only its changes, and no write looks its key up just for a metric.
-STATE_DEFAULTS = {
+# A batch that is cached for a moment is not compressed.
+STREAM_DEFAULTS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -126,7 +128,7 @@ def _configured(writer: DataStreamWriter, options: StreamOptions) -> DataStreamW
 
 def _settings(spark: SparkSession, options: StreamOptions) -> dict[str, object]:
     """Return the settings for a query to start under. It keeps its own copy of them."""
-    settings = {name: spark.conf.get(name, None) or value for name, value in STATE_DEFAULTS.items()}
+    settings = {name: spark.conf.get(name, None) or value for name, value in STREAM_DEFAULTS.items()}
     if options.state_partitions is not None:
         settings[SHUFFLE_PARTITIONS] = options.state_partitions
     return settings

@@ -33,7 +33,7 @@ class LiveLeaderboards(LiveResult):
     """Every league's leaderboards.
 
     A row that has fallen off a board never returns, so the stored boards are all the state there is.
-    Each batch competes against the boards of the leagues that it touches, and reads only their range.
+    Each batch competes against the boards of the leagues that it touches, and reads only those.
     """
 
     def __init__(self, spark: SparkSession, path: str, boards: Sequence[Board] = BOARDS):
@@ -47,7 +47,5 @@ class LiveLeaderboards(LiveResult):
 
     def _changed_boards(self, arrivals: DataFrame) -> DataFrame:
         league = ["league_id"]
-        first, last = arrivals.agg(F.min(*league), F.max(*league)).first()
-        nearby = self.table.read().where(F.col(*league).between(first, last))
-        holders = nearby.drop("place").join(arrivals.select(*league).distinct(), league, "left_semi")
+        holders = self.table.touched_by(arrivals).drop("place")
         return cut_boards(holders.unionByName(board_entries(arrivals, league, self.boards)), league, self.boards)
