@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from gaugeboard.llm.batches import ROW_KEY, bounds_of, changes, over_texts, owners_of, ranges, row_key, whole_text
 from gaugeboard.llm.stars import roots_of
 from gaugeboard.llm.words import Words, sequence_hashes
+from gaugeboard.session import shuffle_partitions
 from gaugeboard.workspace import materialize_and_release
 
 # A block holds about this many n-grams, where every node counts for some more, so that a tile's memory is bounded.
@@ -38,6 +39,8 @@ BLOCK_NGRAMS = 500_000
 NODE_NGRAMS = 700
 
 _MATRIX_CELLS = 1 << 22
+# Below this share of a full block, sending texts to more tiles costs more than the extra tasks gain.
+_LEAST_BLOCK = 1 / 6
 # Up to this many blocks, all tiles of a group are hardly more than a linear number.
 _FEW_BLOCKS = 4
 _NO_FAMILY = -1
@@ -172,8 +175,8 @@ class JaccardJoin:
         return materialize_and_release(stars)
 
 
-def _parts() -> Column:
-    return F.ceil(F.sum(F.col("n_grams") + NODE_NGRAMS) / BLOCK_NGRAMS).alias("parts")
+def _load() -> Column:
+    return F.sum(F.col("n_grams") + NODE_NGRAMS)
 
 
 def _block(part: Column) -> Column:
@@ -181,9 +184,11 @@ def _block(part: Column) -> Column:
 
 
 def _in_blocks(candidates: DataFrame) -> DataFrame:
-    """Deal the nodes of each anchor into as many ``parts`` as keep its blocks within their size."""
+    """Deal the nodes of each anchor into ``parts``. Where full blocks would leave tasks idle, they are made smaller."""
     candidates, group = materialize_and_release(candidates), ["family", "anchor"]
-    split = candidates.join(materialize_and_release(candidates.groupBy(*group).agg(_parts())), group)
+    per_task = (candidates.agg(_load()).first()[0] or 0) / shuffle_partitions(candidates.sparkSession)
+    parts = F.ceil(_load() / min(max(per_task, BLOCK_NGRAMS * _LEAST_BLOCK), BLOCK_NGRAMS)).alias("parts")
+    split = candidates.join(materialize_and_release(candidates.groupBy(*group).agg(parts)), group)
     part = F.pmod("_row_hash", "parts")
     return materialize_and_release(split.withColumns({"part": part, "block": _block(part)}))
 
@@ -209,10 +214,11 @@ def _with_tree_partners(blocks: DataFrame) -> DataFrame:
 
 
 def _with_families(blocks: DataFrame, roots: DataFrame) -> DataFrame:
-    """Make each class that is already known to fill several blocks a ``family``, which is its own anchor."""
+    """Make each class that is already known to fill a block a ``family``, which is its own anchor."""
     nodes = blocks.drop("family", "parts", "part", "block").join(roots, "node", "left")
     nodes = materialize_and_release(nodes.withColumn("root", F.coalesce("root", "node")))
-    large = nodes.groupBy("root").agg(_parts()).where(F.col("parts") > 1).select("root", F.col("root").alias("family"))
+    family = F.when(_load() > BLOCK_NGRAMS * _LEAST_BLOCK, F.col("root")).alias("family")
+    large = nodes.groupBy("root").agg(family).dropna()
     marked = nodes.join(materialize_and_release(large), "root", "left").drop("root")
     return marked.withColumn("anchor", F.coalesce("family", "anchor")).fillna({"family": _NO_FAMILY})
 
