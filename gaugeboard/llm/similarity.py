@@ -111,12 +111,9 @@ class JaccardJoin:
         stars = self._stars(_with_partners(_in_blocks(self._candidates())))
         links, roots = stars.groupBy("node").agg(F.sum("n_links").alias("n_links")), _roots(stars)
         leaders = self._nodes.select(F.col("node").alias("root"), F.col("doc_id").alias("class_id"))
-        nodes = self._nodes.join(links, "node", "left").join(roots.join(leaders, "root"), "node", "left")
-        per_text = nodes.select(
-            "digest",
-            F.coalesce("class_id", "doc_id").alias("class_id"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
+        nodes = self._nodes.join(links, "node", "left").join(roots, "node", "left")
+        n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        per_text = nodes.select("digest", F.coalesce("root", "node").alias("root"), n_links).join(leaders, "root")
         # From a checkpoint, both sides are shuffled afresh, which lets Spark split a large group of copies.
         members = self._signed.select("doc_id", "digest").join(materialize_and_release(per_text), "digest")
         return members.select("doc_id", "class_id", "n_links")

@@ -24,7 +24,8 @@ def roots_of(edges: DataFrame) -> DataFrame:
     above = F.coalesce("grandparent", parent)
     tasks = partitions_for(edges.sparkSession, edges.count(), _EDGES_PER_TASK)
     while True:
-        hooks = edges.groupBy("node").agg(F.min("parent").alias("least"))
+        # From a checkpoint, both sides are shuffled afresh, which lets Spark split the edges of a large star.
+        hooks = materialize(edges.groupBy("node").agg(F.min("parent").alias("least")).coalesce(tasks))
         joined = edges.join(hooks, "node").join(hooks.toDF("parent", "grandparent"), "parent", "left")
         # A node's least edge moves up a level. Any other edge now links the nodes that its two ends hang from.
         moved = joined.select(
