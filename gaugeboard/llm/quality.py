@@ -41,7 +41,7 @@ _LEAST_VARIANCE = 1e-6
 
 
 def text_statistics(text: str = "text") -> Column:
-    """Return the ``STATISTICS`` of each whole text as an array. A null text counts as empty.
+    """Return the ``STATISTICS`` of each whole text as an array, or null for a null text or one without words.
 
     Counts are logarithms and shares are arcsine square roots, which makes their spread depend less on their level.
     """
@@ -57,8 +57,9 @@ class QualityModel:
     factors: list[list[list[float]]]
 
     def score(self, statistics: str = "statistics") -> Column:
-        """Return the probability of label 1 for a column of ``text_statistics``."""
-        return 1 / (1 + F.exp(self._log_density(0, statistics) - self._log_density(1, statistics)))
+        """Return the probability of label 1 for a column of ``text_statistics``. Without words, it is 0."""
+        odds_against = F.exp(self._log_density(0, statistics) - self._log_density(1, statistics))
+        return F.coalesce(1 / (1 + odds_against), F.lit(0.0))
 
     def accepted(self, documents: DataFrame, min_score: float) -> DataFrame:
         """Keep the rows, with all their columns, whose text scores at least ``min_score``. Nothing is shuffled."""
@@ -83,12 +84,12 @@ def fit_quality_model(
 
     ``pooling`` moves each class's covariance towards the pooled one, and ``shrinkage`` towards the variances of
     all rows. Null ids and other labels are left out. A repeated label counts once, and a document with both labels
-    counts in both classes. Without examples of both, every text gets the smoothed share of label 1.
+    counts in both classes. Without examples of both, any words get the smoothed share of label 1.
     """
     if not (0 <= pooling <= 1 and 0 <= shrinkage <= 1):
         raise ValueError("pooling and shrinkage must lie between 0 and 1")
     known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).distinct()
-    counts, sums, products = _class_moments(statistics.select("doc_id", "statistics").join(known, "doc_id"))
+    counts, sums, products = _class_moments(statistics.select("doc_id", "statistics").dropna().join(known, "doc_id"))
     log_priors = [math.log((count + 1) / (counts.sum() + 2)) for count in counts]
     identity = np.eye(len(STATISTICS))
     if not counts.all():
@@ -139,4 +140,5 @@ def _statistics(texts: pa.Array) -> pa.Array:
         per_text(~changes(trigrams), bounds_of(np.maximum(words.counts - 2, 0))) / n_words,
     ]
     table = np.column_stack([np.log(n_words), np.log(n_bytes / n_words), *np.arcsin(np.sqrt(shares))])
-    return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(STATISTICS), table.ravel())
+    offsets = pa.array(np.arange(len(texts) + 1) * len(STATISTICS), pa.int32())
+    return pa.ListArray.from_arrays(offsets, table.ravel(), mask=pa.array(words.counts == 0))

@@ -60,8 +60,9 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
 
 
 @pytest.mark.parametrize("labels, score", [([], 1 / 2), ([(9003, 1), (9004, 1)], 3 / 4)])
-def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
+def test_without_both_classes_words_get_the_prior_and_blank_texts_0(spark, labels, score):
     rows = documents(spark, odd_documents())
     model = fit_quality_model(statistics_of(rows), table(spark, LABELS, labels))
-    assert_same_rows(model.accepted(rows, score - 1e-6), rows.collect())
+    assert_same_rows(model.accepted(rows, score - 1e-6), [row for row in rows.collect() if (row.text or "").split()])
+    assert_same_rows(model.accepted(rows, 0), rows.collect())
     assert model.accepted(rows, score + 1e-6).collect() == model.accepted(documents(spark, []), 0).collect() == []
