@@ -93,7 +93,8 @@ def _with_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule, shard_by
         return rows.select("row", F.sort_array(search(0)).alias("leaks"))
     found = (materialize(rows.select(*ROW_KEY, F.explode(search(shard)).alias("leak"))) for shard in range(shards))
     per_row = reduce(DataFrame.union, found).groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
-    return rows.join(per_row, ROW_KEY, "left").select("row", F.coalesce("leaks", F.array()).alias("leaks"))
+    joined = rows.join(materialize(per_row), ROW_KEY, "left")
+    return joined.select("row", F.coalesce("leaks", F.array()).alias("leaks"))
 
 
 class _Benchmark:

@@ -61,7 +61,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     spans = _repeated_spans(rows.where(F.col("doc_id").isNotNull()).drop("doc_id"), window)
     per_row = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     cut = over_texts(_cut, _RESULT, F.col("text"), F.col("spans"))
-    joined = rows.join(per_row.hint("shuffle_hash"), ROW_KEY, "left")
+    joined = rows.join(materialize_and_release(per_row).hint("shuffle_hash"), ROW_KEY, "left")
     return joined.select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")
 
 

@@ -171,8 +171,8 @@ def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) ->
         F.count("prose").alias("pages"),
         F.avg("prose").cast("long").alias("prose"),
     )
-    hosts = outlines.groupBy("host").agg(F.count("*").alias("host_pages"))
-    frequent = vectors.where(F.col("pages") >= min_pages).join(hosts, "host")
+    hosts = Lookup(outlines.groupBy("host").agg(F.count("*").alias("host_pages")), ["host"])
+    frequent = hosts.attach(materialize_and_release(vectors.where(F.col("pages") >= min_pages)))
     frequent = frequent.where(F.col("pages") >= min_share * F.col("host_pages"))
     by_vector = Window.partitionBy("host").orderBy("which", "how_often")
     size = F.count("*").over(by_vector.rangeBetween(Window.currentRow, Window.currentRow))
