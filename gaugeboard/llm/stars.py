@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeboard.session import partitions_for
-from gaugeboard.workspace import materialize
+from gaugeboard.workspace import materialize, without_estimates
 
 _EDGES_PER_TASK = 500_000
 
@@ -34,7 +34,7 @@ def roots_of(edges: DataFrame) -> DataFrame:
             ((parent != least) | (parent != above)).alias("moved"),
         )
         merged = moved.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
-        step = materialize(merged.coalesce(tasks))
+        step = without_estimates(materialize(merged.coalesce(tasks)))
         edges = step.where(node != parent).drop("moved")
         if not step.where("moved").count():
             return edges.withColumnRenamed("parent", "root")
