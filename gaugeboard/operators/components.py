@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeboard.operators.joins import Lookup
-from gaugeboard.session import fixed_partitioning, partitions_for
+from gaugeboard.session import in_session, loop_session, partitions_for
 from gaugeboard.workspace import materialize
 
 _EDGES_PER_TASK = 25_000
@@ -24,21 +24,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns each ``node`` with its ``component``, named after its least node, and the component's ``size``.
     """
     spark, edges = links.sparkSession, materialize(_undirected(links))
+    edges = in_session(loop_session(spark, partitions_for(spark, edges.count(), _EDGES_PER_TASK)), edges)
     labelled = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
 
-    with fixed_partitioning(spark, partitions_for(spark, edges.count(), _EDGES_PER_TASK)):
-        for step in itertools.count():
-            edges = edges.where(F.col("a") != F.col("b"))
-            leaders = Lookup(_choose_leaders(edges, seed=f"step {step}"), ["node"])
-            if not leaders.row_count:
-                break
-            edges = materialize(_undirected(_relabel(_relabel(edges, leaders, "a"), leaders, "b")))
-            labelled = _relabel(labelled, leaders, "label")
-            # Once the graph is small, its remaining steps are broadcast joins that share one pass.
-            if not leaders.fits_broadcast:
-                labelled = materialize(labelled)
-
-    labelled = materialize(labelled)
+    for step in itertools.count():
+        edges = edges.where(F.col("a") != F.col("b"))
+        leaders = Lookup(_choose_leaders(edges, seed=f"step {step}"), ["node"])
+        if not leaders.row_count:
+            break
+        edges = materialize(_undirected(_relabel(_relabel(edges, leaders, "a"), leaders, "b")))
+        labelled = _relabel(labelled, leaders, "label")
+        # Once the graph is small, its remaining steps are broadcast joins that share one pass.
+        if not leaders.fits_broadcast:
+            labelled = materialize(labelled)
+
+    labelled = materialize(in_session(spark, labelled))
     summary = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return Lookup(summary, ["label"]).attach(labelled).select("node", "component", "size")
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeboard.session import fixed_partitioning, partitions_for
+from gaugeboard.session import in_session, loop_session, partitions_for
 from gaugeboard.workspace import materialize
 
 TOLERANCE = 1e-9
@@ -51,18 +51,19 @@ def solve_fixed_point(
     link_count = links.count()
     tasks = partitions_for(spark, link_count, links_per_task)
 
-    with fixed_partitioning(spark, tasks):
-        matrix, least_norm, zero = _Matrix(links, tasks, link_count / tasks), math.inf, F.lit(0.0)
-        state = nodes.withColumns({"value": zero, "move": zero, "gain": zero, "residual": F.col("base").cast("double")})
-        for _ in range(MAX_PASSES):
-            state = state.select("node", *_CARRIED, *(F.col("residual").alias(name) for name in _PRODUCTS))
-            for _ in range(PRODUCTS_PER_PASS):
-                state = matrix.multiply(state)
-            state = materialize(state)
-            weights, least_norm = _best_weights(_gram_matrix(state), least_norm)
-            state = _moved(state, weights)
-            if state.where(F.abs("residual") > F.col("slack") * tolerance).isEmpty():
-                return state.select("node", "value")
+    loop, least_norm, zero = loop_session(spark, tasks), math.inf, F.lit(0.0)
+    matrix = _Matrix(in_session(loop, links), tasks, link_count / tasks)
+    start = {"value": zero, "move": zero, "gain": zero, "residual": F.col("base").cast("double")}
+    state = in_session(loop, nodes.withColumns(start))
+    for _ in range(MAX_PASSES):
+        state = state.select("node", *_CARRIED, *(F.col("residual").alias(name) for name in _PRODUCTS))
+        for _ in range(PRODUCTS_PER_PASS):
+            state = matrix.multiply(state)
+        state = materialize(state)
+        weights, least_norm = _best_weights(_gram_matrix(state), least_norm)
+        state = _moved(state, weights)
+        if state.where(F.abs("residual") > F.col("slack") * tolerance).isEmpty():
+            return in_session(spark, state.select("node", "value"))
     raise ArithmeticError(f"no solution within {tolerance} after {MAX_PASSES} passes")
 
 

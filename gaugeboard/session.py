@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import re
 import sys
+import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Code = TypeVar("Code", bound=Callable)
 
@@ -76,15 +77,33 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
                 spark.conf.set(name, value)
 
 
-def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
-    """Plan the steps of an iterative job with a fixed partition count.
+def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """Return a session of its own for an iterative job: the settings of ``spark``, but a fixed partition count.
 
     Without adaptive execution a checkpoint remembers how it is partitioned, so the unchanging side
     of a repeated join is shuffled once, and a chain of steps runs as one job. Equal steps also share
-    their generated code.
+    their generated code. Queries that run on ``spark`` meanwhile are not affected.
     """
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
-    return scoped_settings(spark, {**settings, SHUFFLE_PARTITIONS: partitions})
+    fixed = {
+        SHUFFLE_PARTITIONS: str(partitions),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | fixed).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Hand the plan of ``rows`` to another session of the same application. Nothing is computed or copied."""
+    name = f"gaugeboard_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
 
 
 def runs_in_tasks(code: Code) -> Code:

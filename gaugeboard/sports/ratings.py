@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeboard.operators.components import connected_components
 from gaugeboard.operators.joins import Lookup, heavy_key_splits
 from gaugeboard.operators.linear_system import solve_fixed_point
-from gaugeboard.session import fixed_partitioning, partitions_for
+from gaugeboard.session import in_session, loop_session, partitions_for
 from gaugeboard.sources.catalog import write_partition_folders
 from gaugeboard.sports.fixtures import fixtures, opponent_tallies
 from gaugeboard.sports.scorelines import parse_scorelines
@@ -87,14 +87,15 @@ def elo_ratings(games: DataFrame, monthly_gain: float = ELO_MONTHLY_GAIN) -> Dat
         F.lit(None).cast("long").alias("fixture_count"),
         F.lit(ELO_START).alias("rating"),
     )
-    history = [Lookup(newcomers.distinct(), ["team"])]
-    splits = None if history[0].fits_broadcast else heavy_key_splits(newcomers, ["team"])
-    with fixed_partitioning(spark, partitions_for(spark, history[0].row_count, _TEAMS_PER_TASK)):
-        for month in months:
-            meetings = schedule.where(F.col("month_start") == month)
-            history.append(_after_month(history[-1], meetings, monthly_gain, splits))
-        every_month = reduce(DataFrame.union, (ratings.rows for ratings in history))
-        return materialize(every_month.where(F.col("fixture_count") > 0))
+    teams = Lookup(newcomers.distinct(), ["team"])
+    loop = loop_session(spark, partitions_for(spark, teams.row_count, _TEAMS_PER_TASK))
+    splits = None if teams.fits_broadcast else in_session(loop, heavy_key_splits(newcomers, ["team"]))
+    schedule, history = in_session(loop, schedule), [Lookup(in_session(loop, teams.rows), ["team"], same_keys_as=teams)]
+    for month in months:
+        meetings = schedule.where(F.col("month_start") == month)
+        history.append(_after_month(history[-1], meetings, monthly_gain, splits))
+    every_month = reduce(DataFrame.union, (ratings.rows for ratings in history))
+    return in_session(spark, materialize(every_month.where(F.col("fixture_count") > 0)))
 
 
 def _after_month(ratings: Lookup, meetings: DataFrame, gain: float, splits: DataFrame | None) -> Lookup:

@@ -19,7 +19,7 @@ from gaugeboard.operators.ordering import Running, with_position, with_running
 from gaugeboard.operators.quantiles import exact_quantiles
 from gaugeboard.operators.regression import area_under_roc, fit_linear, fit_logistic
 from gaugeboard.operators.scaling import squared_mahalanobis
-from gaugeboard.session import scoped_settings
+from gaugeboard.session import broadcast_limit, in_session, loop_session, scoped_settings
 from tests.brute_force import components_of, nearest_distances
 from tests.support import assert_same_rows, plan_of, rows_of, table
 
@@ -124,6 +124,19 @@ def test_as_of_join_finds_the_latest_fresh_state(spark, at_scale, chance):
     assert_same_rows(joined, [(key, time, n, latest(key, time)) for key, time, n in events])
 
 
+def test_a_loop_inherits_the_callers_settings_and_changes_none(spark, at_scale):
+    settings = spark.conf.getAll
+    loop = loop_session(spark, 3)
+    counts = in_session(loop, spark.range(10)).groupBy((F.col("id") % 2).alias("parity")).count()
+    assert counts.rdd.getNumPartitions() == 3 and "AdaptiveSparkPlan" not in plan_of(counts)
+    assert broadcast_limit(loop) == -1 and spark.conf.getAll == settings
+
+    returned = in_session(spark, counts)
+    assert returned.sparkSession is spark and "AdaptiveSparkPlan" in plan_of(returned)
+    assert_same_rows(returned, [(0, 5), (1, 5)])
+    assert spark.catalog.listTables("global_temp", "gaugeboard_*") == []
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     links = [(n, n + 1) for n in range(300)] + [(n, 1050) for n in range(1000, 1100)] + [(2000, 2000), (1, 0), (1, 0)]
     assert_same_rows(connected_components(table(spark, "a INT, b INT", links)), components_of(links))
