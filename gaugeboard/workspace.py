@@ -47,6 +47,13 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as Parquet and read them back. Unlike with a checkpoint, the planner then knows their size."""
+    path = Workspace(rows.sparkSession).path("rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Compute ``rows`` once for all their uses in a ``with`` block. They keep their lineage, so nothing can be lost."""
