@@ -7,6 +7,7 @@ gradient is the token surplus and whose Hessian is diagonal, so each Newton step
 
 The tilt acts on size: a source that must shrink gives up long documents first, and one that must grow repeats them
 first. Rates become whole copies by Pareto sampling (Rosén, 1997), cut off where the source meets its target.
+Where a long document at the cut makes a source miss it, the shorter documents are cut again to make up for that.
 """
 
 from __future__ import annotations
@@ -20,13 +21,16 @@ from pyspark.sql import functions as F
 from gaugeboard.operators.joins import salted_join
 from gaugeboard.operators.ordering import Running, with_position, with_running
 from gaugeboard.session import broadcast_limit, partitions_for
-from gaugeboard.workspace import materialize
+from gaugeboard.workspace import materialize, stored
 
 TOLERANCE = 1e-6
 MAX_STEPS = 100
+# Rounding leaves a source alone once it is within this share of its target.
+ROUNDING_TOLERANCE = 0.005
 
 _ROWS_PER_TASK = 500_000
-_SOURCE_ROW_BYTES = 128
+# A source's figures, and as many cuts as halving a 64-bit size allows.
+_SOURCE_ROW_BYTES = 128 + 64 * 32
 
 # Adds a ``weight`` of at least 0 to a table with one row per ``source``.
 Weighing = Callable[[DataFrame], DataFrame]
@@ -55,7 +59,8 @@ class Mix:
 
     The sources share ``volume`` times the total size by weight. A target stops at ``max_copies`` times its source's
     size, and the excess goes to the others. What a source gives is off its target by at most half the size of
-    one document, or of one set of repeated rows. The same rows and ``seed`` always give the same mix.
+    one document, or of one set of repeated rows, and by less where rounding shorter ones the other way helps. The
+    same rows and ``seed`` always give the same mix.
 
     Null is a source like any other. A document of size 0 or null is taken once. Rows that agree in id, source and
     size get the same number of copies each. Other columns are ignored, and an empty table gives an empty mix.
@@ -82,7 +87,7 @@ class Mix:
 
         targets = _with_targets(sources, volume, max_copies)
         tilts = self._balance(histogram.drop("source").coalesce(tasks), targets, tasks)
-        self.sources = materialize(tilts.join(self._cutoffs(rows, tilts), "_source", "left").coalesce(tasks))
+        self.sources = self._with_cuts(rows, tilts, tasks)
 
     def decisions(self, sizes: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``size``, its ``source_size`` and ``target``, ``rate`` and ``copies`` for every row."""
@@ -110,7 +115,8 @@ class Mix:
         return F.try_divide(draw * (1 - chance), (1 - draw) * chance)
 
     def _copies(self) -> Column:
-        return (F.floor(self._rate()) + F.when(self._ticket() <= F.col("cutoff"), 1).otherwise(0)).cast("int")
+        cutoff = F.get(F.filter("cuts", lambda cut: F.col("size") < cut.below), 0).cutoff
+        return (F.floor(self._rate()) + F.when(self._ticket() <= cutoff, 1).otherwise(0)).cast("int")
 
     def _balance(self, histogram: DataFrame, targets: DataFrame, tasks: int) -> DataFrame:
         """Find each source's tilt by Newton steps, halving a bracket whenever a step would leave it."""
@@ -145,10 +151,31 @@ class Mix:
                 return state.select(*fixed, "tilt")
         raise RuntimeError(f"the tilts have not settled after {MAX_STEPS} steps")
 
-    def _cutoffs(self, rows: DataFrame, tilts: DataFrame) -> DataFrame:
-        """Find the last ticket of each source that brings it nearer to its target."""
-        tickets = self._attach(rows, tilts).groupBy("_source", "target", self._ticket().alias("ticket")).agg(
-            F.sum("size").alias("extra"), F.sum(F.col("size") * F.floor(self._rate())).alias("whole")
+    def _with_cuts(self, rows: DataFrame, tilts: DataFrame, tasks: int) -> DataFrame:
+        """Add each source's ``cuts``, newest first. A document obeys the newest whose size limit it is ``below``.
+
+        Only a document shorter than twice the miss can lessen it. No cut adds to the miss, and the limit at least
+        halves each time, so there are few of them. A source that is large against its documents has just one.
+        """
+        below, miss, unlimited = F.col("below"), F.abs(F.col("taken") - F.col("target")), F.lit(math.inf)
+        is_open = (miss > ROUNDING_TOLERANCE * F.col("target")) & (miss < F.col("miss"))
+        cuts = F.when(below.isNull(), F.col("cuts")).otherwise(F.array_prepend("cuts", F.struct("below", "cutoff")))
+        after_cut = {"cuts": cuts, "below": F.when(is_open, F.least(2 * miss, below / 2)), "miss": miss}
+
+        no_cuts = F.array().cast("ARRAY<STRUCT<below: DOUBLE, cutoff: DOUBLE>>")
+        state = tilts.withColumns({"cuts": no_cuts, "below": unlimited, "miss": unlimited})
+        while (open_sources := state.where(below.isNotNull())).count():
+            found = self._attach(rows, open_sources).transform(self._cutoffs)
+            step = state.join(found, "_source", "left").withColumns(after_cut).select(state.columns)
+            state = stored(step.coalesce(tasks))
+        return state.drop("below", "miss")
+
+    def _cutoffs(self, rows: DataFrame) -> DataFrame:
+        """Find the last ticket below the size limit that brings each source nearer to its target, and what it gives."""
+        size, is_free = F.col("size"), F.col("size") < F.col("below")
+        tickets = rows.groupBy("_source", "target", F.when(is_free, self._ticket()).alias("ticket")).agg(
+            F.sum(size).alias("extra"),
+            F.sum(size * F.when(is_free, F.floor(self._rate())).otherwise(self._copies())).alias("whole"),
         )
         ranked = with_running(
             tickets,
@@ -157,8 +184,12 @@ class Mix:
             extras=Running(F.sum, F.col("extra")),
             wholes=Running(F.sum, F.col("whole"), whole_group=True),
         )
-        helps = F.col("wholes") + F.col("extras") - F.col("extra") / 2 < F.col("target")
-        return ranked.where(helps).groupBy("_source").agg(F.max("ticket").alias("cutoff"))
+        taken = F.col("wholes") + F.col("extras")
+        helps = F.col("ticket").isNotNull() & (taken - F.col("extra") / 2 < F.col("target"))
+        return ranked.groupBy("_source").agg(
+            F.max(F.when(helps, F.col("ticket"))).alias("cutoff"),
+            F.max(F.when(helps, taken).otherwise(F.col("wholes"))).alias("taken"),
+        )
 
 
 def _inputs(size: Column) -> list[Column]:

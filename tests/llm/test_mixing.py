@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeboard.llm import queries
-from gaugeboard.llm.mixing import Mix, named_weights, repeating_weights
+from gaugeboard.llm.mixing import ROUNDING_TOLERANCE, Mix, named_weights, repeating_weights
 from tests.llm.corpus import stored_rows, with_clashes
 from tests.support import assert_same_rows, plan_of, rows_of, table
 
@@ -55,6 +55,19 @@ def test_rates_are_tilts_that_meet_the_targets(spark, at_scale):
     assert [row.copies for row in decisions if row.doc_id in (-1, -2)] == [1, 1]
 
 
+def test_short_documents_make_up_for_a_long_one_at_the_cut(spark):
+    # Each source has more words in short documents than in one long one, so it can always come close.
+    lengths = [4000] * 8 + [20 + n % 40 for n in range(200)]
+    rows = [(1000 * source + n, f"s{source}", size) for source in range(6) for n, size in enumerate(lengths)]
+    sizes = sizes_table(spark, rows)
+    decisions = Mix(sizes, repeating_weights([1]), 1.35, 2).decisions(sizes).collect()
+    taken = Counter()
+    for row in decisions:
+        taken[row.doc_id // 1000] += row.size * row.copies
+        assert math.floor(row.rate) <= row.copies <= math.ceil(row.rate)
+    assert list(taken.values()) == pytest.approx([1.35 * sum(lengths)] * 6, rel=ROUNDING_TOLERANCE)
+
+
 def test_applying_repeats_whole_rows_and_drops_unweighted_sources(spark):
     rows = [(1, "a", 10), (1, "a", 10), (2, "b", 20), (3, "c", 20), (4, None, 20)]
     sizes = sizes_table(spark, rows)
