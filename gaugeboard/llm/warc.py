@@ -36,12 +36,20 @@ RECORD_SCHEMA = (
     "refers_to LONG, payload BINARY, payload_bytes LONG, payload_digest STRING, error STRING"
 )
 
-# The magic numbers of the dictionary's skippable frame and of an ordinary frame, and the fields that WARC requires.
+# The magic numbers of the dictionary's skippable frame and of an ordinary frame.
 DICTIONARY_MAGIC = 0x184D2A5D
 FRAME_MAGIC = 0xFD2FB528
-REQUIRED_FIELDS = ("warc-record-id", "content-length", "warc-date", "warc-type")
+
+# The fields that WARC requires, and the forms of their values.
+REQUIRED_FIELDS = {
+    "warc-record-id": re.compile(r"\S+:\S+"),
+    "content-length": re.compile(r"[0-9]+"),
+    "warc-date": re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?", re.ASCII),
+    "warc-type": re.compile(r"\S+"),
+}
 
 MAX_DICTIONARY_BYTES = 8 << 20
+_FRAME_START = struct.pack("<I", FRAME_MAGIC)
 _READ_BYTES = 1 << 14
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 
@@ -87,7 +95,7 @@ def read_archives(spark: SparkSession, folder: str, on_bad: Literal["fail", "kee
     """Read every ``.warc.zst`` file below a folder as rows of ``RECORD_SCHEMA``.
 
     Version, required fields, lengths and SHA-1 payload digests are checked. A fault ends the job, or with ``"keep"``
-    gives a row with an ``error``; after a broken frame, the rest of that file cannot be read. A revisit has no
+    gives a row with an ``error``; after a broken frame, reading goes on at the next one. A revisit has no
     ``payload``, but the length and digest of the one that it repeats. ``offset`` is that of the record's frame.
     """
     if on_bad not in ("fail", "keep"):
@@ -139,27 +147,25 @@ def format_record(
 
 def read_records(file: pa.NativeFile) -> Iterator[dict]:
     """Yield the columns of each record of an open archive, or the ``error`` of a faulty one."""
-    offset = 0
     try:
         frames = decompressor(_read_dictionary(file))
-        offset, pending = file.tell(), b""
-        while pending or (pending := file.read(_READ_BYTES)):
-            frame = frames.decompressobj()
-            pieces = [frame.decompress(pending)]
-            while not frame.eof:
-                if not (pending := file.read(_READ_BYTES)):
-                    raise ArchiveError("the file ends inside a frame")
-                pieces.append(frame.decompress(pending))
-            # Skippable frames of other tools decode to nothing.
-            if record := b"".join(pieces):
-                try:
-                    yield {"offset": offset, **_parse_record(record)}
-                except ValueError as error:
-                    yield {"offset": offset, "error": str(error)}
-            pending = frame.unused_data
-            offset = file.tell() - len(pending)
     except (ArchiveError, zstandard.ZstdError) as error:
-        yield {"offset": offset, "error": str(error)}
+        yield {"offset": 0, "error": str(error)}
+        return
+    pending = b""
+    while pending or (pending := file.read(_READ_BYTES)):
+        offset = file.tell() - len(pending)
+        try:
+            record, pending = _read_frame(frames, file, pending)
+        except (ArchiveError, zstandard.ZstdError) as error:
+            yield {"offset": offset, "error": str(error)}
+            record, pending = b"", _find_frame(file, offset + 1)
+        # Skippable frames of other tools decode to nothing.
+        if record:
+            try:
+                yield {"offset": offset, **_parse_record(record)}
+            except ValueError as error:
+                yield {"offset": offset, "error": str(error)}
 
 
 def _with_originals(rows: DataFrame, min_bytes: int) -> DataFrame:
@@ -178,17 +184,41 @@ def _read_dictionary(file: pa.NativeFile) -> bytes | None:
         return None
     if size > MAX_DICTIONARY_BYTES or len(dictionary := file.read(size)) < size:
         raise ArchiveError("the dictionary frame is too long or cut off")
-    if dictionary.startswith(struct.pack("<I", FRAME_MAGIC)):
+    if dictionary.startswith(_FRAME_START):
         return zstandard.decompress(dictionary, MAX_DICTIONARY_BYTES)
     return dictionary
 
 
+def _read_frame(frames: zstandard.ZstdDecompressor, file: pa.NativeFile, pending: bytes) -> tuple[bytes, bytes]:
+    """Decode the frame that begins with ``pending``. Return its content and what was read beyond its end."""
+    frame = frames.decompressobj()
+    pieces = [frame.decompress(pending)]
+    while not frame.eof:
+        if not (pending := file.read(_READ_BYTES)):
+            raise ArchiveError("the file ends inside a frame")
+        pieces.append(frame.decompress(pending))
+    return b"".join(pieces), frame.unused_data
+
+
+def _find_frame(file: pa.NativeFile, start: int) -> bytes:
+    """Search from ``start`` for a frame's magic number. Return what was read from there on, or nothing."""
+    file.seek(start)
+    data = b""
+    while more := file.read(_READ_BYTES):
+        data = data[1 - len(_FRAME_START) :] + more
+        if (place := data.find(_FRAME_START)) >= 0:
+            return data[place:]
+    return b""
+
+
 def _parse_record(record: bytes) -> dict:
     version, fields, rest = _split_head(record)
     if version not in ("WARC/1.0", "WARC/1.1"):
         raise ArchiveError("the record does not begin with a WARC version")
     if missing := [name for name in REQUIRED_FIELDS if name not in fields]:
         raise ArchiveError(f"the record lacks {', '.join(missing)}")
+    if malformed := [name for name, form in REQUIRED_FIELDS.items() if not form.fullmatch(fields[name])]:
+        raise ArchiveError(f"the record has a malformed {', '.join(malformed)}")
     if int(fields["content-length"]) != len(rest) - 4 or not rest.endswith(b"\r\n\r\n"):
         raise ArchiveError("the frame does not hold one block of the record's Content-Length")
 

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 import struct
 from datetime import UTC, datetime
 
@@ -60,6 +61,9 @@ def test_round_trip_with_revisits(spark, at_scale, tmp_path, min_bytes):
         (RECORD.replace(b"WARC/1.1", b"WARC/9"), "WARC version"),
         (RECORD.replace(b"WARC-Date", b"Date"), "lacks warc-date"),
         (RECORD.replace(b"Page-ID:", b"Page-ID"), "malformed"),
+        (RECORD.replace(b"2020-03-02T", b"2 March 2020 "), "malformed warc-date"),
+        (RECORD.replace(b"Content-Length: ", b"Content-Length: +", 1), "malformed content-length"),
+        (RECORD.replace(b"WARC-Type: response", b"WARC-Type:"), "malformed warc-type"),
         (RECORD.replace(b"hello", b"hell"), "Content-Length"),
         (RECORD * 2, "Content-Length"),
         (RECORD.replace(b"hello", b"jello"), "digest"),
@@ -70,6 +74,31 @@ def test_a_faulty_record_is_reported_and_the_next_is_read(record, error):
     assert error in first["error"] and second["payload"] == b"<p>hello</p>"
 
 
+# These frames are corrupted on purpose: the magic number, the content, the checksum, and a missing half.
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda frame: b"????" + frame[4:],
+        lambda frame: frame[:9000] + bytes(50) + frame[9050:],
+        lambda frame: frame[:-4] + bytes(4),
+        lambda frame: frame[: len(frame) // 2],
+    ],
+)
+def test_a_broken_frame_costs_only_its_own_record(damage):
+    compress = zstandard.ZstdCompressor(write_checksum=True).compress
+    frames = [compress(format_record("2020-03-02", n, None, random.Random(n).randbytes(40_000))) for n in range(4)]
+    frames[1] = damage(frames[1])
+    records = list(read_records(pa.BufferReader(b"".join(frames))))
+    assert [record.get("page_id") for record in records] == [0, None, 2, 3] and "error" in records[1]
+    assert [record["offset"] for record in records] == [sum(map(len, frames[:n])) for n in range(4)]
+
+
+def test_a_frame_is_found_again_across_the_edge_of_a_read():
+    for gap in range(16_378, 16_390):
+        fault, record = read_records(pa.BufferReader(b"?" * gap + zstandard.compress(RECORD)))
+        assert (fault["offset"], record["offset"], record["page_id"]) == (0, gap, 1)
+
+
 def test_compressed_dictionary_and_foreign_skippable_frame():
     dictionary = zstandard.train_dictionary(4096, [RECORD] * 20, k=64, d=8)
     packed = zstandard.compress(dictionary.as_bytes())
