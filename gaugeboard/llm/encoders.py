@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from gaugeboard.llm.batches import bounds_of, ranges
 
-# The cache has 2^22 slots of 32 bytes, for words of up to 24 bytes, and starts anew after 2^25 ids.
-_SLOT_BITS, _KEY_BYTES, _CACHED_IDS = 22, 24, 1 << 25
+# The cache has 2^21 slots of 32 bytes, for words of up to 24 bytes, and starts anew after 2^25 ids.
+_SLOT_BITS, _KEY_BYTES, _CACHED_IDS = 21, 24, 1 << 25
 _WORDS_PER_CALL = 500
 
 _SPACE, _LETTER, _MARK, _OTHER = range(4)
