@@ -136,6 +136,37 @@ def test_a_limit_per_partition_takes_the_oldest_of_each(feed):
     assert [sorted(row.topic_offset for row in batch) for batch in seen] == [[0, 1, 3, 4], [2]]
 
 
+@pytest.mark.parametrize("per_partition", [False, True])
+def test_a_portion_is_read_without_scanning_the_others(spark, feed, per_partition):
+    feed.send(*[(0, "x")] * 5)
+    scanned, intake = [], Intake(2, per_partition)
+
+    def record(batch, _):
+        scanned.append(sorted(row.topic_offset for row in spark.read.parquet(*batch.inputFiles()).collect()))
+
+    wait_for(for_each_portion(intake.subscribe(feed.broker, []), record, feed.options, intake))
+    assert scanned == [[0, 1], [2, 3], [4]]
+
+
+def test_reading_ahead_keeps_the_limit_and_a_failed_flush_repeats_its_batches(feed):
+    for _ in range(3):
+        feed.send(*[(0, "x")] * 3)
+    seen, intake = [], Intake(4, read_ahead=300)
+
+    def record(batch, batch_no):
+        seen.append((batch_no, sorted(row.topic_offset for row in batch.collect())))
+
+    def flush():
+        seen.append("flush")
+        if seen.count("flush") == 1:
+            raise OSError("stopped")
+
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        wait_for(for_each_portion(intake.subscribe(feed.broker, []), record, feed.options, intake, flush))
+    wait_for(for_each_portion(intake.subscribe(feed.broker, []), record, feed.options, intake, flush))
+    assert seen == [(0, [0, 1, 2, 3]), (1, [4, 5, 6, 7]), (2, [8]), "flush"] * 2
+
+
 def test_a_stream_that_cannot_cut_its_batches_never_exceeds_its_limit(spark, feed):
     feed.send(*[(0, "x")] * 6)
     sizes, reader = [], FolderBroker(spark, feed.broker.address, file_rows=5)
