@@ -21,6 +21,7 @@ from gaugeboard.workspace import materialize
 
 TOLERANCE = 1e-9
 LINKS_PER_TASK = 25_000
+MAX_LINKS_PER_TASK = 1_000_000
 PRODUCTS_PER_PASS = 11
 MAX_PASSES = 500
 
@@ -43,13 +44,17 @@ def solve_fixed_point(
     ``nodes`` has ``node``, ``base`` and ``slack``. ``links`` has ``source``, ``target`` and ``weight``,
     and must describe a matrix with spectral radius below 1. The work ends when each node's equation
     holds to within ``tolerance`` times its ``slack``.
+
+    Every task of every product reports its metrics to the application, however little it computed. So tasks get
+    ``links_per_task`` links only until all cores are busy, and from there grow to ``MAX_LINKS_PER_TASK``.
     """
     spark = nodes.sparkSession
     # A link without weight from each node to itself carries its own columns through a product.
     loops = nodes.select("node", F.col("node").alias("target"), F.lit(None).cast("double").alias("weight"))
     links = materialize(links.select(F.col("source").alias("node"), "target", "weight").union(loops))
     link_count = links.count()
-    tasks = partitions_for(spark, link_count, links_per_task)
+    per_core = math.ceil(link_count / spark.sparkContext.defaultParallelism)
+    tasks = partitions_for(spark, link_count, max(links_per_task, min(per_core, MAX_LINKS_PER_TASK)))
 
     loop, least_norm, zero = loop_session(spark, tasks), math.inf, F.lit(0.0)
     matrix = _Matrix(in_session(loop, links), tasks, link_count / tasks)

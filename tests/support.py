@@ -70,6 +70,13 @@ def recorded_jobs(spark: SparkSession) -> Iterator[list[int]]:
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
+def widest_stage(spark: SparkSession, jobs: Iterable[int]) -> int:
+    """Return the most tasks that any stage of these jobs ran."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds)
+    return max(stage.numCompletedTasks for stage in stages if stage is not None)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """Collect a DataFrame as plain tuples."""
     return [tuple(row) for row in frame.collect()]

@@ -19,9 +19,9 @@ from gaugeboard.operators.ordering import Running, with_position, with_running
 from gaugeboard.operators.quantiles import exact_quantiles
 from gaugeboard.operators.regression import area_under_roc, fit_linear, fit_logistic
 from gaugeboard.operators.scaling import squared_mahalanobis
-from gaugeboard.session import broadcast_limit, in_session, loop_session, scoped_settings
+from gaugeboard.session import MIN_PARTITIONS, broadcast_limit, in_session, loop_session, scoped_settings
 from tests.brute_force import components_of, nearest_distances
-from tests.support import assert_same_rows, plan_of, rows_of, table
+from tests.support import assert_same_rows, plan_of, recorded_jobs, rows_of, table, widest_stage
 
 
 @pytest.fixture
@@ -157,6 +157,17 @@ def test_fixed_point_with_a_hub_and_a_cycle_equals_a_direct_solution(spark, at_s
     assert [value for _, value in sorted(rows_of(solution))] == pytest.approx(exact, abs=1e-8)
 
 
+def test_fixed_point_fills_its_tasks_before_it_runs_more_than_there_are_cores(spark):
+    cores = max(spark.sparkContext.defaultParallelism, MIN_PARTITIONS)
+    ring = spark.range(4 * cores)
+    nodes = ring.selectExpr("id AS node", "1D AS base", "1D AS slack")
+    links = ring.selectExpr("id AS source", f"(id + 1) % {4 * cores} AS target", "0.5D AS weight")
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 4 * cores}), recorded_jobs(spark) as jobs:
+        solution = solve_fixed_point(nodes.coalesce(1), links.coalesce(1), links_per_task=1)
+    assert widest_stage(spark, jobs) <= cores
+    assert_same_rows(solution, [(node, 2.0) for node in range(4 * cores)])
+
+
 @pytest.mark.parametrize("cuts_per_tier", [9, 2])
 def test_neighbours_are_exact_despite_a_mass_of_equal_rows(spark, chance, cuts_per_tier):
     def position(n):
