@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from dataclasses import dataclass
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,9 +91,12 @@ def _rewrite(rows: DataFrame, columns: list[str], parts: list[Partition], target
 
     # A row's place in its old file spreads even exact copies, and unlike a random number it is the same on a retry.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    dealt = rows.withColumn("_file", F.pmod(place, F.map_from_arrays(F.array(*keys), F.lit(counts))[values]))
-    writer = dealt.repartition(sum(counts), *columns, "_file").drop("_file").write.option("maxRecordsPerFile", 0)
-    writer.parquet(target.uri, partitionBy=columns)
+    *firsts, files = accumulate(counts, initial=0)
+    first, count = (F.map_from_arrays(F.array(*keys), F.lit(numbers))[values] for numbers in (firsts, counts))
+    # Each new file gets a task of its own, which streams the rows into it.
+    dealt = rows.withColumn("_file", (first + F.pmod(place, count)).cast("int")).repartitionById(files, "_file")
+    with catalog.unsorted_writes(rows.sparkSession):
+        dealt.drop("_file").write.option("maxRecordsPerFile", 0).parquet(target.uri, partitionBy=columns)
 
     written = rows.sparkSession.read.schema(rows.schema).parquet(target.pattern)
     if _fingerprints(rows, columns) != _fingerprints(written.select(*rows.columns), columns):

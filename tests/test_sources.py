@@ -1,6 +1,7 @@
 """The readers return what the writers stored, and both handle failures."""
 
 import itertools
+import math
 import random
 from datetime import datetime, timedelta
 from functools import partial
@@ -302,6 +303,19 @@ def test_compaction_keeps_all_rows_and_later_loads_and_then_has_nothing_to_do(sp
     assert_same_rows(catalog.read_table(spark, name), [*before, ("late", "a")])
 
 
+def test_compaction_gives_each_new_file_a_task_of_its_own(spark, workspace):
+    rows = spark.range(0, 600, numPartitions=1).withColumn("day", F.col("id") % 6)
+    loads = TableLoads(spark, workspace.table("days"), rows.schema, ["day"])
+    for load in "ab":
+        loads.append(rows, load)
+    report = compaction.compact_table(spark, loads.table, target_bytes=1000).collect()
+    assert all(1 < day.files_after <= math.ceil(day.bytes_before / 1000) for day in report)
+    compacted = catalog.read_table(spark, loads.table)
+    tasks = {file.rpartition("/part-")[2][:5] for file in compacted.inputFiles()}
+    assert len(tasks) == sum(day.files_after for day in report)
+    assert_same_rows(compacted, rows_of(rows) * 2)
+
+
 def test_compaction_that_stops_or_finds_other_rows_leaves_the_table_whole(spark, fragmented, monkeypatch):
     name, before = fragmented.table, rows_of(spark.table(fragmented.table))
     with mock.patch.object(compaction, "_fingerprints", side_effect=[{1}, {2}]), pytest.raises(RuntimeError):
