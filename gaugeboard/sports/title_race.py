@@ -19,8 +19,16 @@ from gaugeboard.workspace import materialize
 TRIALS = 4096
 
 _TEAM = ["league_id", "team"]
+_RACE = ["league_id", "bundle"]
 _TRIALS_PER_ROW = 32
 
+# A task's share of the work: the rows of final wins that it holds, and the rows of games that it plays.
+_FINALS_PER_TASK = 250_000
+_GAMES_PER_TASK = 10_000_000
+
+# Per league and trial: the most wins, and then the number of teams that are level on them.
+_RACE_FIGURES = {"most_{0}": "max(wins_{0})", "level_{0}": "count_if(wins_{0} = most_{0})"}
+
 
 def title_chances(games: DataFrame, season: int, cut_off: datetime, trials: int = TRIALS, seed: int = 0) -> DataFrame:
     """Return each team's ``wins`` and ``losses`` before ``cut_off``, its ``remaining`` games and its ``title_chance``.
@@ -28,6 +36,9 @@ def title_chances(games: DataFrame, season: int, cut_off: datetime, trials: int
     A team's strength is (wins + 1) / (losses + 1), and it wins a remaining game in proportion to that. Teams that
     end level on most wins share the title. Outcomes are hashes of the game and the trial, so both sides of a game
     see the same one wherever they are computed, and a rerun gives the same chances.
+
+    A league that fits a task's share is played out and ranked in one place, so its trials are never shuffled.
+    Only larger leagues are spread over many tasks. Both ways give the same chances.
     """
     in_season = games.where(F.col("league_id").isNotNull() & (season_year(F.col("played_at")) == season))
     sides = materialize(fixture_sides(fixtures(in_season, ["league_id"])))
@@ -41,17 +52,25 @@ def title_chances(games: DataFrame, season: int, cut_off: datetime, trials: int
     teams = Lookup(records, _TEAM)
 
     bundles = math.ceil(trials / _TRIALS_PER_ROW)
-    finals = materialize(_final_wins(teams, ahead, bundles, seed))
-    totals = _with_shares(finals).groupBy(*_TEAM).agg((F.avg("share") / _TRIALS_PER_ROW).alias("title_chance"))
+    load = F.greatest(F.count("*") / _FINALS_PER_TASK, F.sum("remaining") / _GAMES_PER_TASK) * bundles
+    per_league = teams.rows.groupBy("league_id").agg(F.max("wins").alias("lead"), load.alias("load"))
+    leagues, fits = Lookup(per_league, ["league_id"]), F.col("load") <= 1
+    small_load, large_leagues = leagues.rows.agg(F.sum(F.when(fits, F.col("load"))), F.count_if(~fits)).first()
+
+    spark, schedule = games.sparkSession, _schedule(teams, leagues, ahead, seed)
+    tasks = max(math.ceil(small_load or 0), spark.sparkContext.defaultParallelism)
+    totals = _chances(_ranked_in_place(_final_wins(schedule.where(fits).repartition(tasks, "league_id"), bundles)))
+    if large_leagues:
+        spread = schedule.where(~fits).repartitionByRange(shuffle_partitions(spark), *_TEAM, "game")
+        totals = totals.union(_chances(_ranked_by_joins(materialize(_final_wins(spread, bundles)))))
     return teams.rows.join(totals, _TEAM, "left").fillna({"title_chance": 0.0})
 
 
-def _final_wins(teams: Lookup, ahead: DataFrame, bundles: int, seed: int) -> DataFrame:
-    """Return per ``bundle`` of trials the final wins, a column per trial, of the teams still in the race."""
+def _schedule(teams: Lookup, leagues: Lookup, ahead: DataFrame, seed: int) -> DataFrame:
+    """Return a row for each remaining game of the teams still in the race, or one without a game if they have none."""
     strength = (F.col("wins") + 1) / (F.col("losses") + 1)
-    leads = Lookup(teams.rows.groupBy("league_id").agg(F.max("wins").alias("lead")), ["league_id"])
     can_lead = F.col("wins") + F.col("remaining") >= F.col("lead")
-    contenders = leads.attach(teams.rows).where(can_lead).select(*_TEAM, "wins", strength.alias("own"))
+    contenders = leagues.attach(teams.rows).where(can_lead).select(*_TEAM, "load", "wins", strength.alias("own"))
     rivals = teams.attach(ahead, team="opponent").select(*ahead.columns, strength.alias("other"))
 
     # The side with the lesser name wins if the game's hash is below the bar, and the other side if it is not.
@@ -59,22 +78,37 @@ def _final_wins(teams: Lookup, ahead: DataFrame, bundles: int, seed: int) -> Dat
     first_chance = F.when(is_first, F.col("own")).otherwise(F.col("other")) / (F.col("own") + F.col("other"))
     game = F.xxhash64(F.lit(seed), "league_id", "played_at", F.sort_array(F.array("team", "opponent")))
     bar = ((first_chance - 0.5) * 2.0**64).cast("long")
-    schedule = contenders.join(rivals, _TEAM, "left").select(
-        *_TEAM, "wins", is_first.alias("is_first"), game.alias("game"), bar.alias("bar")
+    return contenders.join(rivals, _TEAM, "left").select(
+        *_TEAM, "load", "wins", is_first.alias("is_first"), game.alias("game"), bar.alias("bar")
     )
 
-    def wins_in(trial: int) -> Column:
-        return F.expr(f"wins + count_if((xxhash64(game, bundle, {trial}) < bar) = is_first) AS wins_{trial}")
 
-    spread = schedule.repartitionByRange(shuffle_partitions(ahead.sparkSession), *_TEAM, "game")
-    played_out = spread.withColumn("bundle", F.explode(F.sequence(F.lit(1), F.lit(bundles))))
-    return played_out.groupBy(*_TEAM, "bundle", "wins").agg(*map(wins_in, range(_TRIALS_PER_ROW)))
+def _final_wins(schedule: DataFrame, bundles: int) -> DataFrame:
+    """Return per team and ``bundle`` of trials the final wins, a column per trial."""
+    wins = _per_trial("wins + count_if((xxhash64(game, bundle, {0}) < bar) = is_first)", "wins_{0}")
+    played_out = schedule.withColumn("bundle", F.explode(F.sequence(F.lit(1), F.lit(bundles))))
+    return played_out.groupBy(*_TEAM, "bundle", "wins").agg(*wins)
+
+
+def _ranked_in_place(finals: DataFrame) -> DataFrame:
+    """Add the figures of each race by windows, for leagues that lie in one task each."""
+    for name, aggregate in _RACE_FIGURES.items():
+        finals = finals.select("*", *_per_trial(f"{aggregate} OVER (PARTITION BY {', '.join(_RACE)})", name))
+    return finals
+
+
+def _ranked_by_joins(finals: DataFrame) -> DataFrame:
+    """Add the figures of each race without bringing a league's teams together."""
+    for name, aggregate in _RACE_FIGURES.items():
+        finals = Lookup(finals.groupBy(*_RACE).agg(*_per_trial(aggregate, name)), _RACE).attach(finals)
+    return finals
+
+
+def _chances(ranked: DataFrame) -> DataFrame:
+    """Return each team's mean share of the title."""
+    share = F.expr(" + ".join(f"if(wins_{n} = most_{n}, 1 / level_{n}, 0)" for n in range(_TRIALS_PER_ROW)))
+    return ranked.groupBy(*_TEAM).agg((F.avg(share) / _TRIALS_PER_ROW).alias("title_chance"))
 
 
-def _with_shares(finals: DataFrame) -> DataFrame:
-    """Add each team's summed ``share`` of the titles of a bundle."""
-    race, trials = ["league_id", "bundle"], range(_TRIALS_PER_ROW)
-    for aggregate in ("max(wins_{0}) AS most_{0}", "count_if(wins_{0} = most_{0}) AS level_{0}"):
-        per_race = finals.groupBy(*race).agg(*(F.expr(aggregate.format(trial)) for trial in trials))
-        finals = Lookup(per_race, race).attach(finals)
-    return finals.withColumn("share", F.expr(" + ".join(f"if(wins_{n} = most_{n}, 1 / level_{n}, 0)" for n in trials)))
+def _per_trial(expression: str, name: str) -> list[Column]:
+    return [F.expr(f"{expression} AS {name}".format(trial)) for trial in range(_TRIALS_PER_ROW)]
