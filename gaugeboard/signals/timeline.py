@@ -155,8 +155,13 @@ def spectrum_bands(readings: DataFrame, block_points: int = 64, bands: int = 4)
 
 
 def _second_moments(readings: DataFrame) -> DataFrame:
+    """Summarise each second after bringing its points, at most 1,000, together.
+
+    They start out scattered over all tasks, so summing before the shuffle would hold a wide row for nearly each.
+    """
     second = F.floor(F.col("ms") / 1000).cast("int").alias("second")
-    return points(readings).groupBy("recording_id", second).agg(*moments("reading"))
+    together = points(readings).select("recording_id", second, "reading").repartition("recording_id", "second")
+    return together.groupBy("recording_id", "second").agg(*moments("reading"))
 
 
 @runs_in_tasks

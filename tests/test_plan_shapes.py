@@ -69,6 +69,12 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, query):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+@pytest.mark.parametrize("query", [signals.resample_seconds, signals.cutting_passes], ids=names)
+def test_a_second_is_summed_only_once_its_points_are_together(spark, odd_dir, query):
+    by_second = r"Exchange\nInput \[(\d+)\].*\nArguments: hashpartitioning\(recording_id#\w+, (?:second|_grouping)"
+    assert re.findall(by_second, plan_of(query(spark, odd_dir))) == ["3"]
+
+
 def test_a_single_board_needs_no_sort(spark, sample_dir):
     steps = operators(players.top_scorers(spark, sample_dir))
     assert "TakeOrderedAndProject" in steps and "Exchange" not in steps
