@@ -2,15 +2,18 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
 from gaugeboard.notes.words import frequent_words
 from gaugeboard.plans import games, notes, players, signals, streams
 from gaugeboard.plans.shared_sql import ELIGIBLE, GOOD_READINGS, IN_SEASON, SCORELINES, SIDES, WORDS, WORK_DATE
+from gaugeboard.session import MIN_PARTITIONS, SHUFFLE_PARTITIONS, scoped_settings
+from gaugeboard.sports import ratings
 from gaugeboard.sports.leaderboards import METRICS
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, sql_rows, table
+from tests.support import assert_same_rows, recorded_jobs, rows_of, sql_rows, table, widest_stage
 
 FIXTURES = f"""
 SELECT DISTINCT played_at, team, opponent, scored, conceded FROM {SIDES}
@@ -34,6 +37,15 @@ def test_team_pagerank(spark, folder):
     assert_same_rows(games.team_pagerank(spark, folder), brute_force.prestige_of(sql_rows(folder, WINS)), 1e-8)
 
 
+def test_pagerank_runs_its_products_in_one_wave_of_tasks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(ratings, "solve_fixed_point", partial(ratings.solve_fixed_point, links_per_task=1))
+    cores = max(spark.sparkContext.defaultParallelism, MIN_PARTITIONS)
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: 4 * cores}), recorded_jobs(spark) as jobs:
+        ranks = games.team_pagerank(spark, odd_dir)
+    assert widest_stage(spark, jobs) <= cores
+    assert_same_rows(ranks, brute_force.prestige_of(sql_rows(odd_dir, WINS)), 1e-8)
+
+
 def test_adjusted_win_rates(spark, folder):
     expected = brute_force.adjusted_rates_of(sql_rows(folder, f"{WINS} AND {IN_SEASON}"))
     assert_same_rows(games.adjusted_win_rates(spark, folder), expected, 1e-7)
