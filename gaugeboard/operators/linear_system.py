@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -49,22 +50,17 @@ def solve_fixed_point(
     ``links_per_task`` links only until all cores are busy, and from there grow to ``MAX_LINKS_PER_TASK``.
     """
     spark = nodes.sparkSession
-    # A link without weight from each node to itself carries its own columns through a product.
-    loops = nodes.select("node", F.col("node").alias("target"), F.lit(None).cast("double").alias("weight"))
-    links = materialize(links.select(F.col("source").alias("node"), "target", "weight").union(loops))
-    link_count = links.count()
-    per_core = math.ceil(link_count / spark.sparkContext.defaultParallelism)
-    tasks = partitions_for(spark, link_count, max(links_per_task, min(per_core, MAX_LINKS_PER_TASK)))
+    links = materialize(links.select(F.col("source").alias("node"), "target", "weight"))
+    work = links.count() + nodes.count()
+    per_core = math.ceil(work / spark.sparkContext.defaultParallelism)
+    tasks = partitions_for(spark, work, max(links_per_task, min(per_core, MAX_LINKS_PER_TASK)))
 
     loop, least_norm, zero = loop_session(spark, tasks), math.inf, F.lit(0.0)
-    matrix = _Matrix(in_session(loop, links), tasks, link_count / tasks)
+    matrix = _Matrix(in_session(loop, links), tasks, work / tasks)
     start = {"value": zero, "move": zero, "gain": zero, "residual": F.col("base").cast("double")}
-    state = in_session(loop, nodes.withColumns(start))
+    state = materialize(in_session(loop, nodes.withColumns(start)).repartition(tasks, "node"))
     for _ in range(MAX_PASSES):
-        state = state.select("node", *_CARRIED, *(F.col("residual").alias(name) for name in _PRODUCTS))
-        for _ in range(PRODUCTS_PER_PASS):
-            state = matrix.multiply(state)
-        state = materialize(state)
+        state = _with_products(state, matrix)
         weights, least_norm = _best_weights(_gram_matrix(state), least_norm)
         state = _moved(state, weights)
         if state.where(F.abs("residual") > F.col("slack") * tolerance).isEmpty():
@@ -81,26 +77,38 @@ class _Matrix:
         hubs = links.groupBy("node").agg(shards).where(F.col("shards") > 1)
         if not hubs.isEmpty():
             # There are fewer hubs than tasks, since each holds more than one task's share.
-            self.keys, self.hubs = ["node", "shard"], F.broadcast(materialize(hubs))
+            self.keys, self.hubs = ["node", "shard"], F.broadcast(materialize(hubs).coalesce(1))
             links = self._sharded(links, F.pmod(F.xxhash64("target"), "shards"))
         self.links = materialize(links.repartition(tasks, *self.keys).sortWithinPartitions(*self.keys)).hint("merge")
 
-    def multiply(self, state: DataFrame) -> DataFrame:
-        """Move the products one column to the left, and fill the last with the matrix times its old value.
+    def multiply(self, vector: DataFrame) -> DataFrame:
+        """Return the matrix times a vector of ``node`` and ``entry``. A node without a row has the entry 0.
 
-        ``state`` is read once and keeps its shape, so calls can be chained and compile to the same code.
+        The product is materialized, because a task reports the metrics of the whole plan that leads up to it.
+        In a chain of products, each would send those of all the earlier ones to the application again.
         """
         if self.hubs is not None:
-            state = self._sharded(state, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        renames = zip([*_CARRIED, *_PRODUCTS[1:]], [*_CARRIED, *_PRODUCTS[:-1]])
-        kept = [F.expr(f"max(if(weight IS NULL, {old}, NULL)) AS {new}") for old, new in renames]
-        received = F.expr(f"sum(coalesce(weight, 0) * {_PRODUCTS[-1]}) AS {_PRODUCTS[-1]}")
-        return self.links.join(state, self.keys).groupBy(F.col("target").alias("node")).agg(*kept, received)
+            vector = self._sharded(vector, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        by_target = self.links.join(vector, self.keys).groupBy(F.col("target").alias("node"))
+        return materialize(by_target.agg(F.expr("sum(weight * entry) AS entry")))
 
     def _sharded(self, rows: DataFrame, shard: Column) -> DataFrame:
         return rows.join(self.hubs, "node", "left").fillna({"shards": 1}).withColumn("shard", shard).drop("shards")
 
 
+def _with_products(state: DataFrame, matrix: _Matrix) -> DataFrame:
+    """Return the columns of a pass, materialized. Its parts are partitioned alike, so they meet without a shuffle."""
+    parts = [state.select("node", *_CARRIED, F.col("residual").alias(_PRODUCTS[0]))]
+    vector = state.select("node", F.col("residual").alias("entry"))
+    for name in _PRODUCTS[1:]:
+        vector = matrix.multiply(vector)
+        parts.append(vector.withColumnRenamed("entry", name))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    carried = [F.expr(f"max({name}) AS {name}") for name in _CARRIED]
+    products = [F.expr(f"coalesce(max({name}), 0) AS {name}") for name in _PRODUCTS]
+    return materialize(rows.groupBy("node").agg(*carried, *products))
+
+
 def _gram_matrix(state: DataFrame) -> np.ndarray:
     parts = _RESIDUAL_PARTS
     rows, columns = np.triu_indices(len(parts))

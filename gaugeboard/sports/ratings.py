@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeboard.operators.components import connected_components
-from gaugeboard.operators.joins import Lookup, heavy_key_splits
+from gaugeboard.operators.joins import Lookup, heavy_key_splits, salted_join
 from gaugeboard.operators.linear_system import solve_fixed_point
 from gaugeboard.session import in_session, loop_session, partitions_for
 from gaugeboard.sources.catalog import write_partition_folders
@@ -38,17 +38,17 @@ def prestige(games: DataFrame, damping: float = DAMPING) -> DataFrame:
     rescales the solution, and the system is solved without it and rescaled at the end.
     """
     tallies = opponent_tallies(games).withColumn("lost", F.col("games") - F.col("wins"))
-    teams = Lookup(tallies.groupBy("team").agg(F.sum("lost").alias("losses")), ["team"])
-    links = teams.attach(tallies.where(F.col("lost") > 0)).select(
+    teams = materialize(tallies.groupBy("team").agg(F.sum("lost").alias("losses")))
+    links = salted_join(tallies.where(F.col("lost") > 0), teams, ["team"]).select(
         F.col("team").alias("source"),
         F.col("opponent").alias("target"),
         (damping * F.col("lost") / F.col("losses")).alias("weight"),
     )
-    nodes = teams.rows.select(F.col("team").alias("node"), F.lit(1.0).alias("base"), F.lit(1.0).alias("slack"))
+    nodes = teams.select(F.col("team").alias("node"), F.lit(1.0).alias("base"), F.lit(1.0).alias("slack"))
     solution = solve_fixed_point(nodes, links).withColumnRenamed("node", "team")
     mean = solution.agg(F.avg("value")).first()[0] or 1.0
     scaled = F.greatest(F.col("value") / mean, F.lit(1 - damping))
-    return teams.attach(solution).select("team", "losses", scaled.alias("prestige"))
+    return _with_records(solution, teams).select("team", "losses", scaled.alias("prestige"))
 
 
 def adjusted_win_rates(games: DataFrame) -> DataFrame:
@@ -58,19 +58,24 @@ def adjusted_win_rates(games: DataFrame) -> DataFrame:
     """
     tallies = opponent_tallies(games)
     record = [F.sum("wins").alias("wins"), F.sum(F.col("games") - F.col("wins")).alias("losses")]
-    teams = Lookup(tallies.groupBy("team").agg(*record), ["team"])
+    teams = materialize(tallies.groupBy("team").agg(*record))
     diagonal = 2 + F.col("wins") + F.col("losses")
-    links = teams.attach(tallies.drop("wins")).select(
+    links = salted_join(tallies.drop("wins"), teams, ["team"]).select(
         F.col("opponent").alias("source"), F.col("team").alias("target"), (F.col("games") / diagonal).alias("weight")
     )
     # The unknown is the distance from 0.5. With this slack, the tolerance bounds each rating's error.
-    nodes = teams.rows.select(
+    nodes = teams.select(
         F.col("team").alias("node"),
         ((F.col("wins") - F.col("losses")) / 2 / diagonal).alias("base"),
         (2 / diagonal).alias("slack"),
     )
     solution = solve_fixed_point(nodes, links).withColumnRenamed("node", "team")
-    return teams.attach(solution).select("team", "wins", "losses", (F.col("value") + 0.5).alias("rating"))
+    return _with_records(solution, teams).select("team", "wins", "losses", (F.col("value") + 0.5).alias("rating"))
+
+
+def _with_records(solution: DataFrame, teams: DataFrame) -> DataFrame:
+    """Join by a shuffle. Both sides have a row per team, so a broadcast would collect every team for no gain."""
+    return solution.join(teams.hint("merge"), "team")
 
 
 def elo_ratings(games: DataFrame, monthly_gain: float = ELO_MONTHLY_GAIN) -> DataFrame:

@@ -77,6 +77,12 @@ def widest_stage(spark: SparkSession, jobs: Iterable[int]) -> int:
     return max(stage.numCompletedTasks for stage in stages if stage is not None)
 
 
+def longest_job(spark: SparkSession, jobs: Iterable[int]) -> int:
+    """Return the most stages that any of these jobs has."""
+    tracker = spark.sparkContext.statusTracker()
+    return max(len(tracker.getJobInfo(job).stageIds) for job in jobs)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """Collect a DataFrame as plain tuples."""
     return [tuple(row) for row in frame.collect()]

@@ -21,7 +21,7 @@ from gaugeboard.operators.regression import area_under_roc, fit_linear, fit_logi
 from gaugeboard.operators.scaling import squared_mahalanobis
 from gaugeboard.session import MIN_PARTITIONS, broadcast_limit, in_session, loop_session, scoped_settings
 from tests.brute_force import components_of, nearest_distances
-from tests.support import assert_same_rows, plan_of, recorded_jobs, rows_of, table, widest_stage
+from tests.support import assert_same_rows, longest_job, plan_of, recorded_jobs, rows_of, table, widest_stage
 
 
 @pytest.fixture
@@ -168,6 +168,19 @@ def test_fixed_point_fills_its_tasks_before_it_runs_more_than_there_are_cores(sp
     assert_same_rows(solution, [(node, 2.0) for node in range(4 * cores)])
 
 
+@pytest.mark.parametrize("hub_links", [0, 30])
+def test_fixed_point_tasks_do_not_carry_the_plans_of_earlier_products(spark, hub_links):
+    size = 32
+    matrix = np.diag([0.5] * (size - 2) + [0.0], -1)
+    matrix[1 : hub_links + 1, 0] = 0.03
+    nodes = table(spark, "node INT, base DOUBLE, slack DOUBLE", [(node, 1.0, 1.0) for node in range(size)])
+    weights = [(int(source), int(target), matrix[target, source]) for target, source in zip(*matrix.nonzero())]
+    with recorded_jobs(spark) as jobs:
+        solution = solve_fixed_point(nodes, table(spark, "source INT, target INT, weight DOUBLE", weights))
+    assert longest_job(spark, jobs) <= 3
+    assert_same_rows(solution, enumerate(np.linalg.solve(np.eye(size) - matrix, np.ones(size)).tolist()), 1e-8)
+
+
 @pytest.mark.parametrize("cuts_per_tier", [9, 2])
 def test_neighbours_are_exact_despite_a_mass_of_equal_rows(spark, chance, cuts_per_tier):
     def position(n):

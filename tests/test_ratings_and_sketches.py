@@ -13,7 +13,7 @@ from gaugeboard.session import MIN_PARTITIONS, SHUFFLE_PARTITIONS, scoped_settin
 from gaugeboard.sports import ratings
 from gaugeboard.sports.leaderboards import METRICS
 from tests import brute_force
-from tests.support import assert_same_rows, recorded_jobs, rows_of, sql_rows, table, widest_stage
+from tests.support import assert_same_rows, plan_of, recorded_jobs, rows_of, sql_rows, table, widest_stage
 
 FIXTURES = f"""
 SELECT DISTINCT played_at, team, opponent, scored, conceded FROM {SIDES}
@@ -46,6 +46,11 @@ def test_pagerank_runs_its_products_in_one_wave_of_tasks(spark, odd_dir, monkeyp
     assert_same_rows(ranks, brute_force.prestige_of(sql_rows(odd_dir, WINS)), 1e-8)
 
 
+@pytest.mark.parametrize("query", [games.team_pagerank, games.adjusted_win_rates])
+def test_ratings_do_not_collect_the_teams_for_a_broadcast(spark, odd_dir, query):
+    assert "Broadcast" not in plan_of(query(spark, odd_dir))
+
+
 def test_adjusted_win_rates(spark, folder):
     expected = brute_force.adjusted_rates_of(sql_rows(folder, f"{WINS} AND {IN_SEASON}"))
     assert_same_rows(games.adjusted_win_rates(spark, folder), expected, 1e-7)
