rolling_rms: echo points after the shuffle, not before it

Symptom: rolling_rms wrote and read 361 MB of shuffle for 38 MB of readings.
Evidence: Every point was copied into the next five-second stretch before the window's shuffle, which carried 9.4 million wide rows (278 MB) for 4.7 million points.
Fix: Deal runs of 16 stretches to the tasks in turn and make the copies there, so only a run's last stretch is sent twice. Repeats of a stamp are still combined first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 558 -> 550 s, shuffle 4.14 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2585 -> 2259 s, shuffle 25.05 -> 10.94 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 555 -> 588 s, shuffle 4.06 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -17,10 +17,11 @@ from gaugeboard.functions.numbers import floor_to_multiple
 from gaugeboard.functions.times import millis_of_day
 from gaugeboard.operators.ordering import Running, with_running
 from gaugeboard.operators.rows import with_columns_once
-from gaugeboard.session import runs_in_tasks
+from gaugeboard.session import runs_in_tasks, shuffle_partitions
 from gaugeboard.signals.readings import recorded_values
 
 _MILLIS_PER_MINUTE = 60_000
+_STRETCHES_PER_RUN = 16
 
 
 def timed_values(readings: DataFrame) -> DataFrame:
@@ -40,27 +41,46 @@ def rolling_levels(readings: DataFrame, window_ms: int = 5000) -> DataFrame:
     Time is cut into stretches as long as the window. A point's window is the start of its own stretch
     plus the end of the previous one, so each point is echoed into the next stretch and two cumulative
     frames cover it. Unlike a sliding frame, the cost per point does not grow with the sampling rate.
+
+    Runs of neighbouring stretches are dealt to the tasks in turn, and echoes are made after that shuffle.
+    So only the points of a run's last stretch are sent twice.
     """
-    is_echo = F.col("is_echo")
+    ms, size, is_echo, echo_square = map(F.col, ("ms", "size", "is_echo", "echo_square"))
+    tasks = shuffle_partitions(readings.sparkSession)
+
+    def task_at(time: Column) -> Column:
+        run = F.floor(time / (window_ms * _STRETCHES_PER_RUN))
+        return F.pmod(F.hash("recording_id") + run, F.lit(tasks)).cast("int")
+
+    needed_by = F.array_distinct(F.array(task_at(ms), task_at(ms + window_ms)))
     placed = (
         points(readings)
+        .select("recording_id", F.abs("reading").alias("size"), "ms", F.explode(needed_by).alias("task"))
+        .repartitionById(tasks, "task")
         .withColumn("is_echo", F.explode(F.lit([False, True])))
-        .withColumn("ms", F.col("ms") + F.when(is_echo, window_ms).otherwise(0))
-        .withColumn("stretch", floor_to_multiple(F.col("ms"), window_ms))
+        .withColumn("ms", ms + F.when(is_echo, window_ms).otherwise(0))
+        .where(task_at(ms) == F.col("task"))
+        .withColumn("stretch", floor_to_multiple(ms, window_ms))
     )
-    stretch = Window.partitionBy("recording_id", "stretch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretch = Window.partitionBy("recording_id", "stretch", "task")
 
-    def half_window(name: str, belongs: Column, frame: WindowSpec) -> dict[str, Column]:
-        size = F.when(belongs, F.abs("reading"))
+    def half_window(name: str, value: Column, square: Column, order: WindowSpec) -> dict[str, Column]:
+        frame = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {
-            f"{name}_count": F.count(size).over(frame),
-            f"{name}_squares": F.coalesce(F.sum(size * size).over(frame), F.lit(0.0)),
-            f"{name}_peak": F.max(size).over(frame),
+            f"{name}_count": F.count(square).over(frame),
+            f"{name}_squares": F.coalesce(F.sum(square).over(frame), F.lit(0.0)),
+            f"{name}_peak": F.max(value).over(frame),
         }
 
+    placed = placed.withColumn("echo_square", F.when(is_echo, size * size))
+    # Negated, a point's size cannot pass for an echo's peak, so the sort needs only one column for both.
+    # The NaN of a mean that overflowed would still be the greatest, so it waits as null.
+    placed = placed.withColumn("size", F.when(is_echo, size).when(~F.isnan(size), -size))
+    own = F.coalesce(-size, F.lit(np.nan))
     # An echo at a point's own time is exactly one window old, so it sorts after the point and stays out.
-    placed = placed.withColumns(half_window("echo", is_echo, stretch.orderBy(F.desc("ms"), "is_echo")))
-    placed = placed.where(~is_echo).withColumns(half_window("own", ~is_echo, stretch.orderBy("ms")))
+    latest_first = stretch.orderBy(F.desc("ms"), echo_square.asc_nulls_first())
+    placed = placed.withColumns(half_window("echo", size, echo_square, latest_first)).where(echo_square.isNull())
+    placed = placed.withColumns(half_window("own", own, own * own, stretch.orderBy("ms")))
     count, highest = F.col("own_count") + F.col("echo_count"), F.greatest("own_peak", "echo_peak")
     level = F.sqrt((F.col("own_squares") + F.col("echo_squares")) / count)
     return placed.select(

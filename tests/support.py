@@ -54,6 +54,22 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled(frame: DataFrame, counter: str) -> int:
+    """Run a DataFrame and add up one counter, such as ``recordsRead`` or ``dataSize``, over its shuffles."""
+
+    def total(step) -> int:
+        kind = step.nodeName()
+        if kind == "AdaptiveSparkPlan":
+            return total(step.executedPlan())
+        if kind.endswith("QueryStage"):
+            return total(step.plan())
+        own = step.metrics().apply(counter).value() if kind == "Exchange" else 0
+        return own + sum(total(step.children().apply(index)) for index in range(step.children().size()))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def recorded_jobs(spark: SparkSession) -> Iterator[list[int]]:
     """Yield a list that, after the block, holds the ids of the jobs that ran in it."""
