spectrum_bands: build blocks where a minute's points already are

Symptom: spectrum_bands wrote 254 MB of shuffle and read 338 MB for 38 MB of readings.
Evidence: Every point was shuffled three times: to average its repeats (83 MB), to be numbered (87 MB) and into its block (71 MB).
Fix: Bring each minute's points together once and number them from running sums of the minutes' counts. Blocks inside a minute are transformed there; only full blocks that cross a minute send values on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 493 -> 592 s, shuffle 2.89 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2224 -> 1807 s, shuffle 19.53 -> 11.42 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 521 -> 506 s, shuffle 2.83 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -153,21 +153,20 @@ def spectrum_bands(readings: DataFrame, block_points: int = 64, bands: int = 4)
     """
     if block_points % (2 * bands):
         raise ValueError("the bands must share the frequency bins of a block equally")
-    minute = floor_to_multiple(F.col("ms"), _MILLIS_PER_MINUTE)
-    # Counting through ``reading`` gives both branches the same columns, so they share one scan.
-    one_point = F.col("reading").isNotNull().cast("long")
-    numbered = with_running(points(readings), ["recording_id"], ["ms"], minute, point_no=Running(F.sum, one_point))
-    blocks = (
-        numbered.groupBy("recording_id", floor_to_multiple(F.col("point_no") - 1, block_points))
-        .agg(F.sort_array(F.collect_list(F.struct("ms", "reading")))["reading"].alias("block"))
-        .where(F.size("block") == block_points)
-    )
 
     @F.arrow_udf("array<double>")
     def band_powers(block: pa.Array) -> pa.Array:
         return _band_powers(block, block_points, bands)
 
-    powers = blocks.select("recording_id", F.posexplode_outer(band_powers("block")).alias("index", "power"))
+    # A block that lies within one minute is transformed on the spot. Only the others send their points on.
+    pieces = _block_pieces(readings, block_points).withColumn("powers", band_powers("piece"))
+    blocks = (
+        pieces.withColumn("piece", F.when(F.size("piece") < block_points, F.col("piece")))
+        .groupBy("recording_id", "block_start")
+        .agg(F.first("powers").alias("powers"), F.flatten(_listed_by("minute", "piece")).alias("joined"))
+    )
+    of_block = F.coalesce("powers", band_powers("joined"))
+    powers = blocks.select("recording_id", F.posexplode_outer(of_block).alias("index", "power"))
     power = F.avg("power")
     return powers.groupBy("recording_id", (F.col("index") + 1).alias("band")).agg(
         F.count("*").alias("block_count"), F.when(power < 1e-12, 0.0).otherwise(power).alias("band_power")
@@ -184,9 +183,47 @@ def _second_moments(readings: DataFrame) -> DataFrame:
     return together.groupBy("recording_id", "second").agg(*moments("reading"))
 
 
+def _block_pieces(readings: DataFrame, block_points: int) -> DataFrame:
+    """Return the values of each full block in order, as one ``piece`` for every minute that the block touches.
+
+    Once a minute's points are together they stay there. Only their counts travel, to place them in the recording.
+    """
+    keys, minute = ["recording_id", "minute"], floor_to_multiple(F.col("ms"), _MILLIS_PER_MINUTE)
+    count, hour = F.col("count"), floor_to_multiple(F.col("minute"), 60 * _MILLIS_PER_MINUTE)
+    together = (
+        points(readings)
+        .select("recording_id", "reading", "ms")
+        .repartition(shuffle_partitions(readings.sparkSession), "recording_id", minute)
+        .withColumn("minute", minute)
+    )
+    # Counting through ``reading`` gives both branches the same columns, so they share one scan and shuffle.
+    counts = together.groupBy(*keys).agg(F.count("reading").alias("count"))
+    sums = {"so_far": Running(F.sum, count), "total": Running(F.sum, count, whole_group=True)}
+    # The running sums read their input twice. A small shuffle of its own spares counting the points again.
+    minutes = with_running(counts.repartition("recording_id", hour), ["recording_id"], ["minute"], hour, **sums)
+
+    numbered = together.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("ms")))
+    start = floor_to_multiple(F.col("so_far") - count + F.col("place") - 1, block_points)
+    # Every point has its minute, but an inner join would filter one branch for nulls and so end the sharing.
+    return (
+        numbered.join(minutes.hint("merge"), keys, "left")
+        .withColumn("block_start", F.when(start + block_points <= F.col("total"), start))
+        .where(F.col("block_start").isNotNull())
+        .groupBy(*keys, "block_start")
+        .agg(_listed_by("ms", "reading").alias("piece"))
+    )
+
+
+def _listed_by(order: str, value: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+
+
 @runs_in_tasks
 def _band_powers(blocks: pa.Array, block_points: int, bands: int) -> pa.Array:
-    samples = blocks.flatten().to_numpy().reshape(-1, block_points)
+    """Return the power in each band of the full blocks, and null for all others."""
+    is_full = blocks.value_lengths().fill_null(0).to_numpy() == block_points
+    samples = blocks.filter(is_full).flatten().to_numpy().reshape(-1, block_points)
     bins = np.fft.rfft(samples - samples[:, :1])[:, 1:] / block_points
     powers = (np.abs(bins) ** 2).reshape(-1, block_points // 2 // bands).sum(axis=1)
-    return pa.ListArray.from_arrays(np.arange(0, len(powers) + 1, bands, dtype=np.int32), powers)
+    offsets = np.append(0, is_full.cumsum() * bands).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, powers, mask=pa.array(~is_full))

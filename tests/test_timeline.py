@@ -53,11 +53,35 @@ def test_a_silent_recording_has_a_level_of_plus_zero(spark, tmp_path):
     assert repr(rows_of(levels)) == "[(0.0, 0.0), (0.0, 0.0)]"
 
 
-def test_no_readings_have_no_rolling_levels(spark, empty_dir):
+def test_no_readings_have_no_rolling_levels_and_no_spectrum(spark, empty_dir):
     assert signals.rolling_rms(spark, empty_dir).collect() == []
+    assert signals.spectrum_bands(spark, empty_dir).collect() == []
 
 
 def test_rolling_levels_shuffle_neither_echoes_nor_a_flood_of_one_stamp(spark, tmp_path):
     points = series(1, range(0, 400_000, 200))
     write_table(tmp_path, "readings", points + points[:1] * 2000)
     assert 0 < shuffled(signals.rolling_rms(spark, str(tmp_path)), "recordsRead") < 2.2 * len(points)
+
+
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_blocks_reach_across_minutes_and_hours_and_pass_over_odd_rows(spark, tmp_path, at_scale, partitions):
+    times = {
+        1: range(3_500_000, 3_700_000, 300),
+        2: range(0, 86_400_000, 610_000),
+        3: range(60_000 - 64, 60_000 + 64),
+        4: range(60_000 - 1, 60_000 + 63),
+        5: range(60_000 - 30, 60_000 + 33),
+    }
+    write_table(tmp_path, "readings", with_odd_rows([row for item in times.items() for row in series(*item)]))
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: partitions}):
+        found = signals.spectrum_bands(spark, str(tmp_path))
+        assert_matches_sql(found, str(tmp_path), signals_sql.BAND_POWERS)
+        assert {row.recording_id: row.block_count for row in found.collect()} == {1: 10, 2: 2, 3: 2, 4: 1}
+
+
+def test_a_spectrum_shuffles_each_point_twice_and_not_a_flood_of_one_stamp(spark, tmp_path):
+    points = series(1, range(0, 200_000, 20))
+    write_table(tmp_path, "readings", points + points[:1] * 10_000)
+    # A point takes 40 bytes on the way to its mean and 32 to its minute. Sending its value again would add 8.
+    assert 0 < shuffled(signals.spectrum_bands(spark, str(tmp_path)), "dataSize") < 80 * len(points)
