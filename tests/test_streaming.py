@@ -14,6 +14,7 @@ from gaugeboard.jobs.signals import land_topics
 from gaugeboard.plans.ingest import stream_bounded_intake
 from gaugeboard.plans.streams import stream_axis_pairs
 from gaugeboard.sources import catalog
+from gaugeboard.sources.table_loads import TableLoads
 from gaugeboard.sources.tables import MESSAGE_SCHEMA, load_table
 from gaugeboard.sources.topics import FolderBroker
 from gaugeboard.streaming import signals
@@ -101,6 +102,48 @@ def test_a_running_landing_reads_once_and_shows_partitions_and_rows(spark, feed,
         query.stop()
 
 
+def test_a_batch_is_cached_before_either_table_is_written_from_it(spark, feed, workspace, monkeypatch, capsys):
+    append, was_cached = TableLoads.append, []
+
+    def noting_append(loads, rows, load):
+        # The planner knows a cache's row count only once all of it is filled.
+        rows.explain("cost")
+        was_cached.append("rowCount=" in capsys.readouterr().out)
+        append(loads, rows, load)
+
+    monkeypatch.setattr(TableLoads, "append", noting_append)
+    # These messages are made up for the test, the second garbled on purpose.
+    feed.send((0, "1448\t1"), (0, "bad"))
+    land_topics(spark, feed.broker, [], workspace.database, "readings", feed.options)
+    assert was_cached == [True, True]
+
+
+def test_odd_messages_land_once_after_a_stop_between_the_two_tables(spark, feed, workspace, monkeypatch):
+    append, appends = TableLoads.append, itertools.count(1)
+
+    def stopping_append(loads, rows, load):
+        if next(appends) == 2:
+            raise OSError("stopped")
+        append(loads, rows, load)
+
+    def land():
+        return land_topics(spark, feed.broker, [], workspace.database, "readings", feed.options, by_day=True)
+
+    monkeypatch.setattr(TableLoads, "append", stopping_append)
+    # These messages are made up for the test. Each comes twice with the same offset, and three are garbled.
+    for _ in range(2):
+        feed.offsets = itertools.count()
+        feed.send((0, "1448\t1"), (0, None), (0, ""), (0, "14\t1"))
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        land()
+    land()
+    feed.send()
+    landing = land()
+    assert_same_rows(landing.readings().select("topic_offset", "raw_value"), [(0, "1")] * 2)
+    errors = [(1, "null_payload"), (2, "no_value"), (3, "short_stamp")]
+    assert_same_rows(landing.quarantined().select("topic_offset", "error"), errors * 2)
+
+
 @pytest.mark.parametrize("kind", [signals.LiveSlotFeatures, IntervalWordCounts])
 def test_a_live_result_refuses_another_checkpoint(spark, feed, kind):
     feed.drain(kind(spark, feed.store))
